@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.audits.layers import title_fanout
 from chartlake.operators.joins import lookup
 from chartlake.operators.reshape import union_batches
-from chartlake.plans.gold import ALBUM_NAMES, album_keys
+from chartlake.plans.gold import album_keys, album_members
 from chartlake.sources.tables import ALBUM_KEY, read_newest_run, read_table
 from chartlake.star import Star
 
@@ -27,8 +27,7 @@ def album_key_map(served: DataFrame, silver: DataFrame) -> DataFrame:
 
     This is a left join plus an anti join, because Spark cannot split the hot keys of a full outer join.
     """
-    members = [F.col(ALBUM_NAMES[name]).alias(name) for name in ALBUM_KEY]
-    old = served.select(F.col("album_id").alias("old_album_id"), *members)
+    old = album_members(served).withColumnRenamed("album_id", "old_album_id")
     new = album_keys(silver).withColumnRenamed("album_id", "new_album_id")
     unmatched = lookup(new, old.select(*ALBUM_KEY).distinct(), ALBUM_KEY, "anti")
     state = (

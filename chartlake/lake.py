@@ -37,7 +37,7 @@ def open_lake(spark: SparkSession, settings: Settings | None = None) -> Iterator
 
 def _open_target(store: SnapshotStore, settings: Settings) -> AbstractContextManager[Target]:
     url = settings.serving_url
-    if url is None and is_local(store.spark):
+    if url is None and settings.root is None and is_local(store.spark):
         return in_process_database(store.spark)
     if url is not None and url.startswith("jdbc:"):
         return nullcontext(JdbcTarget(store.spark, url, settings.serving_properties))

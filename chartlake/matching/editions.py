@@ -17,7 +17,7 @@ from chartlake.operators.dimensions import greatest_key
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
 from chartlake.operators.reshape import union_batches
-from chartlake.plans.gold import ALBUM_NAMES
+from chartlake.plans.gold import album_members
 from chartlake.runtime import materialize
 from chartlake.settings import Settings
 from chartlake.sources.tables import ALBUM_KEY, read_table
@@ -40,8 +40,7 @@ def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: Data
     `registry` is the previous result. An album keeps the id that it has there, or the lower one if two turn
     out to be the same album. New albums continue the numbering, served ones first.
     """
-    served = served_albums.select(*[F.col(ALBUM_NAMES[name]).alias(name) for name in ALBUM_KEY], "album_id")
-    sources = {"bronze": bronze.select(*ALBUM_KEY, "row_id"), "served": served, "registry": registry}
+    sources = {"bronze": bronze.select(*ALBUM_KEY, "row_id"), "served": album_members(served_albums), "registry": registry}
     variants = (
         union_batches(sources, "source")
         .groupBy(*ALBUM_KEY)

@@ -61,12 +61,13 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and signature. `room` bounds the overlap with a set whose first shared tokens these are."""
     size = F.size("tokens")
     spare = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
-    may_meet_small = (size > 1) & _at_least(F.lit(_SMALL_SET), threshold, size)
-    may_meet_large = (size == 1) | (size > _SMALL_SET)
+    last = F.least(spare + 1, size - 1)
+    by_pairs = _at_least(F.lit(_SMALL_SET), threshold, size) & (F.col("first") < last)
+    by_singles = (size > _SMALL_SET) | (size - spare == 1)
     # A single token is written as a pair of equal places.
     seconds = F.concat(
-        F.when(may_meet_large, F.array("first")).otherwise(F.array()),
-        F.when(may_meet_small, F.sequence(F.col("first") + 1, spare + 1)).otherwise(F.array()),
+        F.when(by_singles, F.array("first")).otherwise(F.array()),
+        F.when(by_pairs, F.sequence(F.col("first") + 1, last)).otherwise(F.array()),
     )
     places = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare))).withColumn("second", F.explode(seconds))
     skipped = F.col("second") - (F.col("second") > F.col("first")).cast("int")

@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.functions.naming import GOLD_TABLES, gold_key
 from chartlake.lake import Lake, open_lake
@@ -42,6 +43,11 @@ def album_keys(silver: DataFrame) -> DataFrame:
     return build_dimension(silver, ALBUM_KEY, "album_id")
 
 
+def album_members(dimension: DataFrame) -> DataFrame:
+    """An album dimension's keys and members, under silver's column names."""
+    return dimension.select("album_id", *[F.col(stored).alias(name) for name, stored in ALBUM_NAMES.items()])
+
+
 def link_artists(albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Complete album keys to the album dimension."""
     linked = lookup(albums, artists, {"artista": "nome_artista"})

@@ -15,7 +15,7 @@ from chartlake.operators.dedup import first_seen, keep_first
 from chartlake.operators.dimensions import greatest_key, lowest_keys, new_members
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
-from chartlake.plans.gold import ALBUM_NAMES, FACT_COLUMNS, link_albums, link_artists, link_entries
+from chartlake.plans.gold import FACT_COLUMNS, album_members, link_albums, link_artists, link_entries
 from chartlake.plans.silver import ENTRY_KEY
 from chartlake.runtime import side_by_side
 from chartlake.settings import Settings
@@ -45,7 +45,7 @@ def merge_star(output: SnapshotStore, star: Star, silver: DataFrame) -> DataFram
 
     Dimensions are written before the facts, so a stop in between leaves no fact without its members.
     """
-    old_albums = star.albums.select("album_id", *[F.col(ALBUM_NAMES[name]).alias(name) for name in ALBUM_KEY])
+    old_albums = album_members(star.albums)
     added_artists, added_albums, added_entries, last_fact_id = side_by_side(
         output.spark,
         lambda: new_artists(star.artists, silver),

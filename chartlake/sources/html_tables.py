@@ -66,15 +66,7 @@ def explode_records(parsed: DataFrame, number: str = "row_no") -> DataFrame:
 
 def all_cells(pages: DataFrame) -> DataFrame:
     """One row per `td` inside any table, with its nearest table and row, both classes and its text."""
-
-    def cells(page: Page) -> list[tuple]:
-        return [
-            (cell.table.number, cell.row and cell.row.number, cell.table.css_class, cell.css_class, page.text(cell))
-            for cell in page.cells
-            if cell.table
-        ]
-
-    return explode_records(_scan_pages(pages, cells, _CELL), "cell_no")
+    return explode_records(_scan_pages(pages, Page.table_cells, _CELL), "cell_no")
 
 
 def _scan_pages(pages: DataFrame, extract: Callable[[Page], list[tuple]], record: pa.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ open end with the page, and a tag that the page's end cuts off is dropped.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -26,6 +27,7 @@ _MARKUP_THEN_TEXT = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,}")
 
 
 @dataclass(slots=True)
@@ -40,13 +42,18 @@ class Element:
     end: int | None = None
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses numbers of thousands of digits, which name no character anyway."""
+    return unescape(_ENDLESS_NUMBER.sub("&#xFFFD", text)) if "&" in text else text
+
+
 def _read_attributes(body: str) -> tuple[str | None, bool]:
     """A start tag's class attribute, and whether the tag closes itself."""
     css_class, closes_itself = None, False
     for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(body):
         closes_itself = bool(slash)
         if name.lower() == "class":
-            css_class = unescape(double_quoted or single_quoted or bare)
+            css_class = _decode(double_quoted or single_quoted or bare)
     return css_class, closes_itself
 
 
@@ -56,7 +63,7 @@ class Page:
     def __init__(self, html: str | None):
         self.tables, self.rows, self.cells, self.texts = tables, rows, cells, texts = [], [], [], []
         siblings_and_content = {"table": (tables, rows), "tr": (rows, cells), "td": (cells, texts)}
-        open_names, open_elements = [], []
+        open_elements, open_count = [], defaultdict(int)
         table = row = None
         for plain_class, plain_text, _, closing, name, body, text in _MARKUP_THEN_TEXT.findall(html or ""):
             name = name.lower()
@@ -64,9 +71,10 @@ class Page:
                 cells.append(Element(len(cells) + 1, plain_class, table, row, len(texts), len(texts) + 1))
                 texts.append(plain_text)
             elif closing:
-                closed = None if name in open_names else name
+                closed = None if open_count[name] else name
                 while closed != name:
-                    closed, element = open_names.pop(), open_elements.pop()
+                    closed, element = open_elements.pop()
+                    open_count[closed] -= 1
                     if element:
                         element.end = len(siblings_and_content[closed][1])
                         table, row = element.table, element.row
@@ -78,19 +86,19 @@ class Page:
                 if closes_itself:
                     element.end = element.start
                 else:
-                    open_names.append(name)
-                    open_elements.append(element)
+                    open_elements.append((name, element))
+                    open_count[name] += 1
                     table = element if name == "table" else table
                     row = element if name == "tr" else row
             elif name and name not in _VOID and not (body.endswith("/") and _read_attributes(body)[1]):
-                open_names.append(name)
-                open_elements.append(None)
+                open_elements.append((name, None))
+                open_count[name] += 1
             if text:
                 texts.append(text)
 
     def text(self, cell: Element) -> str:
         """All text inside a cell, with entities decoded once, stripped."""
-        return "".join(map(unescape, self.texts[cell.start : cell.end])).strip()
+        return "".join(map(_decode, self.texts[cell.start : cell.end])).strip()
 
     def records(self, table_class: str, cell_classes: Sequence[str], first_table_only: bool) -> Iterator[tuple]:
         """For each row inside a table of that class, the text of its first cell of each class, or None."""
@@ -101,3 +109,11 @@ class Page:
             backwards = reversed(self.cells[row.start : row.end])
             first = {name: cell for cell in backwards if cell.css_class for name in cell.css_class.split()}
             yield tuple([self.text(first[name]) if name in first else None for name in cell_classes])
+
+    def table_cells(self) -> list[tuple]:
+        """For each cell inside a table: the numbers of its table and row, both classes and its text."""
+        return [
+            (cell.table.number, cell.row and cell.row.number, cell.table.css_class, cell.css_class, self.text(cell))
+            for cell in self.cells
+            if cell.table
+        ]
