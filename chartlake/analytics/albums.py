@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.entries import has_peak
-from chartlake.functions.text import ascii_number, list_tokens, stringify
+from chartlake.functions.entries import peaks_in
+from chartlake.functions.text import ascii_number
 from chartlake.operators.histograms import spearman
 from chartlake.sources.tables import read_newest_run
 from chartlake.star import Star
@@ -29,7 +29,7 @@ def most_charted_albums(star: Star, places: int = 10) -> DataFrame:
 
 def rank_against_entries(bronze: DataFrame) -> DataFrame:
     """Per page year, the rank correlation between an album's position and its number of chart entries."""
-    entries = F.size(F.filter(list_tokens(stringify("entradas_nas_paradas")), has_peak))
+    entries = F.size(peaks_in("entradas_nas_paradas"))
     ranked = bronze.select("page_year", ascii_number("posicao").alias("page_rank"), entries.alias("entries"))
     years = spearman(ranked.where(F.isnotnull("page_rank")), ["page_year"], "page_rank", "entries")
     return years.select("page_year", F.col("rows").alias("albums"), F.round("spearman", 6).alias("spearman"))

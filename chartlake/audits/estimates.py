@@ -1,11 +1,11 @@
-"""One-pass summaries of silver. What they shuffle is small and does not grow with the number of rows."""
+"""One-pass summaries of silver, which shuffle sketches and counts instead of rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.entries import chart_of, has_peak, peak_of
+from chartlake.functions.entries import chart_of, peak_of
 from chartlake.operators.histograms import value_at, with_cumulative
 from chartlake.sources.tables import ALBUM_KEY, read_newest_run, read_table
 
@@ -32,7 +32,10 @@ def peak_quantiles(silver: DataFrame) -> DataFrame:
     A peak has at most three digits, so a full histogram is as small as a sketch, and its quantiles are exact.
     """
     token = "entrada_parada"
-    peaks = silver.where(has_peak(token)).groupBy(chart_of(token).alias("chart"), peak_of(token).alias("peak")).count()
+    parsed = silver.groupBy(token).count().select(chart_of(token).alias("chart"), peak_of(token).alias("peak"), "count")
+    # Filtering on the sum keeps Spark from pushing the parsing below the count, where it would run per row.
+    counted = parsed.groupBy("chart", "peak").agg(F.sum(F.when(F.isnotnull("peak"), F.col("count"))).alias("count"))
+    peaks = counted.where(F.isnotnull("count"))
     quantiles = [value_at(F.ceil(F.col("total") * percent / 100), "peak").alias(f"p{percent}") for percent in (25, 50, 90)]
     return (
         with_cumulative(peaks, ["chart"], "peak", "count")

@@ -7,27 +7,41 @@ left by commas inside brackets have neither, and give null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import strip_whitespace
+from chartlake.functions.text import SPACE_PATTERN, WHITESPACE, as_column, extract_number
 
-_PEAK = r" ([0-9]{1,3})\z"
-_WEEKS = r"[( ]([0-9]{1,4}) weeks\)\z"
-
-
-def _heading(token: Column | str) -> Column:
-    return strip_whitespace(F.substring_index(token, "(", 1))
+_PADDING = f"{SPACE_PATTERN}*+"
+_CHART_AND_PEAK = rf"\A{_PADDING}([^(]+) ([0-9]{{1,3}}){_PADDING}(?:\(|\z)"
+_WEEKS = rf"[( ]([0-9]{{1,4}}) weeks\){_PADDING}\z"
+# The same for tokens that are still in their list, where commas bound them.
+_LISTED_PEAK = rf"(?:\A|,){_PADDING}[^(,]+ ([0-9]{{1,3}}){_PADDING}(?=[(,]|\z)"
+_LISTED_WEEKS = rf"[( ]([0-9]{{1,4}}) weeks\){_PADDING}(?=,|\z)"
 
 
 def has_peak(token: Column | str) -> Column:
-    return _heading(token).rlike(_PEAK)
+    return as_column(token).rlike(_CHART_AND_PEAK)
 
 
 def peak_of(token: Column | str) -> Column:
-    return F.regexp_extract(_heading(token), _PEAK, 1).try_cast("int")
+    return extract_number(token, _CHART_AND_PEAK, group=2)
 
 
 def chart_of(token: Column | str) -> Column:
-    return F.when(has_peak(token), strip_whitespace(F.regexp_replace(_heading(token), _PEAK, "")))
+    return F.nullif(F.btrim(F.regexp_extract(token, _CHART_AND_PEAK, 1), F.lit(WHITESPACE)), F.lit(""))
 
 
 def weeks_of(token: Column | str) -> Column:
-    return F.when(has_peak(token), F.regexp_extract(strip_whitespace(token), _WEEKS, 1).try_cast("int"))
+    return F.when(as_column(token).contains(" weeks)") & has_peak(token), extract_number(token, _WEEKS))
+
+
+def peaks_in(entry_list: Column | str) -> Column:
+    """The peaks of all tokens of a list that have one, found in one pass. A null list has none."""
+    return _numbers_in(entry_list, _LISTED_PEAK)
+
+
+def weeks_in(entry_list: Column | str) -> Column:
+    """The numbers of weeks in which the tokens of a list end. A null list has none."""
+    return _numbers_in(entry_list, _LISTED_WEEKS)
+
+
+def _numbers_in(entry_list: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(entry_list, F.lit("")), F.lit(pattern), 1).cast("array<int>")

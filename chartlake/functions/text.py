@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # All 29 Unicode white space characters. Spark's plain `trim` knows only U+0020.
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+# The same characters as a class in a regular expression.
+SPACE_PATTERN = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def as_column(column: Column | str) -> Column:
@@ -15,7 +17,10 @@ def as_column(column: Column | str) -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Remove white space at both ends, including tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # `btrim` decodes the whole text. Looking at the two outer bytes spares nearly every value that work.
+    trimmed = F.trim(text)
+    first, last = (F.substring(trimmed.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(first & last, trimmed).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def split_delimited(text: Column | str, separator: str = ",") -> Column:
@@ -39,6 +44,12 @@ def ascii_number(text: Column | str, min_digits: int = 1, max_digits: int = 9) -
     return F.when(text.rlike(rf"\A[0-9]{{{min_digits},{max_digits}}}\z"), text.try_cast("int"))
 
 
+def extract_number(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """The digits in a group of the pattern as an integer, or null without a match."""
+    # A cast that fails, even a `try_cast`, costs an exception per row.
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("int")
+
+
 def four_digit_year(text: Column | str) -> Column:
     return ascii_number(text, 4, 4)
 

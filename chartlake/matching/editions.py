@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.folding import fold_name
+from chartlake.functions.text import extract_number
 from chartlake.lake import open_store
 from chartlake.matching.collaborations import performers_of
 from chartlake.matching.spellings import cluster_spellings
@@ -31,7 +32,7 @@ _REGISTRY = "artista string, album string, ano string, work_id bigint"
 def readable_year(text: Column | str) -> Column:
     """The first full year in texts such as 'c. 2017' or '1974/75', also in wide digits."""
     digits = F.translate(text, "０１２３４５６７８９", "0123456789")
-    return F.regexp_extract(digits, r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])", 1).try_cast("int")
+    return extract_number(digits, r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])")
 
 
 def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.entries import peak_of, weeks_of
+from chartlake.functions.entries import peaks_in, weeks_in
 from chartlake.functions.text import ascii_number, list_tokens, stringify
 from chartlake.models.holdout import data_split
 from chartlake.runtime import materialize
@@ -16,12 +16,10 @@ TOP_RANKS = 3
 
 def with_features(bronze: DataFrame) -> DataFrame:
     """Add `features`: how many entries, number ones, top tens and weeks a list has, on a log scale."""
-    tokens = bronze.withColumn("tokens", list_tokens(stringify("entradas_nas_paradas")))
-    parsed = tokens.withColumns(
-        {name: F.array_compact(F.transform("tokens", read)) for name, read in (("peaks", peak_of), ("weeks", weeks_of))}
-    )
+    entries = stringify("entradas_nas_paradas")
+    parsed = bronze.withColumns({"peaks": peaks_in(entries), "weeks": weeks_in(entries)})
     amounts = [
-        F.size(F.array_remove("tokens", "")),
+        F.size(F.array_remove(list_tokens(entries), "")),
         F.size("peaks"),
         F.size(F.filter("peaks", lambda peak: peak <= 1)),
         F.size(F.filter("peaks", lambda peak: peak <= 10)),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.runtime import materialize
+from chartlake.runtime import materialize, write_scratch
 
 
 def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFrame:
@@ -39,7 +39,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return materialize(ordered.where(F.col("node") != F.col("other")).distinct())
+    return write_scratch(ordered.where(F.col("node") != F.col("other")).distinct())
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

@@ -33,8 +33,9 @@ def split_to_columns(rows: DataFrame, column: str, separator: str = ",", width:
 def unpivot_slots(wide: DataFrame, parent: Sequence[str], token: str) -> DataFrame:
     """Undo `split_to_columns`: rows of parent, `slot` and token. Padding goes and empty tokens stay."""
     slots = ", ".join(f"`{name}`" for name in wide.columns if name not in parent)
-    cells = F.expr(f"array({slots})").cast("array<string>")
-    return wide.select(*parent, F.posexplode(cells).alias("slot", token)).where(F.col(token).isNotNull())
+    # Built inside the generator, a wide array would compile to one method too large for the JVM to optimize.
+    lists = wide.select(*parent, F.expr(f"array({slots})").cast("array<string>").alias("_cells"))
+    return lists.select(*parent, F.posexplode("_cells").alias("slot", token)).where(F.isnotnull(token))
 
 
 def union_batches(batches: Mapping[str, DataFrame], label: str) -> DataFrame:

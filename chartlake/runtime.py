@@ -47,6 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops over joins. A written table has a measured size, whereas a checkpoint
+    inherits an estimate that every join multiplies, until merely computing that number stalls the planner.
+    """
+    path = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that don't depend on each other at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

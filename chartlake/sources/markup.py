@@ -18,13 +18,13 @@ _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _MARKUP_THEN_TEXT = re.compile(
     rf"""<(?:
         td\ class="([^"&]++)">([^<]*+)</td>         # a plain cell, by far the most common, in one step
-      | (script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\3\s*>|\Z)
-      | (/?)([a-z][^\s/>]*+)({_TAG_BODY})>
+      | (?i:(script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\3\s*>|\Z))
+      | (/?)([A-Za-z][^\s/>]*+)({_TAG_BODY})>
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?                               # a declaration, or an end tag without a name
-      | [a-z].*                                     # a tag that never ends
-    )((?:[^<]++|<(?![a-z!?/]))*+)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+      | [A-Za-z].*                                  # a tag that never ends
+    )((?:[^<]++|<(?![A-Za-z!?/]))*+)""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,}")
@@ -36,68 +36,55 @@ class Element:
 
     number: int
     css_class: str | None
-    table: "Element | None"
-    row: "Element | None"
     start: int
     end: int | None = None
 
 
-def _decode(text: str) -> str:
-    """Decode entities. Python refuses numbers of thousands of digits, which name no character anyway."""
-    return unescape(_ENDLESS_NUMBER.sub("&#xFFFD", text)) if "&" in text else text
-
-
-def _read_attributes(body: str) -> tuple[str | None, bool]:
-    """A start tag's class attribute, and whether the tag closes itself."""
-    css_class, closes_itself = None, False
-    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(body):
-        closes_itself = bool(slash)
-        if name.lower() == "class":
-            css_class = _decode(double_quoted or single_quoted or bare)
-    return css_class, closes_itself
-
-
 class Page:
-    """The tables, rows and cells of a page, each in document order."""
+    """The tables, rows and cells of a page in document order. A cell that holds only text is just that text."""
 
     def __init__(self, html: str | None):
         self.tables, self.rows, self.cells, self.texts = tables, rows, cells, texts = [], [], [], []
+        self.cell_classes, self.cell_places = cell_classes, cell_places = [], []
         siblings_and_content = {"table": (tables, rows), "tr": (rows, cells), "td": (cells, texts)}
         open_elements, open_count = [], defaultdict(int)
-        table = row = None
+        place = (None, None)  # the nearest open table and row
         for plain_class, plain_text, _, closing, name, body, text in _MARKUP_THEN_TEXT.findall(html or ""):
-            name = name.lower()
             if plain_class:
-                cells.append(Element(len(cells) + 1, plain_class, table, row, len(texts), len(texts) + 1))
+                cells.append(plain_text)
+                cell_classes.append(plain_class)
+                cell_places.append(place)
                 texts.append(plain_text)
             elif closing:
+                name = name.lower()
                 closed = None if open_count[name] else name
                 while closed != name:
-                    closed, element = open_elements.pop()
+                    closed, element, place = open_elements.pop()
                     open_count[closed] -= 1
                     if element:
                         element.end = len(siblings_and_content[closed][1])
-                        table, row = element.table, element.row
-            elif name in siblings_and_content:
-                siblings, content = siblings_and_content[name]
-                css_class, closes_itself = _read_attributes(body) if body else (None, False)
-                element = Element(len(siblings) + 1, css_class, table, row, len(content))
-                siblings.append(element)
-                if closes_itself:
-                    element.end = element.start
-                else:
-                    open_elements.append((name, element))
+            elif name := name.lower():
+                stays_open = name not in _VOID and not (body.endswith("/") and _read_attributes(body)[1])
+                element = None
+                if name in siblings_and_content:
+                    siblings, content = siblings_and_content[name]
+                    css_class = _read_attributes(body)[0] if body else None
+                    element = Element(len(siblings) + 1, css_class, len(content), None if stays_open else 0)
+                    siblings.append(element)
+                    if name == "td":
+                        cell_classes.append(css_class)
+                        cell_places.append(place)
+                if stays_open:
+                    open_elements.append((name, element, place))
                     open_count[name] += 1
-                    table = element if name == "table" else table
-                    row = element if name == "tr" else row
-            elif name and name not in _VOID and not (body.endswith("/") and _read_attributes(body)[1]):
-                open_elements.append((name, None))
-                open_count[name] += 1
+                    place = (element if name == "table" else place[0], element if name == "tr" else place[1])
             if text:
                 texts.append(text)
 
-    def text(self, cell: Element) -> str:
+    def text(self, cell: Element | str) -> str:
         """All text inside a cell, with entities decoded once, stripped."""
+        if isinstance(cell, str):
+            return _decode(cell).strip()
         return "".join(map(_decode, self.texts[cell.start : cell.end])).strip()
 
     def records(self, table_class: str, cell_classes: Sequence[str], first_table_only: bool) -> Iterator[tuple]:
@@ -105,15 +92,34 @@ class Page:
         tables = [table for table in self.tables if table_class in (table.css_class or "").split()]
         chosen = tables[:1] if first_table_only else tables
         rows = {row.number: row for table in chosen for row in self.rows[table.start : table.end]}
+        wanted = list(cell_classes)
         for row in rows.values():
-            backwards = reversed(self.cells[row.start : row.end])
-            first = {name: cell for cell in backwards if cell.css_class for name in cell.css_class.split()}
-            yield tuple([self.text(first[name]) if name in first else None for name in cell_classes])
+            classes, cells = self.cell_classes[row.start : row.end], self.cells[row.start : row.end]
+            if classes != wanted:
+                backwards = zip(reversed(classes), reversed(cells))
+                first = {name: cell for css_class, cell in backwards if css_class for name in css_class.split()}
+                cells = map(first.get, wanted)
+            yield tuple([cell and self.text(cell) for cell in cells])
 
     def table_cells(self) -> list[tuple]:
         """For each cell inside a table: the numbers of its table and row, both classes and its text."""
         return [
-            (cell.table.number, cell.row and cell.row.number, cell.table.css_class, cell.css_class, self.text(cell))
-            for cell in self.cells
-            if cell.table
+            (table.number, row and row.number, table.css_class, css_class, self.text(cell))
+            for (table, row), css_class, cell in zip(self.cell_places, self.cell_classes, self.cells)
+            if table
         ]
+
+
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses numbers of thousands of digits, which name no character anyway."""
+    return unescape(_ENDLESS_NUMBER.sub("&#xFFFD", text)) if "&" in text else text
+
+
+def _read_attributes(body: str) -> tuple[str | None, bool]:
+    """A start tag's class attribute, and whether the tag closes itself."""
+    css_class, closes_itself = None, False
+    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(body):
+        closes_itself = bool(slash)
+        if name.lower() == "class":
+            css_class = _decode(double_quoted or single_quoted or bare)
+    return css_class, closes_itself

@@ -24,7 +24,7 @@ PIECES = [
 
 def cells_of(html: str | None) -> list[tuple]:
     page = Page(html)
-    return [(cell.css_class, page.text(cell)) for cell in page.cells]
+    return list(zip(page.cell_classes, map(page.text, page.cells)))
 
 
 @settings(max_examples=1500, deadline=None, database=None)

@@ -8,7 +8,6 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import WHITESPACE, split_delimited, strip_whitespace
 from chartlake.operators.baskets import co_occurrences, frequent_sets
 from chartlake.operators.components import connected_components
 from chartlake.operators.dedup import keep_first, keep_last
@@ -36,12 +35,6 @@ def table(spark, skewed):
     return small_table(spark, skewed, "place bigint, key string, score int").repartition(7)
 
 
-def test_all_white_space_is_stripped_and_separators_are_literal(spark):
-    assert len(WHITESPACE) == 29
-    text = F.lit(f"{WHITESPACE}\u200ba.|b .|{WHITESPACE}")
-    assert spark.range(1).select(split_delimited(strip_whitespace(text), ".|")).first()[0] == ["\u200ba", "b ", ""]
-
-
 def test_numbers_have_no_gaps(table, skewed):
     numbered = number_rows(table, ["score", F.desc("place")], "number", after=40)
     in_order = sorted(skewed, key=lambda row: (row[2], -row[0]))
