@@ -41,6 +41,12 @@ def run_stamp(run_ts: Column | str) -> Column:
     return F.translate(F.substring_index(as_column(run_ts).cast("string"), ".", 1), " -:", "_")
 
 
+def exact_stamp(run_ts: Column | str) -> Column:
+    """A run's time down to the microsecond, as `EXACT_STAMP` writes it."""
+    fraction = F.split_part(as_column(run_ts).cast("string"), F.lit("."), F.lit(2))
+    return F.concat(run_stamp(run_ts), F.lit("_"), F.rpad(fraction, 6, "0"))
+
+
 def snapshot_key(prefix: str, run_ts: Column | str) -> Column:
     """The bronze or silver key of each row's run."""
     return F.concat(F.lit(prefix), run_stamp(run_ts), F.lit(EXTENSION))

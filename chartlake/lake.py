@@ -1,8 +1,8 @@
 """Everything that a job publishes to: snapshots, serving tables, reports and quarantines."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -17,28 +17,46 @@ from chartlake.sources.snapshots import SnapshotStore
 
 @dataclass(frozen=True)
 class Lake:
+    """A snapshot store, the place that keeps the serving tables, and the type in which those hold ids."""
+
     store: SnapshotStore
-    serving: Loader
+    target: Target
+    integer_type: str = "int"
+
+    @property
+    def serving(self) -> Loader:
+        return Loader(self.target, self.store.under("set_aside"), self.integer_type)
 
 
 def open_store(spark: SparkSession, settings: Settings | None = None) -> SnapshotStore:
+    """The store at the configured root, or else a new one in the shared folder."""
     settings = settings or Settings.from_session(spark)
     return SnapshotStore(spark, settings.root or fresh_folder(spark, "lake"))
 
 
-@contextmanager
-def open_lake(spark: SparkSession, settings: Settings | None = None) -> Iterator[Lake]:
-    """Open storage and serving tables. A trial run's in-process database ends with the `with` block."""
+def open_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
+    """The store with the configured serving target. Without one, tables are served as Parquet from the store.
+
+    Parquet is the target for stars that outgrow a database, and with it 32-bit ids.
+    """
     settings = settings or Settings.from_session(spark)
     store = open_store(spark, settings)
-    with _open_target(store, settings) as target:
-        yield Lake(store, Loader(target, store.under("set_aside")))
+    url = settings.serving_url or store.folder.path("serving")
+    if url.startswith("jdbc:"):
+        return Lake(store, JdbcTarget(spark, url, settings.serving_properties))
+    return Lake(store, ParquetTarget(spark, url), integer_type="bigint")
 
 
-def _open_target(store: SnapshotStore, settings: Settings) -> AbstractContextManager[Target]:
-    url = settings.serving_url
-    if url is None and settings.root is None and is_local(store.spark):
-        return in_process_database(store.spark)
-    if url is not None and url.startswith("jdbc:"):
-        return nullcontext(JdbcTarget(store.spark, url, settings.serving_properties))
-    return nullcontext(ParquetTarget(store.spark, url or store.folder.path("serving")))
+@contextmanager
+def open_database_lake(spark: SparkSession, settings: Settings | None = None) -> Iterator[Lake]:
+    """Like `open_lake`, for jobs that are about loading a SQL database. Ids are INT on any target.
+
+    A trial run in a local session gets an in-process database, which ends with the `with` block. A cluster's
+    executors could not reach such a database, so there the default stays Parquet.
+    """
+    settings = settings or Settings.from_session(spark)
+    if settings.serving_url or settings.root or not is_local(spark):
+        yield replace(open_lake(spark, settings), integer_type="int")
+        return
+    with in_process_database(spark) as database:
+        yield Lake(open_store(spark, settings), database)

@@ -59,10 +59,9 @@ def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: Data
 def resolve_album_editions(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Resolve all scraped and served albums, and store the result as the registry for the next time."""
     versions = open_store(spark, settings).under("album_identities")
-    newest = list(versions.finished())[-1:]
     bronze, served_albums = (read_table(spark, data_dir, name) for name in ("bronze_rows", "served_albums"))
-    resolved = resolve_editions(bronze, served_albums, versions.read(newest, _REGISTRY))
-    return versions.write(resolved, f"{int(newest[0]) + 1 if newest else 1:08d}")
+    resolved = resolve_editions(bronze, served_albums, versions.read_last_version(_REGISTRY))
+    return versions.write(resolved, versions.next_version())
 
 
 def _with_work_key(variants: DataFrame) -> DataFrame:

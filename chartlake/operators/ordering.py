@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.runtime import materialize
+from chartlake.runtime import write_scratch
 
 # `monotonically_increasing_id` counts a partition's rows in its lower bits, below the partition's number.
 _ROW_BITS = 33
@@ -30,16 +30,13 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows without gaps from `after + 1`. Returns that number and the columns in `keep`.
 
-    The sorted rows are checkpointed, so the numbers hold if an executor is lost and the result is cheap
-    to read again. Only one count per partition is collected, to shift each partition's own numbering.
+    The sorted rows are written to the shared folder, so the numbers hold if an executor is lost, and joins
+    know the result's size. Only one count per partition is collected, to shift each partition's own numbering.
     """
     keep = rows.columns if keep is None else keep
-    ordered = materialize(with_row_order(rows, order, name).select(name, *keep))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    start = F.get(F.expr(f"array({', '.join(f'{number}L' for number in starts)})"), partition)
-    return ordered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    ordered = write_scratch(with_row_order(rows, order, name).select(name, *keep))
+    partition, place = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return ordered.withColumn(name, place + _rows_before(ordered, partition) + after + 1)
 
 
 def rank_rows(rows: DataFrame, scores: Sequence[str], row_key: str, name: str) -> DataFrame:
@@ -56,3 +53,13 @@ def with_previous(
     earlier = [F.col(column).alias(f"previous_{column}") for column in columns]
     shifted = numbered.select((F.col("_place") + 1).alias("_place"), *group, *earlier)
     return lookup(numbered, shifted, ["_place", *group]).drop("_place")
+
+
+def _rows_before(stored: DataFrame, partition: Column) -> Column:
+    """For each row, the number of rows in all earlier partitions."""
+    if len(stored.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(stored.groupBy(partition).count().collect())
+    totals = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    # One text, where `lit` of a list would make one call into the JVM per partition.
+    return F.get(F.split(F.lit(",".join(map(str, totals))), ",").cast("array<bigint>"), partition)

@@ -22,7 +22,7 @@ from chartlake.operators.reshape import union_batches
 from chartlake.plans.bronze import Landing, land_crawls, read_bronze, serve_bronze, write_bronze
 from chartlake.plans.gold import FLAT_COLUMNS, serve_gold, write_gold
 from chartlake.plans.silver import read_silver, refine_newest_bronze
-from chartlake.runtime import materialize, small_table
+from chartlake.runtime import small_table
 from chartlake.serving.tables import ALBUMS_BRONZE, ALBUMS_SILVER, ALL_TABLES
 from chartlake.settings import Settings
 from chartlake.sources.tables import newest_run_time, of_run, read_table, require_newest_run_time, run_times
@@ -134,7 +134,7 @@ def row_counts(lake: Lake, keys: dict[str, str]) -> DataFrame:
         ALBUMS_SILVER.name: read_silver(lake.store, [keys[ALBUMS_SILVER.name]]),
         **Star.stored(lake.store, keys).tables(),
     }
-    served = {table.name: lake.serving.target.read(table) for table in ALL_TABLES}
+    served = {table.name: lake.target.read(table) for table in ALL_TABLES}
     counts = small_table(lake.store.spark, keys.items(), "table_name string, snapshot_key string")
     for column, tables in (("snapshot_rows", snapshots), ("served_rows", served)):
         rows = union_batches({name: table.select() for name, table in tables.items()}, "table_name")
@@ -149,8 +149,8 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings
     if settings.run_time:
         catalog_pages = catalog_pages.where(F.col("run_ts") <= moment(settings.run_time))
     run_time = settings.run_time or newest_run_time(album_pages)
-    with open_lake(spark, settings) as lake:
-        keys = DailyRun(lake, run_time).from_pages(album_pages, catalog_pages).keys if run_time else {}
+    lake = open_lake(spark, settings)
+    keys = DailyRun(lake, run_time).from_pages(album_pages, catalog_pages).keys if run_time else {}
     star = Star.stored(lake.store, keys) if keys else Star.empty(spark)
     return star.album_entries().select(*FLAT_COLUMNS)
 
@@ -158,17 +158,24 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings
 def daily_run_resume(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Rehearse recovery: publish the newest bronze run, stopping and restarting at the two worst moments.
 
-    The first stop follows silver's serving append, before the task is recorded. The second leaves two of
-    the five gold tables replaced. Returns each table's row counts, which equal an undisturbed run's.
+    Returns each table's row counts, which equal an undisturbed run's.
     """
     bronze, catalog_pages = (read_table(spark, data_dir, name) for name in ("bronze_rows", "catalog_pages"))
+    lake = open_lake(spark, settings)
+    return row_counts(lake, rehearse_recovery(lake, bronze, catalog_pages).keys)
+
+
+def rehearse_recovery(lake: Lake, bronze: DataFrame, catalog_pages: DataFrame) -> RunReport:
+    """Run the newest bronze run's day in three attempts, of which each knows only what the store tells it.
+
+    The first stops after silver's serving append, before the task is recorded. The second stops with two of
+    the five gold tables replaced.
+    """
     run_time = require_newest_run_time(bronze, "bronze")
-    with open_lake(spark, settings) as lake:
-        for last_table in (ALBUMS_SILVER.name, "dim_album"):
-            with suppress(RunStopped):
-                DailyRun(lake, run_time, stop_after(last_table)).from_rows(bronze, catalog_pages)
-        report = DailyRun(lake, run_time).from_rows(bronze, catalog_pages)
-        return materialize(row_counts(lake, report.keys))
+    for last_table in (ALBUMS_SILVER.name, "dim_album"):
+        with suppress(RunStopped):
+            DailyRun(lake, run_time, stop_after(last_table)).from_rows(bronze, catalog_pages)
+    return DailyRun(lake, run_time).from_rows(bronze, catalog_pages)
 
 
 def stop_after(last_table: str) -> Callable[[str], None]:

@@ -107,22 +107,19 @@ def write_gold(
 def serve_gold(
     lake: Lake, keys: Mapping[str, str], run_ts: datetime, on_replaced: Callable[[str], None] = lambda table: None
 ) -> None:
-    """Replace the five serving tables by these snapshots. All are checked before the first is touched."""
+    """Replace the five serving tables by these snapshots. All are checked and loaded before the first is touched."""
     tables = Star.stored(lake.store, keys).tables()
-    checks = [partial(lake.serving.check, STAR_TABLES[name], rows) for name, rows in tables.items()]
-    for checked in side_by_side(lake.store.spark, *checks):
-        lake.serving.replace(checked, run_ts)
-        on_replaced(checked.table.name)
+    lake.serving.replace({STAR_TABLES[name]: rows for name, rows in tables.items()}, run_ts, on_replaced)
 
 
 def gold_star_job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish and serve the star of the newest silver run. Returns the stored facts with their dimensions."""
     silver = read_table(spark, data_dir, "silver_rows")
     run_ts = require_newest_run_time(silver, "silver")
-    with open_lake(spark, settings) as lake:
-        keys = write_gold(lake.store, of_run(silver, run_ts), read_table(spark, data_dir, "catalog_pages"), run_ts)
-        serve_gold(lake, keys, run_ts)
-        star = Star.stored(lake.store, keys)
+    lake = open_lake(spark, settings)
+    keys = write_gold(lake.store, of_run(silver, run_ts), read_table(spark, data_dir, "catalog_pages"), run_ts)
+    serve_gold(lake, keys, run_ts)
+    star = Star.stored(lake.store, keys)
     star.create_views()
     return star.album_entries().select(*FLAT_COLUMNS)
 

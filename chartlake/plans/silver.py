@@ -87,9 +87,9 @@ def silver_normalize_job(spark: SparkSession, data_dir: str, settings: Settings
     """Publish and serve silver for the newest bronze run. Returns the rows as stored."""
     bronze = read_table(spark, data_dir, "bronze_rows")
     run_ts = require_newest_run_time(bronze, "bronze")
-    with open_lake(spark, settings) as lake:
-        key = publish_silver(lake, of_run(bronze, run_ts), bronze_key(run_ts))
-        return read_silver(lake.store, [key]).select(*TEXTS, "source_row_id", "token_no")
+    lake = open_lake(spark, settings)
+    key = publish_silver(lake, of_run(bronze, run_ts), bronze_key(run_ts))
+    return read_silver(lake.store, [key]).select(*TEXTS, "source_row_id", "token_no")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

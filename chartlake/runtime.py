@@ -48,8 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops over joins. A written table has a measured size, whereas a checkpoint
-    inherits an estimate that every join multiplies, until merely computing that number stalls the planner.
+    """Like `materialize`, for results that are joined again.
+
+    A written table has a measured size, by which Spark decides whether it may be broadcast. A checkpoint only
+    inherits an estimate, which every join multiplies.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)

@@ -15,8 +15,7 @@ class Settings:
     """Deployment settings. Leaving all of them unset gives a trial run that touches nothing lasting.
 
     root: Hadoop URI of the snapshot folder. Unset, each job takes a new folder under `spark.checkpoint.dir`.
-    serving_url: a JDBC URL, or a folder for Parquet serving tables. Unset, it is `<root>/serving`, except that
-        a trial run in a local session serves into an in-process database.
+    serving_url: a JDBC URL, or a folder for Parquet serving tables. Unset, it is `<root>/serving`.
     serving_properties: JDBC connection properties, such as `user` and `password`.
     run_time: UTC time of the daily run. Later crawls are ignored. Unset, the newest crawl's start applies.
     site_url: base address of the ranking site. Unset, crawls replay recorded answers.

@@ -56,8 +56,8 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """The name of a new subfolder for work in progress. It is removed afterwards."""
-        name = f"staging-{uuid.uuid4().hex}"
+        """The name of a new subfolder for work in progress, which table readers skip. It is removed afterwards."""
+        name = f"_staging-{uuid.uuid4().hex}"
         try:
             yield name
         finally:

@@ -4,6 +4,7 @@ import itertools
 import time
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,32 +39,50 @@ class SnapshotStore:
         numbered = (f"{name}/{number:06d}" for number in itertools.count(1))
         return self.under(next(folder for folder in numbered if not self.folder.exists(folder)))
 
-    def write(self, rows: DataFrame, key: str) -> DataFrame:
-        """Publish `rows` and return them as read back."""
-        rows.write.option(_WRITE_MARKER, "true").parquet(self.folder.path(key), mode="overwrite")
+    def write(self, rows: DataFrame, key: str, finish: bool = True) -> DataFrame:
+        """Publish `rows` and return them as read back. Without `finish`, no listing shows them yet."""
+        rows.write.option(_WRITE_MARKER, finish).parquet(self.folder.path(key), mode="overwrite")
         return self.read([key], rows.schema)
 
-    def write_each(self, rows: DataFrame, key_of_row: Column, keys: Sequence[str]) -> None:
-        """Publish one snapshot per key, in that order, from a single pass over `rows`.
+    def finish(self, key: str) -> datetime:
+        """Mark a snapshot whose files are all in place as finished, and return the time of that."""
+        self.folder.touch(f"{key}/{_MARKER}")
+        return self.folder.modified_at(f"{key}/{_MARKER}")
 
-        Every row must belong to one of the keys. A key without rows gets an empty snapshot.
+    def next_version(self) -> str:
+        """In a store that holds the numbered versions of one table: the key after the last finished one."""
+        return f"{int(max(self.finished(), default=0)) + 1:08d}"
+
+    def read_last_version(self, schema: StructType | str) -> DataFrame:
+        """In a store that holds the versions of one table: the finished one with the greatest key, if any."""
+        return self.read(list(self.finished())[-1:], schema)
+
+    def write_each(
+        self, rows: DataFrame, key_of_row: Column, keys: Sequence[str], columns: Sequence[str] = ("*",)
+    ) -> None:
+        """Publish one snapshot of `columns` per key, in that order, from a single pass over `rows`.
+
+        Every row must belong to one of the keys, which consist of ASCII letters, digits and `_.-=`. A key
+        without rows gets an empty snapshot.
         """
+        published = rows.select(*columns)
         if len(keys) <= 1:
             for key in keys:
-                self.write(rows, key)
+                self.write(published, key)
             return
         with self.folder.staging() as staging:
-            rows.withColumn("snapshot", key_of_row).write.parquet(self.folder.path(staging), partitionBy="snapshot")
+            keyed = rows.select(*columns, key_of_row.alias("snapshot"))
+            keyed.write.parquet(self.folder.path(staging), partitionBy="snapshot")
             previous = datetime.min
             for key in keys:
-                staged = f"{staging}/snapshot={key}"
+                staged = f"{staging}/snapshot={quote(key)}"
                 if not self.folder.exists(staged):
-                    self.write(rows.limit(0), key)
+                    self.write(published.limit(0), key)
                 elif self.folder.exists(key):
-                    self.write(self.read([staged], rows.schema), key)
+                    self.write(self.read([staged], published.schema), key)
                 else:
                     self.folder.rename(staged, key)
-                previous = self._mark_later_than(key, previous)
+                previous = self._finish_after(key, previous)
 
     def read(self, keys: Sequence[str], schema: StructType | str) -> DataFrame:
         """The rows of these snapshots. Columns outside `schema` are ignored; absent ones are null."""
@@ -90,11 +109,10 @@ class SnapshotStore:
         ]
         return small_table(self.spark, objects, SCHEMAS["bucket_objects"])
 
-    def _mark_later_than(self, key: str, previous: datetime) -> datetime:
+    def _finish_after(self, key: str, previous: datetime) -> datetime:
         """Some stores keep whole seconds, which would make snapshots published in a row tie for newest."""
-        marker = f"{key}/{_MARKER}"
-        self.folder.touch(marker)
-        if self.folder.modified_at(marker) <= previous:
-            time.sleep(1)
-            self.folder.touch(marker)
-        return self.folder.modified_at(marker)
+        finished_at = self.finish(key)
+        if finished_at > previous:
+            return finished_at
+        time.sleep(1)
+        return self.finish(key)

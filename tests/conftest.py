@@ -13,7 +13,12 @@ from tests.support.made_up import odd_tables, write_tables
 def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Test tables are tiny: small memory pages and a quick compiler suit them best.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -6,6 +6,7 @@ import pytest
 
 from chartlake.lake import open_lake
 from chartlake.plans import daily
+from chartlake.serving.jdbc import in_process_database
 from chartlake.settings import Settings
 from chartlake.sources.tables import of_runs, read_table
 from tests.support import brute_force as brute
@@ -15,8 +16,16 @@ from tests.support.made_up import RUNS
 
 @pytest.fixture
 def lake(spark, store):
-    with open_lake(spark, Settings(store.folder.uri)) as opened:
-        yield opened
+    return open_lake(spark, Settings(store.folder.uri))
+
+
+@pytest.fixture(params=["database", "parquet"])
+def serving_url(request, spark):
+    if request.param == "parquet":
+        yield None
+        return
+    with in_process_database(spark) as database:
+        yield database.url
 
 
 @pytest.fixture
@@ -41,7 +50,7 @@ def count_calls(monkeypatch, *names: str, failures: int = 0) -> Counter:
     return calls
 
 
-def test_a_run_that_stops_twice_ends_like_an_undisturbed_one(spark, odd_dir, monkeypatch):
+def test_a_run_that_stops_twice_ends_like_an_undisturbed_one(spark, odd_dir, serving_url, monkeypatch):
     newest = sorted((row for row in load(odd_dir, "bronze_rows") if row.run_ts == RUNS[-1]), key=lambda row: row.row_id)
     bronze = [(row.posicao, row.artista, row.album, row.ano, row.entradas_nas_paradas) for row in newest]
     facts = brute.flat_star(brute.silver(bronze))
@@ -63,7 +72,7 @@ def test_a_run_that_stops_twice_ends_like_an_undisturbed_one(spark, odd_dir, mon
     ]
 
     calls = count_calls(monkeypatch, "write_bronze", "refine_newest_bronze", "write_gold", "serve_gold")
-    assert_same_rows(daily.daily_run_resume(spark, odd_dir), expected)
+    assert_same_rows(daily.daily_run_resume(spark, odd_dir, Settings(serving_url=serving_url)), expected)
     assert calls == {"write_bronze": 1, "refine_newest_bronze": 2, "write_gold": 1, "serve_gold": 2}
 
 
