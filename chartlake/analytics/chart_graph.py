@@ -15,6 +15,7 @@ from chartlake.star import Star
 
 
 def album_baskets(star: Star) -> DataFrame:
+    """Each placed album with the distinct charts that it reached."""
     return collect_baskets(star.placings(), "album_id", "chart")
 
 
@@ -99,5 +100,6 @@ def _iterate_small(spark: SparkSession, matrix: pa.Table, iterations: int) -> Da
     for _ in range(iterations):
         sums = np.bincount(rows, shared * scores[columns])
         previous, scores = scores, sums / sums.sum()
-    per_album = previous / (shared * previous[rows])[rows == columns].sum()
-    return small_table(spark, zip(charts.to_pylist(), scores, per_album), "chart string, score double, per_album double")
+    handed_out = (shared * previous[rows])[rows == columns].sum()
+    results = zip(charts.to_pylist(), scores, previous / handed_out)
+    return small_table(spark, results, "chart string, score double, per_album double")

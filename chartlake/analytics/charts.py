@@ -44,7 +44,11 @@ def success_cube(star: Star) -> DataFrame:
     albums = (
         regional.withColumn("decade", decade_of("release_year"))
         .groupingSets([[*album, *cell] for cell in cells], *album, *cells[0])
-        .agg(grain.alias("grain"), F.sum("placings").alias("placings"), F.sum(F.col("peak") * F.col("placings")).alias("peaks"))
+        .agg(
+            grain.alias("grain"),
+            F.sum("placings").alias("placings"),
+            F.sum(F.col("peak") * F.col("placings")).alias("peaks"),
+        )
     )
     return albums.groupBy("grain", *cells[0]).agg(
         F.sum("placings").alias("placings"),

@@ -1,6 +1,7 @@
 """Checks of storage buckets from their object listings. Prefixes match literally and by case."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.naming import BRONZE_PREFIX, GOLD_TABLES, SILVER_PREFIX, gold_prefix, source_of
 from chartlake.functions.times import epoch_seconds, seconds_between
-from chartlake.operators.dedup import keep_first
+from chartlake.operators.dedup import keep_first, keep_last
+from chartlake.operators.joins import lookup
 from chartlake.sources.tables import read_table
 
 LAYER_PREFIXES = (BRONZE_PREFIX, SILVER_PREFIX, *map(gold_prefix, GOLD_TABLES))
@@ -17,9 +19,8 @@ LAYER_PREFIXES = (BRONZE_PREFIX, SILVER_PREFIX, *map(gold_prefix, GOLD_TABLES))
 def latest_objects(listing: DataFrame) -> DataFrame:
     """For each bucket and layer: the object written last, the smallest key on a tie, and the number of keys."""
     group = ["bucket_name", "key_prefix"]
-    layered = listing.withColumn("key_prefix", _by_prefix({prefix: prefix for prefix in LAYER_PREFIXES}))
     objects = (
-        layered.where(F.isnotnull("key_prefix"))
+        _layer_objects(listing)
         .groupBy(*group, "object_key")
         .agg(F.max("modified_at").alias("modified_at"))
         .withColumn("age", -epoch_seconds("modified_at"))
@@ -69,7 +70,28 @@ def gold_publications(listing: DataFrame, gap_seconds: int = 60) -> DataFrame:
         .agg(*_span("started_at", "ended_at", F.col("writes")))
     )
     missing = F.concat_ws(",", *[F.when(F.col("tables").bitwiseAND(bit) == 0, table) for table, bit in bits.items()])
-    return publications.withColumns({"missing_tables": missing, "complete": missing == ""}).drop("publication", "tables")
+    judged = publications.withColumns({"missing_tables": missing, "complete": missing == ""})
+    return judged.drop("publication", "tables")
+
+
+def retention_verdicts(listing: DataFrame, keep: timedelta = timedelta(days=7)) -> DataFrame:
+    """Whether each snapshot is 'recent', an 'unprocessed' bronze that silver still needs, or 'expired'.
+
+    Age counts back from the last write of the bucket's most lagging layer, not from today. A deployment or a
+    layer that has stopped therefore keeps its last snapshots, together with those that belong to them.
+    """
+    objects = keep_last(_layer_objects(listing), ["bucket_name", "object_key"], ["modified_at", "size_bytes"])
+    layers = _layer_objects(listing).groupBy("bucket_name", "key_prefix").agg(F.max("modified_at").alias("newest"))
+    horizons = layers.groupBy("bucket_name").agg((F.min("newest") - F.lit(keep)).alias("horizon"))
+    waiting = lineage_states(listing).where(F.col("state").isin("unprocessed", "stale"))
+    verdict = (
+        F.when(F.col("modified_at") >= F.col("horizon"), "recent")
+        .when(F.isnotnull("state"), "unprocessed")
+        .otherwise("expired")
+    )
+    marked = lookup(objects, waiting, {"bucket_name": "bucket_name", "object_key": "bronze_key"})
+    judged = lookup(marked, horizons, ["bucket_name"], "inner").withColumn("verdict", verdict)
+    return judged.select("bucket_name", "object_key", "modified_at", "size_bytes", "verdict")
 
 
 def latest_snapshot_per_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +109,24 @@ def gold_set_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_publications(read_table(spark, data_dir, "bucket_objects"))
 
 
+def snapshot_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots a bucket no longer needs, since every run adds seven. This only reports; it deletes nothing."""
+    return retention_verdicts(read_table(spark, data_dir, "bucket_objects"))
+
+
+def _layer_objects(listing: DataFrame) -> DataFrame:
+    """The listed objects that belong to a layer, with its `key_prefix`."""
+    layered = listing.withColumn("key_prefix", _by_prefix({prefix: prefix for prefix in LAYER_PREFIXES}))
+    return layered.where(F.isnotnull("key_prefix"))
+
+
 def _by_prefix(values: Mapping[str, Any]) -> Column:
+    """The value of the first prefix with which an object's key starts, or null."""
     return F.coalesce(*[F.when(F.col("object_key").startswith(prefix), value) for prefix, value in values.items()])
 
 
 def _span(start: str, end: str, writes: Column) -> list[Column]:
+    """The aggregates that merge writes into a slot, and slots into a publication."""
     return [
         F.min(start).alias("started_at"),
         F.max(end).alias("ended_at"),

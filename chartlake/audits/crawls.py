@@ -1,11 +1,39 @@
 """Views of what the crawler fetched, for finding out why a run did not land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartlake.functions.times import moment
+from chartlake.operators.dedup import keep_last
 from chartlake.plans.bronze import parse_crawls, run_verdicts
 from chartlake.sources.html_tables import all_cells
-from chartlake.sources.site import delivered_fetches
-from chartlake.sources.tables import read_table
+from chartlake.sources.site import ALBUM_LIST, PAGE_KEY, delivered_fetches
+from chartlake.sources.tables import newest_run_time, of_run, read_table
+from chartlake.sources.web import is_fatal, is_ok
+
+
+def pages_to_refetch(pages: DataFrame) -> DataFrame:
+    """The pages of which the newest crawl has no sound copy, with the `reason` and whether it `blocks_landing`.
+
+    A page is 'unrequested' if only earlier crawls have it. Their bodies are not read.
+    """
+    run_ts = newest_run_time(pages)
+    reason = (
+        F.when(is_fatal(), "fatal")
+        .when(~is_ok(), "skipped")
+        .when(F.size("records") == 0, "empty")
+        .when(ALBUM_LIST.incomplete_records() > 0, "incomplete")
+    )
+    failed = parse_crawls(of_run(pages, run_ts)).select(*PAGE_KEY, "url", reason.alias("reason"))
+    last_requests = keep_last(pages.select(*PAGE_KEY, "run_ts", "fetch_id", "url"), PAGE_KEY, ["run_ts", "fetch_id"])
+    unrequested = last_requests.where(F.col("run_ts") < moment(run_ts)).select(*PAGE_KEY, "url", F.lit("unrequested"))
+    wanted = failed.where(F.isnotnull("reason")).union(unrequested)
+    return wanted.withColumn("blocks_landing", F.col("reason").isin("fatal", "incomplete"))
+
+
+def crawl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages to request again so that the newest crawl lands without holes, instead of crawling them all."""
+    return pages_to_refetch(read_table(spark, data_dir, "album_pages"))
 
 
 def landing_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

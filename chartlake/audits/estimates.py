@@ -36,11 +36,16 @@ def peak_quantiles(silver: DataFrame) -> DataFrame:
     # Filtering on the sum keeps Spark from pushing the parsing below the count, where it would run per row.
     counted = parsed.groupBy("chart", "peak").agg(F.sum(F.when(F.isnotnull("peak"), F.col("count"))).alias("count"))
     peaks = counted.where(F.isnotnull("count"))
-    quantiles = [value_at(F.ceil(F.col("total") * percent / 100), "peak").alias(f"p{percent}") for percent in (25, 50, 90)]
+    places = {f"p{percent}": F.ceil(F.col("total") * percent / 100) for percent in (25, 50, 90)}
     return (
         with_cumulative(peaks, ["chart"], "peak", "count")
         .groupBy("chart")
-        .agg(F.sum("count").alias("entries"), F.min("peak").alias("best_peak"), F.max("peak").alias("worst_peak"), *quantiles)
+        .agg(
+            F.sum("count").alias("entries"),
+            F.min("peak").alias("best_peak"),
+            F.max("peak").alias("worst_peak"),
+            *[value_at(place, "peak").alias(name) for name, place in places.items()],
+        )
     )
 
 

@@ -10,7 +10,7 @@ from chartlake.plans import bronze, silver
 from chartlake.plans.catalog import Catalog
 from chartlake.serving.tables import TEXT_LIMIT
 from chartlake.sources.site import CHART_LIST
-from chartlake.sources.tables import ALBUM_KEY, read_table
+from chartlake.sources.tables import ALBUM_KEY, read_table, run_calendar
 
 
 def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,6 +48,35 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return totals.select(*lists.columns, "silver_count", "artist_count", "album_count", "entry_count", "fact_count")
 
 
+def volume_drift(rows: DataFrame, tolerated_percent: int = 10) -> DataFrame:
+    """Each page year's rows in each run beside those in the run before, and what became of the year.
+
+    The `drift` is 'vanished', 'appeared', 'shrunk' or 'grown' by more than is tolerated, or else 'steady'.
+    """
+    calendar = run_calendar(rows)
+    counts = rows.groupBy("run_ts", "page_year").count().join(calendar, "run_ts")
+    # A count is the current side of its own run's comparison and the previous side of the next one's.
+    sides = counts.withColumn("compared", F.explode(F.array(F.when(F.col("run_no") > 0, F.col("run_ts")), "next_run")))
+    is_current = F.col("compared") == F.col("run_ts")
+    years = (
+        sides.where(F.isnotnull("compared"))
+        .groupBy("compared", "page_year")
+        .agg(
+            F.sum(F.when(is_current, 0).otherwise(F.col("count"))).alias("previous_rows"),
+            F.sum(F.when(is_current, F.col("count")).otherwise(0)).alias("current_rows"),
+        )
+    )
+    previous, current = F.col("previous_rows"), F.col("current_rows")
+    drift = (
+        F.when(current == 0, "vanished")
+        .when(previous == 0, "appeared")
+        .when(100 * current < (100 - tolerated_percent) * previous, "shrunk")
+        .when(100 * current > (100 + tolerated_percent) * previous, "grown")
+        .otherwise("steady")
+    )
+    return years.withColumnRenamed("compared", "run_ts").withColumn("drift", drift)
+
+
 def title_fanout(rows: DataFrame, *within: str) -> DataFrame:
     """For each artist's title in silver: its years, its rows, and their product, the facts that it yields."""
     years = rows.groupBy(*within, *ALBUM_KEY).count()
@@ -81,6 +110,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "bronze_rows"), list(bronze.TEXTS))
 
 
+def bronze_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page years that lost or gained rows from run to run. Skipped pages fail nothing, and show here."""
+    return volume_drift(read_table(spark, data_dir, "bronze_rows"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for each bronze run: the sizes of silver, of each dimension and of the fact table."""
     return control_totals(read_table(spark, data_dir, "bronze_rows"))

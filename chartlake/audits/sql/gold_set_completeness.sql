@@ -11,7 +11,8 @@ publications AS (
     SELECT bucket_name, min(modified_at) AS started_at, max(modified_at) AS ended_at, count(*) AS writes,
            list(table_name) AS present, (SELECT tables FROM gold) AS expected
     FROM (
-        SELECT *, count(*) FILTER (gap > INTERVAL 60 SECONDS) OVER (PARTITION BY bucket_name ORDER BY modified_at) AS number
+        SELECT *, count(*) FILTER (gap > INTERVAL 60 SECONDS)
+                  OVER (PARTITION BY bucket_name ORDER BY modified_at) AS number
         FROM gaps
     )
     GROUP BY bucket_name, number

@@ -7,30 +7,29 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from chartlake.runtime import is_local
 from chartlake.session import build_session, keep_state_on_disk
-from chartlake.settings import Settings
+from chartlake.settings import Settings, parse_run_time
 
 JOB_PACKAGES = ("plans", "streaming", "audits", "analytics", "matching", "models")
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """A job is a public function of `spark` and `data_dir`, and of `settings` if it publishes anything."""
+
+def find_jobs() -> dict[str, Job]:
+    """All jobs by name. A job is a public function of `spark` and `data_dir`, and of `settings` if it publishes."""
     jobs = {}
     for package in (importlib.import_module(f"chartlake.{name}") for name in JOB_PACKAGES):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)[:3]
-                if not name.startswith("_") and parameters in (["spark", "data_dir"], ["spark", "data_dir", "settings"]):
-                    jobs[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return jobs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Options on the command line take precedence over the session's `spark.chartlake.*` settings."""
     jobs = find_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -46,22 +45,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, options.data_dir, settings) if publishes else job(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
-    elif not publishes:
+    elif not (publishes and settings.root):
         result.show()
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:3] in (["spark", "data_dir"], ["spark", "data_dir", "settings"])
+
+
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     summaries = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "chartlake", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder of the input tables")
-    parser.add_argument("--output", help="new folder for the job's result; without it, reports are shown")
+    parser.add_argument("--output", help="new folder for the result; without it, reports and trial runs show it")
     parser.add_argument("--root", help="folder of the snapshot store")
     parser.add_argument("--serving-url", help="JDBC URL or folder of the serving tables")
-    parser.add_argument("--run-time", type=datetime.fromisoformat, help="UTC time of the run, in ISO format")
+    parser.add_argument("--run-time", type=parse_run_time, help="time of the run in ISO format, by default in UTC")
     parser.add_argument("--site-url", help="base address of the ranking site, for live crawls")
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch of a stream")
+    parser.add_argument("--trim-tokens", action="store_true", help="strip each chart entry in silver")
+    parser.add_argument("--match-year", action="store_true", help="link facts to albums by year too")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     return parser

@@ -7,7 +7,7 @@ left by commas inside brackets have neither, and give null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import SPACE_PATTERN, WHITESPACE, as_column, extract_number
+from chartlake.functions.text import SPACE_PATTERN, WHITESPACE, as_column, extract_number, strip_whitespace
 
 _PADDING = f"{SPACE_PATTERN}*+"
 _CHART_AND_PEAK = rf"\A{_PADDING}([^(]+) ([0-9]{{1,3}}){_PADDING}(?:\(|\z)"
@@ -15,6 +15,10 @@ _WEEKS = rf"[( ]([0-9]{{1,4}}) weeks\){_PADDING}\z"
 # The same for tokens that are still in their list, where commas bound them.
 _LISTED_PEAK = rf"(?:\A|,){_PADDING}[^(,]+ ([0-9]{{1,3}}){_PADDING}(?=[(,]|\z)"
 _LISTED_WEEKS = rf"[( ]([0-9]{{1,4}}) weeks\){_PADDING}(?=,|\z)"
+# Text up to the next comma that is not inside a closed pair of brackets.
+_WHOLE_ENTRY = r"(?:[^,(]++|\([^()]*+\)|\()++"
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_DATE = rf"\(({'|'.join(_MONTHS)}),? ([0-9]{{4}})[;)]"
 
 
 def has_peak(token: Column | str) -> Column:
@@ -33,6 +37,22 @@ def weeks_of(token: Column | str) -> Column:
     return F.when(as_column(token).contains(" weeks)") & has_peak(token), extract_number(token, _WEEKS))
 
 
+def year_of(entry: Column | str) -> Column:
+    """The year in brackets such as '(May, 1953)' or '(Jun 1953; 2 weeks)'."""
+    return extract_number(entry, _DATE, group=2)
+
+
+def month_of(entry: Column | str) -> Column:
+    """The month that goes with `year_of`, from 1 to 12."""
+    return F.nullif(F.find_in_set(F.regexp_extract(entry, _DATE, 1), F.lit(",".join(_MONTHS))), F.lit(0))
+
+
+def whole_entries(entry_list: Column | str) -> Column:
+    """A list's stripped, non-empty entries. Unlike tokens, they are not cut at commas inside brackets."""
+    pieces = F.regexp_extract_all(entry_list, F.lit(_WHOLE_ENTRY), 0)
+    return F.array_remove(F.transform(pieces, strip_whitespace), "")
+
+
 def peaks_in(entry_list: Column | str) -> Column:
     """The peaks of all tokens of a list that have one, found in one pass. A null list has none."""
     return _numbers_in(entry_list, _LISTED_PEAK)

@@ -36,6 +36,16 @@ def gold_key(table: str, run_ts: datetime) -> str:
     return gold_prefix(table) + run_ts.strftime(GOLD_STAMP) + EXTENSION
 
 
+def gold_keys(run_ts: datetime) -> dict[str, str]:
+    """The key of each gold table. All five carry one stamp."""
+    return {table: gold_key(table, run_ts) for table in GOLD_TABLES}
+
+
+def run_time_of(source_key: str) -> datetime:
+    """The run that a bronze key names."""
+    return datetime.strptime(source_key, BRONZE_PREFIX + RUN_STAMP + EXTENSION)
+
+
 def run_stamp(run_ts: Column | str) -> Column:
     """A run's time as yyyyMMdd_HHmmss. Unlike `date_format`, this also holds inside a daylight saving gap."""
     return F.translate(F.substring_index(as_column(run_ts).cast("string"), ".", 1), " -:", "_")
@@ -52,6 +62,11 @@ def snapshot_key(prefix: str, run_ts: Column | str) -> Column:
     return F.concat(F.lit(prefix), run_stamp(run_ts), F.lit(EXTENSION))
 
 
+def stamped_time(key: Column | str) -> Column:
+    """The run that a bronze or silver key names."""
+    return F.to_timestamp_ntz(F.regexp_substr(key, F.lit("[0-9]{8}_[0-9]{6}")), F.lit("yyyyMMdd_HHmmss"))
+
+
 def source_of(key: Column | str) -> Column:
     """The bronze key that a silver key names."""
     return F.substr(key, F.lit(len(SILVER_MARK) + 1))

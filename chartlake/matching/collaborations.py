@@ -26,7 +26,8 @@ def count_partners(members: DataFrame) -> DataFrame:
     are gone through, for people who are not in that one, so a huge ensemble is never expanded into pairs.
     """
     largest = keep_last(members, ["performer"], ["size", "credit"]).withColumnRenamed("credit", "largest")
-    smaller = lookup(members.drop("size"), largest.drop("size"), ["performer"]).where(F.col("credit") != F.col("largest"))
+    credits = lookup(members.drop("size"), largest.drop("size"), ["performer"])
+    smaller = credits.where(F.col("credit") != F.col("largest"))
     casts = members.select("credit", F.col("performer").alias("partner"))
     met = lookup(smaller, casts, ["credit"], "inner").drop("credit")
     elsewhere = lookup(met, casts, {"largest": "credit", "partner": "partner"}, "anti")
@@ -47,7 +48,9 @@ def group_performers(artists: DataFrame) -> DataFrame:
     # Linking everybody to the credit's first name connects it as well as all its pairs would.
     links = members.select("first", "performer")
     performers = materialize(with_component(count_partners(members.drop("first")), "performer", links))
-    groups = performers.groupBy("component").agg(F.min("performer").alias("group_name"), F.count("*").alias("group_size"))
+    groups = performers.groupBy("component").agg(
+        F.min("performer").alias("group_name"), F.count("*").alias("group_size")
+    )
     return lookup(performers, groups, ["component"], "inner").drop("component")
 
 

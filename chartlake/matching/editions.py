@@ -24,9 +24,11 @@ from chartlake.settings import Settings
 from chartlake.sources.tables import ALBUM_KEY, read_table
 
 # Words that mark another edition of the same recordings when they stand in a title's closing brackets.
-EDITION_WORDS = ("anniversary", "bonus", "deluxe", "edition", "expanded", "mono", "reissue", "remaster", "remastered", "stereo")
+EDITION_WORDS = "anniversary bonus deluxe edition expanded mono reissue remaster remastered stereo".split()
 _EDITION_NOTES = rf"(?<=\S)(?: ?[(\[][^()\[\]]*\b(?:{'|'.join(EDITION_WORDS)})\b[^()\[\]]*[)\]])+\z"
 _REGISTRY = "artista string, album string, ano string, work_id bigint"
+# Where the registry, the served star and bronze have an album first. New ids are given in that order.
+_FIRST_IDS = ("work_id", "album_id", "row_id")
 
 
 def readable_year(text: Column | str) -> Column:
@@ -41,16 +43,15 @@ def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: Data
     `registry` is the previous result. An album keeps the id that it has there, or the lower one if two turn
     out to be the same album. New albums continue the numbering, served ones first.
     """
-    sources = {"bronze": bronze.select(*ALBUM_KEY, "row_id"), "served": album_members(served_albums), "registry": registry}
-    variants = (
-        union_batches(sources, "source")
-        .groupBy(*ALBUM_KEY)
-        .agg(F.count("row_id").alias("bronze_rows"), *[F.min(name).alias(name) for name in ("work_id", "album_id", "row_id")])
-    )
-    keyed = materialize(_with_work_key(materialize(variants)))
+    variants = materialize(_distinct_variants(bronze, served_albums, registry))
+    keyed = materialize(_with_work_key(variants))
     works = materialize(_describe_works(keyed))
-    unnumbered = works.where(F.isnull("work_id")).drop("work_id")
-    added = number_rows(unnumbered, [F.asc_nulls_last("album_id"), "row_id"], "work_id", after=greatest_key(registry, "work_id"))
+    added = number_rows(
+        works.where(F.isnull("work_id")).drop("work_id"),
+        [F.asc_nulls_last("album_id"), "row_id"],
+        "work_id",
+        after=greatest_key(registry, "work_id"),
+    )
     identities = works.where(F.isnotnull("work_id")).unionByName(added).drop("album_id", "row_id")
     members = keyed.select("work_key", *ALBUM_KEY, F.col("album_id").alias("served_album_id"), "bronze_rows")
     return lookup(members, identities, ["work_key"], "inner").drop("work_key")
@@ -64,7 +65,18 @@ def resolve_album_editions(spark: SparkSession, data_dir: str, settings: Setting
     return versions.write(resolved, versions.next_version())
 
 
+def _distinct_variants(bronze: DataFrame, served_albums: DataFrame, registry: DataFrame) -> DataFrame:
+    sources = {
+        "bronze": bronze.select(*ALBUM_KEY, "row_id"),
+        "served": album_members(served_albums),
+        "registry": registry,
+    }
+    first_ids = [F.min(name).alias(name) for name in _FIRST_IDS]
+    return union_batches(sources, "source").groupBy(*ALBUM_KEY).agg(F.count("row_id").alias("bronze_rows"), *first_ids)
+
+
 def _with_work_key(variants: DataFrame) -> DataFrame:
+    """Add the `standard_artist`, and a `work_key` that the variants of one album share."""
     led = variants.withColumn("lead", F.get(performers_of("artista"), 0))
     standards = cluster_spellings(led.select(F.col("lead").alias("artista"))).drop("spellings")
     named = lookup(led, standards, {"lead": "artista"}).withColumnRenamed("standard_name", "standard_artist")
@@ -82,8 +94,8 @@ def _describe_works(variants: DataFrame) -> DataFrame:
         variants.withColumns(preference),
         ["work_key"],
         list(preference),
-        **{name: F.min(name) for name in ("work_id", "album_id", "row_id")},
+        **{name: F.min(name) for name in _FIRST_IDS},
         first_year=F.min(readable_year("ano")),
         variants=F.count("*"),
     )
-    return works.select("work_key", "work_id", "album_id", "row_id", "standard_artist", "standard_title", "first_year", "variants")
+    return works.select("work_key", *_FIRST_IDS, "standard_artist", "standard_title", "first_year", "variants")

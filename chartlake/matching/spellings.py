@@ -20,11 +20,12 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     a blank are one edit apart, so each is linked to the lowest of them and no two are ever compared. Such a
     group has at most one form per character of the alphabet.
     """
+    # Even blanks lie in the gaps, and odd ones on the characters.
     blanks = forms.withColumn("blank", F.explode(F.sequence(F.lit(0), 2 * F.char_length("form"))))
     before = F.left("form", F.shiftright("blank", 1))
     after = F.substr("form", F.shiftright(F.col("blank") + 1, 1) + 1)
     # 128 bits stand in for the two texts, so that a long name's rows are as narrow as a short one's.
-    patterns = blanks.select("form_id", F.xxhash64(before, after).alias("high"), F.xxhash64(F.lit(1), after, before).alias("low"))
+    patterns = blanks.withColumns({"high": F.xxhash64(before, after), "low": F.xxhash64(F.lit(1), after, before)})
     lowest = F.min("form_id").over(Window.partitionBy("high", "low"))
     return patterns.select("form_id", lowest.alias("lowest"))
 

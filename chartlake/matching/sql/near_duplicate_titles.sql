@@ -1,5 +1,6 @@
 WITH titles AS (
-    SELECT artista, album, list_distinct([lower(album)[i:i + 2] FOR i IN range(1, length(lower(album)) - 1)]) AS trigrams
+    SELECT artista, album,
+           list_distinct([lower(album)[i:i + 2] FOR i IN range(1, length(lower(album)) - 1)]) AS trigrams
     FROM (SELECT DISTINCT artista, album FROM $newest_bronze)
     WHERE len(trigrams) > 0
 )

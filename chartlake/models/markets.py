@@ -22,7 +22,10 @@ def regional_shares(star: Star) -> DataFrame:
         placed.groupBy("artista_id", "region_id")
         .agg(F.sum("placings").alias("count"))
         .groupBy("artista_id")
-        .agg(F.sum("count").alias("placings"), F.map_from_entries(F.collect_list(F.struct("region_id", "count"))).alias("counts"))
+        .agg(
+            F.sum("count").alias("placings"),
+            F.map_from_entries(F.collect_list(F.struct("region_id", "count"))).alias("counts"),
+        )
     )
     all_regions = F.sequence(F.lit(1).cast("bigint"), F.lit(regions.count()).cast("bigint"))
     shares = F.transform(all_regions, lambda region: F.coalesce(F.col("counts")[region], F.lit(0)) / F.col("placings"))
@@ -39,7 +42,9 @@ def segment_artists(star: Star, segments: int = 8) -> DataFrame:
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(means), "segment").select("artista_id", "placings", "segment", distance.alias("distance"))
+    # There are at most `segments` means.
+    beside_mean = assigned.join(F.broadcast(means), "segment")
+    return beside_mean.select("artista_id", "placings", "segment", distance.alias("distance"))
 
 
 def cluster_artist_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ def chart_eras(training: DataFrame) -> DataFrame:
 
 def estimate_years(star: Star) -> DataFrame:
     """Each placed album's weighted mean era. One whose charts are all unknown gets the median training year."""
-    links = star.album_charts().select("album_id", data_split("album_id", "release_year").alias("data_split"), "release_year", "chart")
-    links = materialize(links)
+    links = materialize(star.album_charts().select("album_id", "release_year", "chart"))
+    links = links.withColumn("data_split", data_split("album_id", "release_year"))
     training = links.where(F.col("data_split") == "train")
     known = training.agg(F.percentile("release_year", [0.0, 0.5, 1.0])).first()[0]
     earliest, typical, latest = known or (YEARS[0], YEARS[len(YEARS) // 2], YEARS[-1])

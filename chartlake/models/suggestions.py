@@ -18,6 +18,7 @@ from chartlake.star import Star
 
 _SUGGESTIONS = "artista_id bigint, place int, chart_id bigint, score double"
 _SCORE_DIGITS = 9
+_INELIGIBLE = -1.0
 
 
 def artists_alike(star: Star, neighbors: int = 5) -> DataFrame:
@@ -57,7 +58,8 @@ def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suggest_by_matrix(histories: DataFrame, charts: pa.Table, affinities: pa.Table, suggestions: int) -> DataFrame:
-    """Score each batch of artists against the broadcast affinities, without any shuffle."""
+    """Score each batch of artists against the broadcast chart-by-chart affinities, without any shuffle."""
+    # `argmax` takes the first of equal scores, so this order decides ties.
     charts = charts.sort_by([("artists", "descending"), ("chart_id", "ascending")])
     names, chart_ids = charts.column("chart").combine_chunks(), charts.column("chart_id").to_numpy()
     matrix = np.zeros((len(names), len(names)))
@@ -67,19 +69,30 @@ def _suggest_by_matrix(histories: DataFrame, charts: pa.Table, affinities: pa.Ta
 
     def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column("items").value_lengths().to_numpy()
-            rows, entered = np.arange(len(sizes)), np.zeros((len(sizes), len(names)))
-            entered[np.repeat(rows, sizes), pc.index_in(batch.column("items").flatten(), names)] = 1
-            scores = np.where(entered, -1, (entered @ shared.value / sizes[:, None]).round(_SCORE_DIGITS))
+            scores = _score_charts(batch.column("items"), names, shared.value)
+            artists = np.arange(batch.num_rows)
             for place in range(1, suggestions + 1):
                 best = scores.argmax(axis=1)
-                columns = [batch.column("artista_id"), np.full(len(rows), place, np.int32), chart_ids[best], scores[rows, best]]
-                yield pa.record_batch(columns, ["artista_id", "place", "chart_id", "score"]).filter(scores[rows, best] >= 0)
-                scores[rows, best] = -1
+                columns = {
+                    "artista_id": batch.column("artista_id"),
+                    "place": np.full(batch.num_rows, place, np.int32),
+                    "chart_id": chart_ids[best],
+                    "score": scores[artists, best],
+                }
+                yield pa.record_batch(columns).filter(columns["score"] != _INELIGIBLE)
+                scores[artists, best] = _INELIGIBLE
 
     return histories.mapInArrow(suggest, _SUGGESTIONS)
 
 
+def _score_charts(histories: pa.ListArray, names: pa.Array, affinities: np.ndarray) -> np.ndarray:
+    """An artist-by-chart matrix of mean affinities, in which the charts already entered are ineligible."""
+    sizes = histories.value_lengths().to_numpy()
+    entered = np.zeros((len(sizes), len(names)))
+    entered[np.repeat(np.arange(len(sizes)), sizes), pc.index_in(histories.flatten(), names)] = 1
+    return np.where(entered, _INELIGIBLE, (entered @ affinities / sizes[:, None]).round(_SCORE_DIGITS))
+
+
 def _suggest_by_joins(histories: DataFrame, charts: DataFrame, affinities: DataFrame, suggestions: int) -> DataFrame:
     """The same result for a catalogue too large to broadcast."""
     charts = number_rows(charts, [F.desc("artists"), "chart_id"], "popularity", keep=["chart", "chart_id"])
@@ -90,7 +103,8 @@ def _suggest_by_joins(histories: DataFrame, charts: DataFrame, affinities: DataF
     # Enough of the most popular charts to fill the list even if the artist has entered the first of them.
     popular = histories.withColumn("popularity", F.explode(F.sequence(F.lit(1), F.size("items") + suggestions)))
     unrelated = popular.join(charts, "popularity").select("artista_id", "chart", F.lit(0.0).alias("score"))
-    scores = related.union(unrelated).groupBy("artista_id", "chart").agg(F.round(F.sum("score"), _SCORE_DIGITS).alias("score"))
+    score = F.round(F.sum("score"), _SCORE_DIGITS).alias("score")
+    scores = related.union(unrelated).groupBy("artista_id", "chart").agg(score)
     eligible = lookup(scores.join(entered, ["artista_id", "chart"], "anti"), charts, ["chart"], "inner")
     place = F.row_number().over(Window.partitionBy("artista_id").orderBy(F.desc("score"), "popularity"))
     return eligible.select("artista_id", place.alias("place"), "chart_id", "score").where(F.col("place") <= suggestions)

@@ -34,7 +34,7 @@ def fit_probability(training: DataFrame) -> Column:
     rows, tops = training.agg(F.count("*"), F.count_if("is_top")).first()
     if tops in (0, rows):
         return F.lit((tops + 1) / (rows + 2))
-    examples = training.select(F.col("is_top").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    examples = training.withColumns({"label": F.col("is_top").cast("double"), "features": array_to_vector("features")})
     model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(examples)
     terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -43,8 +43,10 @@ def fit_probability(training: DataFrame) -> Column:
 def score_top_positions(bronze: DataFrame) -> DataFrame:
     """Every row's `probability` of a top rank, learned from the 'train' rows only."""
     labelled = with_features(bronze).withColumn("is_top", ascii_number("posicao") <= TOP_RANKS)
-    rows = materialize(labelled.select("row_id", data_split("row_id", "is_top").alias("data_split"), "is_top", "features"))
-    return rows.withColumn("probability", fit_probability(rows.where(F.col("data_split") == "train"))).drop("features")
+    split = data_split("row_id", "is_top").alias("data_split")
+    rows = materialize(labelled.select("row_id", split, "is_top", "features"))
+    probability = fit_probability(rows.where(F.col("data_split") == "train"))
+    return rows.withColumn("probability", probability).drop("features")
 
 
 def predict_top_position(spark: SparkSession, data_dir: str) -> DataFrame:

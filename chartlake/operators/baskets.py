@@ -46,7 +46,8 @@ def frequent_sets(baskets: DataFrame, counts: DataFrame, min_baskets: int, max_s
     """
     pairs = counts.where((F.col("item_a") != F.col("item_b")) & (F.col("baskets") >= min_baskets))
     levels = [pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets")]
-    branches = _branch(baskets.select(F.array().cast("array<string>").alias("prefix"), "items", F.lit(1).alias("baskets")))
+    no_prefix = F.array().cast("array<string>").alias("prefix")
+    branches = _branch(baskets.select(no_prefix, "items", F.lit(1).alias("baskets")))
     for _ in range(2, max_size):
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         pruned = (
@@ -69,19 +70,25 @@ def _branch(branches: DataFrame) -> DataFrame:
 
 
 def _gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The upper triangle of each batch's Gram matrix, as a sparse product that is formed row by row."""
     for batch in batches:
         items = batch.column("items").flatten().dictionary_encode()
         if not len(items):
             continue
+        # All baskets lie end to end in `codes`. An item's row counts what its baskets hold from that item on.
         codes, sizes = items.indices.to_numpy(), batch.column("items").value_lengths().to_numpy()
-        remaining = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
+        basket_ends = np.repeat(np.cumsum(sizes), sizes)
+        places_by_item = np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1])
         matrix_rows = []
-        # A sparse product, row by row: an item's row sums what its baskets hold from that item on.
-        for places in np.split(np.argsort(codes), np.cumsum(np.bincount(codes))[:-1]):
-            lengths = remaining[places]
-            onward = np.repeat(places - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            partners, counts = np.unique(codes[onward], return_counts=True)
-            matrix_rows.append((np.full(len(partners), codes[places[0]]), partners, counts))
+        for item, places in enumerate(places_by_item):
+            partners, counts = np.unique(codes[_ranges(places, basket_ends[places])], return_counts=True)
+            matrix_rows.append((np.full(len(partners), item), partners, counts))
         first, second, counts = map(np.concatenate, zip(*matrix_rows))
         names = items.dictionary
         yield pa.record_batch({"item_a": names.take(first), "item_b": names.take(second), "baskets": counts})
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())

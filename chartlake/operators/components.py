@@ -22,8 +22,7 @@ def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFram
     merges = []
     while edges.count() > finish_at:
         merges.append(_choose_merges(edges, seed=len(merges)))
-        renamed = lookup(edges, merges[-1], ["node"]).select(F.col("into").alias("node"), "other")
-        edges = _distinct_edges(lookup(renamed, merges[-1], {"other": "node"}).select("node", F.col("into").alias("other")))
+        edges = _distinct_edges(_contract(edges, merges[-1]))
     labels = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema))
     for merge in reversed(merges):
         labelled = lookup(merge, labels, {"into": "node"})
@@ -43,17 +42,26 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the one that it merges `into`: the lowest ranked among itself and its neighbours."""
     ranks = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in edges.columns]
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranks).alias("lowest"))
     return materialize(offers.groupBy("node").agg(F.min("lowest")["node"].alias("into")))
 
 
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move both ends of every edge to the nodes that they merge into."""
+    for end in ("node", "other"):
+        edges = lookup(edges, merges, {end: "node"}).withColumn(end, F.col("into")).drop("into")
+    return edges
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents, node_type = {}, None
 
     def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
         return node
 
     for batch in batches:

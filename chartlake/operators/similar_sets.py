@@ -60,6 +60,7 @@ def _rarest_first(members: DataFrame, group: str) -> DataFrame:
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per set and signature. `room` bounds the overlap with a set whose first shared tokens these are."""
     size = F.size("tokens")
+    # How many of its tokens a set can fail to share with a partner.
     spare = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator).cast("int")
     last = F.least(spare + 1, size - 1)
     by_pairs = _at_least(F.lit(_SMALL_SET), threshold, size) & (F.col("first") < last)
@@ -72,10 +73,12 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     places = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare))).withColumn("second", F.explode(seconds))
     skipped = F.col("second") - (F.col("second") > F.col("first")).cast("int")
     signature = F.xxhash64("group", F.get("tokens", "first"), F.get("tokens", "second"))
-    return places.select(signature.alias("signature"), "id", size.alias("size"), (size - skipped).alias("room"), "outline")
+    described = places.withColumns({"signature": signature, "size": size, "room": size - skipped})
+    return described.select("signature", "id", "size", "room", "outline")
 
 
 def _with_lanes(signatures: DataFrame, lane_size: int) -> DataFrame:
+    """Add the number of `lanes` over which each signature's sets are spread."""
     counts = signatures.groupBy("signature").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
     crowded = materialize(counts.where(F.col("lanes") > 1))
     if crowded.count() <= _MAX_BROADCAST_SIGNATURES:
@@ -85,6 +88,7 @@ def _with_lanes(signatures: DataFrame, lane_size: int) -> DataFrame:
 
 def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ids that share a signature and that neither room nor outline can rule out."""
+    # Two sets reach the threshold if they have this share of their summed sizes in common.
     needed = threshold / (1 + threshold)
     smaller = signatures.where(_at_least(F.col("room"), needed, 2 * F.col("size")))
     smaller = smaller.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).alias("a")

@@ -51,6 +51,8 @@ class DailyRun:
     run_time: datetime
     on_served: Callable[[str], None] = lambda table: None
     retries: int = 1
+    trim_tokens: bool = False
+    match_year: bool = False
 
     def from_pages(self, album_pages: DataFrame, catalog_pages: DataFrame) -> RunReport:
         """Start from the newest crawl up to the run's time that passes the strict landing rules."""
@@ -95,13 +97,14 @@ class DailyRun:
         return Landing(keys, failed_runs=[], skipped_pages=0)
 
     def _refine(self) -> str:
-        key = refine_newest_bronze(self.lake)
+        key = refine_newest_bronze(self.lake, self.trim_tokens)
         self.on_served(ALBUMS_SILVER.name)
         return key
 
     def _build_star(self, catalog_pages: DataFrame) -> dict[str, str]:
         store = self.lake.store
-        return write_gold(store, read_silver(store, [store.newest(SILVER_PREFIX)]), catalog_pages, self.run_time)
+        silver = read_silver(store, [store.newest(SILVER_PREFIX)])
+        return write_gold(store, silver, catalog_pages, self.run_time, self.match_year)
 
     def _task(self, name: str, work: Callable[[], Any]) -> Any:
         """Do `work` unless this run has done it before, and return its recorded outcome."""
@@ -123,6 +126,8 @@ class DailyRun:
 
 
 class _NothingLanded(Exception):
+    """No crawl was sound. The task is not recorded, so the run can be started again after a new crawl."""
+
     def __init__(self, landing: Landing):
         self.landing = landing
 
@@ -150,7 +155,8 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings
         catalog_pages = catalog_pages.where(F.col("run_ts") <= moment(settings.run_time))
     run_time = settings.run_time or newest_run_time(album_pages)
     lake = open_lake(spark, settings)
-    keys = DailyRun(lake, run_time).from_pages(album_pages, catalog_pages).keys if run_time else {}
+    run = DailyRun(lake, run_time, trim_tokens=settings.trim_tokens, match_year=settings.match_year)
+    keys = run.from_pages(album_pages, catalog_pages).keys if run_time else {}
     star = Star.stored(lake.store, keys) if keys else Star.empty(spark)
     return star.album_entries().select(*FLAT_COLUMNS)
 

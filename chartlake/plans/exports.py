@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.entries import chart_of, peak_of, weeks_of
+from chartlake.functions.entries import chart_of, month_of, peak_of, weeks_of, whole_entries, year_of
 from chartlake.functions.text import ascii_number, four_digit_year
 from chartlake.lake import open_store
 from chartlake.operators.dimensions import lowest_keys
@@ -11,7 +11,7 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.reshape import split_to_columns, unpivot_slots
 from chartlake.runtime import side_by_side
 from chartlake.settings import Settings
-from chartlake.sources.tables import read_newest_run, read_table
+from chartlake.sources.tables import ALBUM_KEY, read_newest_run, read_table
 
 
 def with_numbers(bronze: DataFrame) -> DataFrame:
@@ -42,6 +42,15 @@ def parse_entries(silver: DataFrame, charts: DataFrame) -> DataFrame:
     return lookup(parsed, lowest_keys(named, ["chart_name"], "chart_id"), {"chart": "chart_name"})
 
 
+def typed_entries(bronze: DataFrame) -> DataFrame:
+    """One row per whole entry of each list, with its place `entry_no` from 1 and all that it says. No shuffle."""
+    places = F.posexplode(whole_entries("entradas_nas_paradas")).alias("entry_no", "entry")
+    entries = bronze.select("row_id", *ALBUM_KEY, places).withColumn("entry_no", F.col("entry_no") + 1)
+    readers = {"chart": chart_of, "peak": peak_of, "weeks": weeks_of, "chart_year": year_of, "chart_month": month_of}
+    parts = [read("entry").alias(name) for name, read in readers.items()]
+    return entries.select("row_id", "entry_no", *ALBUM_KEY, "entry", *parts)
+
+
 def typed_album_rows(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Export the newest bronze run with numeric ranks and years, and quarantine what doesn't convert.
 
@@ -68,3 +77,8 @@ def entries_wide_table(spark: SparkSession, data_dir: str, settings: Settings |
 def parse_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw entry tokens with chart, peak and weeks, linked to the catalogue where it knows the chart."""
     return parse_entries(read_table(spark, data_dir, "silver_rows"), read_table(spark, data_dir, "served_charts"))
+
+
+def whole_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest bronze run's entries with their dates, which silver cuts in two at the comma of '(May, 1953)'."""
+    return typed_entries(read_newest_run(spark, data_dir, "bronze_rows"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import GOLD_TABLES, gold_key
+from chartlake.functions.naming import gold_keys
 from chartlake.lake import Lake, open_lake
 from chartlake.operators.dimensions import build_dimension
 from chartlake.operators.joins import lookup
@@ -31,10 +31,12 @@ FLAT_COLUMNS = (
 
 
 def artist_dimension(silver: DataFrame) -> DataFrame:
+    """`dim_artista`: a key for each distinct credit."""
     return build_dimension(silver, ["artista"], "artista_id").withColumnRenamed("artista", "nome_artista")
 
 
 def entry_dimension(silver: DataFrame) -> DataFrame:
+    """`dim_parada`: a key for each distinct raw token."""
     return build_dimension(silver, ["entrada_parada"], "parada_id")
 
 
@@ -55,6 +57,7 @@ def link_artists(albums: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def link_entries(silver: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the `parada_id` of each row's token."""
     return lookup(silver, entries, ["entrada_parada"])
 
 
@@ -65,6 +68,7 @@ def link_albums(silver: DataFrame, albums: DataFrame, match_year: bool = False)
 
 
 def album_dimension(silver: DataFrame) -> DataFrame:
+    """`dim_album` on its own, with the artist keys that it needs."""
     albums, artists = side_by_side(silver.sparkSession, partial(album_keys, silver), partial(artist_dimension, silver))
     return link_artists(albums, artists)
 
@@ -76,6 +80,7 @@ def link_facts(silver: DataFrame, albums: DataFrame, entries: DataFrame, match_y
 
 
 def fact_table(silver: DataFrame, match_year: bool = False) -> DataFrame:
+    """`fact_album_parada` on its own, with the dimension keys that it needs."""
     albums, entries = side_by_side(silver.sparkSession, partial(album_keys, silver), partial(entry_dimension, silver))
     return link_facts(silver, albums, entries, match_year)
 
@@ -84,7 +89,7 @@ def write_gold(
     store: SnapshotStore, silver: DataFrame, catalog_pages: DataFrame, run_ts: datetime, match_year: bool = False
 ) -> dict[str, str]:
     """Build the five tables and publish them under one stamp. Returns each table's key."""
-    keys = {table: gold_key(table, run_ts) for table in GOLD_TABLES}
+    keys = gold_keys(run_ts)
     artists, albums, entries, catalog = side_by_side(
         store.spark,
         lambda: artist_dimension(silver),
@@ -114,10 +119,11 @@ def serve_gold(
 
 def gold_star_job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish and serve the star of the newest silver run. Returns the stored facts with their dimensions."""
-    silver = read_table(spark, data_dir, "silver_rows")
+    settings = settings or Settings.from_session(spark)
+    silver, catalog_pages = (read_table(spark, data_dir, name) for name in ("silver_rows", "catalog_pages"))
     run_ts = require_newest_run_time(silver, "silver")
     lake = open_lake(spark, settings)
-    keys = write_gold(lake.store, of_run(silver, run_ts), read_table(spark, data_dir, "catalog_pages"), run_ts)
+    keys = write_gold(lake.store, of_run(silver, run_ts), catalog_pages, run_ts, settings.match_year)
     serve_gold(lake, keys, run_ts)
     star = Star.stored(lake.store, keys)
     star.create_views()

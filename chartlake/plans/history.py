@@ -16,7 +16,7 @@ from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
 from chartlake.sources.site import ALBUM_LIST, PAGE_KEY
 from chartlake.sources.snapshots import SnapshotStore, source_key
-from chartlake.sources.tables import ALBUM_KEY, of_runs, read_table, run_times
+from chartlake.sources.tables import ALBUM_KEY, of_runs, read_table, run_calendar, run_times
 from chartlake.sources.web import is_ok
 
 
@@ -34,7 +34,11 @@ def bronze_inventory(store: SnapshotStore) -> DataFrame:
         read_bronze(store, keys)
         .select(source_key().alias("snapshot_key"), "row_id")
         .groupBy("snapshot_key")
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+        )
     )
     listed = small_table(store.spark, [(key,) for key in keys], "snapshot_key string")
     inventory = listed.join(contents, "snapshot_key", "left").fillna(0, "row_count")
@@ -64,14 +68,11 @@ def position_periods(bronze: DataFrame) -> DataFrame:
 
     Albums are reduced to one row per run first, so no window is longer than the number of runs.
     """
-    runs = run_times(bronze)
-    numbered = zip(range(len(runs)), runs, [*runs[1:], None])
-    calendar = small_table(bronze.sparkSession, numbered, "run_no int, run_ts timestamp_ntz, next_run timestamp_ntz")
     positions = keep_first(bronze.select(*ALBUM_KEY, "run_ts", "row_id", "posicao"), [*ALBUM_KEY, "run_ts"], ["row_id"])
     # Within a stretch, the run's number and the count of runs at that position rise together.
     stretch = F.col("run_no") - F.row_number().over(Window.partitionBy(*ALBUM_KEY, "posicao").orderBy("run_no"))
     return (
-        positions.join(calendar, "run_ts")
+        positions.join(run_calendar(bronze), "run_ts")
         .withColumn("stretch", stretch)
         .groupBy(*ALBUM_KEY, "posicao", "stretch")
         .agg(
@@ -129,7 +130,8 @@ def scan_latest_snapshot(spark: SparkSession, data_dir: str, settings: Settings
     """Archive all bronze runs and read the newest snapshot back, as the silver task would find it."""
     store = open_store(spark, settings)
     archive_runs(store, read_table(spark, data_dir, "bronze_rows"))
-    return read_bronze(store, [store.newest(BRONZE_PREFIX)]).select(source_key().alias("snapshot_key"), "row_id", *TEXTS)
+    newest = read_bronze(store, [store.newest(BRONZE_PREFIX)])
+    return newest.select(source_key().alias("snapshot_key"), "row_id", *TEXTS)
 
 
 def bronze_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,7 @@ def merge_star(output: SnapshotStore, star: Star, silver: DataFrame) -> DataFram
     albums = star.albums.unionByName(link_artists(added_albums, lowest_keys(artists, ["nome_artista"], "artista_id")))
     entries = star.entries.unionByName(added_entries)
 
-    pair = ["album_id", "parada_id"]
-    linked = link_entries(silver, lowest_keys(entries, ["entrada_parada"], "parada_id"))
-    album_ids = lowest_keys(old_albums.unionByName(added_albums), ALBUM_KEY, "album_id")
-    offered = keep_first(link_albums(linked, album_ids, match_year=True).select("row_id", *FACT_COLUMNS), pair, ["row_id"])
-    unknown = offered.join(star.facts.select(*pair).distinct(), pair, "anti")
-
+    unknown = _unknown_facts(star.facts, silver, old_albums.unionByName(added_albums), entries)
     added_facts, *_ = side_by_side(
         output.spark,
         lambda: number_rows(unknown, ["row_id"], "fact_id", keep=FACT_COLUMNS, after=last_fact_id),
@@ -124,3 +119,12 @@ def upsert_silver_current(spark: SparkSession, data_dir: str, settings: Settings
     """Keep one row per album entry ever seen, with its latest position, instead of a copy per run."""
     versions = open_store(spark, settings).under("silver_current")
     return merge_new_runs(versions, read_table(spark, data_dir, "silver_rows"))
+
+
+def _unknown_facts(facts: DataFrame, silver: DataFrame, albums: DataFrame, entries: DataFrame) -> DataFrame:
+    """The first silver row of each pair of album and entry that no fact links yet, in keys."""
+    pair = ["album_id", "parada_id"]
+    linked = link_entries(silver, lowest_keys(entries, ["entrada_parada"], "parada_id"))
+    linked = link_albums(linked, lowest_keys(albums, ALBUM_KEY, "album_id"), match_year=True)
+    offered = keep_first(linked.select("row_id", *FACT_COLUMNS), pair, ["row_id"])
+    return offered.join(facts.select(*pair).distinct(), pair, "anti")

@@ -62,7 +62,9 @@ def write_silver(
 
 
 def read_silver(store: SnapshotStore, keys: Sequence[str]) -> DataFrame:
-    return store.read(keys, SNAPSHOT_SCHEMA).withColumnsRenamed({new: old for old, new in SNAPSHOT_NAMES.items()})
+    """The rows of these snapshots, under the plain column names that the jobs use."""
+    plain_names = {published: name for name, published in SNAPSHOT_NAMES.items()}
+    return store.read_runs(keys, SNAPSHOT_SCHEMA).withColumnsRenamed(plain_names)
 
 
 def serve_silver(lake: Lake, rows: DataFrame) -> None:
@@ -70,33 +72,36 @@ def serve_silver(lake: Lake, rows: DataFrame) -> None:
     lake.serving.append_runs(ALBUMS_SILVER, rows.select("run_ts", *TEXTS).withColumnsRenamed(SNAPSHOT_NAMES))
 
 
-def publish_silver(lake: Lake, bronze: DataFrame, source: str) -> str:
+def publish_silver(lake: Lake, bronze: DataFrame, source: str, trim_tokens: bool = False) -> str:
     """Store, then serve, the silver of the bronze snapshot named `source`. Returns the silver key."""
-    [key] = write_silver(lake.store, bronze, [source])
+    [key] = write_silver(lake.store, bronze, [source], trim_tokens)
     serve_silver(lake, read_silver(lake.store, [key]))
     return key
 
 
-def refine_newest_bronze(lake: Lake) -> str:
+def refine_newest_bronze(lake: Lake, trim_tokens: bool = False) -> str:
     """Publish silver from the newest finished bronze snapshot, whatever else has been written since."""
     source = lake.store.newest(BRONZE_PREFIX)
-    return publish_silver(lake, read_bronze(lake.store, [source]), source)
+    return publish_silver(lake, read_bronze(lake.store, [source]), source, trim_tokens)
 
 
 def silver_normalize_job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish and serve silver for the newest bronze run. Returns the rows as stored."""
+    settings = settings or Settings.from_session(spark)
     bronze = read_table(spark, data_dir, "bronze_rows")
     run_ts = require_newest_run_time(bronze, "bronze")
     lake = open_lake(spark, settings)
-    key = publish_silver(lake, of_run(bronze, run_ts), bronze_key(run_ts))
+    key = publish_silver(lake, of_run(bronze, run_ts), bronze_key(run_ts), settings.trim_tokens)
     return read_silver(lake.store, [key]).select(*TEXTS, "source_row_id", "token_no")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Rebuild the silver snapshot of every bronze run in one pass. Repeating it changes nothing."""
+    settings = settings or Settings.from_session(spark)
     store = open_store(spark, settings)
     bronze = read_table(spark, data_dir, "bronze_rows")
-    keys = write_silver(store, bronze, sorted(set(map(bronze_key, run_times(bronze)))))
+    sources = sorted({bronze_key(run_ts) for run_ts in run_times(bronze)})
+    keys = write_silver(store, bronze, sources, settings.trim_tokens)
     return read_silver(store, keys).select("run_ts", source_key().alias("snapshot_key"), *TEXTS)
 
 

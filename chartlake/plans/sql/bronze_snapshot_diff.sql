@@ -8,5 +8,6 @@ SELECT coalesce(n.artista, o.artista) AS artista, coalesce(n.album, o.album) AS
        o.posicao AS old_posicao, n.posicao AS new_posicao,
        o.entradas_nas_paradas AS old_entries, n.entradas_nas_paradas AS new_entries
 FROM (FROM albums WHERE age = 1) AS n
-FULL JOIN (FROM albums WHERE age = 2) AS o ON [n.artista, n.album, n.ano] IS NOT DISTINCT FROM [o.artista, o.album, o.ano]
+FULL JOIN (FROM albums WHERE age = 2) AS o
+    ON [n.artista, n.album, n.ano] IS NOT DISTINCT FROM [o.artista, o.album, o.ano]
 WHERE change_type <> 'changed' OR old_posicao IS DISTINCT FROM new_posicao OR old_entries IS DISTINCT FROM new_entries

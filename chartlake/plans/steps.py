@@ -22,7 +22,10 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     history = (
         read_table(spark, data_dir, "album_pages")
         .groupBy("url")
-        .agg(F.count_distinct("fetch_id").alias("fetches"), F.max(F.when(is_ok(), F.col("fetched_at"))).alias("last_ok_at"))
+        .agg(
+            F.count_distinct("fetch_id").alias("fetches"),
+            F.max(F.when(is_ok(), F.col("fetched_at"))).alias("last_ok_at"),
+        )
     )
     return year_manifest(spark).join(history, "url", "left").fillna(0, "fetches")
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,15 +26,20 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave that setting out, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if folder is None and not is_local(spark):
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured and urlsplit(configured).path.rstrip("/") + "/" not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="chartlake-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="chartlake-"))
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -1,9 +1,9 @@
-"""Where jobs publish, and for which point in time."""
+"""Where jobs publish, for which point in time, and with which options."""
 
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,8 @@ class Settings:
     run_time: UTC time of the daily run. Later crawls are ignored. Unset, the newest crawl's start applies.
     site_url: base address of the ranking site. Unset, crawls replay recorded answers.
     files_per_batch: most files that a stream takes into one batch. Unset, it takes all that have arrived.
+    trim_tokens: strip each token in silver, so that 'UK 2' and ' UK 2' are one entry.
+    match_year: link a fact only to the album of its own year, not to its title in every year.
     """
 
     root: str | None = None
@@ -28,6 +30,8 @@ class Settings:
     run_time: datetime | None = None
     site_url: str | None = None
     files_per_batch: int | None = None
+    trim_tokens: bool = False
+    match_year: bool = False
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Settings":
@@ -42,7 +46,15 @@ class Settings:
             root=option("root"),
             serving_url=option("serving.url"),
             serving_properties={name: value for name, value in login.items() if value},
-            run_time=datetime.fromisoformat(run_time) if run_time else None,
+            run_time=parse_run_time(run_time) if run_time else None,
             site_url=option("site.url"),
             files_per_batch=int(files_per_batch) if files_per_batch else None,
+            trim_tokens=str(option("trimTokens")).lower() == "true",
+            match_year=str(option("matchYear")).lower() == "true",
         )
+
+
+def parse_run_time(text: str) -> datetime:
+    """An ISO time as zoneless UTC, which is how the tables keep times. Without an offset it is taken as UTC."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time

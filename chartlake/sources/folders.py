@@ -16,42 +16,46 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = str(uri).rstrip("/")
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_type(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path_type(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(name))
+        return self._system.exists(self._hadoop_path(name))
 
     def is_file(self, name: str) -> bool:
-        return self._files.isFile(self._hadoop_path(name))
+        return self._system.isFile(self._hadoop_path(name))
 
     def modified_at(self, name: str) -> datetime:
-        return _modified_at(self._files.getFileStatus(self._hadoop_path(name)))
+        return _modified_at(self._system.getFileStatus(self._hadoop_path(name)))
 
     def size_bytes(self, name: str) -> int:
-        return self._files.getContentSummary(self._hadoop_path(name)).getLength()
+        return self._system.getContentSummary(self._hadoop_path(name)).getLength()
 
     def marked_folders(self, prefix: str, marker: str) -> dict[str, datetime]:
         """The subfolders that start with `prefix` and hold `marker`, each with the marker's time."""
-        literal = "".join(f"\\{character}" if character in r"\*?[]{}" else character for character in prefix)
-        markers = self._files.globStatus(self._hadoop_path(f"{literal}*/{marker}")) or []
+        markers = self._matching(prefix, f"*/{marker}")
         return {status.getPath().getParent().getName(): _modified_at(status) for status in markers}
 
+    def files(self, prefix: str, extension: str) -> dict[str, datetime]:
+        """The plain files that start with `prefix` and end in `extension`, each with its time."""
+        matches = self._matching(prefix, f"*{extension}")
+        return {status.getPath().getName(): _modified_at(status) for status in matches if status.isFile()}
+
     def touch(self, name: str) -> None:
-        self._files.create(self._hadoop_path(name)).close()
+        self._system.create(self._hadoop_path(name)).close()
 
     def read_json(self, name: str) -> Any:
-        with closing(self._files.open(self._hadoop_path(name))) as stream:
+        with closing(self._system.open(self._hadoop_path(name))) as stream:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: Any) -> None:
-        with closing(self._files.create(self._hadoop_path(name))) as stream:
+        with closing(self._system.create(self._hadoop_path(name))) as stream:
             stream.write(bytearray(json.dumps(value, default=str).encode()))
 
     def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+        if not self._system.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
             raise OSError(f"Could not rename {self.path(name)} to {self.path(new_name)}.")
 
     @contextmanager
@@ -61,7 +65,12 @@ class Folder:
         try:
             yield name
         finally:
-            self._files.delete(self._hadoop_path(name), True)
+            self._system.delete(self._hadoop_path(name), True)
+
+    def _matching(self, prefix: str, pattern: str) -> list:
+        """The status of everything whose name is the literal `prefix` followed by a match of the glob `pattern`."""
+        literal = "".join(f"\\{character}" if character in r"\*?[]{}" else character for character in prefix)
+        return list(self._system.globStatus(self._hadoop_path(literal + pattern)) or [])
 
     def _hadoop_path(self, name: str):
         return self._path_type(self.path(name))

@@ -40,46 +40,27 @@ class Element:
     end: int | None = None
 
 
+Place = tuple[Element | None, Element | None]
+
+
 class Page:
     """The tables, rows and cells of a page in document order. A cell that holds only text is just that text."""
 
     def __init__(self, html: str | None):
-        self.tables, self.rows, self.cells, self.texts = tables, rows, cells, texts = [], [], [], []
-        self.cell_classes, self.cell_places = cell_classes, cell_places = [], []
-        siblings_and_content = {"table": (tables, rows), "tr": (rows, cells), "td": (cells, texts)}
-        open_elements, open_count = [], defaultdict(int)
-        place = (None, None)  # the nearest open table and row
-        for plain_class, plain_text, _, closing, name, body, text in _MARKUP_THEN_TEXT.findall(html or ""):
-            if plain_class:
-                cells.append(plain_text)
-                cell_classes.append(plain_class)
-                cell_places.append(place)
-                texts.append(plain_text)
-            elif closing:
-                name = name.lower()
-                closed = None if open_count[name] else name
-                while closed != name:
-                    closed, element, place = open_elements.pop()
-                    open_count[closed] -= 1
-                    if element:
-                        element.end = len(siblings_and_content[closed][1])
-            elif name := name.lower():
-                stays_open = name not in _VOID and not (body.endswith("/") and _read_attributes(body)[1])
-                element = None
-                if name in siblings_and_content:
-                    siblings, content = siblings_and_content[name]
-                    css_class = _read_attributes(body)[0] if body else None
-                    element = Element(len(siblings) + 1, css_class, len(content), None if stays_open else 0)
-                    siblings.append(element)
-                    if name == "td":
-                        cell_classes.append(css_class)
-                        cell_places.append(place)
-                if stays_open:
-                    open_elements.append((name, element, place))
-                    open_count[name] += 1
-                    place = (element if name == "table" else place[0], element if name == "tr" else place[1])
-            if text:
-                texts.append(text)
+        self.tables: list[Element] = []
+        self.rows: list[Element] = []
+        self.cells: list[Element | str] = []
+        self.texts: list[str] = []
+        # For each cell: its class attribute, and its nearest table and row.
+        self.cell_classes: list[str | None] = []
+        self.cell_places: list[Place] = []
+
+        self._elements = {"table": self.tables, "tr": self.rows, "td": self.cells}
+        self._contents = {"table": self.rows, "tr": self.cells, "td": self.texts}
+        self._open: list[tuple[str, Element | None, Place]] = []
+        self._open_count: dict[str, int] = defaultdict(int)
+        self._place: Place = (None, None)
+        self._scan(html or "")
 
     def text(self, cell: Element | str) -> str:
         """All text inside a cell, with entities decoded once, stripped."""
@@ -96,6 +77,7 @@ class Page:
         for row in rows.values():
             classes, cells = self.cell_classes[row.start : row.end], self.cells[row.start : row.end]
             if classes != wanted:
+                # Going backwards, the first cell of a class is the last to be stored.
                 backwards = zip(reversed(classes), reversed(cells))
                 first = {name: cell for css_class, cell in backwards if css_class for name in css_class.split()}
                 cells = map(first.get, wanted)
@@ -109,6 +91,47 @@ class Page:
             if table
         ]
 
+    def _scan(self, html: str) -> None:
+        for plain_class, plain_text, _, closing, name, body, text in _MARKUP_THEN_TEXT.findall(html):
+            if plain_class:
+                self.cells.append(plain_text)
+                self.cell_classes.append(plain_class)
+                self.cell_places.append(self._place)
+                self.texts.append(plain_text)
+            elif closing:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(name.lower(), body)
+            if text:
+                self.texts.append(text)
+
+    def _start_tag(self, name: str, body: str) -> None:
+        if name in _VOID:
+            return
+        element, (table, row) = None, self._place
+        if name in self._elements:
+            siblings = self._elements[name]
+            css_class = _read_attributes(body)[0] if body else None
+            element = Element(len(siblings) + 1, css_class, len(self._contents[name]))
+            siblings.append(element)
+            if name == "td":
+                self.cell_classes.append(css_class)
+                self.cell_places.append(self._place)
+        self._open.append((name, element, self._place))
+        self._open_count[name] += 1
+        self._place = (element if name == "table" else table, element if name == "tr" else row)
+        if body.endswith("/") and _read_attributes(body)[1]:
+            self._end_tag(name)
+
+    def _end_tag(self, name: str) -> None:
+        while self._open_count[name]:
+            closed, element, self._place = self._open.pop()
+            self._open_count[closed] -= 1
+            if element:
+                element.end = len(self._contents[closed])
+            if closed == name:
+                return
+
 
 def _decode(text: str) -> str:
     """Decode entities. Python refuses numbers of thousands of digits, which name no character anyway."""

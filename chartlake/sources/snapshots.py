@@ -1,4 +1,8 @@
-"""Named Parquet snapshots in one folder. A snapshot counts only once its `_SUCCESS` marker exists."""
+"""Named Parquet snapshots in one folder.
+
+Spark writes a snapshot as a folder of files, which counts only once its `_SUCCESS` marker exists. Single-machine
+tools upload one file under the same kind of key. Such a file appears whole or not at all, and counts as it is.
+"""
 
 import itertools
 import time
@@ -10,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.functions.naming import EXTENSION, stamped_time
 from chartlake.runtime import small_table
 from chartlake.sources.folders import Folder
 from chartlake.sources.tables import SCHEMAS, NothingToRead
@@ -20,7 +25,9 @@ _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def source_key() -> Column:
     """The key of the snapshot from which each row is being read."""
-    return F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
+    ending = F.substring_index(F.input_file_name(), "/", -2)
+    folder, file = F.substring_index(ending, "/", 1), F.substring_index(ending, "/", -1)
+    return F.when(file.startswith("part-"), folder).otherwise(file)
 
 
 class SnapshotStore:
@@ -90,15 +97,33 @@ class SnapshotStore:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, keys))
 
+    def read_runs(self, keys: Sequence[str], schema: StructType | str) -> DataFrame:
+        """Like `read`, for a layer with `row_id` and `run_ts`.
+
+        A single file has neither column. The order of its rows and the stamp in its name stand in for them.
+        """
+        files = [key for key in keys if self.folder.is_file(key)]
+        rows = self.read([key for key in keys if key not in files], schema)
+        if not files:
+            return rows
+        implied = {"row_id": F.col("_metadata.row_index"), "run_ts": stamped_time("_metadata.file_name")}
+        return rows.union(self.read(files, schema).withColumns(implied))
+
     def finished(self, prefix: str = "") -> dict[str, datetime]:
         """The finished snapshots whose keys start with `prefix`, with their times, in order of key."""
-        return dict(sorted(self.folder.marked_folders(prefix, _MARKER).items()))
+        snapshots = self.folder.marked_folders(prefix, _MARKER) | self.folder.files(prefix, EXTENSION)
+        return dict(sorted(snapshots.items()))
 
-    def newest(self, prefix: str) -> str:
-        """The key of the finished snapshot that was written last. A tie goes to the smallest key."""
+    def require_finished(self, prefix: str) -> dict[str, datetime]:
+        """Like `finished`, but fails if there is none."""
         snapshots = self.finished(prefix)
         if not snapshots:
             raise NothingToRead(f"No finished snapshot in {self.folder.uri} starts with '{prefix}'.")
+        return snapshots
+
+    def newest(self, prefix: str) -> str:
+        """The key of the finished snapshot that was written last. A tie goes to the smallest key."""
+        snapshots = self.require_finished(prefix)
         return max(snapshots, key=snapshots.get)
 
     def listing(self, prefix: str = "") -> DataFrame:

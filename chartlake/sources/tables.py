@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import moment
+from chartlake.runtime import small_table
 
 _ANSWER = "url string, fetched_at timestamp_ntz, status int, error string, html string"
 _ALBUM = "posicao string, artista string, album string, ano string"
@@ -51,7 +52,15 @@ def run_times(rows: DataFrame) -> list[datetime]:
     return sorted(run.run_ts for run in rows.select("run_ts").distinct().collect())
 
 
+def run_calendar(rows: DataFrame) -> DataFrame:
+    """One row per `run_ts` of the table, with its `run_no` from 0 and the `next_run`, which the last one lacks."""
+    runs = run_times(rows)
+    numbered = zip(range(len(runs)), runs, [*runs[1:], None])
+    return small_table(rows.sparkSession, numbered, "run_no int, run_ts timestamp_ntz, next_run timestamp_ntz")
+
+
 def newest_run_time(rows: DataFrame) -> datetime | None:
+    """The greatest `run_ts`, or None for an empty table."""
     return rows.agg(F.max("run_ts")).first()[0]
 
 
@@ -72,5 +81,6 @@ def of_runs(rows: DataFrame, runs: Iterable[datetime | None]) -> DataFrame:
 
 
 def read_newest_run(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows with the table's greatest `run_ts`."""
     rows = read_table(spark, data_dir, name)
     return of_run(rows, newest_run_time(rows))

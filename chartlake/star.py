@@ -37,10 +37,13 @@ class Star:
     @classmethod
     def served(cls, spark: SparkSession, data_dir: str) -> "Star":
         """The tables that an earlier run left for dashboards."""
-        artists, albums, entries, charts, facts = (
-            read_table(spark, data_dir, f"served_{name}") for name in ("artists", "albums", "entries", "charts", "facts")
+        return cls(
+            artists=read_table(spark, data_dir, "served_artists"),
+            albums=read_table(spark, data_dir, "served_albums"),
+            entries=read_table(spark, data_dir, "served_entries"),
+            charts=read_table(spark, data_dir, "served_charts").toDF("chart_id", *CHART_LIST.fields),
+            facts=read_table(spark, data_dir, "served_facts"),
         )
-        return cls(artists, albums, entries, charts.toDF("chart_id", *CHART_LIST.fields), facts)
 
     @classmethod
     def stored(cls, store: SnapshotStore, keys: Mapping[str, str]) -> "Star":

@@ -1,9 +1,12 @@
 """The layers, kept up to date as their input arrives."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import BRONZE_PREFIX, EXACT_STAMP, bronze_key
+from chartlake.functions.naming import EXACT_STAMP, bronze_key, gold_keys
 from chartlake.functions.text import ascii_number, strip_whitespace
 from chartlake.lake import open_store
 from chartlake.operators.joins import lookup
@@ -30,6 +33,7 @@ from chartlake.streaming.feeds import (
 ITEM_KEY = (*ALBUM_KEY, "entry_text")
 
 
+@dataclass(frozen=True)
 class GoldRefresh:
     """Handles a batch of bronze rows: keeps those of the newest run seen so far, and rebuilds from that run.
 
@@ -37,10 +41,11 @@ class GoldRefresh:
     run and the batch, so a replayed batch leaves the same outputs. A batch of older runs writes nothing.
     """
 
-    def __init__(self, store: SnapshotStore, job: SnapshotStore, catalog_pages: DataFrame):
-        self.store = store
-        self.received = job.under("received")
-        self.catalog_pages = catalog_pages
+    store: SnapshotStore
+    received: SnapshotStore
+    catalog_pages: DataFrame
+    trim_tokens: bool = False
+    match_year: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run_ts = newest_run_time(batch)
@@ -52,21 +57,16 @@ class GoldRefresh:
             return
         self.received.write(of_run(batch, run_ts), piece)
         rows = self.received.read(list(self.received.finished(stamp)), SCHEMAS["bronze_rows"])
-        silver_keys = write_silver(self.store, rows, [bronze_key(run_ts)])
-        write_gold(self.store, read_silver(self.store, silver_keys), self.catalog_pages, run_ts)
-
-
-def refresh_gold(store: SnapshotStore, job: SnapshotStore, rows: DataFrame, catalog_pages: DataFrame) -> Star:
-    """Publish silver and gold for what a stream of bronze rows has brought, and return the current star."""
-    refresh = GoldRefresh(store, job, catalog_pages)
-    for_each_batch(rows, job, refresh)
-    return Star.newest(store) if refresh.received.finished() else Star.empty(store.spark)
-
+        silver_keys = write_silver(self.store, rows, [bronze_key(run_ts)], self.trim_tokens)
+        write_gold(self.store, read_silver(self.store, silver_keys), self.catalog_pages, run_ts, self.match_year)
 
-def refresh_new_snapshots(store: SnapshotStore, catalog_pages: DataFrame) -> Star:
-    """Rebuild silver and gold if the landing job has put new bronze snapshots into the store."""
-    snapshots = store.spark.readStream.schema(bronze.SNAPSHOT_SCHEMA).parquet(store.folder.path(f"{BRONZE_PREFIX}*"))
-    return refresh_gold(store, store.under("streams/new_snapshots"), bronze.from_snapshot(snapshots), catalog_pages)
+    def star(self) -> Star:
+        """The star of the newest run received, which is empty until a row has arrived."""
+        newest = max(self.received.finished(), default=None)
+        if newest is None:
+            return Star.empty(self.store.spark)
+        stamp, _, _ = newest.partition("-")
+        return Star.stored(self.store, gold_keys(datetime.strptime(stamp, EXACT_STAMP)))
 
 
 def known_items(star: Star) -> DataFrame:
@@ -110,9 +110,12 @@ def stream_pages_to_bronze(spark: SparkSession, data_dir: str, settings: Setting
 
 def stream_refresh_gold(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Rebuild silver and the star whenever rows of the newest bronze run arrive. Returns the fact table."""
+    settings = settings or Settings.from_session(spark)
     store = open_store(spark, settings)
-    rows = stream_table(spark, data_dir, "bronze_rows", settings)
-    return refresh_gold(store, store.under("streams/gold"), rows, read_table(spark, data_dir, "catalog_pages")).facts
+    job, catalog_pages = store.under("streams/gold"), read_table(spark, data_dir, "catalog_pages")
+    refresh = GoldRefresh(store, job.under("received"), catalog_pages, settings.trim_tokens, settings.match_year)
+    for_each_batch(stream_table(spark, data_dir, "bronze_rows", settings), job, refresh)
+    return refresh.star().facts
 
 
 def stream_new_chart_entries(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ def fetch_health(pages: DataFrame, period: str = "10 minutes") -> DataFrame:
     fetches = once_each(pages.select("fetch_id", "fetched_at", fetch_outcome().alias("outcome")), ["fetch_id"])
     outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("ok", "skipped", "fatal")]
     windows = fetches.groupBy(F.window("fetched_at", period)).agg(F.count("*").alias("fetches"), *outcomes)
-    failure_rate = (F.col("skipped") + F.col("fatal")) / F.col("fetches")
-    return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:], failure_rate.alias("failure_rate"))
+    counts = windows.select(F.col("window.start").alias("window_start"), "fetches", "ok", "skipped", "fatal")
+    return counts.withColumn("failure_rate", (F.col("skipped") + F.col("fatal")) / F.col("fetches"))
 
 
 def handoffs(listing: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:

@@ -23,7 +23,8 @@ def spark() -> SparkSession:
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

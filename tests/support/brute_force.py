@@ -78,7 +78,8 @@ def chart_rows(html: str | None) -> list[tuple]:
 def table_cells(html: str | None) -> list[tuple]:
     page = tree(html)
     numbers = {node: number for tag in ("table", "tr") for number, node in enumerate(page.find(tag), 1)}
-    cells = [(cell, cell.above("table")[0], next(iter(cell.above("tr")), None)) for cell in page.find("td") if cell.above("table")]
+    in_tables = [cell for cell in page.find("td") if cell.above("table")]
+    cells = [(cell, cell.above("table")[0], next(iter(cell.above("tr")), None)) for cell in in_tables]
     return [
         (numbers[table], numbers.get(row), table.css_class, cell.css_class, cell.text().strip())
         for cell, table, row in cells

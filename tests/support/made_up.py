@@ -35,14 +35,18 @@ TITLES = [
     *(None, "", "X", "abc", "ABC", "Aurora", "aurora", "Aurora (Deluxe)", "Hits", "Hits ", 'It\'s "Hits"; --'),
     *("Songs for the Long Road", "Songs for the Long Roads", "Songs for the Long Road II", LONGEST, TOO_LONG),
 ]
-YEARS = [None, "", "1951", "1952", "1953", "1955", "1960", "1961", "2029", "2030", "0999", "196?", "1974/75", "１９５１", "1951\n"]
+YEARS = [
+    *(None, "", "1951", "1952", "1953", "1955", "1960", "1961", "2029", "2030", "0999"),
+    *("196?", "1974/75", "１９５１", "1951\n"),
+]
 POSITIONS = [None, "", "1", "2", "3", "4", "10", "007", "0", "=7", "-1", " 5", "70000", "999999999", "1000000000", "٣"]
 CHARTS = ["Velm Top 40", "velm top 40", "Oru Jazz", "Oru Folk", "Ørn R&B", "🎻 Hits", "Ａ List", "Unlisted"]
+PEAKS = [("", "1"), (" ", "1 (May"), (" ", "25 (Jun; 2 weeks)")]
 TOKENS = [
     *("", " ", "7", " 7", " 1953)", "Jade disc in Oru", "Oru Jazz 1000", "Oru Jazz\t3", "Oru Jazz ３", "(Oru Jazz 3)"),
     *("Oru Jazz 3\n", " Oru Folk  007　(4 weeks)\t", "Oru Folk 2 (12345 weeks)", "Oru Folk 0 (x;2 weeks)"),
     *("Award (3 weeks)", "Velm Top 40", TOO_LONG),
-    *(f"{lead}{chart} {peak}" for chart in CHARTS for lead, peak in (("", "1"), (" ", "1 (May"), (" ", "25 (Jun; 2 weeks)"))),
+    *(f"{lead}{chart} {peak}" for chart in CHARTS for lead, peak in PEAKS),
 ]
 ALBUM_CELLS = ("pos", "aat", "att", "ayr", "ach")
 CHART_CELLS = ("nam", "sta", "max", "ent", "reg", "typ", "des")
@@ -66,9 +70,11 @@ def html_table(table_class: str, cell_classes: Sequence[str], rows: Sequence[Seq
     """A table with a header. A value of None leaves its cell out."""
 
     def cells(row: Sequence) -> str:
-        return "".join(f'<td class="{name}">{escape(text)}</td>' for name, text in zip(cell_classes, row) if text is not None)
+        present = [(name, text) for name, text in zip(cell_classes, row) if text is not None]
+        return "".join(f'<td class="{name}">{escape(text)}</td>' for name, text in present)
 
-    return f'<table class="{table_class}"><tr><th>Header</th></tr>{"".join(f"<tr>{cells(row)}</tr>" for row in rows)}</table>'
+    body = "".join(f"<tr>{cells(row)}</tr>" for row in rows)
+    return f'<table class="{table_class}"><tr><th>Header</th></tr>{body}</table>'
 
 
 def album_page(rows: Sequence[Sequence]) -> str:
@@ -116,12 +122,12 @@ class _Maker(random.Random):
             albums = [(self.choice(POSITIONS), *self.album(), self.entry_list()) for _ in range(self.randint(1, 9))]
             return album_page([[text or "" for text in album] for album in albums])
 
-        unchanged = body()
+        unchanged, untidy_cell = body(), "<TD align=left CLASS='x aat'><b>&nbsp;"
         for run_ts in RUNS:
             fetch(run_ts, 1950, 1, html=unchanged)
             fetch(run_ts, 1951, 1, None, "timeout")
             fetch(run_ts, 1951, 1, html=f"<!-- {body()} --><script>{body()}</script>{body().upper().lower()}")
-            fetch(run_ts, 1951, 2**40, html=body().replace('<td class="aat">', "<TD align=left CLASS='x aat'><b>&nbsp;"))
+            fetch(run_ts, 1951, 2**40, html=body().replace('<td class="aat">', untidy_cell))
             fetch(run_ts, 1951, 10, html=body().removesuffix("</td></tr></table>"))
             fetch(run_ts, 1952, 1, html=body())
             fetch(run_ts, 1952, 1, 503, html=body())
@@ -141,7 +147,8 @@ class _Maker(random.Random):
             return catalog_page([(self.choice([*CHARTS, None]), *self.choices(texts, k=6)) for _ in range(14)])
 
         same = body()
-        answers = [(200, same), (200, same), (503, body()), (200, None), (200, "<p></p>"), (200, body()), (200, body() + same)]
+        answers = [(200, same), (200, same), (503, body()), (200, None), (200, "<p></p>")]
+        answers += [(200, body()), (200, body() + same)]
         fetch_ids = [5, 6, 9, 10, 11, 2, 3]
         runs = [RUNS[place // 2] for place in range(5)] + [RUNS[3]] * 2
         return self.with_copies(
@@ -165,9 +172,9 @@ class _Maker(random.Random):
         return [(row_id, *row) for row_id, row in zip(self.ids(len(rows)), rows)]
 
     def silver_rows(self) -> list[tuple]:
-        albums = [self.album() for _ in range(60)]
+        albums, tokens = [self.album() for _ in range(60)], [*TOKENS, "New 1", " New 2"]
         return [
-            (row_id, self.choice(RUNS), self.choice(POSITIONS), *self.choice(albums), self.choice([*TOKENS, "New 1", " New 2"]))
+            (row_id, self.choice(RUNS), self.choice(POSITIONS), *self.choice(albums), self.choice(tokens))
             for row_id in self.ids(900)
         ]
 

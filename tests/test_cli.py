@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from chartlake import cli
-from chartlake.settings import PASSWORD_VARIABLE, Settings
+from chartlake.settings import PASSWORD_VARIABLE, Settings, parse_run_time
 
 
 @pytest.fixture(autouse=True)
@@ -16,7 +16,8 @@ def reuse_the_test_session(spark, monkeypatch):
 def test_a_job_publishes_under_the_given_root(spark, odd_dir, store, tmp_path):
     cli.main(["silver_normalize_job", odd_dir, "--root", store.folder.uri, "--output", str(tmp_path / "result")])
     [key] = store.finished()
-    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(store.folder.path(key)).count() > 0
+    result, snapshot = spark.read.parquet(str(tmp_path / "result")), spark.read.parquet(store.folder.path(key))
+    assert result.count() == snapshot.count() > 0
 
 
 def test_a_report_is_shown(odd_dir, capsys):
@@ -33,7 +34,8 @@ def test_help_describes_every_job(capsys):
 
 def test_settings_come_from_the_session_and_keep_the_password_out_of_logs(spark, monkeypatch):
     session = spark.newSession()
-    for name, value in {"root": "s3a://bucket/landing", "runTime": "2024-05-01T12:00", "serving.user": "loader"}.items():
+    options = {"root": "s3a://bucket/landing", "runTime": "2024-05-01T12:00", "serving.user": "loader"}
+    for name, value in options.items():
         session.conf.set(f"spark.chartlake.{name}", value)
     # The password is made up for this test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-real-one")
@@ -41,3 +43,7 @@ def test_settings_come_from_the_session_and_keep_the_password_out_of_logs(spark,
     login = {"user": "loader", "password": "not-a-real-one"}
     assert settings == Settings("s3a://bucket/landing", serving_properties=login, run_time=datetime(2024, 5, 1, 12))
     assert "not-a-real-one" not in repr(settings)
+
+
+def test_a_run_time_with_an_offset_becomes_utc():
+    assert parse_run_time("2024-05-01T01:30+02:00") == datetime(2024, 4, 30, 23, 30)

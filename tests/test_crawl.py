@@ -53,7 +53,8 @@ def test_outcomes_retries_and_a_single_request_per_page(spark, store, tmp_path):
         "closed": [ConnectionRefusedError()],
         "unknown": [socket.gaierror()],
     }
-    requests = small_table(spark, [(page, SITE + page) for page in answers] + [("local", "file:///x")], "page string, url string")
+    addresses = [(page, SITE + page) for page in answers] + [("local", "file:///x")]
+    requests = small_table(spark, addresses, "page string, url string")
     pages = crawl(store, requests, fake_transport(answers, tmp_path / "log"), NOON)
     assert_same_rows(
         pages.select("page", "outcome", "status", "error", "html"),

@@ -6,7 +6,13 @@ from chartlake.cli import find_jobs
 from chartlake.sources.tables import NothingToRead
 
 JOBS = find_jobs()
-NEED_A_RUN = {"silver_normalize_job", "gold_star_job", "daily_run_resume", "scan_latest_snapshot"}
+NEED_A_RUN = {
+    "silver_normalize_job",
+    "gold_star_job",
+    "daily_run_resume",
+    "scan_latest_snapshot",
+    "refresh_new_snapshots",
+}
 FIXED_ROWS = {"crawl_year_pages": 74, "manifest_coverage": 74, "crawl_live_site": 75, "approx_dimension_sizes": 1}
 
 

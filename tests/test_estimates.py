@@ -13,7 +13,8 @@ def test_dimension_sizes(spark, data_dir):
     sizes = rows_of(approx_dimension_sizes(spark, data_dir))
     assert Counter(run_ts for run_ts, *_ in sizes) == Counter({None, *(row.run_ts for row in silver)})
     for run_ts, row_count, *estimates in sizes:
-        rows = [(row.artista, (row.artista, row.album, row.ano), row.entrada_parada) for row in silver if run_ts in (None, row.run_ts)]
+        counted = [row for row in silver if run_ts in (None, row.run_ts)]
+        rows = [(row.artista, (row.artista, row.album, row.ano), row.entrada_parada) for row in counted]
         assert row_count == len(rows)
         for estimate, members in zip(estimates, map(set, zip(*rows))):
             assert abs(estimate - len(members)) <= max(2, 0.05 * len(members))
@@ -31,6 +32,6 @@ def test_frequent_values(spark, data_dir):
 def test_frequent_values_among_more_than_a_sketch_can_track(spark):
     number = F.col("id")
     value = F.when(number % 500 == 0, "frequent").when(number % 1250 == 1, "rare").otherwise(number.cast("string"))
-    rows = spark.range(600_000, numPartitions=4).select(value.alias("word"), F.lit(None).cast("string").alias("nothing"))
+    rows = spark.range(600_000, numPartitions=4).withColumns({"word": value, "nothing": F.lit(None).cast("string")})
     [(column, found, estimate)] = rows_of(frequent_values(rows, ["word", "nothing"]))
     assert (column, found) == ("word", "frequent") and abs(estimate - 1200) <= 600

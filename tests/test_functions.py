@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.functions.entries import chart_of, has_peak, peak_of, peaks_in, weeks_of
+from chartlake.functions.entries import chart_of, has_peak, peak_of, peaks_in, weeks_of, whole_entries
+from chartlake.functions.naming import EXACT_STAMP, exact_stamp
 from chartlake.functions.text import SPACE_PATTERN, WHITESPACE, list_tokens, split_delimited, strip_whitespace
 from chartlake.runtime import small_table
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import RUNS
 
 PIECES = [*"    ,,()", "Oru", "é", "🎻", "​", "\x00", " 7", " 40", " 123", "4", "７", " (3 weeks)", " 12 weeks)"]
 
@@ -56,3 +58,20 @@ def test_reading_the_peaks_of_a_whole_list(table, texts):
     tokens = [map(read_token, text.strip().split(",")) for text in texts]
     expected = [[peak for placed, _, peak, _ in parsed if placed] for parsed in tokens]
     assert_same_rows(table.select("text", peaks_in("text")), zip(texts, expected))
+
+
+def test_only_closed_brackets_protect_a_comma(spark):
+    lists = {
+        "A 1 (May, 1953), ,B 2 (x, y) (z),": ["A 1 (May, 1953)", "B 2 (x, y) (z)"],
+        "A 1 (May, B 2 (Jun, 1953)": ["A 1 (May", "B 2 (Jun, 1953)"],
+        "(a,b)" * 50_000: ["(a,b)" * 50_000],
+        "": [],
+        None: None,
+    }
+    table = small_table(spark, [(text,) for text in lists], "text string")
+    assert_same_rows(table.select("text", whole_entries("text")), lists.items())
+
+
+def test_spark_and_python_write_the_same_stamp(spark):
+    runs = small_table(spark, [(run_ts,) for run_ts in RUNS], "run_ts timestamp_ntz")
+    assert_same_rows(runs.select(exact_stamp("run_ts")), [(run_ts.strftime(EXACT_STAMP),) for run_ts in RUNS])

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.plans import bronze, gold, silver
+from chartlake.plans import bronze, daily, gold, silver
 from chartlake.plans.catalog import chart_catalog_job
 from chartlake.plans.exports import typed_album_rows
 from chartlake.plans.steps import entry_columns
@@ -77,6 +77,13 @@ def test_options_trim_tokens_and_match_the_year(spark, six_rows, store):
     assert gold.fact_table(rows, match_year=True).count() == rows.count() == 9
 
 
+def test_the_daily_run_takes_both_options_from_its_settings(spark, tmp_path):
+    html = album_page([row[3:] for row in BRONZE[:5]])
+    data_dir = write_tables(tmp_path, {"album_pages": [(1, RUN, 1950, 1, "url", RUN, 200, None, html)]})
+    facts = daily.daily_run_end_to_end(spark, data_dir, Settings(trim_tokens=True, match_year=True))
+    assert rows_of(facts.agg(F.max("fact_id"), F.max("parada_id"))) == [(9, 6)]
+
+
 def test_wide_form_pads_short_and_null_lists(spark, six_rows):
     wide = entry_columns(spark, six_rows)
     assert wide.columns == ["row_id", "0", "1", "2"]
@@ -113,8 +120,8 @@ def test_a_sound_run_without_rows_gets_an_empty_snapshot(spark, tmp_path, store)
 
 def test_lenient_landing_quarantines_incomplete_rows(spark, odd_dir, store):
     [key] = bronze.land_leniently(store, read_table(spark, odd_dir, "album_pages"), RUNS[3])
-    quarantine = stored(store, f"quarantine/{key}")
-    assert_same_rows(quarantine.select("page_year", "missing_cells"), [(1950, "pos,aat,att,ayr,ach"), (1955, "att,ach")])
+    quarantine = stored(store, f"quarantine/{key}").select("page_year", "missing_cells")
+    assert_same_rows(quarantine, [(1950, "pos,aat,att,ayr,ach"), (1955, "att,ach")])
     assert rows_of(stored(store, key).where(F.col("page_year") == 1955).select("row_no")) == [(2,)]
 
 

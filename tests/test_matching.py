@@ -30,7 +30,9 @@ def test_spelling_clusters(spark, data_dir):
         if linked(forms[a], forms[b]):
             merged = clusters[a] | clusters[b]
             clusters.update(dict.fromkeys(merged, merged))
-    expected = [(name, min(names, key=lambda other: (-uses[other], other)), len(names)) for name, names in clusters.items()]
+    expected = [
+        (name, min(names, key=lambda other: (-uses[other], other)), len(names)) for name, names in clusters.items()
+    ]
     assert_same_rows(artist_spelling_clusters(spark, data_dir), expected)
 
 
@@ -48,8 +50,10 @@ def test_editions_share_an_identity_that_lasts(spark, store, tmp_path):
         ("BELA  VORUN", "aurora ", "196?"),
         ("Bela Vorum feat. Cy", "Aurora [Mono]", "c. １９６０"),
     ]
-    others = [("Béla Vorun", title, "1961") for title in ("Aurora II", "Aurora (Live)", "Aurora Vol. 2", "(Deluxe)", "[Mono]")]
-    others += [("Cy", "Aurora", "1961"), (None, "Aurora", "1961"), (None, "Aurora", "1962"), ("Cy", None, None), ("Cy", "", None)]
+    titles = ("Aurora II", "Aurora (Live)", "Aurora Vol. 2", "(Deluxe)", "[Mono]")
+    others = [("Béla Vorun", title, "1961") for title in titles]
+    others += [("Cy", "Aurora", "1961"), (None, "Aurora", "1961"), (None, "Aurora", "1962")]
+    others += [("Cy", None, None), ("Cy", "", None)]
     first = resolve(spark, tmp_path / "first", store, editions + others, served=[(8, "Aurora", 1, "Cy", "1961")])
     assert {(first[album].work_id, first[album].standard_title, first[album].first_year) for album in editions} == {
         (2, "Aurora", 1960)
@@ -65,4 +69,5 @@ def test_editions_share_an_identity_that_lasts(spark, store, tmp_path):
 def test_every_variant_is_resolved_once(spark, odd_dir):
     variants = {(row.artista, row.album, row.ano) for row in load(odd_dir, "bronze_rows")}
     variants |= {(row.artista, row.nome_album, row.ano_lancamento) for row in load(odd_dir, "served_albums")}
-    assert_same_rows(resolve_album_editions(spark, odd_dir).dropna(subset="work_id").select("artista", "album", "ano"), variants)
+    resolved = resolve_album_editions(spark, odd_dir).dropna(subset="work_id")
+    assert_same_rows(resolved.select("artista", "album", "ano"), variants)

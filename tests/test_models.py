@@ -68,7 +68,8 @@ def test_neighbors_within_one_block_are_exact(spark, data_dir):
 
 def test_neighbors_across_many_blocks(spark, sample_dir):
     counts = count_matrix(placings(sample_dir), "artista_id", "chart")
-    weights = small_table(spark, [(*key, n) for key, n in counts.stack().items() if n], "who bigint, what string, n int")
+    cells = [(*key, n) for key, n in counts.stack().items() if n]
+    weights = small_table(spark, cells, "who bigint, what string, n int")
     assert good_share(rows_of(nearest_neighbors(weights, "who", "what", "n", 5, block_size=64)), counts, 0.05) >= 0.9
 
 
@@ -86,7 +87,8 @@ def test_top_positions_depend_on_lists_and_training_labels_only(spark, odd_dir):
     assert scored.groupby(scored.entradas_nas_paradas.fillna("")).probability.nunique().max() == 1
     assert set(scored.data_split[scored.is_top.isna()]) == {"unlabelled"}
     relabelled = bronze.withColumn("posicao", F.when(F.col("row_id") % 5 == 0, "1").otherwise(F.col("posicao")))
-    assert_same_rows(score_top_positions(relabelled).select("row_id", "probability"), zip(scored.row_id, scored.probability))
+    rescored = score_top_positions(relabelled)
+    assert_same_rows(rescored.select("row_id", "probability"), zip(scored.row_id, scored.probability))
     one_class = score_top_positions(bronze.withColumn("posicao", F.lit("9")))
     assert 0 < one_class.agg(F.max("probability")).first()[0] < 0.1
 
@@ -128,7 +130,8 @@ def test_recommendations_beat_chance(spark, sample_dir):
     eligible = {artist: trained - charts for artist, charts in entered.items()}
     found = rows_of(recommend_charts(spark, sample_dir))
     assert all(chart in eligible[artist] for artist, _, chart, _ in found)
-    assert Counter(artist for artist, *_ in found) == {artist: min(5, len(charts)) for artist, charts in eligible.items()}
+    due = {artist: min(5, len(charts)) for artist, charts in eligible.items()}
+    assert Counter(artist for artist, *_ in found) == due
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[1]))
     by_chance = sum(5 * len(later[artist] & charts) / len(charts) for artist, charts in eligible.items())
     assert sum(chart in later[artist] for artist, _, chart, _ in found) >= 2 * by_chance

@@ -110,5 +110,6 @@ def test_no_similar_pair_is_missed_at_any_size(spark, threshold, lane_size):
         for (group, first, a), (other_group, second, b) in combinations(sets, 2)
         if group == other_group and a and Fraction(len(a & b), len(a | b)) >= threshold
     ]
-    table = small_table(spark, [(*key, list(tokens)) for *key, tokens in sets], "owner string, name int, words array<int>")
+    rows = [(*key, list(tokens)) for *key, tokens in sets]
+    table = small_table(spark, rows, "owner string, name int, words array<int>")
     assert_same_rows(similar_pairs(table, "owner", "name", "words", threshold, lane_size), expected)

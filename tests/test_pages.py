@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from chartlake.audits.crawls import html_table_cells, landing_run_report
+from chartlake.audits.crawls import crawl_refetch_plan, html_table_cells, landing_run_report
 from chartlake.audits.layers import length_violations
 from chartlake.plans.bronze import bronze_landing_job, bronze_landing_lenient
 from chartlake.plans.catalog import catalog_change_log, catalog_rejected_rows, chart_catalog_job
@@ -18,7 +18,8 @@ from tests.support.made_up import ALBUM_CELLS, CHART_CELLS
 def test_strict_landing(spark, data_dir):
     crawls = brute.crawls(load(data_dir, "album_pages"))
     assert {brute.lands(crawl) for crawl in crawls.values()} == {True, False}
-    expected = [(run_ts, *row) for run_ts, crawl in crawls.items() if brute.lands(crawl) for row in brute.scraped(crawl)]
+    sound = {run_ts: crawl for run_ts, crawl in crawls.items() if brute.lands(crawl)}
+    expected = [(run_ts, *row) for run_ts, crawl in sound.items() for row in brute.scraped(crawl)]
     assert_same_rows(bronze_landing_job(spark, data_dir), expected)
 
 
@@ -37,7 +38,8 @@ def test_run_report(spark, data_dir):
     pages, expected = load(data_dir, "album_pages"), []
     for run_ts, crawl in brute.crawls(pages).items():
         counted = {page.fetch_id for page in crawl}
-        retried = {(page.page_year, page.page_no) for page in pages if page.run_ts == run_ts and page.fetch_id not in counted}
+        superseded = [page for page in pages if page.run_ts == run_ts and page.fetch_id not in counted]
+        retried = {(page.page_year, page.page_no) for page in superseded}
         ok = [page for page in crawl if page.status == 200]
         fatal = [page for page in crawl if page.error not in (None, "ssl")]
         empty = [page for page in ok if not brute.album_rows(page.html)]
@@ -47,6 +49,23 @@ def test_run_report(spark, data_dir):
     assert_same_rows(landing_run_report(spark, data_dir), expected)
 
 
+def test_refetch_plan(spark, data_dir):
+    *earlier, newest = brute.crawls(load(data_dir, "album_pages")).values()
+    plan = {(page.page_year, page.page_no): (page.url, "unrequested") for crawl in earlier for page in crawl}
+    for page in newest:
+        rows = brute.album_rows(page.html)
+        problems = {
+            "fatal": page.error not in (None, "ssl"),
+            "skipped": page.status != 200,
+            "empty": not rows,
+            "incomplete": any(None in row for row in rows),
+        }
+        plan[page.page_year, page.page_no] = (page.url, next(filter(problems.get, problems), None))
+    expected = [(*page, url, why, why in ("fatal", "incomplete")) for page, (url, why) in plan.items() if why]
+    assert any(row[-1] for row in expected) == (not brute.lands(newest))
+    assert_same_rows(crawl_refetch_plan(spark, data_dir), expected)
+
+
 def test_all_cells(spark, data_dir):
     expected = [
         (page.fetch_id, cell_no, *cell)

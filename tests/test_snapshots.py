@@ -1,12 +1,13 @@
 """Choosing the right snapshot from a folder that holds all layers."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.audits.buckets import lineage_states
+from chartlake.audits.buckets import lineage_states, retention_verdicts
 from chartlake.functions.naming import BRONZE_PREFIX, GOLD_TABLES, SILVER_PREFIX
 from chartlake.plans.bronze import TEXTS, read_bronze
 from chartlake.plans.history import archive_runs, bronze_inventory
@@ -36,6 +37,23 @@ def test_newest_goes_by_time_within_a_literal_prefix(store):
     assert rows_of(states) == [("unprocessed",), ("unprocessed",), ("current",)]
 
 
+def test_retention_spares_unprocessed_bronze_and_a_lagging_layer(store):
+    verdicts = {
+        ("bronze_albums_1", 100): "expired",
+        ("silver_bronze_albums_1", 101): "expired",
+        ("bronze_albums_2", 200): "unprocessed",
+        ("gold_dim_album_3", 290): "recent",
+        ("gold_fact_album_parada_3", 300): "recent",
+        ("bronze_albums_9", 900): "recent",
+        ("silver_bronze_albums_9", 901): "recent",
+        ("gold_dim_album_9", 902): "recent",
+    }
+    for key, written_at in [*verdicts, ("somebody_elses", 1)]:
+        place(store, key, written_at)
+    plan = retention_verdicts(store.listing(), keep=timedelta(seconds=10))
+    assert_same_rows(plan.select("object_key", "verdict"), [(key, verdict) for (key, _), verdict in verdicts.items()])
+
+
 def test_a_missing_snapshot_fails_clearly(store):
     with pytest.raises(NothingToRead, match=BRONZE_PREFIX):
         bronze_inventory(store)

@@ -6,17 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from chartlake.plans.bronze import write_bronze
 from chartlake.runtime import small_table
 from chartlake.session import keep_state_on_disk
 from chartlake.settings import Settings
-from chartlake.sources.tables import of_runs, read_table
 from chartlake.specs import spec_of
 from chartlake.streaming import layers, monitors
 from chartlake.streaming.feeds import KeyedTable
 from tests.support import brute_force as brute
 from tests.support.compare import assert_matches_sql, assert_same_rows, load
-from tests.support.made_up import RUNS, arrow_table, odd_tables
+from tests.support.made_up import arrow_table, odd_tables
 
 
 def deliver_in_pieces(spark, job, table: str, folder: Path):
@@ -77,18 +75,12 @@ def test_state_can_be_kept_on_disk(spark, odd_dir):
     assert_matches_sql(layers.stream_album_state(session, odd_dir), spec_of(layers.stream_album_state), odd_dir)
 
 
-def test_only_a_newer_snapshot_causes_a_refresh(spark, odd_dir, store):
-    bronze, catalog_pages = (read_table(spark, odd_dir, name) for name in ("bronze_rows", "catalog_pages"))
-    write_bronze(store, of_runs(bronze, RUNS[2:]), RUNS[2:])
-    layers.refresh_new_snapshots(store, catalog_pages)
-    published = store.finished("silver") | store.finished("gold")
-    assert len(published) == 6
-
-    layers.refresh_new_snapshots(store, catalog_pages)
-    write_bronze(store, of_runs(bronze, RUNS[:1]), RUNS[:1])
-    star = layers.refresh_new_snapshots(store, catalog_pages)
-    assert store.finished("silver") | store.finished("gold") == published
-    assert_matches_sql(star.facts, spec_of(layers.stream_refresh_gold), odd_dir)
+def test_a_start_without_new_input_writes_nothing(spark, odd_dir, store):
+    layers.stream_refresh_gold(spark, odd_dir, Settings(store.folder.uri))
+    published = store.finished()
+    facts = layers.stream_refresh_gold(spark, odd_dir, Settings(store.folder.uri))
+    assert store.finished() == published and len(published) == 6
+    assert_matches_sql(facts, spec_of(layers.stream_refresh_gold), odd_dir)
 
 
 def test_a_keyed_table_survives_compaction_and_replays(spark, store):
