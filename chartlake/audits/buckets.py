@@ -4,13 +4,14 @@ from collections.abc import Mapping
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.naming import BRONZE_PREFIX, GOLD_TABLES, SILVER_PREFIX, gold_prefix, source_of
-from chartlake.functions.times import epoch_seconds, seconds_between
+from chartlake.functions.times import epoch_seconds
 from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.joins import lookup
+from chartlake.operators.sessions import sessionize
 from chartlake.sources.tables import read_table
 
 LAYER_PREFIXES = (BRONZE_PREFIX, SILVER_PREFIX, *map(gold_prefix, GOLD_TABLES))
@@ -50,28 +51,14 @@ def lineage_states(listing: DataFrame) -> DataFrame:
 
 
 def gold_publications(listing: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    """Group each bucket's gold writes into publications, which pauses of over `gap_seconds` separate.
-
-    No such pause fits inside a time slot of that length, so writes are first reduced to one row per slot.
-    A bucket's window then grows with the time covered, not with its number of writes.
-    """
+    """Group each bucket's gold writes into publications, which pauses of over `gap_seconds` separate."""
     bits = {table: 1 << place for place, table in enumerate(sorted(GOLD_TABLES))}
     table_bit = _by_prefix({gold_prefix(table): bit for table, bit in bits.items()})
-    writes = listing.select("bucket_name", "object_key", "modified_at", table_bit.alias("tables")).dropna().distinct()
-    slots = writes.groupBy("bucket_name", F.floor(epoch_seconds("modified_at") / gap_seconds).alias("slot")).agg(
-        *_span("modified_at", "modified_at", F.lit(1))
-    )
-    in_order = Window.partitionBy("bucket_name").orderBy("slot")
-    pause = seconds_between(F.lag("ended_at").over(in_order), "started_at")
-    publications = (
-        slots.withColumn("after_pause", pause > gap_seconds)
-        .withColumn("publication", F.count_if("after_pause").over(in_order))
-        .groupBy("bucket_name", "publication")
-        .agg(*_span("started_at", "ended_at", F.col("writes")))
-    )
+    objects = listing.select("bucket_name", "object_key", "modified_at", table_bit.alias("tables"))
+    writes = objects.dropna().distinct().withColumn("writes", F.lit(1))
+    publications = sessionize(writes, ["bucket_name"], "modified_at", gap_seconds, writes=F.sum, tables=F.bit_or)
     missing = F.concat_ws(",", *[F.when(F.col("tables").bitwiseAND(bit) == 0, table) for table, bit in bits.items()])
-    judged = publications.withColumns({"missing_tables": missing, "complete": missing == ""})
-    return judged.drop("publication", "tables")
+    return publications.withColumns({"missing_tables": missing, "complete": missing == ""}).drop("tables")
 
 
 def retention_verdicts(listing: DataFrame, keep: timedelta = timedelta(days=7)) -> DataFrame:
@@ -123,13 +110,3 @@ def _layer_objects(listing: DataFrame) -> DataFrame:
 def _by_prefix(values: Mapping[str, Any]) -> Column:
     """The value of the first prefix with which an object's key starts, or null."""
     return F.coalesce(*[F.when(F.col("object_key").startswith(prefix), value) for prefix, value in values.items()])
-
-
-def _span(start: str, end: str, writes: Column) -> list[Column]:
-    """The aggregates that merge writes into a slot, and slots into a publication."""
-    return [
-        F.min(start).alias("started_at"),
-        F.max(end).alias("ended_at"),
-        F.sum(writes).alias("writes"),
-        F.bit_or("tables").alias("tables"),
-    ]

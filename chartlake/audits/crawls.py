@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import moment
 from chartlake.operators.dedup import keep_last
-from chartlake.plans.bronze import parse_crawls, run_verdicts
+from chartlake.plans.bronze import run_verdicts
 from chartlake.sources.html_tables import all_cells
-from chartlake.sources.site import ALBUM_LIST, PAGE_KEY, delivered_fetches
+from chartlake.sources.site import PAGE_KEY, counted_fetches, delivered_fetches, parse_attempts
 from chartlake.sources.tables import newest_run_time, of_run, read_table
 from chartlake.sources.web import is_fatal, is_ok
 
 
+def page_totals(pages: DataFrame) -> DataFrame:
+    """The fetch that counts for each run and page, with its numbers of rows but not the rows themselves."""
+    return counted_fetches(parse_attempts(pages).drop("records"))
+
+
 def pages_to_refetch(pages: DataFrame) -> DataFrame:
     """The pages of which the newest crawl has no sound copy, with the `reason` and whether it `blocks_landing`.
 
@@ -21,10 +26,10 @@ def pages_to_refetch(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(is_fatal(), "fatal")
         .when(~is_ok(), "skipped")
-        .when(F.size("records") == 0, "empty")
-        .when(ALBUM_LIST.incomplete_records() > 0, "incomplete")
+        .when(F.col("album_rows") == 0, "empty")
+        .when(F.col("incomplete_rows") > 0, "incomplete")
     )
-    failed = parse_crawls(of_run(pages, run_ts)).select(*PAGE_KEY, "url", reason.alias("reason"))
+    failed = page_totals(of_run(pages, run_ts)).select(*PAGE_KEY, "url", reason.alias("reason"))
     last_requests = keep_last(pages.select(*PAGE_KEY, "run_ts", "fetch_id", "url"), PAGE_KEY, ["run_ts", "fetch_id"])
     unrequested = last_requests.where(F.col("run_ts") < moment(run_ts)).select(*PAGE_KEY, "url", F.lit("unrequested"))
     wanted = failed.where(F.isnotnull("reason")).union(unrequested)
@@ -38,7 +43,7 @@ def crawl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crawl: how its pages fared, and whether it passes the strict landing rules."""
-    return run_verdicts(parse_crawls(read_table(spark, data_dir, "album_pages")))
+    return run_verdicts(page_totals(read_table(spark, data_dir, "album_pages")))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

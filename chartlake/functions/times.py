@@ -20,3 +20,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(moment(datetime(1970, 1, 1)), time)
+
+
+def time_slot(time: Column | str, seconds: int) -> Column:
+    """The number of the period of that length into which a time falls."""
+    return F.floor(epoch_seconds(time) / seconds).cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.models.holdout import data_split
 from chartlake.operators.joins import lookup
-from chartlake.runtime import materialize
+from chartlake.runtime import materialize, write_scratch
 from chartlake.sources.site import YEARS
 from chartlake.star import Star
 
@@ -38,7 +38,7 @@ def estimate_years(star: Star) -> DataFrame:
     earliest, typical, latest = known or (YEARS[0], YEARS[len(YEARS) // 2], YEARS[-1])
     estimate = F.coalesce(F.sum(F.col("era") * F.col("weight")) / F.sum("weight"), F.lit(typical))
     return (
-        lookup(links, chart_eras(training), ["chart"])
+        lookup(links, write_scratch(chart_eras(training)), ["chart"])
         .groupBy("album_id", "data_split", "release_year")
         .agg(F.least(F.greatest(F.round(estimate, 6), F.lit(earliest)), F.lit(latest)).alias("predicted_year"))
     )

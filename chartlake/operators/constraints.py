@@ -26,15 +26,14 @@ def primary_key_violations(rows: DataFrame, key: Sequence[str], **details: Colum
     return counted.withColumn("has_null", any_null(key)).where((F.col("copies") > 1) | F.col("has_null"))
 
 
-def too_long(columns: Sequence[str], limit: int) -> Column:
-    """Whether any of `columns` exceeds `limit` code points. Never null."""
+def too_long(column: str, limit: int) -> Column:
+    """Whether a text exceeds `limit` code points."""
     # Reading the byte length is free, and rules out nearly every value before its characters are counted.
-    checks = [(F.octet_length(name) > limit) & (F.char_length(name) > limit) for name in columns]
-    return F.coalesce(reduce(or_, checks, F.lit(False)), F.lit(False))
+    return (F.octet_length(column) > limit) & (F.char_length(column) > limit)
 
 
 def overlong_values(rows: DataFrame, row_key: str, columns: Sequence[str], limit: int) -> DataFrame:
     """One row of `row_key`, `column_name` and `chars` per value that exceeds `limit` code points."""
-    lengths = [F.char_length(name).alias(name) for name in columns]
-    measured = rows.where(too_long(columns, limit)).select(row_key, *lengths)
+    offenders = rows.where(reduce(or_, (too_long(name, limit) for name in columns)))
+    measured = offenders.select(row_key, *[F.char_length(name).alias(name) for name in columns])
     return measured.unpivot(row_key, list(columns), "column_name", "chars").where(F.col("chars") > limit)

@@ -26,7 +26,8 @@ def _keep_one(
 ) -> DataFrame:
     payload = F.struct(*[name for name in rows.columns if name not in (*keys, *totals)])
     survivor = pick(payload, F.struct(*order) if len(order) > 1 else order[0]).alias("_survivor")
-    # Picking a whole row needs a sort. A leading hash settles nearly every comparison on one number.
-    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    # Picking a whole row needs a sort. Between texts, a leading hash settles nearly every comparison on one number.
+    has_text = any(kind == "string" for name, kind in rows.dtypes if name in keys)
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys) if has_text else rows.groupBy(*keys)
     reduced = groups.agg(survivor, *[total.alias(name) for name, total in totals.items()])
     return reduced.select(*keys, "_survivor.*", *totals)

@@ -1,13 +1,21 @@
 """Dimensions with gap-free surrogate keys in order of first appearance."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedup import first_seen
-from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
+from chartlake.runtime import write_scratch
+
+
+class Extension(NamedTuple):
+    """The members that some rows have `added` to a dimension, and the `keys` of all members of those rows."""
+
+    added: DataFrame
+    keys: DataFrame
 
 
 def build_dimension(rows: DataFrame, members: Sequence[str], key: str, order: str = "row_id") -> DataFrame:
@@ -15,19 +23,25 @@ def build_dimension(rows: DataFrame, members: Sequence[str], key: str, order: st
     return number_rows(first_seen(rows, members, order), [order], key, keep=members)
 
 
+def extend_dimension(
+    dimension: DataFrame, rows: DataFrame, members: Sequence[str], key: str, order: str = "row_id"
+) -> Extension:
+    """Key the members of `rows`. Known ones get their lowest key, and the others continue the numbering.
+
+    Both tables meet in one aggregation. That is a single shuffle, and no member weighs more than another in it.
+    """
+    both = dimension.select(*members, key).unionByName(rows.select(*members, order), allowMissingColumns=True)
+    firsts = both.groupBy(*members).agg(F.min(key).alias(key), F.min(order).alias(order))
+    present = write_scratch(firsts.where(F.isnotnull(order)))
+    added = number_rows(present.where(F.isnull(key)), [order], key, keep=members, after=greatest_key(dimension, key))
+    return Extension(added, present.where(F.isnotnull(key)).drop(order).unionByName(added))
+
+
 def greatest_key(table: DataFrame, key: str) -> int:
     """The key after which new ones continue; 0 for an empty table."""
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def new_members(
-    dimension: DataFrame, rows: DataFrame, members: Sequence[str], key: str, order: str = "row_id"
-) -> DataFrame:
-    """The members of `rows` that `dimension` lacks, keyed so that they continue its numbering."""
-    unknown = lookup(first_seen(rows, members, order), dimension.select(*members).distinct(), members, "anti")
-    return number_rows(unknown, [order], key, keep=members, after=greatest_key(dimension, key))
-
-
 def lowest_keys(dimension: DataFrame, members: Sequence[str], key: str) -> DataFrame:
     """One key per member, for dimensions in which a repeated load has left a member under several."""
     return first_seen(dimension, members, key)

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.runtime import materialize
+from chartlake.runtime import materialize, write_scratch
 
 # Sets up to this size are found by pairs of rare tokens. Larger ones would have too many, and use single tokens.
 _SMALL_SET = 40
-_MAX_BROADCAST_SIGNATURES = 1_000_000
 
 
 def similar_pairs(
@@ -51,7 +50,7 @@ def _at_least(value: Column, share: Fraction, whole: Column) -> Column:
 def _rarest_first(members: DataFrame, group: str) -> DataFrame:
     """Each set's tokens from rare to common, and a 64-bit `outline` to which each token adds one flipped bit."""
     tokens = members.select("id", F.xxhash64(group).alias("group"), F.explode("tokens").alias("token"))
-    counted = lookup(tokens, materialize(tokens.groupBy("token").count()), ["token"], "inner")
+    counted = lookup(tokens, write_scratch(tokens.groupBy("token").count()), ["token"], "inner")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("token"), 64))
     ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     return materialize(counted.groupBy("id", "group").agg(ordered.alias("tokens"), F.bit_xor(bit).alias("outline")))
@@ -80,9 +79,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _with_lanes(signatures: DataFrame, lane_size: int) -> DataFrame:
     """Add the number of `lanes` over which each signature's sets are spread."""
     counts = signatures.groupBy("signature").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
-    crowded = materialize(counts.where(F.col("lanes") > 1))
-    if crowded.count() <= _MAX_BROADCAST_SIGNATURES:
-        crowded = F.broadcast(crowded)
+    crowded = write_scratch(counts.where(F.col("lanes") > 1))
     return signatures.join(crowded, "signature", "left").fillna(1, "lanes")
 
 

@@ -11,12 +11,12 @@ from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.ordering import number_rows, with_previous
 from chartlake.operators.reshape import union_batches
 from chartlake.plans.bronze import TEXTS, parse_crawls, read_bronze, write_bronze
-from chartlake.runtime import materialize, small_table
+from chartlake.runtime import materialize, small_table, write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
 from chartlake.sources.site import ALBUM_LIST, PAGE_KEY
 from chartlake.sources.snapshots import SnapshotStore, source_key
-from chartlake.sources.tables import ALBUM_KEY, of_runs, read_table, run_calendar, run_times
+from chartlake.sources.tables import ALBUM_KEY, newest_run_time, of_run, of_runs, read_table, run_calendar, run_times
 from chartlake.sources.web import is_ok
 
 
@@ -87,7 +87,7 @@ def position_periods(bronze: DataFrame) -> DataFrame:
 def page_changes(pages: DataFrame) -> DataFrame:
     """Compare each good fetch with its page's previous one. Only digests are shuffled, never bodies."""
     body = [F.unhex(F.sha2("html", 256)).alias("digest"), F.char_length("html").alias("chars")]
-    fetches = _good_fetches(pages).select("fetch_id", "run_ts", *PAGE_KEY, *body).distinct()
+    fetches = pages.where(is_ok() & F.isnotnull("html")).select("fetch_id", "run_ts", *PAGE_KEY, *body).distinct()
     state = (
         F.when(F.isnull("previous_fetch_id"), "new")
         .when(F.col("digest") == F.col("previous_digest"), "same")
@@ -105,15 +105,14 @@ def page_changes(pages: DataFrame) -> DataFrame:
 def last_usable_pages(pages: DataFrame) -> DataFrame:
     """Each page's latest fetch that has album rows and no broken one, parsed.
 
-    That is nearly always its latest good fetch, so older ones are parsed only for the pages where it is not.
+    The newest crawl nearly always has one, so earlier crawls are parsed only for the holes that it leaves.
     """
-    order = ["run_ts", "fetch_id"]
-    usable = (F.size("records") > 0) & (ALBUM_LIST.incomplete_records() == 0)
-    fetches = _good_fetches(pages).select(*PAGE_KEY, *order, "html")
-    latest = materialize(parse_records(keep_last(fetches, PAGE_KEY, order), ALBUM_LIST))
-    broken = latest.where(~usable).select(*PAGE_KEY)
-    older = parse_records(fetches.join(broken, list(PAGE_KEY), "semi").dropDuplicates(["fetch_id"]), ALBUM_LIST)
-    return latest.where(usable).unionByName(keep_last(older.where(usable), PAGE_KEY, order))
+    run_ts = newest_run_time(pages)
+    fetches = pages.where(is_ok()).select(*PAGE_KEY, "run_ts", "fetch_id", "html")
+    current = materialize(_last_usable(of_run(fetches, run_ts)))
+    earlier = fetches.where(F.col("run_ts") < moment(run_ts))
+    holes = write_scratch(earlier.select(*PAGE_KEY).distinct().join(current, list(PAGE_KEY), "anti"))
+    return current.unionByName(_last_usable(earlier.join(holes, list(PAGE_KEY), "semi")))
 
 
 def consolidate(bronze: DataFrame, pages: DataFrame) -> DataFrame:
@@ -160,5 +159,6 @@ def union_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate(read_table(spark, data_dir, "bronze_rows"), read_table(spark, data_dir, "album_pages"))
 
 
-def _good_fetches(pages: DataFrame) -> DataFrame:
-    return pages.where(is_ok() & F.col("html").isNotNull())
+def _last_usable(fetches: DataFrame) -> DataFrame:
+    usable = (F.size("records") > 0) & (ALBUM_LIST.incomplete_records() == 0)
+    return keep_last(parse_records(fetches, ALBUM_LIST).where(usable), PAGE_KEY, ["run_ts", "fetch_id"])

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chartlake.functions.naming import EXACT_STAMP
 from chartlake.functions.times import moment
 from chartlake.lake import open_store
-from chartlake.operators.dedup import first_seen, keep_first
-from chartlake.operators.dimensions import greatest_key, lowest_keys, new_members
+from chartlake.operators.dedup import keep_first
+from chartlake.operators.dimensions import Extension, extend_dimension, greatest_key
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
 from chartlake.plans.gold import FACT_COLUMNS, album_members, link_albums, link_artists, link_entries
@@ -29,15 +29,17 @@ CURRENT_SCHEMA = (
 )
 
 
-def new_artists(artists: DataFrame, silver: DataFrame) -> DataFrame:
-    return new_members(artists, silver.withColumnRenamed("artista", "nome_artista"), ["nome_artista"], "artista_id")
+def extend_artists(artists: DataFrame, silver: DataFrame) -> Extension:
+    credits = silver.withColumnRenamed("artista", "nome_artista")
+    return extend_dimension(artists, credits, ["nome_artista"], "artista_id")
 
 
 def merge_artists(artists: DataFrame, silver: DataFrame) -> DataFrame:
     """All old artists, each 'matched' in `silver` or 'absent' from it, and the 'inserted' new ones."""
-    seen = lookup(artists, first_seen(silver, ["artista"]), {"nome_artista": "artista"})
-    old = seen.withColumn("state", F.when(F.col("row_id").isNull(), "absent").otherwise("matched")).drop("row_id")
-    return old.unionByName(new_artists(artists, silver).withColumn("state", F.lit("inserted")))
+    extension = extend_artists(artists, silver)
+    matched = extension.keys.select("nome_artista", F.lit("matched").alias("state"))
+    old = lookup(artists, matched, ["nome_artista"]).fillna("absent", "state")
+    return old.unionByName(extension.added.withColumn("state", F.lit("inserted")))
 
 
 def merge_star(output: SnapshotStore, star: Star, silver: DataFrame) -> DataFrame:
@@ -45,25 +47,23 @@ def merge_star(output: SnapshotStore, star: Star, silver: DataFrame) -> DataFram
 
     Dimensions are written before the facts, so a stop in between leaves no fact without its members.
     """
-    old_albums = album_members(star.albums)
-    added_artists, added_albums, added_entries, last_fact_id = side_by_side(
+    artists, albums, entries, last_fact_id = side_by_side(
         output.spark,
-        lambda: new_artists(star.artists, silver),
-        lambda: new_members(old_albums, silver, ALBUM_KEY, "album_id"),
-        lambda: new_members(star.entries, silver, ["entrada_parada"], "parada_id"),
+        lambda: extend_artists(star.artists, silver),
+        lambda: extend_dimension(album_members(star.albums), silver, ALBUM_KEY, "album_id"),
+        lambda: extend_dimension(star.entries, silver, ["entrada_parada"], "parada_id"),
         lambda: greatest_key(star.facts, "fact_id"),
     )
-    artists = star.artists.unionByName(added_artists)
-    albums = star.albums.unionByName(link_artists(added_albums, lowest_keys(artists, ["nome_artista"], "artista_id")))
-    entries = star.entries.unionByName(added_entries)
+    linked = link_albums(link_entries(silver, entries.keys), albums.keys, match_year=True)
+    unknown = _unknown_facts(linked.select("row_id", *FACT_COLUMNS), star.facts)
+    added_albums = link_artists(albums.added, artists.keys)
 
-    unknown = _unknown_facts(star.facts, silver, old_albums.unionByName(added_albums), entries)
     added_facts, *_ = side_by_side(
         output.spark,
         lambda: number_rows(unknown, ["row_id"], "fact_id", keep=FACT_COLUMNS, after=last_fact_id),
-        lambda: output.write(artists, "served_artists.parquet"),
-        lambda: output.write(albums, "served_albums.parquet"),
-        lambda: output.write(entries, "served_entries.parquet"),
+        lambda: output.write(star.artists.unionByName(artists.added), "served_artists.parquet"),
+        lambda: output.write(star.albums.unionByName(added_albums), "served_albums.parquet"),
+        lambda: output.write(star.entries.unionByName(entries.added), "served_entries.parquet"),
     )
     facts = output.write(star.facts.unionByName(added_facts), "served_facts.parquet")
     return facts.where(F.col("fact_id") > last_fact_id)
@@ -121,10 +121,7 @@ def upsert_silver_current(spark: SparkSession, data_dir: str, settings: Settings
     return merge_new_runs(versions, read_table(spark, data_dir, "silver_rows"))
 
 
-def _unknown_facts(facts: DataFrame, silver: DataFrame, albums: DataFrame, entries: DataFrame) -> DataFrame:
-    """The first silver row of each pair of album and entry that no fact links yet, in keys."""
+def _unknown_facts(offered: DataFrame, facts: DataFrame) -> DataFrame:
+    """The first offered row of each pair of album and entry that no fact links yet."""
     pair = ["album_id", "parada_id"]
-    linked = link_entries(silver, lowest_keys(entries, ["entrada_parada"], "parada_id"))
-    linked = link_albums(linked, lowest_keys(albums, ALBUM_KEY, "album_id"), match_year=True)
-    offered = keep_first(linked.select("row_id", *FACT_COLUMNS), pair, ["row_id"])
-    return offered.join(facts.select(*pair).distinct(), pair, "anti")
+    return keep_first(offered, pair, ["row_id"]).join(facts.select(*pair).distinct(), pair, "anti")

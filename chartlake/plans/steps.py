@@ -14,7 +14,6 @@ from chartlake.sources.html_tables import TableLayout, explode_records, parse_re
 from chartlake.sources.site import ALBUM_LIST, CHART_LIST, PAGE_KEY, counted_fetches, delivered_fetches, year_manifest
 from chartlake.sources.tables import ALBUM_KEY, read_table
 from chartlake.sources.web import is_fatal, is_ok
-from chartlake.star import Star
 
 
 def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch that counts for each run and page: whether its page is kept, and whether it fails the run."""
-    fetches = counted_fetches(read_table(spark, data_dir, "album_pages").withColumn("html", F.lit("")))
+    fetches = counted_fetches(read_table(spark, data_dir, "album_pages").drop("html"))
     return fetches.select("run_ts", *PAGE_KEY, "fetch_id", "status", is_ok().alias("kept"), is_fatal().alias("fatal"))
 
 
@@ -80,20 +79,21 @@ def numbered_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_artist_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served key of each silver row's artist, or null for one that dashboards don't know yet."""
-    artists = lowest_keys(Star.served(spark, data_dir).artists, ["nome_artista"], "artista_id")
+    artists = lowest_keys(read_table(spark, data_dir, "served_artists"), ["nome_artista"], "artista_id")
     rows = read_table(spark, data_dir, "silver_rows").select("row_id", "artista")
     return lookup(rows, artists, {"artista": "nome_artista"})
 
 
 def served_album_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every served album that each silver row links to by artist and title, or null if there is none."""
+    """The served keys of each silver row's title, one for every year in which its artist has it, or else null."""
+    albums = lowest_keys(album_members(read_table(spark, data_dir, "served_albums")), ALBUM_KEY, "album_id")
     rows = read_table(spark, data_dir, "silver_rows").select("row_id", "artista", "album")
-    return link_albums(rows, album_members(Star.served(spark, data_dir).albums))
+    return link_albums(rows, albums)
 
 
 def served_entry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served key of each silver row's raw token, or null for one that dashboards don't know yet."""
-    entries = lowest_keys(Star.served(spark, data_dir).entries, ["entrada_parada"], "parada_id")
+    entries = lowest_keys(read_table(spark, data_dir, "served_entries"), ["entrada_parada"], "parada_id")
     return link_entries(read_table(spark, data_dir, "silver_rows").select("row_id", "entrada_parada"), entries)
 
 

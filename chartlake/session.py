@@ -11,6 +11,10 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions, tasks report only an average block size, in which a hot key would hide.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A page can have hundreds of kilobytes, and a task holds one batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run is many short jobs. These spare each of them recording call sites and compiling code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -74,8 +74,10 @@ def _scan_pages(pages: DataFrame, extract: Callable[[Page], list[tuple]], record
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [extract(Page(html.as_py())) for html in batch.column("html")]
-            yield batch.append_column("records", pa.array(found, records)).drop_columns("html")
+            # Redelivered and unchanged pages are scanned once per batch.
+            bodies = batch.column("html").dictionary_encode(null_encoding="encode")
+            found = pa.array([extract(Page(html.as_py())) for html in bodies.dictionary], records)
+            yield batch.append_column("records", found.take(bodies.indices)).drop_columns("html")
 
     schema = StructType([*pages.drop("html").schema, StructField("records", from_arrow_type(records))])
     return pages.mapInArrow(scan, schema)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedup import keep_last
-from chartlake.sources.html_tables import TableLayout
+from chartlake.sources.html_tables import TableLayout, parse_records
 from chartlake.sources.web import is_ok
 
 # The address under which recorded pages are kept. Live crawls take the real one from the settings.
@@ -47,12 +47,19 @@ def year_manifest(spark: SparkSession, site: str = RECORDED_SITE, years: range =
     return listed.select(year.alias("page_year"), page_url(year, site).alias("url"))
 
 
-def counted_fetches(pages: DataFrame) -> DataFrame:
-    """Each run's last attempt at each page, even if an earlier one went better, and whether it was `retried`.
+def parse_attempts(pages: DataFrame) -> DataFrame:
+    """Replace each answer's body by its `records`, with the numbers of `album_rows` and `incomplete_rows`.
 
-    Bodies of failed attempts are dropped before the shuffle.
+    Bodies are parsed by the task that reads them, so that the bulk of the input never enters a shuffle.
+    A failed attempt has no records, whatever its body holds.
     """
     attempts = pages.withColumn("html", F.when(is_ok(), F.col("html"))).drop("fetched_at")
+    counts = {"album_rows": F.size("records"), "incomplete_rows": ALBUM_LIST.incomplete_records()}
+    return parse_records(attempts, ALBUM_LIST).withColumns(counts)
+
+
+def counted_fetches(attempts: DataFrame) -> DataFrame:
+    """Each run's last attempt at each page, even if an earlier one went better, and whether it was `retried`."""
     return keep_last(attempts, ["run_ts", *PAGE_KEY], ["fetch_id"], retried=F.min("fetch_id") < F.max("fetch_id"))
 
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartlake.operators.dedup import keep_last
-
 Transport = Callable[[DataFrame], DataFrame]
 
 _ANSWER = pa.schema(
@@ -58,8 +56,9 @@ class ReplayTransport:
     recorded: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        answers = keep_last(self.recorded.select("url", "fetch_id", *_ANSWER.names), ["url"], ["fetch_id"])
-        return requests.join(answers.drop("fetch_id"), "url", "left")
+        # Grouping and joining on the same key shuffles the bodies only once.
+        answers = self.recorded.groupBy("url").agg(F.max_by(F.struct(*_ANSWER.names), "fetch_id").alias("answer"))
+        return requests.join(answers.select("url", "answer.*"), "url", "left")
 
 
 class Answer(NamedTuple):

@@ -13,7 +13,7 @@ from chartlake.operators.joins import lookup
 from chartlake.plans import bronze
 from chartlake.plans.gold import ALBUM_NAMES, write_gold
 from chartlake.plans.silver import read_silver, write_silver
-from chartlake.runtime import materialize
+from chartlake.runtime import write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
 from chartlake.sources.site import ALBUM_LIST
@@ -120,7 +120,7 @@ def stream_refresh_gold(spark: SparkSession, data_dir: str, settings: Settings |
 
 def stream_new_chart_entries(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Feed out each album's chart entry once, when silver first brings one that the served star lacks."""
-    known = materialize(known_items(Star.served(spark, data_dir)))
+    known = write_scratch(known_items(Star.served(spark, data_dir)))
     items = unknown_items(stream_table(spark, data_dir, "silver_rows", settings), known)
     return append_to_table(items, open_store(spark, settings).under("streams/new_entries"))
 

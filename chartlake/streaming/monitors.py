@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.naming import BRONZE_PREFIX, SILVER_PREFIX, source_of
-from chartlake.functions.times import epoch_seconds, seconds_between
+from chartlake.functions.times import seconds_between, time_slot
 from chartlake.lake import open_store
 from chartlake.settings import Settings
 from chartlake.sources.web import fetch_outcome
@@ -29,7 +29,7 @@ def handoffs(listing: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     def writes(prefix: str) -> DataFrame:
         key = ["bucket_name", "object_key", "modified_at"]
         distinct = once_each(listing.where(F.col("object_key").startswith(prefix)).select(key), key)
-        return distinct.withColumn("slot", F.floor(epoch_seconds("modified_at") / max_lag_seconds).cast("bigint"))
+        return distinct.withColumn("slot", time_slot("modified_at", max_lag_seconds))
 
     bronze = writes(BRONZE_PREFIX).withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     silver = writes(SILVER_PREFIX).withColumn("object_key", source_of("object_key"))

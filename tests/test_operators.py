@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
 
@@ -13,6 +14,7 @@ from chartlake.operators.components import connected_components
 from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows, rank_rows, with_previous
+from chartlake.operators.sessions import sessionize
 from chartlake.operators.similar_sets import similar_pairs
 from chartlake.runtime import small_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -69,6 +71,23 @@ def test_lookups_match_null_but_tell_it_from_empty(spark):
     assert_same_rows(lookup(rows, members, {"x": "x", "y": "z"}), [*rows_of(members), ("A", None, None)])
 
 
+@pytest.mark.parametrize("block_slots", [1, 5, 1024])
+def test_sessions_continue_across_blocks(spark, block_slots):
+    dice, events, sessions = random.Random(6), [], []
+    for key, count in (("hot", 600), (None, 40)):
+        time = datetime(1969, 12, 31, 22)
+        for number in range(count):
+            pause = dice.choice([0, 0.5, 30, 59.999999, 60, 60, 60, 60.000001, 200])
+            time += timedelta(seconds=pause)
+            if pause > 60 or number == 0:
+                sessions.append((key, []))
+            sessions[-1][1].append(time)
+            events.append((key, time, 1))
+    table = small_table(spark, events, "key string, time timestamp_ntz, events int").repartition(5)
+    found = sessionize(table, ["key"], "time", 60, block_slots, events=F.sum)
+    assert_same_rows(found, [(key, times[0], times[-1], len(times)) for key, times in sessions])
+
+
 @pytest.mark.parametrize("finish_at", [20, 100_000])
 def test_components_of_a_chain_a_hub_and_pairs(spark, finish_at):
     nodes = random.Random(2).sample(range(10_000), 200)

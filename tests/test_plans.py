@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from chartlake.audits.crawls import crawl_refetch_plan
 from chartlake.cli import find_jobs
 from chartlake.operators.dedup import first_seen
-from chartlake.plans import exports, gold, silver
+from chartlake.plans import bronze, exports, gold, silver
 from chartlake.plans.history import archive_runs
 from chartlake.settings import Settings
 from chartlake.sources.tables import read_newest_run, read_table
@@ -96,6 +96,12 @@ def test_the_folders_of_other_runs_are_skipped(spark, odd_dir, tmp_path):
     assert newest.count() == read_newest_run(spark, odd_dir, "silver_rows").count() > 0
 
 
+def test_landing_shuffles_no_page_body(spark, odd_dir):
+    plan = plan_of(bronze.parse_crawls(read_table(spark, odd_dir, "album_pages")))
+    after_parsing, before_parsing = plan.split("MapInArrow")
+    assert "Exchange" not in before_parsing and "html" not in after_parsing
+
+
 def test_the_refetch_plan_reads_bodies_of_the_newest_crawl_only(spark, odd_dir):
     scans = [line for line in plan_of(crawl_refetch_plan(spark, odd_dir)).splitlines() if "html:string" in line]
     assert len(scans) == 1 and "EqualTo(run_ts" in scans[0]
