@@ -28,19 +28,37 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Options on the command line take precedence over the session's `spark.chartlake.*` settings."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if it finished but reported an error, such as a crawl that could not land."""
     jobs = find_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("chartlake").setLevel(logging.INFO)
+    log, errors = logging.getLogger("chartlake"), _ErrorCounter()
+    log.setLevel(logging.INFO)
+    log.addHandler(errors)
+    try:
+        _run(jobs[options.job], options)
+    finally:
+        log.removeHandler(errors)
+    return 1 if errors.count else 0
+
+
+class _ErrorCounter(logging.Handler):
+    def __init__(self):
+        super().__init__(logging.ERROR)
+        self.count = 0
 
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+
+
+def _run(job: Job, options: argparse.Namespace) -> None:
+    """Options on the command line take precedence over the session's `spark.chartlake.*` settings."""
     spark = build_session(options.master)
     if not is_local(spark):
         keep_state_on_disk(spark)
     given = {setting.name: getattr(options, setting.name, None) for setting in fields(Settings)}
     settings = replace(Settings.from_session(spark), **{name: value for name, value in given.items() if value})
-    job = jobs[options.job]
     publishes = "settings" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, settings) if publishes else job(spark, options.data_dir)
     if options.output:
@@ -65,6 +83,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--output", help="new folder for the result; without it, reports and trial runs show it")
     parser.add_argument("--root", help="folder of the snapshot store")
     parser.add_argument("--serving-url", help="JDBC URL or folder of the serving tables")
+    parser.add_argument("--serving-database", help="database in Spark's catalogue for views of Parquet serving tables")
     parser.add_argument("--run-time", type=parse_run_time, help="time of the run in ISO format, by default in UTC")
     parser.add_argument("--site-url", help="base address of the ranking site, for live crawls")
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch of a stream")

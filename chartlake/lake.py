@@ -43,8 +43,8 @@ def open_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
     store = open_store(spark, settings)
     url = settings.serving_url or store.folder.path("serving")
     if url.startswith("jdbc:"):
-        return Lake(store, JdbcTarget(spark, url, settings.serving_properties))
-    return Lake(store, ParquetTarget(spark, url), integer_type="bigint")
+        return Lake(store, JdbcTarget(spark, url, settings.serving_properties, settings.serving_connections))
+    return Lake(store, ParquetTarget(spark, url, settings.serving_database), integer_type="bigint")
 
 
 @contextmanager

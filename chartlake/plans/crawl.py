@@ -77,7 +77,8 @@ def crawl_live_site(
     requests = site_requests(history["album_pages"], settings.site_url or RECORDED_SITE)
     last_fetch = greatest_key(union_batches(history, "page_table"), "fetch_id")
     numbered = number_rows(requests, ["page_table", "url"], "fetch_id", after=last_fetch)
-    transport = transport or (HttpTransport() if settings.site_url else _replay_newest(spark, data_dir))
+    if transport is None:
+        transport = HttpTransport(settings.site_connections) if settings.site_url else _replay_newest(spark, data_dir)
     answers = crawl(store, numbered.withColumn("run_ts", moment(run_ts)), transport, run_ts)
 
     def land(name: str) -> None:

@@ -121,7 +121,7 @@ class DailyRun:
             except _NothingLanded:
                 raise
             except Exception:
-                log.exception("Task %s failed and is tried again.", name)
+                log.warning("Task %s failed and is tried again.", name, exc_info=True)
         return work()
 
 

@@ -1,9 +1,10 @@
 """Where jobs publish, for which point in time, and with which options."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,11 @@ class Settings:
     root: Hadoop URI of the snapshot folder. Unset, each job takes a new folder under `spark.checkpoint.dir`.
     serving_url: a JDBC URL, or a folder for Parquet serving tables. Unset, it is `<root>/serving`.
     serving_properties: JDBC connection properties, such as `user` and `password`.
+    serving_connections: most tasks that load or read the JDBC database at a time.
+    serving_database: a database in Spark's catalogue, in which Parquet serving tables get a view each.
     run_time: UTC time of the daily run. Later crawls are ignored. Unset, the newest crawl's start applies.
     site_url: base address of the ranking site. Unset, crawls replay recorded answers.
+    site_connections: most requests that the site gets at a time.
     files_per_batch: most files that a stream takes into one batch. Unset, it takes all that have arrived.
     trim_tokens: strip each token in silver, so that 'UK 2' and ' UK 2' are one entry.
     match_year: link a fact only to the album of its own year, not to its title in every year.
@@ -27,8 +31,11 @@ class Settings:
     root: str | None = None
     serving_url: str | None = field(default=None, repr=False)
     serving_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    serving_connections: int = 8
+    serving_database: str | None = None
     run_time: datetime | None = None
     site_url: str | None = None
+    site_connections: int = 16
     files_per_batch: int | None = None
     trim_tokens: bool = False
     match_year: bool = False
@@ -36,25 +43,37 @@ class Settings:
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Settings":
         """Read the `spark.chartlake.*` options. The password comes from the environment."""
-
-        def option(name: str) -> str | None:
-            return spark.conf.get(f"spark.chartlake.{name}", None)
-
-        login = {"user": option("serving.user"), "password": os.environ.get(PASSWORD_VARIABLE)}
-        run_time, files_per_batch = option("runTime"), option("filesPerBatch")
-        return cls(
-            root=option("root"),
-            serving_url=option("serving.url"),
-            serving_properties={name: value for name, value in login.items() if value},
-            run_time=parse_run_time(run_time) if run_time else None,
-            site_url=option("site.url"),
-            files_per_batch=int(files_per_batch) if files_per_batch else None,
-            trim_tokens=str(option("trimTokens")).lower() == "true",
-            match_year=str(option("matchYear")).lower() == "true",
-        )
+        values = {}
+        for name, (option, parse) in _SESSION_OPTIONS.items():
+            if text := spark.conf.get(f"spark.chartlake.{option}", None):
+                values[name] = parse(text)
+        user, password = spark.conf.get("spark.chartlake.serving.user", None), os.environ.get(PASSWORD_VARIABLE)
+        login = {name: value for name, value in (("user", user), ("password", password)) if value}
+        return cls(serving_properties=login, **values)
 
 
 def parse_run_time(text: str) -> datetime:
     """An ISO time as zoneless UTC, which is how the tables keep times. Without an offset it is taken as UTC."""
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def _parse_switch(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"Expected 'true' or 'false', not '{text}'.")
+    return text.lower() == "true"
+
+
+# For each setting: its name after `spark.chartlake.`, and how its text is read.
+_SESSION_OPTIONS: dict[str, tuple[str, Callable[[str], Any]]] = {
+    "root": ("root", str),
+    "serving_url": ("serving.url", str),
+    "serving_connections": ("serving.connections", int),
+    "serving_database": ("serving.database", str),
+    "run_time": ("runTime", parse_run_time),
+    "site_url": ("site.url", str),
+    "site_connections": ("site.connections", int),
+    "files_per_batch": ("filesPerBatch", int),
+    "trim_tokens": ("trimTokens", _parse_switch),
+    "match_year": ("matchYear", _parse_switch),
+}

@@ -21,6 +21,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def full_uri(self, name: str) -> str:
+        """Like `path`, but valid in any working directory and with any default file system."""
+        return self._system.makeQualified(self._hadoop_path(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(name))
 

@@ -1,6 +1,7 @@
 """Streaming sources and sinks that neither lose nor double a row when a batch is replayed."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from chartlake.operators.dedup import keep_last
+from chartlake.runtime import is_local
 from chartlake.settings import Settings
 from chartlake.sources.folders import Folder
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import SCHEMAS, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, settings: Settings | None = None) -> DataFrame:
     """Follow a table as files are added to it."""
@@ -99,8 +103,25 @@ class KeyedTable:
 
 
 def _drain(writer: DataStreamWriter, job: SnapshotStore) -> None:
-    query = writer.option("checkpointLocation", job.folder.path("checkpoint")).trigger(availableNow=True).start()
+    """Work through all that has arrived since the job's checkpoint, and stop."""
+    with _fitting_state_partitions(job.spark):
+        query = writer.option("checkpointLocation", job.folder.path("checkpoint")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """In a local session, give a stream that starts now no more partitions than there are cores.
+
+    Every batch commits state files for each shuffle partition, and adaptive execution cannot merge those.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if is_local(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -3,14 +3,16 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.session import build_session
 from chartlake.sources.snapshots import SnapshotStore
 from tests.support.made_up import odd_tables, write_tables
+from tests.support.plans import faults_of, plan_of
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
@@ -20,6 +22,7 @@ def spark() -> SparkSession:
             "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
         ),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -73,3 +76,23 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def like_a_cluster(configure) -> None:
     """Keep small tables in many partitions and join them by shuffle, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(autouse=True)
+def executed_plans(monkeypatch) -> Iterator[list[str]]:
+    """The plan of everything that is written, checkpointed or collected. A plan with a fault fails the test."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    for name in ("checkpoint", "collect", "count", "toArrow", "toPandas"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    yield plans
+    for plan in plans:
+        assert not faults_of(plan), plan

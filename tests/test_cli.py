@@ -6,6 +6,7 @@ import pytest
 
 from chartlake import cli
 from chartlake.settings import PASSWORD_VARIABLE, Settings, parse_run_time
+from tests.support.made_up import RUNS, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -21,10 +22,16 @@ def test_a_job_publishes_under_the_given_root(spark, odd_dir, store, tmp_path):
 
 
 def test_a_report_is_shown(odd_dir, capsys):
-    cli.main(["star_orphan_check", odd_dir])
+    assert cli.main(["star_orphan_check", odd_dir]) == 0
     assert "fact_album" in capsys.readouterr().out
 
 
+def test_the_exit_status_tells_that_a_crawl_could_not_land(tmp_path, store):
+    data_dir = write_tables(tmp_path, {"album_pages": [(1, RUNS[0], 1950, 1, "url", RUNS[0], None, "dns", None)]})
+    assert cli.main(["daily_run_end_to_end", data_dir, "--root", store.folder.uri]) == 1
+    assert not store.finished()
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
@@ -47,3 +54,12 @@ def test_settings_come_from_the_session_and_keep_the_password_out_of_logs(spark,
 
 def test_a_run_time_with_an_offset_becomes_utc():
     assert parse_run_time("2024-05-01T01:30+02:00") == datetime(2024, 4, 30, 23, 30)
+
+
+def test_a_misspelled_switch_is_refused(spark):
+    session = spark.newSession()
+    session.conf.set("spark.chartlake.matchYear", "TRUE")
+    assert Settings.from_session(session).match_year
+    session.conf.set("spark.chartlake.matchYear", "yes")
+    with pytest.raises(ValueError, match="yes"):
+        Settings.from_session(session)

@@ -1,34 +1,18 @@
-"""Properties of the physical plans that decide whether a job still works on a large cluster."""
+"""Properties of the physical plans that decide whether a job still works on a large cluster.
+
+Cross joins and whole-table windows are ruled out in every test of every job, by the `executed_plans` fixture.
+"""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.audits.crawls import crawl_refetch_plan
-from chartlake.cli import find_jobs
 from chartlake.operators.dedup import first_seen
 from chartlake.plans import bronze, exports, gold, silver
-from chartlake.plans.history import archive_runs
-from chartlake.settings import Settings
 from chartlake.sources.tables import read_newest_run, read_table
-
-JOBS = find_jobs()
-START_FROM_THE_STORE = {"refresh_new_snapshots"}
-NEVER_SCALES = {
-    "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python called row by row": r"BatchEvalPython",
-    "window over the whole table": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
-}
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def faults_of(plan: str) -> list[str]:
-    return [fault for fault, pattern in NEVER_SCALES.items() if re.search(pattern, plan)]
+from tests.support.plans import FAULTS, faults_of, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -36,39 +20,10 @@ def whole_plan_texts(configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
 
-@pytest.fixture
-def executed_plans(monkeypatch) -> list[str]:
-    """The plan of everything that is written, checkpointed or collected during the test."""
-    plans = []
-
-    def recording(action):
-        def record(rows, *arguments):
-            plans.append(plan_of(rows))
-            return action(rows, *arguments)
-
-        return record
-
-    for name in ("checkpoint", "collect", "count", "toArrow"):
-        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-    return plans
-
-
 def test_the_faults_are_recognized(spark):
     pairs = spark.range(9).crossJoin(spark.range(9).toDF("other"))
     numbered = pairs.select(F.udf(str, useArrow=False)("id"), F.expr("row_number() OVER (ORDER BY other)"))
-    assert faults_of(plan_of(numbered)) == list(NEVER_SCALES)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_no_step_of_any_job_has_a_fault(spark, odd_dir, store, executed_plans, name):
-    if name in START_FROM_THE_STORE:
-        archive_runs(store, read_table(spark, odd_dir, "bronze_rows"))
-        result = JOBS[name](spark, odd_dir, Settings(store.folder.uri))
-    else:
-        result = JOBS[name](spark, odd_dir)
-    for plan in [*executed_plans, plan_of(result)]:
-        assert not faults_of(plan), plan
+    assert faults_of(plan_of(numbered)) == list(FAULTS)
 
 
 def test_silver_and_the_facts_are_built_without_python(spark, odd_dir, store, executed_plans):

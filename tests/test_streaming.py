@@ -75,6 +75,14 @@ def test_state_can_be_kept_on_disk(spark, odd_dir):
     assert_matches_sql(layers.stream_album_state(session, odd_dir), spec_of(layers.stream_album_state), odd_dir)
 
 
+def test_a_local_stream_keeps_one_state_store_per_core(spark, odd_dir, store, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    layers.stream_album_state(spark, odd_dir, Settings(store.folder.uri))
+    partitions = Path(store.folder.uri).glob("streams/album_state/checkpoint/state/0/[0-9]*")
+    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_start_without_new_input_writes_nothing(spark, odd_dir, store):
     layers.stream_refresh_gold(spark, odd_dir, Settings(store.folder.uri))
     published = store.finished()
