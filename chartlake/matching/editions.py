@@ -1,8 +1,8 @@
 """One lasting identity for an album across reissues, editions, misspelled credits and garbled years.
 
 A variant is a distinct credit, title and year as scraped. Variants are one album if their lead performers
-are spellings of one name and their titles agree apart from case, accents, spacing and edition notes. The
-year plays no part, as reissues change it. Live recordings, volumes and sequels stay albums of their own.
+are spellings of one name and their titles agree apart from case, accents, spacing, punctuation and edition
+notes. The year plays no part, as reissues change it. Live recordings, volumes and sequels stay albums of their own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,13 @@ def readable_year(text: Column | str) -> Column:
     return extract_number(digits, r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])")
 
 
+def base_title(title: Column | str) -> Column:
+    """The folded title without edition notes and punctuation. A title of nothing but punctuation keeps it."""
+    without_notes = F.regexp_replace(fold_name(title), _EDITION_NOTES, "")
+    words = F.trim(F.regexp_replace(without_notes, r"[\p{P} ]+", " "))
+    return F.when(words == "", without_notes).otherwise(words)
+
+
 def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: DataFrame) -> DataFrame:
     """Give every variant its album's `work_id`, standard names, first year and number of `variants`.
 
@@ -80,7 +87,7 @@ def _with_work_key(variants: DataFrame) -> DataFrame:
     led = variants.withColumn("lead", F.get(performers_of("artista"), 0))
     standards = cluster_spellings(led.select(F.col("lead").alias("artista"))).drop("spellings")
     named = lookup(led, standards, {"lead": "artista"}).withColumnRenamed("standard_name", "standard_artist")
-    titled = named.withColumn("base_title", F.regexp_replace(fold_name("album"), _EDITION_NOTES, ""))
+    titled = named.withColumn("base_title", base_title("album"))
     # Without a performer or a title there is nothing to match on, and a variant stands alone.
     matchable = F.isnotnull("standard_artist") & (F.col("base_title") != "")
     key = F.when(matchable, F.array("standard_artist", "base_title")).otherwise(F.array(*ALBUM_KEY))

@@ -1,4 +1,4 @@
-"""The intermediate results of the layers, for tracing a row from its page to its fact. Nothing is written."""
+"""The intermediate results of the layers, for tracing a row from its page to its fact. Nothing is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from chartlake.operators.ordering import number_rows
 from chartlake.operators.reshape import split_to_columns, unpivot_slots
 from chartlake.plans.gold import album_members, link_albums, link_entries
 from chartlake.plans.silver import ENTRY_KEY
+from chartlake.runtime import write_scratch
 from chartlake.sources.html_tables import TableLayout, explode_records, parse_records
 from chartlake.sources.site import ALBUM_LIST, CHART_LIST, PAGE_KEY, counted_fetches, delivered_fetches, year_manifest
 from chartlake.sources.tables import ALBUM_KEY, read_table
@@ -53,7 +54,9 @@ def entry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_from_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The way back from the wide form: its cells as rows, each joined to the album that it belongs to."""
-    cells = unpivot_slots(entry_columns(spark, data_dir), ["row_id"], "entrada_parada")
+    # Within one plan, the optimizer would repeat the split of the list in each of the columns.
+    wide = write_scratch(entry_columns(spark, data_dir))
+    cells = unpivot_slots(wide, ["row_id"], "entrada_parada")
     return read_table(spark, data_dir, "bronze_rows").select("row_id", "posicao", *ALBUM_KEY).join(cells, "row_id")
 
 

@@ -136,8 +136,8 @@ class SnapshotStore:
 
     def _finish_after(self, key: str, previous: datetime) -> datetime:
         """Some stores keep whole seconds, which would make snapshots published in a row tie for newest."""
-        finished_at = self.finish(key)
-        if finished_at > previous:
-            return finished_at
-        time.sleep(1)
-        return self.finish(key)
+        for pause in (0, 0.02, 1):
+            time.sleep(pause)
+            if (finished_at := self.finish(key)) > previous:
+                break
+        return finished_at

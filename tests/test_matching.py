@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 from os.path import commonprefix
 
-from chartlake.matching.editions import resolve_album_editions
+from chartlake.matching.editions import base_title, resolve_album_editions
 from chartlake.matching.spellings import artist_spelling_clusters
+from chartlake.runtime import small_table
 from chartlake.settings import Settings
 from tests.support.compare import assert_same_rows, load
 from tests.support.made_up import RUNS, write_tables
@@ -66,6 +67,12 @@ def test_editions_share_an_identity_that_lasts(spark, store, tmp_path):
     assert [second[album].work_id for album in newcomers] == [12, 2]
 
 
+def test_punctuation_matters_only_if_a_title_has_nothing_else(spark):
+    titles = {"Aurora!": "aurora", "Hits, Vol. 2 [Mono]": "hits vol 2", "?": "?", "...": "...", "": "", None: None}
+    table = small_table(spark, [(title,) for title in titles], "title string")
+    assert_same_rows(table.select("title", base_title("title")), titles.items())
+
+
 def test_every_variant_is_resolved_once(spark, odd_dir):
     variants = {(row.artista, row.album, row.ano) for row in load(odd_dir, "bronze_rows")}
     variants |= {(row.artista, row.nome_album, row.ano_lancamento) for row in load(odd_dir, "served_albums")}
