@@ -22,18 +22,22 @@ _DATE = rf"\(({'|'.join(_MONTHS)}),? ([0-9]{{4}})[;)]"
 
 
 def has_peak(token: Column | str) -> Column:
+    """Whether the token names a chart and a peak."""
     return as_column(token).rlike(_CHART_AND_PEAK)
 
 
 def peak_of(token: Column | str) -> Column:
+    """The best position reached: 7 in the example."""
     return extract_number(token, _CHART_AND_PEAK, group=2)
 
 
 def chart_of(token: Column | str) -> Column:
+    """The chart's name, stripped: 'Velm Top 40' in the example."""
     return F.nullif(F.btrim(F.regexp_extract(token, _CHART_AND_PEAK, 1), F.lit(WHITESPACE)), F.lit(""))
 
 
 def weeks_of(token: Column | str) -> Column:
+    """The weeks spent in the chart, where the token ends in them: 2 in the example."""
     return F.when(as_column(token).contains(" weeks)") & has_peak(token), extract_number(token, _WEEKS))
 
 

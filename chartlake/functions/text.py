@@ -51,6 +51,7 @@ def extract_number(text: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def four_digit_year(text: Column | str) -> Column:
+    """The text as a year if it is exactly four ASCII digits. '196?' and '1974/75' give null."""
     return ascii_number(text, 4, 4)
 
 

@@ -10,4 +10,5 @@ def is_held_out(row_key: str) -> Column:
 
 
 def data_split(row_key: str, label: str) -> Column:
+    """'unlabelled' without a label, otherwise 'test' or 'train'."""
     return F.when(F.isnull(label), "unlabelled").when(is_held_out(row_key), "test").otherwise("train")

@@ -55,6 +55,7 @@ class Catalog:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of parsed catalogue pages that lack a cell, with the classes of those cells."""
     _, incomplete = split_incomplete(explode_records(parsed), CHART_LIST.fields)
     missing = CHART_LIST.missing_cells().alias("missing_cells")
     return incomplete.select("fetch_id", "row_no", "run_ts", F.col("name").alias("chart_name"), missing)

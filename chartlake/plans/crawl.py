@@ -1,11 +1,11 @@
 """Crawling: from a list of addresses to stored pages, with an outcome for every request."""
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlake.functions.naming import RUN_STAMP
 from chartlake.functions.times import moment
@@ -17,8 +17,8 @@ from chartlake.operators.reshape import union_batches
 from chartlake.runtime import side_by_side, small_table
 from chartlake.settings import Settings
 from chartlake.sources.site import CATALOG_PAGE, PAGE_KEY, RECORDED_SITE, year_manifest
-from chartlake.sources.snapshots import SnapshotStore
-from chartlake.sources.tables import SCHEMAS, newest_run_time, of_run, read_newest_run, read_table
+from chartlake.sources.snapshots import NothingToRead, SnapshotStore
+from chartlake.sources.tables import SCHEMAS, column_names, newest_run_time, of_run, read_table
 from chartlake.sources.web import HttpTransport, ReplayTransport, Transport, fetch_outcome
 
 log = logging.getLogger(__name__)
@@ -69,28 +69,37 @@ def crawl_live_site(
     """Fetch the day's ranking and catalogue pages and land them as a folder that the daily run can read.
 
     With `site_url` set, executors fetch over HTTPS with verified certificates and timeouts. Without it
-    nothing leaves the cluster: the newest recorded answers stand in for the site.
+    nothing leaves the cluster: the newest recorded answers stand in for the site. `data_dir` holds earlier
+    crawls, such as yesterday's folder, which tell the site's further pages and the last `fetch_id`.
     """
     settings = settings or Settings.from_session(spark)
     store, run_ts = open_store(spark, settings), settings.run_time or _now()
-    history = {name: read_table(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
+    history = {name: _recorded_pages(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
     requests = site_requests(history["album_pages"], settings.site_url or RECORDED_SITE)
     last_fetch = greatest_key(union_batches(history, "page_table"), "fetch_id")
     numbered = number_rows(requests, ["page_table", "url"], "fetch_id", after=last_fetch)
     if transport is None:
-        transport = HttpTransport(settings.site_connections) if settings.site_url else _replay_newest(spark, data_dir)
+        transport = HttpTransport(settings.site_connections) if settings.site_url else _replay_newest(history)
     answers = crawl(store, numbered.withColumn("run_ts", moment(run_ts)), transport, run_ts)
 
     def land(name: str) -> None:
         delivered = answers.where((F.col("page_table") == name) & (F.col("outcome") != "unanswered"))
-        _crawl_folder(store, run_ts).write(delivered.select(StructType.fromDDL(SCHEMAS[name]).names), f"{name}.parquet")
+        _crawl_folder(store, run_ts).write(delivered.select(column_names(name)), f"{name}.parquet")
 
     side_by_side(spark, lambda: land("album_pages"), lambda: land("catalog_pages"))
     return _outcomes(answers, "page_table", "fetch_id")
 
 
-def _replay_newest(spark: SparkSession, data_dir: str) -> Transport:
-    newest = {name: read_newest_run(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
+def _recorded_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return read_table(spark, data_dir, name)
+    except NothingToRead:
+        log.warning("There is no %s table in %s, so this counts as the first crawl.", name, data_dir)
+        return small_table(spark, [], SCHEMAS[name])
+
+
+def _replay_newest(history: Mapping[str, DataFrame]) -> Transport:
+    newest = {name: of_run(pages, newest_run_time(pages)) for name, pages in history.items()}
     return ReplayTransport(union_batches(newest, "page_table"))
 
 

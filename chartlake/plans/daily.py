@@ -19,12 +19,13 @@ from chartlake.functions.naming import RUN_STAMP, SILVER_PREFIX
 from chartlake.functions.times import moment
 from chartlake.lake import Lake, open_lake
 from chartlake.operators.reshape import union_batches
-from chartlake.plans.bronze import Landing, land_crawls, read_bronze, serve_bronze, write_bronze
+from chartlake.plans.bronze import Landing, land_crawls, serve_bronze, write_bronze
 from chartlake.plans.gold import FLAT_COLUMNS, serve_gold, write_gold
-from chartlake.plans.silver import read_silver, refine_newest_bronze
+from chartlake.plans.silver import refine_newest_bronze
 from chartlake.runtime import small_table
 from chartlake.serving.tables import ALBUMS_BRONZE, ALBUMS_SILVER, ALL_TABLES
 from chartlake.settings import Settings
+from chartlake.sources.layers import read_bronze, read_silver
 from chartlake.sources.tables import newest_run_time, of_run, read_table, require_newest_run_time, run_times
 from chartlake.star import Star
 

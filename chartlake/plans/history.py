@@ -10,10 +10,11 @@ from chartlake.operators.constraints import split_incomplete
 from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.ordering import number_rows, with_previous
 from chartlake.operators.reshape import union_batches
-from chartlake.plans.bronze import TEXTS, parse_crawls, read_bronze, write_bronze
+from chartlake.plans.bronze import TEXTS, parse_crawls, write_bronze
 from chartlake.runtime import materialize, small_table, write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
+from chartlake.sources.layers import read_bronze
 from chartlake.sources.site import ALBUM_LIST, PAGE_KEY
 from chartlake.sources.snapshots import SnapshotStore, source_key
 from chartlake.sources.tables import ALBUM_KEY, newest_run_time, of_run, of_runs, read_table, run_calendar, run_times

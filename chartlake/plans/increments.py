@@ -30,6 +30,7 @@ CURRENT_SCHEMA = (
 
 
 def extend_artists(artists: DataFrame, silver: DataFrame) -> Extension:
+    """The keys of all credits in `silver`, and the ones that are new to the artist dimension."""
     credits = silver.withColumnRenamed("artista", "nome_artista")
     return extend_dimension(artists, credits, ["nome_artista"], "artista_id")
 

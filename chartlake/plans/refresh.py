@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.functions.naming import BRONZE_PREFIX, gold_keys, run_time_of, silver_key
 from chartlake.lake import open_store
-from chartlake.plans.bronze import read_bronze
 from chartlake.plans.gold import write_gold
-from chartlake.plans.silver import read_silver, write_silver
+from chartlake.plans.silver import write_silver
 from chartlake.settings import Settings
+from chartlake.sources.layers import read_bronze, read_silver
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import read_table
 from chartlake.star import Star

@@ -13,26 +13,13 @@ from chartlake.operators.reshape import explode_delimited
 from chartlake.plans.bronze import read_bronze
 from chartlake.serving.tables import ALBUMS_SILVER
 from chartlake.settings import Settings
+from chartlake.sources.layers import SILVER_NAMES, read_bronze, read_silver
 from chartlake.sources.snapshots import SnapshotStore, source_key
 from chartlake.sources.tables import ALBUM_KEY, of_run, read_newest_run, read_table, require_newest_run_time, run_times
 
-# The names under which snapshots and the serving table publish the five texts.
-SNAPSHOT_NAMES = {
-    "posicao": "Posicao",
-    "artista": "Artista",
-    "album": "Album",
-    "ano": "Ano",
-    "entrada_parada": "Entrada_Parada",
-}
-TEXTS = tuple(SNAPSHOT_NAMES)
+TEXTS = tuple(SILVER_NAMES)
 ENTRY_KEY = (*ALBUM_KEY, "entrada_parada")
 
-# `row_id` is silver's own order. `source_row_id` and `token_no` tell where in bronze a row came from.
-SNAPSHOT_SCHEMA = (
-    ", ".join(f"{name} string" for name in SNAPSHOT_NAMES.values())
-    + ", row_id bigint, run_ts timestamp_ntz, source_row_id bigint, token_no int"
-)
-
 
 def entry_tokens(bronze: DataFrame, trim_tokens: bool = False) -> DataFrame:
     """One row per token of each entry list, repeats included."""
@@ -54,22 +41,16 @@ def write_silver(
     store: SnapshotStore, bronze: DataFrame, source_keys: Sequence[str], trim_tokens: bool = False
 ) -> list[str]:
     """Publish silver for the rows of these bronze snapshots, replacing what an earlier attempt left."""
-    ordered = with_row_order(normalize(bronze, trim_tokens), ["source_row_id", "token_no"])
+    ordered = with_row_order(normalize(bronze, trim_tokens), ["source_row_id", "token_no", "run_ts"])
     published = ordered.select(*TEXTS, "row_id", "run_ts", "source_row_id", "token_no")
     keys = [silver_key(key) for key in source_keys]
-    store.write_each(published.withColumnsRenamed(SNAPSHOT_NAMES), snapshot_key(SILVER_PREFIX, "run_ts"), keys)
+    store.write_each(published.withColumnsRenamed(SILVER_NAMES), snapshot_key(SILVER_PREFIX, "run_ts"), keys)
     return keys
 
 
-def read_silver(store: SnapshotStore, keys: Sequence[str]) -> DataFrame:
-    """The rows of these snapshots, under the plain column names that the jobs use."""
-    plain_names = {published: name for name, published in SNAPSHOT_NAMES.items()}
-    return store.read_runs(keys, SNAPSHOT_SCHEMA).withColumnsRenamed(plain_names)
-
-
 def serve_silver(lake: Lake, rows: DataFrame) -> None:
     """Append each run to `albums_silver`. Nulls stay null."""
-    lake.serving.append_runs(ALBUMS_SILVER, rows.select("run_ts", *TEXTS).withColumnsRenamed(SNAPSHOT_NAMES))
+    lake.serving.append_runs(ALBUMS_SILVER, rows.select("run_ts", *TEXTS).withColumnsRenamed(SILVER_NAMES))
 
 
 def publish_silver(lake: Lake, bronze: DataFrame, source: str, trim_tokens: bool = False) -> str:

@@ -54,10 +54,11 @@ def entry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_from_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The way back from the wide form: its cells as rows, each joined to the album that it belongs to."""
+    bronze, row_key = read_table(spark, data_dir, "bronze_rows"), ["row_id", "run_ts"]
     # Within one plan, the optimizer would repeat the split of the list in each of the columns.
-    wide = write_scratch(entry_columns(spark, data_dir))
-    cells = unpivot_slots(wide, ["row_id"], "entrada_parada")
-    return read_table(spark, data_dir, "bronze_rows").select("row_id", "posicao", *ALBUM_KEY).join(cells, "row_id")
+    wide = write_scratch(split_to_columns(bronze.select(*row_key, "entradas_nas_paradas"), "entradas_nas_paradas"))
+    cells = unpivot_slots(wide, row_key, "entrada_parada")
+    return bronze.select(*row_key, "posicao", *ALBUM_KEY).join(cells, row_key).drop("run_ts")
 
 
 def silver_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

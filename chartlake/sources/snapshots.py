@@ -8,7 +8,7 @@ import itertools
 import time
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 from chartlake.functions.naming import EXTENSION, stamped_time
 from chartlake.runtime import small_table
 from chartlake.sources.folders import Folder
-from chartlake.sources.tables import SCHEMAS, NothingToRead
+
+LISTING_SCHEMA = "object_key string, bucket_name string, modified_at timestamp_ntz, size_bytes bigint"
 
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class NothingToRead(LookupError):
+    """A job found no table, run or snapshot to start from."""
+
+
 def source_key() -> Column:
     """The key of the snapshot from which each row is being read."""
     ending = F.substring_index(F.input_file_name(), "/", -2)
@@ -48,6 +53,8 @@ class SnapshotStore:
 
     def write(self, rows: DataFrame, key: str, finish: bool = True) -> DataFrame:
         """Publish `rows` and return them as read back. Without `finish`, no listing shows them yet."""
+        if self.folder.exists(key) and self._is_read_by(rows, key):
+            raise ValueError(f"{self.folder.path(key)} cannot be replaced by rows that are read from it.")
         rows.write.option(_WRITE_MARKER, finish).parquet(self.folder.path(key), mode="overwrite")
         return self.read([key], rows.schema)
 
@@ -132,7 +139,12 @@ class SnapshotStore:
             (key, self.folder.uri, modified_at, self.folder.size_bytes(key))
             for key, modified_at in self.finished(prefix).items()
         ]
-        return small_table(self.spark, objects, SCHEMAS["bucket_objects"])
+        return small_table(self.spark, objects, LISTING_SCHEMA)
+
+    def _is_read_by(self, rows: DataFrame, key: str) -> bool:
+        """Overwriting starts by deleting the old files, which would take such rows with them."""
+        snapshot = urlsplit(self.folder.full_uri(key)).path + "/"
+        return any((unquote(urlsplit(file).path) + "/").startswith(snapshot) for file in rows.inputFiles())
 
     def _finish_after(self, key: str, previous: datetime) -> datetime:
         """Some stores keep whole seconds, which would make snapshots published in a row tie for newest."""

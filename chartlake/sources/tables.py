@@ -1,13 +1,20 @@
-"""The input tables. Each is `<data_dir>/<name>.parquet`: a file, or a folder that may be split by `run_ts`."""
+"""The input tables. Each is `<data_dir>/<name>.parquet`: a file, or a folder that may be split by `run_ts`.
+
+The root of a snapshot store can serve as `data_dir` too. Its snapshots then stand in for all but the page tables.
+"""
 
 from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chartlake.functions.naming import BRONZE_PREFIX, SILVER_PREFIX
 from chartlake.functions.times import moment
 from chartlake.runtime import small_table
+from chartlake.sources.layers import GOLD_SCHEMAS, newest_gold_keys, read_bronze, read_gold, read_silver
+from chartlake.sources.snapshots import LISTING_SCHEMA, NothingToRead, SnapshotStore
 
 _ANSWER = "url string, fetched_at timestamp_ntz, status int, error string, html string"
 _ALBUM = "posicao string, artista string, album string, ano string"
@@ -17,34 +24,41 @@ SCHEMAS = {
     "catalog_pages": f"fetch_id bigint, run_ts timestamp_ntz, {_ANSWER}",
     "bronze_rows": f"row_id bigint, run_ts timestamp_ntz, page_year int, {_ALBUM}, entradas_nas_paradas string",
     "silver_rows": f"row_id bigint, run_ts timestamp_ntz, {_ALBUM}, entrada_parada string",
-    "served_artists": "artista_id bigint, nome_artista string",
-    "served_albums": (
-        "album_id bigint, nome_album string, artista_id bigint, artista string, ano_lancamento string"
-    ),
-    "served_facts": "fact_id bigint, album_id bigint, parada_id bigint, posicao string",
-    "served_entries": "parada_id bigint, entrada_parada string",
+    "served_artists": GOLD_SCHEMAS["dim_artista"],
+    "served_albums": GOLD_SCHEMAS["dim_album"],
+    "served_facts": GOLD_SCHEMAS["fact_album_parada"],
+    "served_entries": GOLD_SCHEMAS["dim_parada"],
     "served_charts": (
         "chart_id bigint, chart_name string, period_covered string, max_pos string, num_entries string, "
         "chart_region string, chart_type string, description string"
     ),
-    "bucket_objects": "object_key string, bucket_name string, modified_at timestamp_ntz, size_bytes bigint",
+    "bucket_objects": LISTING_SCHEMA,
+}
+_GOLD_TABLE_OF = {
+    "served_artists": "dim_artista",
+    "served_albums": "dim_album",
+    "served_facts": "fact_album_parada",
+    "served_entries": "dim_parada",
+    "served_charts": "charts_data",
 }
 
 # What identifies an album in bronze and silver. All three are raw texts and any may be null.
 ALBUM_KEY = ("artista", "album", "ano")
 
 
-class NothingToRead(LookupError):
-    """A job found no run or snapshot to start from."""
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def column_names(table: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[table]).names
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read with the declared schema, so that no footer is fetched and an empty table keeps its columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    store = SnapshotStore(spark, data_dir)
+    if store.folder.exists(f"{name}.parquet"):
+        return store.read([f"{name}.parquet"], SCHEMAS[name])
+    try:
+        return _from_snapshots(store, name)
+    except NothingToRead as missing:
+        raise NothingToRead(f"There is no {name}.parquet in {data_dir}. {missing}") from None
 
 
 def run_times(rows: DataFrame) -> list[datetime]:
@@ -65,6 +79,7 @@ def newest_run_time(rows: DataFrame) -> datetime | None:
 
 
 def require_newest_run_time(rows: DataFrame, layer: str) -> datetime:
+    """Like `newest_run_time`, but fails for an empty table."""
     run_ts = newest_run_time(rows)
     if run_ts is None:
         raise NothingToRead(f"There is no {layer} run to read.")
@@ -77,6 +92,7 @@ def of_run(rows: DataFrame, run_ts: datetime | None) -> DataFrame:
 
 
 def of_runs(rows: DataFrame, runs: Iterable[datetime | None]) -> DataFrame:
+    """The rows of any of these runs."""
     return rows.where(F.col("run_ts").isin([moment(run_ts) for run_ts in runs]))
 
 
@@ -84,3 +100,15 @@ def read_newest_run(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows with the table's greatest `run_ts`."""
     rows = read_table(spark, data_dir, name)
     return of_run(rows, newest_run_time(rows))
+
+
+def _from_snapshots(store: SnapshotStore, name: str) -> DataFrame:
+    if name in _GOLD_TABLE_OF:
+        return read_gold(store, newest_gold_keys(store), _GOLD_TABLE_OF[name]).toDF(*column_names(name))
+    if name == "bronze_rows":
+        return read_bronze(store, list(store.require_finished(BRONZE_PREFIX))).select(column_names(name))
+    if name == "silver_rows":
+        return read_silver(store, list(store.require_finished(SILVER_PREFIX))).select(column_names(name))
+    if name == "bucket_objects" and store.finished():
+        return store.listing()
+    raise NothingToRead("No snapshots stand in for it.")

@@ -41,6 +41,7 @@ def is_fatal() -> Column:
 
 
 def fetch_outcome() -> Column:
+    """The first that applies of 'unanswered', 'fatal', 'ok' and 'skipped'."""
     return (
         F.when(F.col("fetched_at").isNull(), "unanswered")
         .when(is_fatal(), "fatal")
@@ -62,6 +63,8 @@ class ReplayTransport:
 
 
 class Answer(NamedTuple):
+    """What one request brought: a status, with the page if it succeeded, or else the name of a connection error."""
+
     status: int | None = None
     error: str | None = None
     html: str | None = None

@@ -10,6 +10,7 @@ from importlib.resources import files
 
 
 def spec_of(query: Callable) -> str:
+    """The complete statement of a job's result."""
     package = query.__module__.rpartition(".")[0]
     return _read(package, query.__name__)
 

@@ -7,21 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.entries import chart_of, has_peak, peak_of
-from chartlake.functions.naming import GOLD_TABLES, gold_prefix
+from chartlake.functions.naming import GOLD_TABLES
 from chartlake.functions.text import four_digit_year
 from chartlake.operators.dedup import keep_first
 from chartlake.runtime import small_table
+from chartlake.sources.layers import GOLD_SCHEMAS, newest_gold_keys, read_gold
 from chartlake.sources.site import CHART_LIST
 from chartlake.sources.snapshots import SnapshotStore
-from chartlake.sources.tables import SCHEMAS, NothingToRead, read_table
-
-GOLD_SCHEMAS = {
-    "dim_artista": SCHEMAS["served_artists"],
-    "dim_album": SCHEMAS["served_albums"],
-    "dim_parada": SCHEMAS["served_entries"],
-    "charts_data": "chart_id bigint, " + ", ".join(f"{field} string" for field in CHART_LIST.fields),
-    "fact_album_parada": SCHEMAS["served_facts"],
-}
+from chartlake.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -48,23 +41,19 @@ class Star:
     @classmethod
     def stored(cls, store: SnapshotStore, keys: Mapping[str, str]) -> "Star":
         """The snapshots with these keys, by table name."""
-        return cls(*[store.read([keys[table]], GOLD_SCHEMAS[table]) for table in GOLD_TABLES])
+        return cls(*[read_gold(store, keys, table) for table in GOLD_TABLES])
 
     @classmethod
     def newest(cls, store: SnapshotStore) -> "Star":
-        """The latest publication that has all five tables. Ids hold only within one, so none are mixed."""
-        prefixes = {table: gold_prefix(table) for table in GOLD_TABLES}
-        endings = [{key.removeprefix(prefix) for key in store.finished(prefix)} for prefix in prefixes.values()]
-        complete = set.intersection(*endings)
-        if not complete:
-            raise NothingToRead(f"There is no complete set of gold snapshots in {store.folder.uri}.")
-        return cls.stored(store, {table: prefix + max(complete) for table, prefix in prefixes.items()})
+        """The latest publication that has all five tables."""
+        return cls.stored(store, newest_gold_keys(store))
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Star":
         return cls(*[small_table(spark, [], GOLD_SCHEMAS[table]) for table in GOLD_TABLES])
 
     def tables(self) -> dict[str, DataFrame]:
+        """The five tables by the names under which they are published."""
         return dict(zip(GOLD_TABLES, (self.artists, self.albums, self.entries, self.charts, self.facts)))
 
     def create_views(self) -> None:

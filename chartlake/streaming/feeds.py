@@ -15,7 +15,7 @@ from chartlake.runtime import is_local
 from chartlake.settings import Settings
 from chartlake.sources.folders import Folder
 from chartlake.sources.snapshots import SnapshotStore
-from chartlake.sources.tables import SCHEMAS, table_path
+from chartlake.sources.tables import SCHEMAS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,8 +27,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, settings: Settin
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    is_file = Folder(spark, data_dir).is_file(f"{name}.parquet")
-    return reader.parquet(table_path(data_dir, f"{{{name}}}" if is_file else name))
+    folder, table = Folder(spark, data_dir), f"{name}.parquet"
+    return reader.parquet(folder.path(f"{{{table}}}" if folder.is_file(table) else table))
 
 
 def drop_nearby_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,12 +84,14 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changed rows, and a new full copy once `compact_after` parts have piled up."""
         self.parts.write(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{batch_id:012d}-changes")
         live = self._live_parts()
         if len(live) > self.compact_after:
             self.parts.write(self._merge(live), f"{batch_id:012d}-full")
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self._merge(self._live_parts()).select(*self.columns)
 
     def _live_parts(self) -> list[str]:

@@ -12,10 +12,11 @@ from chartlake.lake import open_store
 from chartlake.operators.joins import lookup
 from chartlake.plans import bronze
 from chartlake.plans.gold import ALBUM_NAMES, write_gold
-from chartlake.plans.silver import read_silver, write_silver
+from chartlake.plans.silver import write_silver
 from chartlake.runtime import write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
+from chartlake.sources.layers import read_silver
 from chartlake.sources.site import ALBUM_LIST
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import ALBUM_KEY, SCHEMAS, newest_run_time, of_run, read_table

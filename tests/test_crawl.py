@@ -10,6 +10,8 @@ from datetime import datetime
 from email import message_from_string
 from io import BytesIO
 
+import pytest
+
 from chartlake.plans.bronze import bronze_landing_lenient
 from chartlake.plans.catalog import chart_catalog_job
 from chartlake.plans.crawl import crawl, crawl_live_site, crawl_year_pages
@@ -80,11 +82,13 @@ def test_certificates_are_verified():
     assert handler._context.verify_mode == ssl.CERT_REQUIRED and handler._context.check_hostname
 
 
-def test_a_first_crawl_lands_a_folder_that_the_layers_can_read(spark, empty_dir, store, tmp_path):
+@pytest.mark.parametrize("has_tables", [True, False])
+def test_a_first_crawl_lands_a_folder_that_the_layers_can_read(spark, empty_dir, store, tmp_path, has_tables):
+    history = empty_dir if has_tables else str(tmp_path / "nothing yet")
     album = ("1", "Ana", "Aurora", "1951", "US 1")
     answers = {page: [album_page([album]).encode()] for page in ("da1950.htm", "ay2023.htm", "ay1950.htm")}
     transport = fake_transport({**answers, "charts.htm": [catalog_page(["abcdefg"]).encode()]}, tmp_path / "log")
-    outcomes = crawl_live_site(spark, empty_dir, Settings(store.folder.uri, run_time=NOON, site_url=SITE), transport)
+    outcomes = crawl_live_site(spark, history, Settings(store.folder.uri, run_time=NOON, site_url=SITE), transport)
     assert_same_rows(outcomes.groupBy("outcome").count(), [("ok", 3), ("skipped", 72)])
     landed = store.folder.path("crawls/20240501_120000")
     assert_same_rows(bronze_landing_lenient(spark, landed), [(1950, 1, 1, *album), (2023, 1, 1, *album)])

@@ -3,7 +3,7 @@
 import pytest
 
 from chartlake.cli import find_jobs
-from chartlake.sources.tables import NothingToRead
+from chartlake.sources.snapshots import NothingToRead
 
 JOBS = find_jobs()
 NEED_A_RUN = {

@@ -11,6 +11,7 @@ from chartlake.plans.catalog import chart_catalog_job
 from chartlake.plans.exports import typed_album_rows
 from chartlake.plans.steps import entry_columns
 from chartlake.settings import Settings
+from chartlake.sources.layers import read_silver
 from chartlake.sources.tables import read_table
 from chartlake.star import Star
 from tests.support.compare import assert_same_rows, rows_of
@@ -41,7 +42,7 @@ def test_six_rows_become_the_expected_star(spark, six_rows, store, like_a_cluste
     keys = silver.write_silver(store, read_table(spark, six_rows, "bronze_rows"), [BRONZE_KEY])
     assert keys == [f"silver_{BRONZE_KEY}"]
     assert stored(store, keys[0]).columns[:5] == ["Posicao", "Artista", "Album", "Ano", "Entrada_Parada"]
-    rows = silver.read_silver(store, keys)
+    rows = read_silver(store, keys)
     assert rows_of(rows.orderBy("row_id").select(*silver.TEXTS)) == [
         ("1", "Ana", "Aurora", "1951", "US 1"),
         ("1", "Ana", "Aurora", "1951", " UK 2"),
@@ -72,7 +73,7 @@ def test_six_rows_become_the_expected_star(spark, six_rows, store, like_a_cluste
 
 def test_options_trim_tokens_and_match_the_year(spark, six_rows, store):
     keys = silver.write_silver(store, read_table(spark, six_rows, "bronze_rows"), [BRONZE_KEY], trim_tokens=True)
-    rows = silver.read_silver(store, keys)
+    rows = read_silver(store, keys)
     assert gold.entry_dimension(rows).count() == 6
     assert gold.fact_table(rows, match_year=True).count() == rows.count() == 9
 

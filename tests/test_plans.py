@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.audits.crawls import crawl_refetch_plan
 from chartlake.operators.dedup import first_seen
 from chartlake.plans import bronze, exports, gold, silver
+from chartlake.sources.layers import read_silver
 from chartlake.sources.tables import read_newest_run, read_table
 from tests.support.plans import FAULTS, faults_of, plan_of
 
@@ -29,7 +30,7 @@ def test_the_faults_are_recognized(spark):
 def test_silver_and_the_facts_are_built_without_python(spark, odd_dir, store, executed_plans):
     keys = silver.write_silver(store, read_newest_run(spark, odd_dir, "bronze_rows"), ["source"])
     assert not any("Join" in plan for plan in executed_plans)
-    gold.fact_table(silver.read_silver(store, keys))
+    gold.fact_table(read_silver(store, keys))
     assert executed_plans and not any(re.search("Python|InArrow|InPandas", plan) for plan in executed_plans)
 
 

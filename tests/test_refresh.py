@@ -7,10 +7,10 @@ import pytest
 
 from chartlake.functions.naming import BRONZE_PREFIX, bronze_key
 from chartlake.plans import gold
-from chartlake.plans.bronze import SNAPSHOT_NAMES, read_bronze, write_bronze
+from chartlake.plans.bronze import write_bronze
 from chartlake.plans.history import bronze_inventory
 from chartlake.plans.refresh import refresh_layers
-from chartlake.plans.silver import read_silver
+from chartlake.sources.layers import BRONZE_NAMES, read_bronze, read_silver
 from chartlake.sources.tables import of_run, of_runs, read_table
 from chartlake.specs import spec_of
 from chartlake.streaming.layers import stream_refresh_gold
@@ -51,7 +51,7 @@ def test_only_a_newer_snapshot_causes_a_refresh(odd_dir, store, bronze, catalog_
 
 def test_a_snapshot_counts_from_the_moment_it_is_finished(odd_dir, store, bronze, catalog_pages):
     write_bronze(store, of_run(bronze, RUNS[2]), [RUNS[2]])
-    store.write(of_run(bronze, RUNS[3]).withColumnsRenamed(SNAPSHOT_NAMES), bronze_key(RUNS[3]), finish=False)
+    store.write(of_run(bronze, RUNS[3]).withColumnsRenamed(BRONZE_NAMES), bronze_key(RUNS[3]), finish=False)
     refresh_layers(store, catalog_pages)
     assert list(store.finished("silver")) == [f"silver_{bronze_key(RUNS[2])}"]
 
@@ -70,7 +70,7 @@ def test_a_rewritten_snapshot_replaces_what_was_built_from_it(odd_dir, store, br
 
 def test_a_single_bronze_file_is_numbered_in_its_own_order(odd_dir, store, catalog_pages):
     newest = sorted((row for row in load(odd_dir, "bronze_rows") if row.run_ts == RUNS[3]), key=lambda row: row.row_id)
-    table = pd.DataFrame(map(vars, newest))[list(SNAPSHOT_NAMES)].rename(columns=SNAPSHOT_NAMES)
+    table = pd.DataFrame(map(vars, newest))[list(BRONZE_NAMES)].rename(columns=BRONZE_NAMES)
     key = bronze_key(RUNS[2])
     upload(store, key, table)
     assert store.newest(BRONZE_PREFIX) == key

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from chartlake.audits.buckets import lineage_states, retention_verdicts
 from chartlake.functions.naming import BRONZE_PREFIX, GOLD_TABLES, SILVER_PREFIX
-from chartlake.plans.bronze import TEXTS, read_bronze
+from chartlake.plans.bronze import TEXTS
 from chartlake.plans.history import archive_runs, bronze_inventory
-from chartlake.sources.tables import NothingToRead, read_table
+from chartlake.sources.layers import read_bronze
+from chartlake.sources.snapshots import NothingToRead
+from chartlake.sources.tables import read_table
 from chartlake.star import Star
 from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.made_up import RUNS
