@@ -16,14 +16,12 @@ MIN_TYPO_LENGTH = 8
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """Edges between `form_id`s that connect all distinct `form`s one insertion, deletion or replacement apart.
 
-    Each form is written with a blank for each character and in each gap. Forms that agree on both sides of
+    A form is written with a blank that covers a character or fills a gap. Forms that agree on both sides of
     a blank are one edit apart, so each is linked to the lowest of them and no two are ever compared. Such a
     group has at most one form per character of the alphabet.
     """
-    # Even blanks lie in the gaps, and odd ones on the characters.
-    blanks = forms.withColumn("blank", F.explode(F.sequence(F.lit(0), 2 * F.char_length("form"))))
-    before = F.left("form", F.shiftright("blank", 1))
-    after = F.substr("form", F.shiftright(F.col("blank") + 1, 1) + 1)
+    blanks = _promising_blanks(forms.select("form_id", "form"))
+    before, after = F.left("form", "blank"), F.right("form", F.col("places") - F.col("blank") - 1)
     # 128 bits stand in for the two texts, so that a long name's rows are as narrow as a short one's.
     patterns = blanks.withColumns({"high": F.xxhash64(before, after), "low": F.xxhash64(F.lit(1), after, before)})
     lowest = F.min("form_id").over(Window.partitionBy("high", "low"))
@@ -54,3 +52,21 @@ def cluster_spellings(rows: DataFrame) -> DataFrame:
 def artist_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standard name for every artist spelling in the bronze history."""
     return cluster_spellings(read_table(spark, data_dir, "bronze_rows"))
+
+
+def _promising_blanks(forms: DataFrame) -> DataFrame:
+    """One row per form and way to write it with a blank: its number of `places`, and which of them is the `blank`.
+
+    Forms that agree around a blank agree in the whole half that doesn't hold it. Most halves occur only once,
+    and then no blank in the other half is worth writing.
+    """
+    length, middle, in_front = F.char_length("form"), F.shiftright("places", 1), F.col("in_front")
+    intact = F.when(in_front, F.right("form", F.col("places") - middle)).otherwise(F.left("form", middle))
+    halves = (
+        forms.withColumn("places", F.explode(F.array(length, length + 1)))
+        .withColumn("in_front", F.explode(F.lit([True, False])))
+        .withColumn("half", F.xxhash64("places", in_front, intact))
+    )
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    blanks = F.when(in_front, F.sequence(F.lit(0), middle - 1)).otherwise(F.sequence(middle, F.col("places") - 1))
+    return lookup(halves, shared, ["half"], "semi").withColumn("blank", F.explode(blanks))

@@ -40,15 +40,19 @@ def crawl(store: SnapshotStore, requests: DataFrame, transport: Transport, run_t
     return answers
 
 
-def site_requests(known_pages: DataFrame, site: str) -> DataFrame:
-    """What a day's crawl asks for: each year's first page, the site's other known pages and the catalogue."""
-    spark = known_pages.sparkSession
+def site_requests(album_pages: DataFrame, catalog_pages: DataFrame, site: str) -> DataFrame:
+    """What a day's crawl asks for: each year's first page, the site's other known pages and the catalogue.
+
+    The catalogue is requested where it was last fetched on this site, or else at its usual address.
+    """
+    spark, on_site = album_pages.sparkSession, F.col("url").startswith(site)
     first_pages = year_manifest(spark, site).withColumn("page_no", F.lit(1).cast("bigint"))
-    seen = known_pages.where(F.col("url").startswith(site)).select("url", "fetch_id", *PAGE_KEY)
+    seen = album_pages.where(on_site).select("url", "fetch_id", *PAGE_KEY)
     known = keep_last(seen, ["url"], ["fetch_id"]).drop("fetch_id")
+    catalog_url = F.coalesce(F.max_by("url", "fetch_id"), F.lit(site + CATALOG_PAGE))
     pages = {
         "album_pages": known.unionByName(first_pages.join(known, "url", "anti")),
-        "catalog_pages": small_table(spark, [(site + CATALOG_PAGE,)], "url string"),
+        "catalog_pages": catalog_pages.where(on_site).agg(catalog_url.alias("url")),
     }
     return union_batches(pages, "page_table")
 
@@ -75,7 +79,7 @@ def crawl_live_site(
     settings = settings or Settings.from_session(spark)
     store, run_ts = open_store(spark, settings), settings.run_time or _now()
     history = {name: _recorded_pages(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
-    requests = site_requests(history["album_pages"], settings.site_url or RECORDED_SITE)
+    requests = site_requests(history["album_pages"], history["catalog_pages"], settings.site_url or RECORDED_SITE)
     last_fetch = greatest_key(union_batches(history, "page_table"), "fetch_id")
     numbered = number_rows(requests, ["page_table", "url"], "fetch_id", after=last_fetch)
     if transport is None:

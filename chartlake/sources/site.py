@@ -9,7 +9,8 @@ from chartlake.sources.web import is_ok
 
 # The address under which recorded pages are kept. Live crawls take the real one from the settings.
 RECORDED_SITE = "https://rankings.example/music/"
-CATALOG_PAGE = "charts.htm"
+# The page of the chart catalogue, and the years that have ranking pages.
+CATALOG_PAGE = "charta.htm"
 YEARS = range(1950, 2024)
 
 # The site's table and cell classes, with the fields that the cells fill.

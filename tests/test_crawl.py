@@ -87,7 +87,7 @@ def test_a_first_crawl_lands_a_folder_that_the_layers_can_read(spark, empty_dir,
     history = empty_dir if has_tables else str(tmp_path / "nothing yet")
     album = ("1", "Ana", "Aurora", "1951", "US 1")
     answers = {page: [album_page([album]).encode()] for page in ("da1950.htm", "ay2023.htm", "ay1950.htm")}
-    transport = fake_transport({**answers, "charts.htm": [catalog_page(["abcdefg"]).encode()]}, tmp_path / "log")
+    transport = fake_transport({**answers, "charta.htm": [catalog_page(["abcdefg"]).encode()]}, tmp_path / "log")
     outcomes = crawl_live_site(spark, history, Settings(store.folder.uri, run_time=NOON, site_url=SITE), transport)
     assert_same_rows(outcomes.groupBy("outcome").count(), [("ok", 3), ("skipped", 72)])
     landed = store.folder.path("crawls/20240501_120000")
@@ -99,5 +99,7 @@ def test_without_a_site_the_crawl_replays_and_continues_the_fetch_ids(spark, odd
     outcomes = crawl_live_site(spark, odd_dir)
     replayed = run_sql(spec_of(crawl_year_pages), odd_dir).drop_columns("manifest_year")
     assert_same_rows(outcomes.where("page_table = 'album_pages'").select(replayed.column_names), rows_of(replayed))
+    catalog = outcomes.where("page_table = 'catalog_pages'").select("url", "outcome")
+    assert rows_of(catalog) == [(load(odd_dir, "catalog_pages")[0].url, "ok")]
     last = max(page.fetch_id for page in load(odd_dir, "album_pages"))
     assert sorted(outcomes.toArrow()["fetch_id"].to_pylist()) == list(range(last + 1, last + replayed.num_rows + 2))

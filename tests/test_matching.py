@@ -1,15 +1,16 @@
 """Spelling clusters against brute force, and album identities on hand-made cases. All names are made up."""
 
+import random
 import unicodedata
 from collections import Counter
 from itertools import combinations
 from os.path import commonprefix
 
 from chartlake.matching.editions import base_title, resolve_album_editions
-from chartlake.matching.spellings import artist_spelling_clusters
+from chartlake.matching.spellings import artist_spelling_clusters, one_edit_links
 from chartlake.runtime import small_table
 from chartlake.settings import Settings
-from tests.support.compare import assert_same_rows, load
+from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.made_up import RUNS, write_tables
 
 
@@ -37,6 +38,19 @@ def test_spelling_clusters(spark, data_dir):
     assert_same_rows(artist_spelling_clusters(spark, data_dir), expected)
 
 
+def test_one_edit_is_found_at_every_place_and_two_are_not(spark):
+    dice, forms = random.Random(8), set()
+    for length in (8, 9):
+        for place in range(length + 1):
+            for cut, put in ((0, "🎻"), (1, "🎻"), (0, "xy"), (2, "xy")):
+                word = "".join(dice.choices("abcdefghé", k=length))
+                forms |= {word, word[:place] + put + word[place + cut :]}
+    forms = sorted(forms)
+    links = one_edit_links(small_table(spark, enumerate(forms), "form_id bigint, form string"))
+    expected = {(b, a) for a, b in combinations(range(len(forms)), 2) if linked(forms[a], forms[b])}
+    assert len(expected) >= 38 and set(rows_of(links.where("form_id <> lowest"))) == expected
+
+
 def resolve(spark, folder, store, albums, served=()) -> dict:
     bronze = [(row_id, RUNS[0], 1950, "1", *album, "") for row_id, album in enumerate(albums)]
     data_dir = write_tables(folder, {"bronze_rows": bronze, "served_albums": served})
