@@ -54,7 +54,7 @@ class _ErrorCounter(logging.Handler):
 
 def _run(job: Job, options: argparse.Namespace) -> None:
     """Options on the command line take precedence over the session's `spark.chartlake.*` settings."""
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     if not is_local(spark):
         keep_state_on_disk(spark)
     given = {setting.name: getattr(options, setting.name, None) for setting in fields(Settings)}
@@ -90,4 +90,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--trim-tokens", action="store_true", help="strip each chart entry in silver")
     parser.add_argument("--match-year", action="store_true", help="link facts to albums by year too")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument("--conf", type=_assignment, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     return parser
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"Expected NAME=VALUE, not '{text}'.")
+    return name, value

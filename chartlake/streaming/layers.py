@@ -102,8 +102,8 @@ def stream_pages_to_bronze(spark: SparkSession, data_dir: str, settings: Setting
     Incomplete rows go to the table's `quarantined=true` partition, so one commit covers both kinds.
     """
     pages = stream_table(spark, data_dir, "album_pages", settings).where(is_ok())
-    fetches = once_each(pages.select("fetch_id", "run_ts", "page_year", "html"), ["fetch_id"])
-    rows = explode_records(parse_records(fetches, ALBUM_LIST)).withColumn("missing_cells", ALBUM_LIST.missing_cells())
+    parsed = parse_records(pages.select("fetch_id", "run_ts", "page_year", "html"), ALBUM_LIST)
+    rows = explode_records(once_each(parsed, ["fetch_id"])).withColumn("missing_cells", ALBUM_LIST.missing_cells())
     job = open_store(spark, settings).under("streams/bronze")
     table = append_to_table(rows.withColumn("quarantined", F.col("missing_cells") != ""), job, ["quarantined"])
     return table.where(~F.col("quarantined")).select("fetch_id", "row_no", "run_ts", "page_year", *bronze.TEXTS)

@@ -1,6 +1,7 @@
 """Running jobs from the command line."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.support.made_up import RUNS, write_tables
 
 @pytest.fixture(autouse=True)
 def reuse_the_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, options: spark)
 
 
 def test_a_job_publishes_under_the_given_root(spark, odd_dir, store, tmp_path):
@@ -32,6 +33,13 @@ def test_the_exit_status_tells_that_a_crawl_could_not_land(tmp_path, store):
     assert not store.finished()
 
 
+def test_spark_settings_reach_the_session(spark, odd_dir, monkeypatch):
+    build = Mock(return_value=spark)
+    monkeypatch.setattr(cli, "build_session", build)
+    cli.main(["first_artist_rows", odd_dir, "--master", "yarn", "--conf", "a=b=c", "--conf", "d="])
+    build.assert_called_once_with("yarn", {"a": "b=c", "d": ""})
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
