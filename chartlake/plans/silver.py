@@ -40,7 +40,11 @@ def normalize(bronze: DataFrame, trim_tokens: bool = False) -> DataFrame:
 def write_silver(
     store: SnapshotStore, bronze: DataFrame, source_keys: Sequence[str], trim_tokens: bool = False
 ) -> list[str]:
-    """Publish silver for the rows of these bronze snapshots, replacing what an earlier attempt left."""
+    """Publish silver for the rows of these bronze snapshots, replacing what an earlier attempt left.
+
+    The rows are put back into bronze order. That gives gold one number to assign ids by, and keeps an album's
+    rows together, so that they compress well and gold's aggregations reduce them before any shuffle.
+    """
     ordered = with_row_order(normalize(bronze, trim_tokens), ["source_row_id", "token_no", "run_ts"])
     published = ordered.select(*TEXTS, "row_id", "run_ts", "source_row_id", "token_no")
     keys = [silver_key(key) for key in source_keys]
