@@ -1,33 +1,41 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.runtime import materialize, write_scratch
+from chartlake.runtime import scratch_space, write_scratch
 
+# From edges (`node`, `other`) and a seed: for each `node`, a member of its component that it merges `into`.
+MergeRule = Callable[[DataFrame, int], DataFrame]
 
-def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFrame:
+
+def merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node merges into whichever of itself and its neighbours a seeded hash ranks lowest."""
+    ranks = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranks).alias("lowest"))
+    return offers.groupBy("node").agg(F.min("lowest")["node"].alias("into"))
+
+
+def connected_components(edges: DataFrame, merge_rule: MergeRule = merge_into_neighbours) -> DataFrame:
     """Label each `node` of a two-column edge table with its `component`, which is one of the members.
 
-    In each pass every node merges into the neighbour that a fresh hash ranks lowest. That removes a fixed
-    share of the nodes even from a long chain, so passes are logarithmic in number, and a hub is only ever
-    aggregated or looked up. Once at most `finish_at` edges are left, a pass would cost more than its work,
-    and one task settles that remainder. Nodes whose only edges lead to themselves get no row.
+    Nodes merge pass by pass until no edge is left. Fresh random ranks remove a fixed share of the nodes even from
+    a long chain, so passes are logarithmic in number, and a hub is only ever aggregated or looked up. Nodes whose
+    only edges lead to themselves get no row.
     """
-    edges = _distinct_edges(edges.toDF("node", "other"))
-    merges = []
-    while edges.count() > finish_at:
-        merges.append(_choose_merges(edges, seed=len(merges)))
-        edges = _distinct_edges(_contract(edges, merges[-1]))
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema))
-    for merge in reversed(merges):
-        labelled = lookup(merge, labels, {"into": "node"})
-        labels = materialize(labelled.select("node", F.coalesce("component", "into").alias("component")))
-    return labels
+    with scratch_space(edges.sparkSession) as keep:
+        remaining, merges = keep(_distinct_edges(edges.toDF("node", "other"))), []
+        while not remaining.isEmpty():
+            merges.append(keep(merge_rule(remaining, len(merges))))
+            remaining = keep(_distinct_edges(_contract(remaining, merges[-1])))
+        labels = (merges.pop() if merges else remaining).toDF("node", "component")
+        for merge in reversed(merges):
+            labelled = lookup(merge, labels, {"into": "node"})
+            labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
+        return write_scratch(labels)
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -38,14 +46,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return write_scratch(ordered.where(F.col("node") != F.col("other")).distinct())
-
-
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one that it merges `into`: the lowest ranked among itself and its neighbours."""
-    ranks = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranks).alias("lowest"))
-    return materialize(offers.groupBy("node").agg(F.min("lowest")["node"].alias("into")))
+    return ordered.where(F.col("node") != F.col("other")).distinct()
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -53,22 +54,3 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("node", "other"):
         edges = lookup(edges, merges, {end: "node"}).withColumn(end, F.col("into")).drop("into")
     return edges
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, node_type = {}, None
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        node_type = batch.column("node").type
-        for ends in zip(batch.column("node").to_pylist(), batch.column("other").to_pylist()):
-            low, high = sorted(map(root, ends))
-            parents[high] = low
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})

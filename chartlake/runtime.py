@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -14,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartlake.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
 
@@ -59,9 +65,40 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     A written table has a measured size, by which Spark decides whether it may be broadcast. A checkpoint only
     inherits an estimate, which every join multiplies.
     """
-    path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `write_scratch` whose tables are removed when the `with` block ends.
+
+    The shuffle files behind each table go as soon as it is written, so a job of many steps needs the disk of its
+    largest step only.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging() as name:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with session_options(spark, _DROP_SHUFFLE_FILES):
+                return _write_and_read(rows, shared.path(f"{name}/{uuid.uuid4().hex}"))
+
+        yield keep
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change session options until the `with` block ends."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -82,3 +119,8 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of an aggregate if it has at most `max_rows` rows. Otherwise None: the caller must work in Spark."""
     table = rows.limit(max_rows + 1).toArrow()
     return table if table.num_rows <= max_rows else None
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -88,14 +88,13 @@ def test_sessions_continue_across_blocks(spark, block_slots):
     assert_same_rows(found, [(key, times[0], times[-1], len(times)) for key, times in sessions])
 
 
-@pytest.mark.parametrize("finish_at", [20, 100_000])
-def test_components_of_a_chain_a_hub_and_pairs(spark, finish_at):
+def test_components_of_a_chain_a_hub_and_pairs(spark):
     nodes = random.Random(2).sample(range(10_000), 200)
     chain, hub, rest = nodes[:100], nodes[100:180], nodes[180:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *[(node, hub[0]) for node in hub], *pairs, *pairs, (-1, -1)]
     members = {}
-    for node, component in rows_of(connected_components(small_table(spark, edges, "a bigint, b bigint"), finish_at)):
+    for node, component in rows_of(connected_components(small_table(spark, edges, "a bigint, b bigint"))):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, hub, *pairs]))
     assert all(component in group for component, group in members.items())
