@@ -6,6 +6,7 @@ Cyclic boosting visits the tables in turn and adds to each a shallow tree on tha
 
 from dataclasses import dataclass
 from itertools import combinations
+from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from chartlake.llm.text_stats import ratio, shares
 from chartlake.llm.trees import Binning, fit_tree, predict, prior_log_odds, probability, residuals
 from chartlake.runtime import scratch_space
 
-_TREE_DEPTH = 2
-
 # The positions of the one or two features that a table is indexed by.
 Term = tuple[int, ...]
 
@@ -80,11 +79,10 @@ def fit_additive_model(
     def shallow_tree(term: Term, errors: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """A tree fitted to the term's histogram of residuals: as a table, and as its value for each row."""
         shape = [len(binning.edges[feature]) + 1 for feature in term]
-        grid = np.indices(shape).reshape(len(term), -1).T
         cells = np.ravel_multi_index([bins[:, feature] for feature in term], shape)
-        sums = (np.bincount(cells, values, len(grid)) for values in errors)
-        values = predict(fit_tree(grid, *sums, _TREE_DEPTH), grid)
-        return values.reshape(shape), values[cells]
+        sums = (np.bincount(cells, values, prod(shape)).reshape(shape) for values in errors)
+        table = _interval_tree(*sums) if len(term) == 1 else _quadrant_tree(*sums)
+        return table, table.ravel()[cells]
 
     def boost(terms: list[Term]) -> None:
         for term in terms * cycles:
@@ -97,3 +95,23 @@ def fit_additive_model(
     left = residuals(labels, log_odds)
     boost(sorted(combinations(positions, 2), key=lambda pair: -(shallow_tree(pair, left)[1] * left[0]).sum())[:n_pairs])
     return AdditiveModel(binning, intercept, tables)
+
+
+def _interval_tree(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Newton steps for up to four intervals of one feature's bins."""
+    bins = np.arange(len(targets))[:, None]
+    return predict(fit_tree(bins, targets, weights, depth=2), bins)
+
+
+def _quadrant_tree(targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Newton steps for four quadrants. Both cuts are chosen together, as in a pure interaction neither helps alone."""
+
+    def quadrants(histogram: np.ndarray) -> np.ndarray:
+        both_low = histogram.cumsum(axis=0).cumsum(axis=1)
+        first_low, second_low = both_low[:, -1:] - both_low, both_low[-1:] - both_low
+        return np.array([[both_low, first_low], [second_low, both_low[-1, -1] - both_low - first_low - second_low]])
+
+    steps = quadrants(targets) / (quadrants(weights) + 1)
+    first_cut, second_cut = np.unravel_index((steps * quadrants(targets)).sum(axis=(0, 1)).argmax(), targets.shape)
+    first, second = np.indices(targets.shape)
+    return steps[(first > first_cut).astype(int), (second > second_cut).astype(int), first_cut, second_cut]
