@@ -7,7 +7,7 @@ values get equal pseudonyms in every document, task and run, and different value
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from ipaddress import IPv6Address
 
@@ -25,7 +25,7 @@ PATTERNS = {
     r"""["']?[ ]?[:=][ ]?["']?(?P<value>[A-Za-z0-9_+/-]{8,}+)""",
     "access_key": r"(?:AKIA|ASIA|gh[opsu]_|sk_live_|xox[abp]-)(?P<value>[A-Za-z0-9-]{16,}+)",
     "iban": r"[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)",
-    "card": r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?!\w)",
+    "card": r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?!\w)",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w|-[0-9])",
     "date": r"(?:[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![^\WT]|[./-][0-9])",
     "ipv4": r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])",
@@ -86,14 +86,24 @@ def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]
 
 
 def _first_valid(text: str, position: int, cipher: Feistel) -> tuple[str, int, str] | None:
-    for kind, matcher in _MATCHERS.items():
-        if match := matcher.match(text, position):
-            part = match.lastgroup or 0
-            if pseudonym := _PSEUDONYMS[kind](match[part], cipher):
-                return kind, match.start(part), pseudonym
+    """The kind, start and pseudonym of the value at `position`: the longest that doesn't run into the next value."""
+    for kind in PATTERNS:
+        if readings := list(_readings(kind, text, position, cipher)):
+            shorter = [(start, new) for start, new in readings[1:] if _first_valid(text, start + len(new) + 1, cipher)]
+            return kind, *(shorter or readings)[0]
     return None
 
 
+def _readings(kind: str, text: str, position: int, cipher: Feistel) -> Iterator[tuple[int, str]]:
+    """The start and pseudonym of each valid reading, longest first. A number in groups may end at any space."""
+    end = len(text)
+    while match := _MATCHERS[kind].match(text, position, end):
+        part = match.lastgroup or 0
+        if pseudonym := _PSEUDONYMS[kind](match[part], cipher):
+            yield match.start(part), pseudonym
+        end = text.rfind(" ", position, match.end())
+
+
 def _card(value: str, cipher: Feistel) -> str | None:
     """The first digit, which names the network, stays. The last is set so that the Luhn check holds again."""
     digits = _digits(value)
