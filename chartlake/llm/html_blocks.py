@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements that continue the block around them. Any other tag starts a new block.
@@ -10,6 +11,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that make up running text. Any other is a container, whose blocks tend to be kept or dropped together.
+_TEXT_PARTS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 # Elements whose end tag may be left out before a sibling, each with the open elements that it ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -52,6 +55,7 @@ class Block(NamedTuple):
     words: int
     link_density: float
     context: Context
+    container: int
 
 
 FEATURES = (
@@ -61,6 +65,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "container_words",
     *Context._fields,
     "page_marks_content",
     "ends_sentence",
@@ -87,7 +92,7 @@ def text_blocks(html: str | None) -> list[Block]:
         elif tag and tag not in _INLINE:
             if words := "".join(pieces).split():
                 joined = " ".join(words)
-                blocks.append(Block(joined, len(words), linked / len(joined), elements.context))
+                blocks.append(Block(joined, len(words), linked / len(joined), *elements.innermost()))
                 in_link = in_link and not closes
             pieces, linked = [], 0
             if closes:
@@ -101,9 +106,12 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The `FEATURES` of each block of one page."""
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     marked = any(block.context.in_content and not block.context.in_furniture for block in blocks)
+    unlinked = Counter()
+    for block in blocks:
+        unlinked[block.container] += block.words * (1 - block.link_density)
     return [
-        (*sizes[place + 1], *sizes[place], *sizes[place + 2], *block.context, marked, block.text[-1] in ".!?:。")
-        for place, block in enumerate(blocks)
+        (*own, *previous, *following, unlinked[block.container], *block.context, marked, block.text[-1] in ".!?:。")
+        for block, previous, own, following in zip(blocks, sizes, sizes[1:], sizes[2:])
     ]
 
 
@@ -111,21 +119,24 @@ class _OpenElements:
     """The block elements around the current position. Each tag is handled in constant amortised time."""
 
     def __init__(self):
-        self.context = Context()
-        self._stack, self._open = [("", self.context)], Counter()
+        self._stack, self._open, self._numbers = [("", Context(), 0)], Counter(), count(1)
+
+    def innermost(self) -> tuple[Context, int]:
+        """The current context, and the number of the current container."""
+        return self._stack[-1][1:]
 
     def open(self, tag: str, attributes: str) -> None:
         while (top := self._stack[-1][0]) == "p" or top in _ENDS.get(tag, ()):
             self.close(top)
-        self.context = _enter(self.context, tag, attributes, self._open["article"] > 0)
-        self._stack.append((tag, self.context))
+        outer, container = self.innermost()
+        context = _enter(outer, tag, attributes, self._open["article"] > 0)
+        self._stack.append((tag, context, container if tag in _TEXT_PARTS else next(self._numbers)))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
             self._open[self._stack.pop()[0]] -= 1
-        self.context = self._stack[-1][1]
 
 
 def _enter(outer: Context, tag: str, attributes: str, in_article: bool) -> Context:

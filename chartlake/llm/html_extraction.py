@@ -37,7 +37,7 @@ class BlockTree:
         return [BLOCK_SEPARATOR.join([block.text for block in blocks if next(kept)]) for blocks in flattened]
 
 
-def fit_block_tree(labelled_pages: DataFrame, depth: int = 8, max_blocks: int = 100_000) -> BlockTree:
+def fit_block_tree(labelled_pages: DataFrame, depth: int = 10, max_blocks: int = 100_000) -> BlockTree:
     """Learn from pages with their `html` and true `main_text`, using at most `max_blocks` of their blocks.
 
     Without any labelled block, the tree keeps everything.

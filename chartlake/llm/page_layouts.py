@@ -4,6 +4,7 @@ The block tree sees no wording, only lengths, links and markup hints, so the lay
 words. Labelled pages of the sites at hand can be added to this table or replace it.
 """
 
+from functools import partial
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ _WRAPPERS = {
 _PLAIN = 2
 
 
-def starter_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
     """So many pages, each with its `html` and `main_text`."""
     dice = Random(seed)
     pages = [_Layout(dice, style=number % 3).page() for number in range(count)]
@@ -41,40 +42,50 @@ class _Layout:
         before = [
             self._part("header", f"<h2>{self._link(3)}</h2><p>{self._words(2, 7)}</p>"),
             self._part("menu", self._links(2)),
-            self._part("notice", self._prose(40) + "<button>other</button>"),
-            self._part("advert", self._prose(30)),
+            self._part("notice", self._prose() + "<button>other</button>"),
+            self._part("advert", self._prose()),
         ]
         article = self._part("article", self._article())
         after = [
-            self._part("comments", "".join(f"<article>{self._prose(90)}</article>" for _ in range(2))),
-            self._part("form", self._prose(20) + "<label>other</label><input>"),
+            self._part("comments", "".join(f"<article>{self._prose()}</article>" for _ in range(2))),
+            self._part("form", self._prose() + "<label>other</label><input>"),
             self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(9)}"),
             self._part("footer", f"<p>{self._words(3, 12)} {self._link(2) * self._dice.randint(0, 3)}</p>"),
         ]
         if self._style != _PLAIN:
             # Where a page marks its content, unmarked prose outside of it is not part of the article.
-            self._dice.choice([before, after]).append(f"<div>{self._prose(60)}</div>")
+            self._dice.choice([before, after]).append(f"<div>{self._prose()}</div>")
+        if self._dice.random() < 0.15:
+            # The page was cut off.
+            after = []
         body = [part for part in (*before, article, *after) if part is article or self._dice.random() < 0.7]
         return f"<html><body>{''.join(body)}</body></html>", BLOCK_SEPARATOR.join(self._main)
 
     def _article(self) -> str:
-        dice, pieces = self._dice, [self._kept("h1", 1, 14)]
         makers = {
-            lambda: self._kept("p", 15, 160, "."): 8,
-            lambda: self._kept("p", 1, 14, "."): 3,
-            lambda: self._kept("h2", 1, 8) + self._kept("p", 10, 90, "."): 2,
-            lambda: f"<ul>{''.join(self._kept('li', 1, 15) for _ in range(3))}</ul>": 1,
-            lambda: self._part("advert", self._prose(30)): 1,
-            lambda: self._part("form", self._prose(20)): 0.5,
+            partial(self._passage, "story"): 14,
+            lambda: self._part("advert", self._prose()): 1,
+            lambda: self._part("form", self._prose()): 0.5,
             lambda: self._links(8): 0.5,
         }
-        pieces += [make() for make in dice.choices([*makers], [*makers.values()], k=dice.randint(1, 9))]
-        return "".join(pieces)
-
-    def _kept(self, tag: str, least: int, most: int, end: str = "") -> str:
-        """A block of the main text, of which up to half may be a link."""
-        words = ["story"] * self._dice.randint(least, most)
-        self._main.append(" ".join(words) + end)
+        chosen = self._dice.choices([*makers], [*makers.values()], k=self._dice.randint(1, 9))
+        return self._block("story", "h1", 1, 14) + "".join(make() for make in chosen)
+
+    def _prose(self) -> str:
+        """Boilerplate that looks like a short article, so that only its place tells it apart."""
+        return "".join(self._passage("other") for _ in range(self._dice.randint(1, 3)))
+
+    def _passage(self, word: str) -> str:
+        """A long or a short paragraph, a paragraph under a heading, or a list."""
+        shapes = [[("p", 15, 160)], [("p", 1, 14)], [("h2", 1, 8), ("p", 10, 90)], [("li", 1, 15)] * 3]
+        [shape] = self._dice.choices(shapes, [8, 3, 2, 1])
+        return "".join(self._block(word, *block) for block in shape)
+
+    def _block(self, word: str, tag: str, least: int, most: int) -> str:
+        """Running text, of which up to half may be a link. Blocks of the word 'story' are the main text."""
+        words, end = [word] * self._dice.randint(least, most), "." if tag == "p" else ""
+        if word == "story":
+            self._main.append(" ".join(words) + end)
         linked = self._dice.randint(0, len(words) // 2) if self._dice.random() < 0.3 else 0
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}{end}</{tag}>'
 
@@ -86,9 +97,6 @@ class _Layout:
     def _words(self, least: int, most: int) -> str:
         return " ".join(["other"] * self._dice.randint(least, most))
 
-    def _prose(self, most: int) -> str:
-        return f"<p>{self._words(2, most)}.</p>"
-
     def _link(self, most: int) -> str:
         return f'<a href="/">{self._words(1, most)}</a> '
 
