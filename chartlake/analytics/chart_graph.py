@@ -2,17 +2,16 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.baskets import both_directions, co_occurrences, collect_baskets, frequent_sets, item_totals
 from chartlake.operators.joins import lookup
-from chartlake.runtime import collect_if_small, materialize, small_table
+from chartlake.runtime import materialize, write_scratch
 from chartlake.star import Star
 
+_ITERATIONS_PER_WRITE = 5
+
 
 def album_baskets(star: Star) -> DataFrame:
     """Each placed album with the distinct charts that it reached."""
@@ -48,16 +47,14 @@ def common_combinations(star: Star, min_albums: int = 5, one_in: int = 200, max_
     )
 
 
-def authority_scores(star: Star, iterations: int = 20, max_local_pairs: int = 1_000_000) -> DataFrame:
+def authority_scores(star: Star, iterations: int = 20) -> DataFrame:
     """Hub and authority scores (Kleinberg, 1999) of albums and charts. Each kind sums to 1.
 
     Passing chart scores to the albums and back multiplies them by the charts' co-occurrence matrix. So the
     albums are read twice in all, not twice per iteration: to form that matrix and to receive their scores.
     """
     baskets = materialize(album_baskets(star))
-    matrix = both_directions(materialize(co_occurrences(baskets)))
-    small = collect_if_small(matrix, max_local_pairs)
-    charts = _iterate(matrix, iterations) if small is None else _iterate_small(baskets.sparkSession, small, iterations)
+    charts = _iterate(both_directions(write_scratch(co_occurrences(baskets))), iterations)
     links = baskets.select("album_id", F.explode("items").alias("chart"))
     albums = lookup(links, charts, ["chart"], "inner").groupBy("album_id").agg(F.sum("per_album").alias("score"))
     scores = albums.unionByName(charts.select("chart", "score"), allowMissingColumns=True)
@@ -80,26 +77,23 @@ def chart_album_authority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _iterate(matrix: DataFrame, iterations: int) -> DataFrame:
-    """Each chart's final `score`, and what it gave to each of its albums in the last iteration."""
-    sizes = item_totals(matrix, "chart", "albums")
-    scores = previous = sizes.select("chart", F.lit(1.0).alias("score"))
-    for _ in range(iterations):
+    """Each chart's final `score`, and what it gave to each of its albums in the last iteration.
+
+    Scaling commutes with the multiplication, so scores are scaled only when they are written, every few iterations.
+    """
+
+    def multiply(scores: DataFrame) -> DataFrame:
         received = lookup(matrix, scores, {"item_b": "chart"}, "inner").groupBy(F.col("item_a").alias("chart"))
-        sums = materialize(received.agg(F.sum(F.col("baskets") * F.col("score")).alias("score")))
-        previous, scores = scores, sums.withColumn("score", F.col("score") / sums.agg(F.sum("score")).first()[0])
-    handed_out = previous.join(sizes, "chart").agg(F.sum(F.col("score") * F.col("albums"))).first()[0]
-    return scores.join(previous.select("chart", (F.col("score") / handed_out).alias("per_album")), "chart")
-
-
-def _iterate_small(spark: SparkSession, matrix: pa.Table, iterations: int) -> DataFrame:
-    """The same as `_iterate`, for a matrix so small that a job per iteration would be all overhead."""
-    first = matrix.column("item_a").combine_chunks().dictionary_encode()
-    charts, rows = first.dictionary, first.indices.to_numpy()
-    columns, shared = pc.index_in(matrix.column("item_b"), charts).to_numpy(), matrix.column("baskets").to_numpy()
-    scores = previous = np.ones(len(charts))
-    for _ in range(iterations):
-        sums = np.bincount(rows, shared * scores[columns])
-        previous, scores = scores, sums / sums.sum()
-    handed_out = (shared * previous[rows])[rows == columns].sum()
-    results = zip(charts.to_pylist(), scores, previous / handed_out)
-    return small_table(spark, results, "chart string, score double, per_album double")
+        return received.agg(F.sum(F.col("baskets") * F.col("score")).alias("score"))
+
+    def settle(scores: DataFrame) -> DataFrame:
+        written = write_scratch(scores)
+        return written.withColumn("score", F.col("score") / written.agg(F.sum("score")).first()[0])
+
+    sizes = item_totals(matrix, "chart", "albums")
+    scores = sizes.select("chart", F.lit(1.0).alias("score"))
+    for remaining in reversed(range(iterations - 1)):
+        scores = multiply(scores) if remaining % _ITERATIONS_PER_WRITE else settle(multiply(scores))
+    handed_out = scores.join(sizes, "chart").agg(F.sum(F.col("score") * F.col("albums"))).first()[0]
+    shares = scores.select("chart", (F.col("score") / handed_out).alias("per_album"))
+    return settle(multiply(scores)).join(shares, "chart")

@@ -1,11 +1,6 @@
 """Suggestions from chart histories: artists like an artist, and charts that an artist may enter next."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.models.holdout import is_held_out
@@ -13,12 +8,10 @@ from chartlake.operators.baskets import both_directions, co_occurrences, collect
 from chartlake.operators.joins import lookup
 from chartlake.operators.neighbors import nearest_neighbors
 from chartlake.operators.ordering import number_rows
-from chartlake.runtime import collect_if_small, materialize
+from chartlake.runtime import materialize, write_scratch
 from chartlake.star import Star
 
-_SUGGESTIONS = "artista_id bigint, place int, chart_id bigint, score double"
 _SCORE_DIGITS = 9
-_INELIGIBLE = -1.0
 
 
 def artists_alike(star: Star, neighbors: int = 5) -> DataFrame:
@@ -28,7 +21,7 @@ def artists_alike(star: Star, neighbors: int = 5) -> DataFrame:
     return nearest_neighbors(weights, "artista_id", "chart", "placings", neighbors)
 
 
-def next_charts(star: Star, suggestions: int = 5, max_broadcast_charts: int = 1024) -> DataFrame:
+def next_charts(star: Star, suggestions: int = 5) -> DataFrame:
     """Each artist's best charts among those not yet entered, learned without the held-out albums.
 
     A chart's affinity to another is the share of its artists who also entered that one. A score is the mean
@@ -39,12 +32,21 @@ def next_charts(star: Star, suggestions: int = 5, max_broadcast_charts: int = 10
     histories = materialize(collect_baskets(lookup(training, catalog, ["chart"], "semi"), "artista_id", "chart"))
     counts = materialize(co_occurrences(histories))
     entered = item_totals(counts, "chart", "artists").join(catalog, "chart")
-    pairs = both_directions(counts).join(item_totals(counts, "item_a", "artists"), "item_a")
-    affinities = pairs.select("item_a", "item_b", (F.col("baskets") / F.col("artists")).alias("affinity"))
-    few_charts = collect_if_small(entered, max_broadcast_charts)
-    if few_charts is None:
-        return _suggest_by_joins(histories, entered, affinities, suggestions)
-    return _suggest_by_matrix(histories, few_charts, affinities.toArrow(), suggestions)
+    charts = number_rows(entered, [F.desc("artists"), "chart_id"], "popularity", keep=["chart", "chart_id"])
+    vectors = write_scratch(_affinity_vectors(counts, charts))
+
+    # Where Spark finds the vectors small enough to broadcast, this is the only shuffle of the artists.
+    own = histories.repartition("artista_id").select("artista_id", F.size("items").alias("size"), F.posexplode("items"))
+    # Enough of the most popular charts to fill the list even if the artist has entered the first of them.
+    popular = F.sequence(F.lit(1), F.col("size") + suggestions)
+    filled = F.concat("offers", F.transform(popular, lambda chart: _offer(chart, F.lit(0.0), F.lit(False))))
+    offers = lookup(own, vectors, {"col": "chart"}, "inner")
+    offers = offers.select("artista_id", "size", F.inline(F.when(F.col("pos") == 0, filled).otherwise(F.col("offers"))))
+    score = F.round(F.sum(F.col("affinity") / F.col("size")), _SCORE_DIGITS).alias("score")
+    scores = offers.groupBy("artista_id", "popularity").agg(score, F.bool_or("is_own").alias("is_own"))
+    place = F.row_number().over(Window.partitionBy("artista_id").orderBy(F.desc("score"), "popularity"))
+    best = scores.where(~F.col("is_own")).withColumn("place", place).where(F.col("place") <= suggestions)
+    return lookup(best, charts, ["popularity"], "inner").select("artista_id", "place", "chart_id", "score")
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,54 +59,13 @@ def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_charts(Star.served(spark, data_dir))
 
 
-def _suggest_by_matrix(histories: DataFrame, charts: pa.Table, affinities: pa.Table, suggestions: int) -> DataFrame:
-    """Score each batch of artists against the broadcast chart-by-chart affinities, without any shuffle."""
-    # `argmax` takes the first of equal scores, so this order decides ties.
-    charts = charts.sort_by([("artists", "descending"), ("chart_id", "ascending")])
-    names, chart_ids = charts.column("chart").combine_chunks(), charts.column("chart_id").to_numpy()
-    matrix = np.zeros((len(names), len(names)))
-    sources, targets = (pc.index_in(affinities.column(end), names).to_numpy() for end in ("item_a", "item_b"))
-    matrix[sources, targets] = affinities.column("affinity").to_numpy()
-    shared = histories.sparkSession.sparkContext.broadcast(matrix)
-
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = _score_charts(batch.column("items"), names, shared.value)
-            artists = np.arange(batch.num_rows)
-            for place in range(1, suggestions + 1):
-                best = scores.argmax(axis=1)
-                columns = {
-                    "artista_id": batch.column("artista_id"),
-                    "place": np.full(batch.num_rows, place, np.int32),
-                    "chart_id": chart_ids[best],
-                    "score": scores[artists, best],
-                }
-                yield pa.record_batch(columns).filter(columns["score"] != _INELIGIBLE)
-                scores[artists, best] = _INELIGIBLE
-
-    return histories.mapInArrow(suggest, _SUGGESTIONS)
-
-
-def _score_charts(histories: pa.ListArray, names: pa.Array, affinities: np.ndarray) -> np.ndarray:
-    """An artist-by-chart matrix of mean affinities, in which the charts already entered are ineligible."""
-    sizes = histories.value_lengths().to_numpy()
-    entered = np.zeros((len(sizes), len(names)))
-    entered[np.repeat(np.arange(len(sizes)), sizes), pc.index_in(histories.flatten(), names)] = 1
-    return np.where(entered, _INELIGIBLE, (entered @ affinities / sizes[:, None]).round(_SCORE_DIGITS))
-
-
-def _suggest_by_joins(histories: DataFrame, charts: DataFrame, affinities: DataFrame, suggestions: int) -> DataFrame:
-    """The same result for a catalogue too large to broadcast."""
-    charts = number_rows(charts, [F.desc("artists"), "chart_id"], "popularity", keep=["chart", "chart_id"])
-    entered = histories.select("artista_id", F.size("items").alias("size"), F.explode("items").alias("chart"))
-    related = lookup(entered, affinities, {"chart": "item_a"}, "inner").select(
-        "artista_id", F.col("item_b").alias("chart"), (F.col("affinity") / F.col("size")).alias("score")
-    )
-    # Enough of the most popular charts to fill the list even if the artist has entered the first of them.
-    popular = histories.withColumn("popularity", F.explode(F.sequence(F.lit(1), F.size("items") + suggestions)))
-    unrelated = popular.join(charts, "popularity").select("artista_id", "chart", F.lit(0.0).alias("score"))
-    score = F.round(F.sum("score"), _SCORE_DIGITS).alias("score")
-    scores = related.union(unrelated).groupBy("artista_id", "chart").agg(score)
-    eligible = lookup(scores.join(entered, ["artista_id", "chart"], "anti"), charts, ["chart"], "inner")
-    place = F.row_number().over(Window.partitionBy("artista_id").orderBy(F.desc("score"), "popularity"))
-    return eligible.select("artista_id", place.alias("place"), "chart_id", "score").where(F.col("place") <= suggestions)
+def _affinity_vectors(counts: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each `chart`: the charts that share artists with it, itself included, by `popularity` and `affinity`."""
+    pairs = both_directions(counts).join(item_totals(counts, "item_a", "artists"), "item_a")
+    affinity, is_own = F.col("baskets") / F.col("artists"), F.col("item_a") == F.col("item_b")
+    targets = lookup(pairs, charts, {"item_b": "chart"}, "inner").groupBy(F.col("item_a").alias("chart"))
+    return targets.agg(F.collect_list(_offer(F.col("popularity"), affinity, is_own)).alias("offers"))
+
+
+def _offer(popularity: Column, affinity: Column, is_own: Column) -> Column:
+    return F.struct(popularity.cast("bigint").alias("popularity"), affinity.alias("affinity"), is_own.alias("is_own"))

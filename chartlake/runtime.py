@@ -115,12 +115,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of an aggregate if it has at most `max_rows` rows. Otherwise None: the caller must work in Spark."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.analytics.chart_graph import authority_scores, chart_album_authority
+from chartlake.analytics.chart_graph import chart_album_authority
 from chartlake.models.markets import cluster_artist_markets
 from chartlake.models.release_year import estimate_years, impute_release_year
-from chartlake.models.suggestions import next_charts, recommend_charts, similar_artists
+from chartlake.models.suggestions import recommend_charts, similar_artists
 from chartlake.models.top_position import predict_top_position, score_top_positions
 from chartlake.operators.neighbors import nearest_neighbors
 from chartlake.runtime import small_table
@@ -19,6 +19,7 @@ from chartlake.sources.tables import read_newest_run
 from chartlake.specs import expand
 from chartlake.star import Star
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.made_up import write_tables
 
 
 def placings(data_dir: str) -> pd.DataFrame:
@@ -57,10 +58,6 @@ def test_authority_scores(spark, data_dir):
     assert_same_rows(chart_album_authority(spark, data_dir), hub_scores(data_dir, 20))
 
 
-def test_authority_scores_with_a_matrix_too_large_to_collect(spark, odd_dir):
-    assert_same_rows(authority_scores(Star.served(spark, odd_dir), 3, max_local_pairs=10), hub_scores(odd_dir, 3))
-
-
 def test_neighbors_within_one_block_are_exact(spark, data_dir):
     counts = count_matrix(placings(data_dir), "artista_id", "chart")
     assert good_share(rows_of(similar_artists(spark, data_dir)), counts, 1e-9) == 1
@@ -73,6 +70,20 @@ def test_neighbors_across_many_blocks(spark, sample_dir):
     assert good_share(rows_of(nearest_neighbors(weights, "who", "what", "n", 5, block_size=64)), counts, 0.05) >= 0.9
 
 
+def test_similar_artists_are_found_among_more_than_fit_one_block(spark, tmp_path):
+    dice = np.random.default_rng(1)
+    homes = np.repeat(dice.integers(60, size=3000), 8)
+    charts = (homes + dice.geometric(0.35, len(homes))) % 60
+    tables = {
+        "served_albums": [(artist, "Hits", artist, None, None) for artist in range(3000)],
+        "served_entries": [(chart, f"Chart {chart} 1") for chart in range(60)],
+        "served_facts": [(number, number // 8, int(chart), "1") for number, chart in enumerate(charts)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    counts = count_matrix(placings(data_dir), "artista_id", "chart")
+    assert good_share(rows_of(similar_artists(spark, data_dir)), counts, 0.05) >= 0.99
+
+
 def test_top_positions_are_predicted(spark, sample_dir):
     scored = predict_top_position(spark, sample_dir).toPandas()
     held_out = scored[scored.data_split == "test"]
@@ -137,9 +148,14 @@ def test_recommendations_beat_chance(spark, sample_dir):
     assert sum(chart in later[artist] for artist, _, chart, _ in found) >= 2 * by_chance
 
 
-def test_recommendations_are_the_same_without_a_broadcast_or_the_held_out_albums(spark, data_dir):
-    star = Star.served(spark, data_dir)
-    blind = replace(star, facts=star.facts.where(F.col("album_id") % 5 != 0))
-    expected = rows_of(next_charts(star))
-    assert expected
-    assert_same_rows(next_charts(blind, max_broadcast_charts=2), expected)
+def test_recommendations_are_the_best_mean_affinities_of_the_training_albums(spark, data_dir):
+    known = placings(data_dir).dropna(subset=["artista_id", "chart_id"])
+    entered = count_matrix(known[known.album_id.to_numpy() % 5 != 0], "artista_id", "chart_id").clip(upper=1)
+    affinities = (entered.T @ entered).div(entered.sum(), axis=0)
+    scores = (entered @ affinities).div(entered.sum(axis=1), axis=0).where(entered == 0)
+    found = defaultdict(list)
+    for artist, _, chart, score in sorted(rows_of(recommend_charts(spark, data_dir))):
+        assert score == pytest.approx(scores.at[artist, chart], abs=1e-8)
+        found[artist].append(score)
+    for artist, eligible in scores.iterrows():
+        assert found[artist] == pytest.approx([*eligible.dropna().nlargest(5)], abs=1e-8)
