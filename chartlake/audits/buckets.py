@@ -62,8 +62,9 @@ def gold_publications(listing: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 
 def retention_verdicts(listing: DataFrame, keep: timedelta = timedelta(days=7)) -> DataFrame:
-    """Whether each snapshot is 'recent', an 'unprocessed' bronze that silver still needs, or 'expired'.
+    """Whether each snapshot is 'recent', an 'unprocessed' bronze, part of the 'last_star', or 'expired'.
 
+    The last star is the bucket's newest complete gold publication, which stays however many incomplete ones follow.
     Age counts back from the last write of the bucket's most lagging layer, not from today. A deployment or a
     layer that has stopped therefore keeps its last snapshots, together with those that belong to them.
     """
@@ -74,9 +75,11 @@ def retention_verdicts(listing: DataFrame, keep: timedelta = timedelta(days=7))
     verdict = (
         F.when(F.col("modified_at") >= F.col("horizon"), "recent")
         .when(F.isnotnull("state"), "unprocessed")
+        .when(F.col("in_last_star"), "last_star")
         .otherwise("expired")
     )
     marked = lookup(objects, waiting, {"bucket_name": "bucket_name", "object_key": "bronze_key"})
+    marked = lookup(marked, _last_star_objects(listing), ["bucket_name", "object_key"])
     judged = lookup(marked, horizons, ["bucket_name"], "inner").withColumn("verdict", verdict)
     return judged.select("bucket_name", "object_key", "modified_at", "size_bytes", "verdict")
 
@@ -101,6 +104,15 @@ def snapshot_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_verdicts(read_table(spark, data_dir, "bucket_objects"))
 
 
+def _last_star_objects(listing: DataFrame) -> DataFrame:
+    """Each gold object, and whether it was written `in_last_star`."""
+    complete = gold_publications(listing).where("complete").select("bucket_name", "started_at", "ended_at")
+    gold = _layer_objects(listing).where(~F.col("key_prefix").isin(BRONZE_PREFIX, SILVER_PREFIX))
+    writes = lookup(gold, keep_last(complete, ["bucket_name"], ["started_at"]), ["bucket_name"], "inner")
+    within = F.col("modified_at").between(F.col("started_at"), F.col("ended_at"))
+    return writes.groupBy("bucket_name", "object_key").agg(F.bool_or(within).alias("in_last_star"))
+
+
 def _layer_objects(listing: DataFrame) -> DataFrame:
     """The listed objects that belong to a layer, with its `key_prefix`."""
     layered = listing.withColumn("key_prefix", _by_prefix({prefix: prefix for prefix in LAYER_PREFIXES}))

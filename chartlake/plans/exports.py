@@ -45,10 +45,10 @@ def parse_entries(silver: DataFrame, charts: DataFrame) -> DataFrame:
 def typed_entries(bronze: DataFrame) -> DataFrame:
     """One row per whole entry of each list, with its place `entry_no` from 1 and all that it says. No shuffle."""
     places = F.posexplode(whole_entries("entradas_nas_paradas")).alias("entry_no", "entry")
-    entries = bronze.select("row_id", *ALBUM_KEY, places).withColumn("entry_no", F.col("entry_no") + 1)
+    entries = bronze.select("row_id", "run_ts", *ALBUM_KEY, places).withColumn("entry_no", F.col("entry_no") + 1)
     readers = {"chart": chart_of, "peak": peak_of, "weeks": weeks_of, "chart_year": year_of, "chart_month": month_of}
     parts = [read("entry").alias(name) for name, read in readers.items()]
-    return entries.select("row_id", "entry_no", *ALBUM_KEY, "entry", *parts)
+    return entries.select("row_id", "entry_no", "run_ts", *ALBUM_KEY, "entry", *parts)
 
 
 def typed_album_rows(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -80,5 +80,5 @@ def parse_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest bronze run's entries with their dates, which silver cuts in two at the comma of '(May, 1953)'."""
-    return typed_entries(read_newest_run(spark, data_dir, "bronze_rows"))
+    """Every bronze run's entries with their dates, which silver cuts in two at the comma of '(May, 1953)'."""
+    return typed_entries(read_table(spark, data_dir, "bronze_rows"))

@@ -56,6 +56,20 @@ def test_retention_spares_unprocessed_bronze_and_a_lagging_layer(store):
     assert_same_rows(plan.select("object_key", "verdict"), [(key, verdict) for (key, _), verdict in verdicts.items()])
 
 
+def test_the_newest_complete_star_never_expires(store):
+    day, verdicts = 86_400, {}
+    for stamp, tables, verdict in (
+        (1, GOLD_TABLES, "expired"),
+        (2, GOLD_TABLES, "last_star"),
+        (11, GOLD_TABLES[:3], "recent"),
+        (12, GOLD_TABLES[3:], "recent"),
+    ):
+        for table in tables:
+            place(store, f"gold_{table}_{stamp}", stamp * day)
+            verdicts[f"gold_{table}_{stamp}"] = verdict
+    assert_same_rows(retention_verdicts(store.listing()).select("object_key", "verdict"), verdicts.items())
+
+
 def test_a_missing_snapshot_fails_clearly(store):
     with pytest.raises(NothingToRead, match=BRONZE_PREFIX):
         bronze_inventory(store)
