@@ -1,32 +1,42 @@
 """One lasting identity for an album across reissues, editions, misspelled credits and garbled years.
 
-A variant is a distinct credit, title and year as scraped. Variants are one album if their lead performers
-are spellings of one name and their titles agree apart from case, accents, spacing, punctuation and edition
-notes. The year plays no part, as reissues change it. Live recordings, volumes and sequels stay albums of their own.
+A variant is a distinct credit, title and year as scraped. Variants have one title if their lead performers are
+spellings of one name and their titles agree apart from case, accents, spacing, punctuation and edition notes. Live
+recordings, volumes and sequels have titles of their own.
+
+One title in two years is two albums, as with yearly compilations, unless there is evidence:
+
+- An edition note marks a reissue, which joins the latest plain release up to its year.
+- A garbled year joins the only release that fits what is left of it.
+- Releases with the very same chart entries are one album under two dates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.entries import whole_entries
 from chartlake.functions.folding import fold_name
 from chartlake.functions.text import extract_number
 from chartlake.lake import open_store
 from chartlake.matching.collaborations import performers_of
 from chartlake.matching.spellings import cluster_spellings
+from chartlake.operators.components import with_component
 from chartlake.operators.dedup import keep_first
 from chartlake.operators.dimensions import greatest_key
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
 from chartlake.operators.reshape import union_batches
 from chartlake.plans.gold import album_members
-from chartlake.runtime import materialize
+from chartlake.runtime import materialize, write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.tables import ALBUM_KEY, read_table
 
 # Words that mark another edition of the same recordings when they stand in a title's closing brackets.
 EDITION_WORDS = "anniversary bonus deluxe edition expanded mono reissue remaster remastered stereo".split()
 _EDITION_NOTES = rf"(?<=\S)(?: ?[(\[][^()\[\]]*\b(?:{'|'.join(EDITION_WORDS)})\b[^()\[\]]*[)\]])+\z"
-_REGISTRY = "artista string, album string, ano string, work_id bigint"
+_REGISTRY = "artista string, album string, ano string, release string, work_id bigint"
+# A single chart entry may be the same for two albums by chance.
+_MIN_SHARED_ENTRIES = 2
 # Where the registry, the served star and bronze have an album first. New ids are given in that order.
 _FIRST_IDS = ("work_id", "album_id", "row_id")
 
@@ -45,13 +55,14 @@ def base_title(title: Column | str) -> Column:
 
 
 def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give every variant its album's `work_id`, standard names, first year and number of `variants`.
+    """Give every variant its `release`, and its album's `work_id`, standard names, first year and `variants`.
 
-    `registry` is the previous result. An album keeps the id that it has there, or the lower one if two turn
-    out to be the same album. New albums continue the numbering, served ones first.
+    `registry` is the previous result. A variant keeps the release and the id that it has there, or the lower id
+    if two turn out to be the same album. New albums continue the numbering, served ones first.
     """
     variants = materialize(_distinct_variants(bronze, served_albums, registry))
-    keyed = materialize(_with_work_key(variants))
+    released = write_scratch(_with_release(materialize(_with_title_key(variants))))
+    keyed = materialize(with_component(released, "node", _same_album_links(released, bronze)))
     works = materialize(_describe_works(keyed))
     added = number_rows(
         works.where(F.isnull("work_id")).drop("work_id"),
@@ -60,8 +71,9 @@ def resolve_editions(bronze: DataFrame, served_albums: DataFrame, registry: Data
         after=greatest_key(registry, "work_id"),
     )
     identities = works.where(F.isnotnull("work_id")).unionByName(added).drop("album_id", "row_id")
-    members = keyed.select("work_key", *ALBUM_KEY, F.col("album_id").alias("served_album_id"), "bronze_rows")
-    return lookup(members, identities, ["work_key"], "inner").drop("work_key")
+    served_id = F.col("album_id").alias("served_album_id")
+    members = keyed.select("component", *ALBUM_KEY, served_id, "bronze_rows", "release")
+    return lookup(members, identities, ["component"], "inner").drop("component")
 
 
 def resolve_album_editions(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -78,12 +90,12 @@ def _distinct_variants(bronze: DataFrame, served_albums: DataFrame, registry: Da
         "served": album_members(served_albums),
         "registry": registry,
     }
-    first_ids = [F.min(name).alias(name) for name in _FIRST_IDS]
+    first_ids = [F.min(name).alias(name) for name in (*_FIRST_IDS, "release")]
     return union_batches(sources, "source").groupBy(*ALBUM_KEY).agg(F.count("row_id").alias("bronze_rows"), *first_ids)
 
 
-def _with_work_key(variants: DataFrame) -> DataFrame:
-    """Add the `standard_artist`, and a `work_key` that the variants of one album share."""
+def _with_title_key(variants: DataFrame) -> DataFrame:
+    """Add the `standard_artist`, and a `title_key` that the variants of one title share."""
     led = variants.withColumn("lead", F.get(performers_of("artista"), 0))
     standards = cluster_spellings(led.select(F.col("lead").alias("artista"))).drop("spellings")
     named = lookup(led, standards, {"lead": "artista"}).withColumnRenamed("standard_name", "standard_artist")
@@ -91,7 +103,41 @@ def _with_work_key(variants: DataFrame) -> DataFrame:
     # Without a performer or a title there is nothing to match on, and a variant stands alone.
     matchable = F.isnotnull("standard_artist") & (F.col("base_title") != "")
     key = F.when(matchable, F.array("standard_artist", "base_title")).otherwise(F.array(*ALBUM_KEY))
-    return titled.withColumn("work_key", key).drop("lead", "base_title")
+    return titled.withColumn("title_key", F.to_json(key)).drop("lead", "base_title")
+
+
+def _with_release(variants: DataFrame) -> DataFrame:
+    """Add the `release` of its title that each variant belongs to, and a `node` that names both.
+
+    A release is a year, or the garbled text itself if no single year fits. A variant joins only one, so it cannot
+    tie two together. A title's list of years is short, since there are only two centuries of them.
+    """
+    year, is_reissue = readable_year("ano"), fold_name("album").rlike(_EDITION_NOTES)
+    plain_years = F.collect_set(F.when(~is_reissue, year))
+    years = F.when(F.size(plain_years) > 0, plain_years).otherwise(F.array(F.min(year))).alias("years")
+    dated = lookup(variants, variants.groupBy("title_key").agg(years), ["title_key"], "inner")
+
+    original = F.nvl(F.array_max(F.filter("years", lambda plain: plain <= year)), F.array_min("years"))
+    legible = F.regexp_extract(F.nvl("ano", F.lit("")), "^[0-9]*", 0)
+    fitting = F.filter("years", lambda plain: plain.cast("string").startswith(legible))
+    guessed = F.when(F.size(fitting) == 1, F.array_min(fitting))
+    chosen = F.when(F.isnull(year), guessed).when(is_reissue, original).otherwise(year).cast("string")
+    release = F.coalesce("release", chosen, "ano", F.lit(""))
+    return dated.withColumns({"release": release, "node": F.concat("title_key", release)}).drop("years")
+
+
+def _same_album_links(released: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Pairs of nodes that the registry has as one album, or that have one title and the same list of entries."""
+    entries = F.array_sort(F.array_distinct(whole_entries("entradas_nas_paradas")))
+    lists = bronze.where(F.size(entries) >= _MIN_SHARED_ENTRIES).select(*ALBUM_KEY, F.xxhash64(entries).alias("list"))
+    listed = lookup(lists.distinct(), released.select(*ALBUM_KEY, "title_key", "release", "node"), ALBUM_KEY, "inner")
+    has_year = F.isnotnull(readable_year("release"))
+    firsts = listed.where(has_year).groupBy("title_key", "list").agg(F.min("node").alias("first"))
+    # A garbled year may stand for several albums, so it gets one link in all, not one for each of its lists.
+    alike = lookup(listed, firsts, ["title_key", "list"], "inner").groupBy("node", F.when(has_year, F.col("list")))
+    known = released.where(F.isnotnull("work_id"))
+    registered = lookup(known, known.groupBy("work_id").agg(F.min("node").alias("first")), ["work_id"], "inner")
+    return alike.agg(F.min("first").alias("first")).select("node", "first").union(registered.select("node", "first"))
 
 
 def _describe_works(variants: DataFrame) -> DataFrame:
@@ -99,10 +145,10 @@ def _describe_works(variants: DataFrame) -> DataFrame:
     preference = {"length": F.char_length("album"), "rarity": -F.col("bronze_rows"), "standard_title": F.col("album")}
     works = keep_first(
         variants.withColumns(preference),
-        ["work_key"],
+        ["component"],
         list(preference),
         **{name: F.min(name) for name in _FIRST_IDS},
         first_year=F.min(readable_year("ano")),
         variants=F.count("*"),
     )
-    return works.select("work_key", *_FIRST_IDS, "standard_artist", "standard_title", "first_year", "variants")
+    return works.select("component", *_FIRST_IDS, "standard_artist", "standard_title", "first_year", "variants")

@@ -52,7 +52,7 @@ def test_one_edit_is_found_at_every_place_and_two_are_not(spark):
 
 
 def resolve(spark, folder, store, albums, served=()) -> dict:
-    bronze = [(row_id, RUNS[0], 1950, "1", *album, "") for row_id, album in enumerate(albums)]
+    bronze = [(row_id, RUNS[0], 1950, "1", *[*album, ""][:4]) for row_id, album in enumerate(albums)]
     data_dir = write_tables(folder, {"bronze_rows": bronze, "served_albums": served})
     resolved = resolve_album_editions(spark, data_dir, Settings(store.folder.uri)).collect()
     return {(row.artista, row.album, row.ano): row for row in resolved}
@@ -81,6 +81,38 @@ def test_editions_share_an_identity_that_lasts(spark, store, tmp_path):
     assert [second[album].work_id for album in newcomers] == [12, 2]
 
 
+def test_injected_variants_are_joined_and_yearly_compilations_stay_apart(spark, store, tmp_path):
+    dice, truth = random.Random(5), {}
+
+    def name() -> str:
+        return " ".join("".join(dice.choices("bdeiklmnorstuv", k=6)).title() for _ in range(2))
+
+    def entries() -> str:
+        return ", ".join(f"Chart {dice.randrange(30)} {dice.randint(1, 20)}" for _ in range(dice.randint(1, 6)))
+
+    for album in range(300):
+        artist, title, year, listed = name(), name(), dice.randint(1950, 2000), entries()
+        variants = [
+            (artist, f"{title} (Deluxe Edition)", str(year + dice.randint(0, 20)), entries()),
+            (artist.upper()[:-1], title.lower(), str(year), listed),
+            (f"{artist} feat. {name()}", title, f"{year // 10}?", listed),
+            (artist, title, str(year + 1), listed),
+        ]
+        truth |= dict.fromkeys([(artist, title, str(year), listed), *dice.sample(variants, 2)], album)
+        if album % 5 == 0:
+            truth[artist, title, str(year + dice.randint(2, 9)), entries()] = f"namesake of {album}"
+    truth |= {("Assorted", "Sampler", str(year), entries()): f"sampler {year}" for year in [*range(1952, 2024), "197?"]}
+
+    resolved = resolve(spark, tmp_path, store, list(truth))
+    pairs = Counter(
+        (truth[a] == truth[b], resolved[a[:3]].work_id == resolved[b[:3]].work_id) for a, b in combinations(truth, 2)
+    )
+    right = pairs[True, True]
+    precision, recall = right / (right + pairs[False, True]), right / (right + pairs[True, False])
+    assert precision >= 0.95 and recall >= 0.88, (precision, recall)
+    assert {row.variants for (artist, *_), row in resolved.items() if artist == "Assorted"} == {1}
+
+
 def test_punctuation_matters_only_if_a_title_has_nothing_else(spark):
     titles = {"Aurora!": "aurora", "Hits, Vol. 2 [Mono]": "hits vol 2", "?": "?", "...": "...", "": "", None: None}
     table = small_table(spark, [(title,) for title in titles], "title string")
