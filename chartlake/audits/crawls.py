@@ -7,9 +7,8 @@ from chartlake.functions.times import moment
 from chartlake.operators.dedup import keep_last
 from chartlake.plans.bronze import run_verdicts
 from chartlake.sources.html_tables import all_cells
-from chartlake.sources.site import PAGE_KEY, counted_fetches, delivered_fetches, parse_attempts
+from chartlake.sources.site import PAGE_KEY, counted_fetches, delivered_fetches, page_state, parse_attempts
 from chartlake.sources.tables import newest_run_time, of_run, read_table
-from chartlake.sources.web import is_fatal, is_ok
 
 
 def page_totals(pages: DataFrame) -> DataFrame:
@@ -23,16 +22,10 @@ def pages_to_refetch(pages: DataFrame) -> DataFrame:
     A page is 'unrequested' if only earlier crawls have it. Their bodies are not read.
     """
     run_ts = newest_run_time(pages)
-    reason = (
-        F.when(is_fatal(), "fatal")
-        .when(~is_ok(), "skipped")
-        .when(F.col("album_rows") == 0, "empty")
-        .when(F.col("incomplete_rows") > 0, "incomplete")
-    )
-    failed = page_totals(of_run(pages, run_ts)).select(*PAGE_KEY, "url", reason.alias("reason"))
+    failed = page_totals(of_run(pages, run_ts)).select(*PAGE_KEY, "url", page_state().alias("reason"))
     last_requests = keep_last(pages.select(*PAGE_KEY, "run_ts", "fetch_id", "url"), PAGE_KEY, ["run_ts", "fetch_id"])
     unrequested = last_requests.where(F.col("run_ts") < moment(run_ts)).select(*PAGE_KEY, "url", F.lit("unrequested"))
-    wanted = failed.where(F.isnotnull("reason")).union(unrequested)
+    wanted = failed.where(F.col("reason") != "sound").union(unrequested)
     return wanted.withColumn("blocks_landing", F.col("reason").isin("fatal", "incomplete"))
 
 

@@ -10,8 +10,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
-from chartlake.runtime import is_local
-from chartlake.session import build_session, keep_state_on_disk
+from chartlake.session import build_session
 from chartlake.settings import Settings, parse_run_time
 
 JOB_PACKAGES = ("plans", "streaming", "audits", "analytics", "matching", "models")
@@ -55,8 +54,6 @@ class _ErrorCounter(logging.Handler):
 def _run(job: Job, options: argparse.Namespace) -> None:
     """Options on the command line take precedence over the session's `spark.chartlake.*` settings."""
     spark = build_session(options.master, dict(options.conf))
-    if not is_local(spark):
-        keep_state_on_disk(spark)
     given = {setting.name: getattr(options, setting.name, None) for setting in fields(Settings)}
     settings = replace(Settings.from_session(spark), **{name: value for name, value in given.items() if value})
     publishes = "settings" in inspect.signature(job).parameters
@@ -87,6 +84,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--run-time", type=parse_run_time, help="time of the run in ISO format, by default in UTC")
     parser.add_argument("--site-url", help="base address of the ranking site, for live crawls")
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch of a stream")
+    parser.add_argument("--state-partitions", type=int, help="partitions of a new stream's state")
     parser.add_argument("--trim-tokens", action="store_true", help="strip each chart entry in silver")
     parser.add_argument("--match-year", action="store_true", help="link facts to albums by year too")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")

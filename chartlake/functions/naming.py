@@ -46,6 +46,16 @@ def run_time_of(source_key: str) -> datetime:
     return datetime.strptime(source_key, BRONZE_PREFIX + RUN_STAMP + EXTENSION)
 
 
+def run_label(run_ts: datetime) -> str:
+    """A run's stamp, with its fraction of a second only if it has one."""
+    return run_ts.strftime(EXACT_STAMP if run_ts.microsecond else RUN_STAMP)
+
+
+def label_of_run(run_ts: Column | str) -> Column:
+    """The `run_label` of each row's run."""
+    return F.regexp_replace(exact_stamp(run_ts), "_000000$", "")
+
+
 def run_stamp(run_ts: Column | str) -> Column:
     """A run's time as yyyyMMdd_HHmmss. Unlike `date_format`, this also holds inside a daylight saving gap."""
     return F.translate(F.substring_index(as_column(run_ts).cast("string"), ".", 1), " -:", "_")

@@ -1,6 +1,6 @@
 """Arithmetic on zoneless timestamps that doesn't depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import as_column
 
 
+def utc_now() -> datetime:
+    """The time in whole seconds, without a zone, as the tables keep it."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def moment(time: datetime | None) -> Column:
     """A zoneless literal. `lit(datetime)` would pass through the machine's zone and its clock changes."""
     return F.lit(time and time.isoformat(" ")).cast("timestamp_ntz")

@@ -43,7 +43,8 @@ def open_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
     store = open_store(spark, settings)
     url = settings.serving_url or store.folder.path("serving")
     if url.startswith("jdbc:"):
-        return Lake(store, JdbcTarget(spark, url, settings.serving_properties, settings.serving_connections))
+        receipts = store.under("receipts")
+        return Lake(store, JdbcTarget(receipts, url, settings.serving_properties, settings.serving_connections))
     return Lake(store, ParquetTarget(spark, url, settings.serving_database), integer_type="bigint")
 
 
@@ -52,11 +53,13 @@ def open_database_lake(spark: SparkSession, settings: Settings | None = None) ->
     """Like `open_lake`, for jobs that are about loading a SQL database. Ids are INT on any target.
 
     A trial run in a local session gets an in-process database, which ends with the `with` block. A cluster's
-    executors could not reach such a database, so there the default stays Parquet.
+    executors could not reach such a database and a lasting root would outlive it, so both need a serving URL.
     """
     settings = settings or Settings.from_session(spark)
-    if settings.serving_url or settings.root or not is_local(spark):
+    if settings.serving_url:
         yield replace(open_lake(spark, settings), integer_type="int")
         return
+    if settings.root or not is_local(spark):
+        raise ValueError("This job loads a database. Name it with --serving-url or spark.chartlake.serving.url.")
     with in_process_database(spark) as database:
         yield Lake(open_store(spark, settings), database)

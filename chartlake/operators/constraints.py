@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def any_null(values: Sequence[Column | str]) -> Column:
-    return reduce(or_, map(F.isnull, values))
+    return reduce(or_, map(F.isnull, values), F.lit(False))
 
 
 def split_incomplete(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,40 +10,53 @@ from pyspark.sql import functions as F
 from chartlake.functions.naming import gold_key
 from chartlake.lake import open_store
 from chartlake.operators.constraints import any_null, split_incomplete
-from chartlake.operators.dedup import keep_first
+from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.ordering import number_rows
 from chartlake.runtime import materialize, side_by_side
 from chartlake.settings import Settings
-from chartlake.sources.html_tables import explode_records, parse_records
-from chartlake.sources.site import CHART_LIST, delivered_fetches
+from chartlake.sources.html_tables import explode_records
+from chartlake.sources.site import CHART_LIST, delivered_records
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import read_table
+from chartlake.sources.web import is_fatal
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """One fetch of the catalogue page. `page` holds its parsed rows, or nothing if the fetch failed."""
+    """One fetch of the catalogue page. `page` holds its parsed rows, or nothing if the page was skipped.
+
+    `failed` has the fetches of the newer runs that ended in a connection error.
+    """
 
     fetch: Row | None
     page: DataFrame
+    failed: tuple[Row, ...] = ()
 
     @classmethod
     def newest(cls, pages: DataFrame) -> "Catalog":
-        """The newest run's last fetch, even if it failed. No other fetch's body is parsed."""
-        attempts = pages.select("fetch_id", "run_ts", "status", "error")
-        fetch = attempts.orderBy(F.desc("run_ts"), F.desc("fetch_id")).first()
+        """The last fetch of the newest run in which that is not fatal. No other fetch's body is parsed."""
+        attempts = pages.select("run_ts", "fetch_id", "status", "error", is_fatal().alias("fatal"))
+        runs = sorted(keep_last(attempts, ["run_ts"], ["fetch_id"]).collect(), reverse=True)
+        failed = tuple(takewhile(lambda run: run.fatal, runs))
+        fetch = next(iter(runs[len(failed) :]), None)
         chosen = pages.where(F.col("fetch_id") == (fetch and fetch.fetch_id))
-        return cls(fetch, materialize(parse_records(delivered_fetches(chosen, "run_ts"), CHART_LIST)))
+        return cls(fetch, materialize(delivered_records(chosen, CHART_LIST, "run_ts")), failed)
 
     def charts(self) -> DataFrame:
         """The complete rows, repeats included, numbered from 1 in document order."""
         numbered = explode_records(_without_incomplete(self.page), "chart_id")
         return numbered.select(F.col("chart_id").cast("bigint"), *CHART_LIST.fields)
 
+    def fingerprint(self) -> list[int]:
+        """Equal for two fetches only if they have the same rows."""
+        return [digest for digest, in self.page.select(F.xxhash64(F.to_json("records"))).collect()]
+
     def report(self, store: SnapshotStore) -> None:
-        """Log a skipped page or a missing table, and keep the skipped rows."""
+        """Log failed runs, a skipped page or a missing table, and keep the skipped rows."""
+        for fetch in self.failed:
+            log.error("The catalogue request of %s failed (%s), so an earlier one counts.", fetch.run_ts, fetch.error)
         if self.fetch is None or self.fetch.status != 200:
             log.error("The catalogue page was skipped, so charts_data is empty: %s", self.fetch)
             return
@@ -63,7 +77,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 def field_changes(pages: DataFrame) -> DataFrame:
     """Each field that differs between one usable fetch and the next. An absent chart's values are null."""
-    parsed = _without_incomplete(parse_records(delivered_fetches(pages, "run_ts"), CHART_LIST))
+    parsed = _without_incomplete(delivered_records(pages, CHART_LIST, "run_ts"))
     usable = materialize(parsed.where(F.size("records") > 0))
     versions = number_rows(usable, ["run_ts", "fetch_id"], "version", keep=["fetch_id", "records"])
     charts = keep_first(explode_records(versions.drop("fetch_id")), ["version", "name"], ["row_no"])
@@ -82,10 +96,14 @@ def field_changes(pages: DataFrame) -> DataFrame:
 
 
 def chart_catalog_job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Publish `charts_data` from the newest fetch. A failed fetch gives an empty table with all its columns."""
+    """Publish `charts_data` from the newest fetch. A connection error keeps the catalogue of the run before.
+
+    Any other answer without a chart table gives an empty table with all its columns.
+    """
     store = open_store(spark, settings)
     catalog = Catalog.newest(read_table(spark, data_dir, "catalog_pages"))
     if catalog.fetch is None:
+        catalog.report(store)
         return catalog.charts()
     key = gold_key("charts_data", catalog.fetch.run_ts)
     stored, _ = side_by_side(spark, lambda: store.write(catalog.charts(), key), lambda: catalog.report(store))
@@ -95,7 +113,7 @@ def chart_catalog_job(spark: SparkSession, data_dir: str, settings: Settings | N
 def catalog_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue rows that each fetch had to skip, and the cells that they lack."""
     pages = read_table(spark, data_dir, "catalog_pages")
-    return rejected_rows(parse_records(delivered_fetches(pages, "run_ts"), CHART_LIST))
+    return rejected_rows(delivered_records(pages, CHART_LIST, "run_ts"))
 
 
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

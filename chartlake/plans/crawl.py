@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import RUN_STAMP
-from chartlake.functions.times import moment
+from chartlake.functions.naming import run_label
+from chartlake.functions.times import moment, utc_now
 from chartlake.lake import open_store
 from chartlake.operators.dedup import keep_last
 from chartlake.operators.dimensions import greatest_key
@@ -29,10 +29,11 @@ def crawl(store: SnapshotStore, requests: DataFrame, transport: Transport, run_t
 
     The crawl's summary counts the outcomes, and marks it as failed if any is fatal.
     """
-    results = _crawl_folder(store, run_ts)
+    results = crawl_folder(store, run_ts)
     answers = results.write(transport(requests).withColumn("outcome", fetch_outcome()), "answers.parquet")
     outcomes = dict(answers.groupBy("outcome").count().collect())
-    results.folder.write_json("summary.json", {"failed": "fatal" in outcomes, "outcomes": outcomes})
+    summary = {"failed": "fatal" in outcomes, "replayed": isinstance(transport, ReplayTransport), "outcomes": outcomes}
+    results.folder.write_json("summary.json", summary)
     if "fatal" in outcomes:
         log.error("The crawl of %s failed: %s", run_ts, outcomes)
     elif set(outcomes) - {"ok"}:
@@ -60,7 +61,7 @@ def site_requests(album_pages: DataFrame, catalog_pages: DataFrame, site: str) -
 def crawl_year_pages(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Replay the newest recorded crawl for the years' manifest and every other known address."""
     recorded = read_table(spark, data_dir, "album_pages")
-    run_ts = newest_run_time(recorded) or _now()
+    run_ts = newest_run_time(recorded) or utc_now()
     listed = year_manifest(spark).unionByName(recorded.select("url"), allowMissingColumns=True)
     requests = listed.groupBy("url").agg(F.max("page_year").alias("manifest_year"))
     answers = crawl(open_store(spark, settings), requests, ReplayTransport(of_run(recorded, run_ts)), run_ts)
@@ -72,29 +73,36 @@ def crawl_live_site(
 ) -> DataFrame:
     """Fetch the day's ranking and catalogue pages and land them as a folder that the daily run can read.
 
-    With `site_url` set, executors fetch over HTTPS with verified certificates and timeouts. Without it
-    nothing leaves the cluster: the newest recorded answers stand in for the site. `data_dir` holds earlier
-    crawls, such as yesterday's folder, which tell the site's further pages and the last `fetch_id`.
+    With `site_url` set, executors fetch over HTTPS with verified certificates and timeouts. `data_dir` holds
+    earlier crawls, such as yesterday's folder, which tell the site's further pages and the last `fetch_id`.
+
+    Without a site or a transport, a trial run replays the newest recorded answers under their recorded time, and
+    says so in its summary. Under a lasting root that is refused, since old pages must not pass for a new crawl.
     """
     settings = settings or Settings.from_session(spark)
-    store, run_ts = open_store(spark, settings), settings.run_time or _now()
-    history = {name: _recorded_pages(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
+    is_replay = not (settings.site_url or transport)
+    if is_replay and settings.root:
+        raise ValueError("A crawl into a lasting root needs --site-url or spark.chartlake.site.url.")
+    store, run_ts = open_store(spark, settings), settings.run_time or utc_now()
+    history = {name: recorded_pages(spark, data_dir, name) for name in ("album_pages", "catalog_pages")}
     requests = site_requests(history["album_pages"], history["catalog_pages"], settings.site_url or RECORDED_SITE)
     last_fetch = greatest_key(union_batches(history, "page_table"), "fetch_id")
     numbered = number_rows(requests, ["page_table", "url"], "fetch_id", after=last_fetch)
-    if transport is None:
-        transport = HttpTransport(settings.site_connections) if settings.site_url else _replay_newest(history)
+    if is_replay:
+        transport, run_ts = _replay_newest(history), newest_run_time(history["album_pages"]) or run_ts
+    transport = transport or HttpTransport(settings.site_connections)
     answers = crawl(store, numbered.withColumn("run_ts", moment(run_ts)), transport, run_ts)
 
     def land(name: str) -> None:
         delivered = answers.where((F.col("page_table") == name) & (F.col("outcome") != "unanswered"))
-        _crawl_folder(store, run_ts).write(delivered.select(column_names(name)), f"{name}.parquet")
+        crawl_folder(store, run_ts).write(delivered.select(column_names(name)), f"{name}.parquet")
 
     side_by_side(spark, lambda: land("album_pages"), lambda: land("catalog_pages"))
     return _outcomes(answers, "page_table", "fetch_id")
 
 
-def _recorded_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def recorded_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A page table of earlier crawls, which is empty if there is none."""
     try:
         return read_table(spark, data_dir, name)
     except NothingToRead:
@@ -107,14 +115,11 @@ def _replay_newest(history: Mapping[str, DataFrame]) -> Transport:
     return ReplayTransport(union_batches(newest, "page_table"))
 
 
-def _crawl_folder(store: SnapshotStore, run_ts: datetime) -> SnapshotStore:
-    return store.under(f"crawls/{run_ts:{RUN_STAMP}}")
+def crawl_folder(store: SnapshotStore, run_ts: datetime) -> SnapshotStore:
+    """Where a crawl's page tables lie. The folder can be given to any job that reads those."""
+    return store.under(f"crawls/{run_label(run_ts)}")
 
 
 def _outcomes(answers: DataFrame, *details: str) -> DataFrame:
     html_chars = F.when(F.col("outcome") == "ok", F.char_length("html"))
     return answers.select("url", *details, "outcome", "status", html_chars.alias("html_chars"))
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)

@@ -1,9 +1,10 @@
 """The daily run: bronze, silver and gold in order, each stored and then served.
 
-Layers hand over through the snapshot store alone. Finished tasks are recorded there, and every write may be
-repeated, so a run that stopped anywhere is simply started again.
+Layers hand over through the snapshot store alone. Each finished task is recorded there with its input, and every
+write may be repeated. So a run that stopped anywhere, or whose crawl was repaired, is simply started again.
 """
 
+import json
 import logging
 from collections.abc import Callable
 from contextlib import suppress
@@ -15,17 +16,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import RUN_STAMP, SILVER_PREFIX
+from chartlake.functions.naming import RUN_STAMP, gold_keys, run_label
 from chartlake.functions.times import moment
 from chartlake.lake import Lake, open_lake
+from chartlake.operators.fingerprints import checksum
 from chartlake.operators.reshape import union_batches
-from chartlake.plans.bronze import Landing, land_crawls, serve_bronze, write_bronze
+from chartlake.plans.bronze import land_crawls, serve_bronze, write_bronze
+from chartlake.plans.catalog import Catalog
+from chartlake.plans.crawl_records import Landing
 from chartlake.plans.gold import FLAT_COLUMNS, serve_gold, write_gold
-from chartlake.plans.silver import refine_newest_bronze
-from chartlake.runtime import small_table
+from chartlake.plans.silver import publish_silver
+from chartlake.runtime import side_by_side, small_table
 from chartlake.serving.tables import ALBUMS_BRONZE, ALBUMS_SILVER, ALL_TABLES
 from chartlake.settings import Settings
-from chartlake.sources.layers import read_bronze, read_silver
+from chartlake.sources.layers import is_published, read_bronze, read_silver
 from chartlake.sources.tables import newest_run_time, of_run, read_table, require_newest_run_time, run_times
 from chartlake.star import Star
 
@@ -38,15 +42,21 @@ class RunStopped(BaseException):
 
 @dataclass(frozen=True)
 class RunReport:
-    """The outcome of a daily run. `keys` has each table's snapshot, and is empty if no crawl could land."""
+    """The outcome of a daily run: each published table's snapshot and set-aside rows, and why it ended early."""
 
     landing: Landing
     keys: dict[str, str]
+    set_aside_rows: dict[str, int]
+    failure: str | None = None
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One day's run. `on_served` hears of each serving table right after it has been loaded."""
+    """One day's run. `on_served` hears of each serving table right after it has been loaded.
+
+    After a connection error for the catalogue, the star takes an earlier one. With `needs_catalog`, the run ends
+    before gold instead.
+    """
 
     lake: Lake
     run_time: datetime
@@ -54,30 +64,40 @@ class DailyRun:
     retries: int = 1
     trim_tokens: bool = False
     match_year: bool = False
+    needs_catalog: bool = False
 
     def from_pages(self, album_pages: DataFrame, catalog_pages: DataFrame) -> RunReport:
         """Start from the newest crawl up to the run's time that passes the strict landing rules."""
         crawls = album_pages.where(F.col("run_ts") <= moment(self.run_time))
-        return self._run(partial(self._land_newest_crawl, crawls), catalog_pages)
+        return self._run(self._attempt("bronze", partial(self._land_newest_crawl, crawls)), catalog_pages)
 
     def from_rows(self, bronze: DataFrame, catalog_pages: DataFrame) -> RunReport:
         """Start from the album rows that were scraped at the run's time."""
-        return self._run(partial(self._land_rows, of_run(bronze, self.run_time)), catalog_pages)
-
-    def _run(self, land: Callable[[], Landing], catalog_pages: DataFrame) -> RunReport:
-        try:
-            landing = Landing(**self._task("bronze", lambda: asdict(land())))
-        except _NothingLanded as refusal:
-            log.error("No crawl up to %s can land, so nothing is published.", self.run_time)
-            return RunReport(refusal.landing, {})
-        silver = self._task("silver", self._refine)
-        gold = self._task("gold", partial(self._build_star, catalog_pages))
-        self._task("gold_serving", partial(serve_gold, self.lake, gold, self.run_time, self.on_served))
-        Star.stored(self.lake.store, gold).create_views()
-        report = RunReport(landing, {ALBUMS_BRONZE.name: landing.keys[0], ALBUMS_SILVER.name: silver, **gold})
-        self.lake.store.folder.write_json(f"reports/daily/{self.run_time:{RUN_STAMP}}.json", asdict(report))
-        log.info("The run of %s is complete: %s", self.run_time, report)
-        return report
+        rows = of_run(bronze, self.run_time)
+        self._task("bronze", rows.agg(checksum(rows.columns)).first()[0], partial(self._land_rows, rows))
+        return self._run(Landing([self.run_time], failed_runs=[], skipped_pages=0), catalog_pages)
+
+    def _run(self, landing: Landing, catalog_pages: DataFrame) -> RunReport:
+        if not landing.runs:
+            return self._report(landing, {}, "no crawl can land")
+        store, [bronze] = self.lake.store, landing.keys
+        source = [self._version(bronze), landing.runs, self.trim_tokens]
+        silver, catalog = side_by_side(
+            store.spark,
+            partial(self._task, "silver", source, partial(self._refine, landing)),
+            partial(Catalog.newest, catalog_pages),
+        )
+        keys = {ALBUMS_BRONZE.name: bronze, ALBUMS_SILVER.name: silver}
+        if self.needs_catalog and catalog.failed:
+            return self._report(landing, keys, "the catalogue request ended in a connection error")
+
+        source = [self._version(silver), catalog.fingerprint(), self.match_year]
+        build = partial(write_gold, store, read_silver(store, [silver]), catalog, self.run_time, self.match_year)
+        gold = self._task("gold", source, build, redo=not is_published(store, gold_keys(self.run_time)))
+        serve = partial(serve_gold, self.lake, gold, self.run_time, self.on_served)
+        self._task("gold_serving", [source, self._version(gold["fact_album_parada"])], serve)
+        Star.newest(store).create_views()
+        return self._report(landing, keys | gold)
 
     def _land_newest_crawl(self, pages: DataFrame) -> Landing:
         """Try the crawls from the newest back, so that older ones are never parsed."""
@@ -86,51 +106,55 @@ class DailyRun:
             landing = land_crawls(self.lake, of_run(pages, run_ts))
             failed_runs += landing.failed_runs
             skipped_pages += landing.skipped_pages
-            if landing.keys:
+            if landing.runs:
                 self.on_served(ALBUMS_BRONZE.name)
-                return Landing(landing.keys, failed_runs, skipped_pages)
-        raise _NothingLanded(Landing([], failed_runs, skipped_pages))
+                return Landing(landing.runs, failed_runs, skipped_pages)
+        return Landing([], failed_runs, skipped_pages)
 
-    def _land_rows(self, rows: DataFrame) -> Landing:
+    def _land_rows(self, rows: DataFrame) -> None:
         keys = write_bronze(self.lake.store, rows, [self.run_time])
-        serve_bronze(self.lake, read_bronze(self.lake.store, keys))
+        serve_bronze(self.lake, read_bronze(self.lake.store, keys), [self.run_time])
         self.on_served(ALBUMS_BRONZE.name)
-        return Landing(keys, failed_runs=[], skipped_pages=0)
 
-    def _refine(self) -> str:
-        key = refine_newest_bronze(self.lake, self.trim_tokens)
+    def _refine(self, landing: Landing) -> str:
+        key = publish_silver(self.lake, landing.rows(self.lake.store), landing.runs[0], self.trim_tokens)
         self.on_served(ALBUMS_SILVER.name)
         return key
 
-    def _build_star(self, catalog_pages: DataFrame) -> dict[str, str]:
-        store = self.lake.store
-        silver = read_silver(store, [store.newest(SILVER_PREFIX)])
-        return write_gold(store, silver, catalog_pages, self.run_time, self.match_year)
+    def _version(self, key: str) -> dict[str, datetime]:
+        return self.lake.store.finished(key)
 
-    def _task(self, name: str, work: Callable[[], Any]) -> Any:
-        """Do `work` unless this run has done it before, and return its recorded outcome."""
-        journal = self.lake.store.under(f"runs/{self.run_time:{RUN_STAMP}}").folder
-        if not journal.exists(f"{name}.done"):
-            journal.write_json(f"{name}.json", self._attempt(name, work))
-            journal.touch(f"{name}.done")
-        return journal.read_json(f"{name}.json")
+    def _task(self, name: str, source: Any, work: Callable[[], Any], redo: bool = False) -> Any:
+        """Do `work` unless this run has finished it from the same `source`, and return its recorded outcome."""
+        folder, file = self.lake.store.folder, f"runs/{self.run_time:{RUN_STAMP}}/{name}.json"
+        record, source = folder.read_record(file), json.dumps([self.run_time, source], default=str)
+        if redo or not record or record["source"] != source:
+            folder.write_json(file, None)
+            record = {"source": source, "outcome": self._attempt(name, work)}
+            folder.write_json(file, record)
+        return record["outcome"]
 
     def _attempt(self, name: str, work: Callable[[], Any]) -> Any:
         for _ in range(self.retries):
             try:
                 return work()
-            except _NothingLanded:
-                raise
             except Exception:
                 log.warning("Task %s failed and is tried again.", name, exc_info=True)
         return work()
 
-
-class _NothingLanded(Exception):
-    """No crawl was sound. The task is not recorded, so the run can be started again after a new crawl."""
-
-    def __init__(self, landing: Landing):
-        self.landing = landing
+    def _report(self, landing: Landing, keys: dict[str, str], failure: str | None = None) -> RunReport:
+        set_aside = {
+            table.name: self.lake.serving.rows_set_aside(table, self.run_time if table.primary_key else landing.runs[0])
+            for table in ALL_TABLES
+            if table.name in keys
+        }
+        report = RunReport(landing, keys, set_aside, failure)
+        self.lake.store.folder.write_json(f"reports/daily/{run_label(self.run_time)}.json", asdict(report))
+        if failure:
+            log.error("The run of %s leaves the served star as it is, because %s.", self.run_time, failure)
+        else:
+            log.info("The run of %s is complete: %s", self.run_time, report)
+        return report
 
 
 def row_counts(lake: Lake, keys: dict[str, str]) -> DataFrame:
@@ -176,7 +200,7 @@ def rehearse_recovery(lake: Lake, bronze: DataFrame, catalog_pages: DataFrame) -
     """Run the newest bronze run's day in three attempts, of which each knows only what the store tells it.
 
     The first stops after silver's serving append, before the task is recorded. The second stops with two of
-    the five gold tables replaced.
+    the five gold tables replaced, which readers don't see until the other three are too.
     """
     run_time = require_newest_run_time(bronze, "bronze")
     for last_table in (ALBUMS_SILVER.name, "dim_album"):

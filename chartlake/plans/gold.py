@@ -16,6 +16,7 @@ from chartlake.plans.catalog import Catalog
 from chartlake.runtime import side_by_side
 from chartlake.serving.tables import STAR_TABLES
 from chartlake.settings import Settings
+from chartlake.sources.layers import gold_publication
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import ALBUM_KEY, of_run, read_newest_run, read_table, require_newest_run_time
 from chartlake.star import Star
@@ -86,33 +87,32 @@ def fact_table(silver: DataFrame, match_year: bool = False) -> DataFrame:
 
 
 def write_gold(
-    store: SnapshotStore, silver: DataFrame, catalog_pages: DataFrame, run_ts: datetime, match_year: bool = False
+    store: SnapshotStore, silver: DataFrame, catalog: Catalog, run_ts: datetime, match_year: bool = False
 ) -> dict[str, str]:
-    """Build the five tables and publish them under one stamp. Returns each table's key."""
-    keys = gold_keys(run_ts)
-    artists, albums, entries, catalog = side_by_side(
+    """Build the five tables and publish them as one set under one stamp. Returns each table's key.
+
+    All ids are assigned and staged in the shared folder first, so a build that fails leaves an earlier set of the
+    same stamp as it was. While the snapshots are written, readers pass that set over.
+    """
+    artists, albums, entries, _ = side_by_side(
         store.spark,
         lambda: artist_dimension(silver),
         lambda: album_keys(silver),
         lambda: entry_dimension(silver),
-        lambda: Catalog.newest(catalog_pages),
-    )
-    side_by_side(
-        store.spark,
-        lambda: store.write(link_facts(silver, albums, entries, match_year), keys["fact_album_parada"]),
-        lambda: store.write(artists, keys["dim_artista"]),
-        lambda: store.write(link_artists(albums, artists), keys["dim_album"]),
-        lambda: store.write(entries, keys["dim_parada"]),
-        lambda: store.write(catalog.charts(), keys["charts_data"]),
         lambda: catalog.report(store),
     )
+    facts = link_facts(silver, albums, entries, match_year)
+    tables = Star(artists, link_artists(albums, artists), entries, catalog.charts(), facts).tables()
+    keys = gold_keys(run_ts)
+    with gold_publication(store, keys):
+        side_by_side(store.spark, *[partial(store.write, rows, keys[name]) for name, rows in tables.items()])
     return keys
 
 
 def serve_gold(
     lake: Lake, keys: Mapping[str, str], run_ts: datetime, on_replaced: Callable[[str], None] = lambda table: None
 ) -> None:
-    """Replace the five serving tables by these snapshots. All are checked and loaded before the first is touched."""
+    """Replace the five serving tables by these snapshots. They change together, and never to an earlier run."""
     tables = Star.stored(lake.store, keys).tables()
     lake.serving.replace({STAR_TABLES[name]: rows for name, rows in tables.items()}, run_ts, on_replaced)
 
@@ -121,9 +121,10 @@ def gold_star_job(spark: SparkSession, data_dir: str, settings: Settings | None
     """Publish and serve the star of the newest silver run. Returns the stored facts with their dimensions."""
     settings = settings or Settings.from_session(spark)
     silver, catalog_pages = (read_table(spark, data_dir, name) for name in ("silver_rows", "catalog_pages"))
-    run_ts = require_newest_run_time(silver, "silver")
+    newest_run = partial(require_newest_run_time, silver, "silver")
+    run_ts, catalog = side_by_side(spark, newest_run, partial(Catalog.newest, catalog_pages))
     lake = open_lake(spark, settings)
-    keys = write_gold(lake.store, of_run(silver, run_ts), catalog_pages, run_ts, settings.match_year)
+    keys = write_gold(lake.store, of_run(silver, run_ts), catalog, run_ts, settings.match_year)
     serve_gold(lake, keys, run_ts)
     star = Star.stored(lake.store, keys)
     star.create_views()

@@ -8,10 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import EXACT_STAMP
 from chartlake.functions.times import moment
 from chartlake.lake import open_store
-from chartlake.operators.dedup import keep_first
+from chartlake.operators.dedup import keep_first, keep_last
 from chartlake.operators.dimensions import Extension, extend_dimension, greatest_key
 from chartlake.operators.joins import lookup
 from chartlake.operators.ordering import number_rows
@@ -20,13 +19,14 @@ from chartlake.plans.silver import ENTRY_KEY
 from chartlake.runtime import side_by_side
 from chartlake.settings import Settings
 from chartlake.sources.snapshots import SnapshotStore
-from chartlake.sources.tables import ALBUM_KEY, of_run, read_newest_run, read_table, run_times
+from chartlake.sources.tables import ALBUM_KEY, of_run, read_newest_run, read_table
 from chartlake.star import Star
 
 CURRENT_SCHEMA = (
     "artista string, album string, ano string, entrada_parada string, posicao string, "
     "first_run_ts timestamp_ntz, last_run_ts timestamp_ntz, runs_seen bigint"
 )
+_COPIES = ("even", "odd")
 
 
 def extend_artists(artists: DataFrame, silver: DataFrame) -> Extension:
@@ -70,37 +70,37 @@ def merge_star(output: SnapshotStore, star: Star, silver: DataFrame) -> DataFram
     return facts.where(F.col("fact_id") > last_fact_id)
 
 
-def merge_run(current: DataFrame, run: DataFrame, run_ts: datetime) -> DataFrame:
-    """Merge one silver run, later than all before it, into the current table with a single shuffle."""
-    stored = current.withColumn("is_stored", F.lit(True))
-    arriving = run.select(*ENTRY_KEY, "posicao", "row_id", F.lit(False).alias("is_stored"))
-    history = {name: F.max(name) for name in ("first_run_ts", "last_run_ts", "runs_seen")}
-    both = stored.unionByName(arriving, allowMissingColumns=True)
-    merged = keep_first(both, ENTRY_KEY, ["is_stored", "row_id"], **history)
-    in_run = ~F.col("is_stored")
-    return merged.select(
-        *ENTRY_KEY,
-        "posicao",
-        F.coalesce("first_run_ts", moment(run_ts)).alias("first_run_ts"),
-        F.when(in_run, moment(run_ts)).otherwise(F.col("last_run_ts")).alias("last_run_ts"),
-        (F.coalesce("runs_seen", F.lit(0)) + in_run.cast("bigint")).alias("runs_seen"),
-    )
+def merge_run(current: DataFrame, run: DataFrame) -> DataFrame:
+    """Merge one silver run that is not yet in the current table, with a single shuffle. Runs may come in any order."""
+    times = {"first_run_ts": F.col("run_ts"), "last_run_ts": F.col("run_ts")}
+    both = current.unionByName(run.withColumns(times).drop("run_ts"), allowMissingColumns=True)
+    in_run = F.isnotnull(F.max("row_id")).cast("bigint")
+    history = {"first_run_ts": F.min("first_run_ts"), "runs_seen": F.nvl(F.max("runs_seen"), F.lit(0)) + in_run}
+    ranked = both.withColumn("precedence", F.bitwise_not("row_id"))
+    return keep_last(ranked, ENTRY_KEY, ["last_run_ts", "precedence"], **history).select(current.columns)
 
 
-def merge_new_runs(versions: SnapshotStore, silver: DataFrame) -> DataFrame:
+def merge_new_runs(store: SnapshotStore, silver: DataFrame) -> DataFrame:
     """Bring the current silver table up to date, run by run, and return it.
 
-    Each merge writes a version named after its run. The newest finished version is thus both the table and
-    the record of how far merging got, and the two cannot disagree after a stop.
+    The table has two copies that take turns: each merge reads one and replaces the other, then notes there which
+    runs it holds. So a stop loses at most one merge, a late run is still merged, and no versions pile up. If a
+    merged run has gained rows, all runs are merged again, provided that `silver` still has them all.
     """
-    newest = list(versions.finished())[-1:]
-    current = versions.read(newest, CURRENT_SCHEMA)
-    merged_until = datetime.strptime(newest[0], EXACT_STAMP) if newest else None
-    for run_ts in run_times(silver):
-        if merged_until is None or run_ts > merged_until:
-            current = versions.write(merge_run(current, of_run(silver, run_ts), run_ts), f"{run_ts:{EXACT_STAMP}}")
-            merged_until = run_ts
-    return current.withColumn("is_current", F.col("last_run_ts") == moment(merged_until))
+    notes = [note for copy in _COPIES if (note := store.read_note(copy))]
+    merges, merged = max(notes, key=lambda note: note[0], default=(0, {}))
+    offered = {str(run_ts): rows for run_ts, rows in sorted(silver.groupBy("run_ts").count().collect())}
+    if any(rows > merged.get(run, rows) for run, rows in offered.items()):
+        if any(rows > offered.get(run, 0) for run, rows in merged.items()):
+            raise ValueError("A merged run has gained rows. Pass all merged runs, so that they can be merged again.")
+        merged = {}
+    current = store.read([_COPIES[merges % 2]] if merged else [], CURRENT_SCHEMA)
+    for run in [run for run in offered if run not in merged]:
+        merges, merged[run] = merges + 1, offered[run]
+        current = store.write(merge_run(current, of_run(silver, datetime.fromisoformat(run))), _COPIES[merges % 2])
+        store.write_note(_COPIES[merges % 2], (merges, merged))
+    newest = max(map(datetime.fromisoformat, merged), default=None)
+    return current.withColumn("is_current", F.col("last_run_ts") == moment(newest))
 
 
 def upsert_dim_artista(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.functions.naming import BRONZE_PREFIX, gold_keys, run_time_of, silver_key
 from chartlake.lake import open_store
+from chartlake.plans.catalog import Catalog
 from chartlake.plans.gold import write_gold
 from chartlake.plans.silver import write_silver
 from chartlake.settings import Settings
-from chartlake.sources.layers import read_bronze, read_silver
+from chartlake.sources.layers import is_published, read_bronze, read_silver
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import read_table
 from chartlake.star import Star
@@ -27,9 +28,10 @@ def refresh_layers(
     silver, run_ts = silver_key(bronze), run_time_of(bronze)
     if _any_outdated(store, [silver], source=bronze):
         write_silver(store, read_bronze(store, [bronze]), [bronze], trim_tokens)
-    if _any_outdated(store, gold_keys(run_ts).values(), source=silver):
-        write_gold(store, read_silver(store, [silver]), catalog_pages, run_ts, match_year)
-    return Star.stored(store, gold_keys(run_ts))
+    gold = gold_keys(run_ts)
+    if not is_published(store, gold) or _any_outdated(store, gold.values(), source=silver):
+        write_gold(store, read_silver(store, [silver]), Catalog.newest(catalog_pages), run_ts, match_year)
+    return Star.stored(store, gold)
 
 
 def refresh_new_snapshots(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

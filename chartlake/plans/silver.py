@@ -1,19 +1,18 @@
 """Silver: one row per album and chart entry."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions.naming import BRONZE_PREFIX, SILVER_PREFIX, bronze_key, silver_key, snapshot_key
+from chartlake.functions.naming import SILVER_PREFIX, bronze_key, silver_key, snapshot_key
 from chartlake.lake import Lake, open_lake, open_store
 from chartlake.operators.dedup import keep_first
-from chartlake.operators.ordering import with_row_order
 from chartlake.operators.reshape import explode_delimited
-from chartlake.plans.bronze import read_bronze
 from chartlake.serving.tables import ALBUMS_SILVER
 from chartlake.settings import Settings
-from chartlake.sources.layers import SILVER_NAMES, read_bronze, read_silver
+from chartlake.sources.layers import SILVER_NAMES, read_silver
 from chartlake.sources.snapshots import SnapshotStore, source_key
 from chartlake.sources.tables import ALBUM_KEY, of_run, read_newest_run, read_table, require_newest_run_time, run_times
 
@@ -42,41 +41,37 @@ def write_silver(
 ) -> list[str]:
     """Publish silver for the rows of these bronze snapshots, replacing what an earlier attempt left.
 
-    The rows are put back into bronze order. That gives gold one number to assign ids by, and keeps an album's
-    rows together, so that they compress well and gold's aggregations reduce them before any shuffle.
+    Gold assigns its ids by one number, `row_id`. It is counted off as the sorted album rows are split, so that the
+    tokens, of which there are many more, are shuffled only once.
     """
-    ordered = with_row_order(normalize(bronze, trim_tokens), ["source_row_id", "token_no", "run_ts"])
-    published = ordered.select(*TEXTS, "row_id", "run_ts", "source_row_id", "token_no")
+    tokens = entry_tokens(bronze.orderBy("row_id", "run_ts"), trim_tokens)
+    numbered = tokens.withColumns({"source_row_id": F.col("row_id"), "row_id": F.monotonically_increasing_id()})
+    firsts = keep_first(numbered, ["run_ts", *ENTRY_KEY], ["row_id"])
+    published = firsts.select(*TEXTS, "row_id", "run_ts", "source_row_id", "token_no")
     keys = [silver_key(key) for key in source_keys]
     store.write_each(published.withColumnsRenamed(SILVER_NAMES), snapshot_key(SILVER_PREFIX, "run_ts"), keys)
     return keys
 
 
-def serve_silver(lake: Lake, rows: DataFrame) -> None:
-    """Append each run to `albums_silver`. Nulls stay null."""
-    lake.serving.append_runs(ALBUMS_SILVER, rows.select("run_ts", *TEXTS).withColumnsRenamed(SILVER_NAMES))
+def serve_silver(lake: Lake, rows: DataFrame, runs: Sequence[datetime] = ()) -> None:
+    """Append each run to `albums_silver`. Nulls stay null. `runs` may have no rows."""
+    lake.serving.append_runs(ALBUMS_SILVER, rows.select("run_ts", *TEXTS).withColumnsRenamed(SILVER_NAMES), runs)
 
 
-def publish_silver(lake: Lake, bronze: DataFrame, source: str, trim_tokens: bool = False) -> str:
-    """Store, then serve, the silver of the bronze snapshot named `source`. Returns the silver key."""
-    [key] = write_silver(lake.store, bronze, [source], trim_tokens)
-    serve_silver(lake, read_silver(lake.store, [key]))
+def publish_silver(lake: Lake, bronze: DataFrame, run_ts: datetime, trim_tokens: bool = False) -> str:
+    """Store, then serve, the silver of one bronze run. Returns the silver key."""
+    [key] = write_silver(lake.store, of_run(bronze, run_ts), [bronze_key(run_ts)], trim_tokens)
+    serve_silver(lake, read_silver(lake.store, [key]), [run_ts])
     return key
 
 
-def refine_newest_bronze(lake: Lake, trim_tokens: bool = False) -> str:
-    """Publish silver from the newest finished bronze snapshot, whatever else has been written since."""
-    source = lake.store.newest(BRONZE_PREFIX)
-    return publish_silver(lake, read_bronze(lake.store, [source]), source, trim_tokens)
-
-
 def silver_normalize_job(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish and serve silver for the newest bronze run. Returns the rows as stored."""
     settings = settings or Settings.from_session(spark)
     bronze = read_table(spark, data_dir, "bronze_rows")
     run_ts = require_newest_run_time(bronze, "bronze")
     lake = open_lake(spark, settings)
-    key = publish_silver(lake, of_run(bronze, run_ts), bronze_key(run_ts), settings.trim_tokens)
+    key = publish_silver(lake, bronze, run_ts, settings.trim_tokens)
     return read_silver(lake.store, [key]).select(*TEXTS, "source_row_id", "token_no")
 
 

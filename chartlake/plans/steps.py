@@ -11,8 +11,8 @@ from chartlake.operators.reshape import split_to_columns, unpivot_slots
 from chartlake.plans.gold import album_members, link_albums, link_entries
 from chartlake.plans.silver import ENTRY_KEY
 from chartlake.runtime import write_scratch
-from chartlake.sources.html_tables import TableLayout, explode_records, parse_records
-from chartlake.sources.site import ALBUM_LIST, CHART_LIST, PAGE_KEY, counted_fetches, delivered_fetches, year_manifest
+from chartlake.sources.html_tables import TableLayout, explode_records
+from chartlake.sources.site import ALBUM_LIST, CHART_LIST, PAGE_KEY, counted_fetches, delivered_records, year_manifest
 from chartlake.sources.tables import ALBUM_KEY, read_table
 from chartlake.sources.web import is_fatal, is_ok
 
@@ -102,5 +102,5 @@ def served_entry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(pages: DataFrame, layout: TableLayout) -> DataFrame:
-    records = explode_records(parse_records(delivered_fetches(pages), layout))
+    records = explode_records(delivered_records(pages, layout))
     return records.withColumn("missing_cells", layout.missing_cells())

@@ -22,17 +22,8 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("chartlake").config(map={**TUNING, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """The streams never forget a key, so at scale their state belongs in RocksDB and not on the heap."""
-    spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
-    spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")

@@ -24,6 +24,9 @@ class Settings:
     site_url: base address of the ranking site. Unset, crawls replay recorded answers.
     site_connections: most requests that the site gets at a time.
     files_per_batch: most files that a stream takes into one batch. Unset, it takes all that have arrived.
+    state_partitions: partitions of a new stream's state. Unset, the session's own number of shuffle partitions
+        applies, or one per core if it sets none.
+    state_on_disk: keep stream state in RocksDB. The streams never forget a key, so the heap suits trials only.
     trim_tokens: strip each token in silver, so that 'UK 2' and ' UK 2' are one entry.
     match_year: link a fact only to the album of its own year, not to its title in every year.
     """
@@ -37,6 +40,8 @@ class Settings:
     site_url: str | None = None
     site_connections: int = 16
     files_per_batch: int | None = None
+    state_partitions: int | None = None
+    state_on_disk: bool = True
     trim_tokens: bool = False
     match_year: bool = False
 
@@ -74,6 +79,8 @@ _SESSION_OPTIONS: dict[str, tuple[str, Callable[[str], Any]]] = {
     "site_url": ("site.url", str),
     "site_connections": ("site.connections", int),
     "files_per_batch": ("filesPerBatch", int),
+    "state_partitions": ("state.partitions", int),
+    "state_on_disk": ("state.onDisk", _parse_switch),
     "trim_tokens": ("trimTokens", _parse_switch),
     "match_year": ("matchYear", _parse_switch),
 }

@@ -39,8 +39,8 @@ class Folder:
 
     def marked_folders(self, prefix: str, marker: str) -> dict[str, datetime]:
         """The subfolders that start with `prefix` and hold `marker`, each with the marker's time."""
-        markers = self._matching(prefix, f"*/{marker}")
-        return {status.getPath().getParent().getName(): _modified_at(status) for status in markers}
+        markers, depth = self._matching(prefix, f"*/{marker}"), marker.count("/") + 2
+        return {status.getPath().toString().split("/")[-depth]: _modified_at(status) for status in markers}
 
     def files(self, prefix: str, extension: str) -> dict[str, datetime]:
         """The plain files that start with `prefix` and end in `extension`, each with its time."""
@@ -54,6 +54,13 @@ class Folder:
         with closing(self._system.open(self._hadoop_path(name))) as stream:
             return json.loads(stream.readAllBytes())
 
+    def read_record(self, name: str) -> Any:
+        """Like `read_json`, but None if the file is missing or its writer stopped halfway."""
+        try:
+            return self.read_json(name) if self.exists(name) else None
+        except ValueError:
+            return None
+
     def write_json(self, name: str, value: Any) -> None:
         with closing(self._system.create(self._hadoop_path(name))) as stream:
             stream.write(bytearray(json.dumps(value, default=str).encode()))

@@ -1,10 +1,11 @@
 """The three layers as they lie in a snapshot store, and how to read them back."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from chartlake.functions.naming import GOLD_TABLES, gold_prefix
+from chartlake.functions.naming import EXTENSION, GOLD_TABLES, gold_prefix
 from chartlake.sources.site import CHART_LIST
 from chartlake.sources.snapshots import NothingToRead, SnapshotStore
 
@@ -38,7 +39,7 @@ def read_bronze(store: SnapshotStore, keys: Sequence[str]) -> DataFrame:
 
     `row_id` keeps a run's order of scraping, which later picks surviving duplicates and assigns every id.
     """
-    return _read_layer(store, keys, BRONZE_NAMES, "page_year int, page_no bigint, row_no int")
+    return _read_layer(store, keys, BRONZE_NAMES, "page_year int, page_no bigint, row_no int, origin string")
 
 
 def read_silver(store: SnapshotStore, keys: Sequence[str]) -> DataFrame:
@@ -54,14 +55,33 @@ def read_gold(store: SnapshotStore, keys: Mapping[str, str], table: str) -> Data
     return store.read([keys[table]], GOLD_SCHEMAS[table])
 
 
+@contextmanager
+def gold_publication(store: SnapshotStore, keys: Mapping[str, str]) -> Iterator[None]:
+    """Hide a set of gold snapshots from readers while it is written, and show it again only if all went well."""
+    store.folder.write_json(_set_marker(keys), False)
+    yield
+    store.folder.write_json(_set_marker(keys), True)
+
+
+def is_published(store: SnapshotStore, keys: Mapping[str, str]) -> bool:
+    """Whether five gold snapshots belong together: their set is marked, or each was uploaded as a single file."""
+    return bool(store.folder.read_record(_set_marker(keys))) or all(map(store.folder.is_file, keys.values()))
+
+
 def newest_gold_keys(store: SnapshotStore) -> dict[str, str]:
-    """The keys of the latest stamp that all five tables have. Ids hold only within one, so none are mixed."""
+    """The keys of the latest published set of all five tables. Ids hold only within one, so none are mixed."""
     prefixes = {table: gold_prefix(table) for table in GOLD_TABLES}
     endings = [{key.removeprefix(prefix) for key in store.finished(prefix)} for prefix in prefixes.values()]
-    complete = set.intersection(*endings)
-    if not complete:
-        raise NothingToRead(f"There is no complete set of gold snapshots in {store.folder.uri}.")
-    return {table: prefix + max(complete) for table, prefix in prefixes.items()}
+    for ending in sorted(set.intersection(*endings), reverse=True):
+        keys = {table: prefix + ending for table, prefix in prefixes.items()}
+        if is_published(store, keys):
+            return keys
+    raise NothingToRead(f"There is no complete set of gold snapshots in {store.folder.uri}.")
+
+
+def _set_marker(keys: Mapping[str, str]) -> str:
+    stamp = keys[GOLD_TABLES[0]].removeprefix(gold_prefix(GOLD_TABLES[0])).removesuffix(EXTENSION)
+    return f"published/{stamp}.json"
 
 
 def _read_layer(store: SnapshotStore, keys: Sequence[str], names: Mapping[str, str], origin: str) -> DataFrame:

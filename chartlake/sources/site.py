@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedup import keep_last
+from chartlake.runtime import write_scratch
 from chartlake.sources.html_tables import TableLayout, parse_records
-from chartlake.sources.web import is_ok
+from chartlake.sources.web import fetch_outcome, is_ok
 
 # The address under which recorded pages are kept. Live crawls take the real one from the settings.
 RECORDED_SITE = "https://rankings.example/music/"
@@ -54,16 +55,43 @@ def parse_attempts(pages: DataFrame) -> DataFrame:
     Bodies are parsed by the task that reads them, so that the bulk of the input never enters a shuffle.
     A failed attempt has no records, whatever its body holds.
     """
-    attempts = pages.withColumn("html", F.when(is_ok(), F.col("html"))).drop("fetched_at")
+    attempts = pages.withColumn("html", F.when(is_ok(), F.col("html")))
     counts = {"album_rows": F.size("records"), "incomplete_rows": ALBUM_LIST.incomplete_records()}
     return parse_records(attempts, ALBUM_LIST).withColumns(counts)
 
 
 def counted_fetches(attempts: DataFrame) -> DataFrame:
     """Each run's last attempt at each page, even if an earlier one went better, and whether it was `retried`."""
-    return keep_last(attempts, ["run_ts", *PAGE_KEY], ["fetch_id"], retried=F.min("fetch_id") < F.max("fetch_id"))
+    # The second column keeps the row of an unanswered request, which has no id, from being passed over.
+    order, retried = ["fetch_id", "run_ts"], F.min("fetch_id") < F.max("fetch_id")
+    return keep_last(attempts, ["run_ts", *PAGE_KEY], order, retried=retried)
 
 
-def delivered_fetches(pages: DataFrame, *columns: str) -> DataFrame:
-    """Every successful fetch once, however often it was delivered: `fetch_id`, `columns` and `html`."""
-    return pages.where(is_ok()).select("fetch_id", *columns, "html").dropDuplicates(["fetch_id"])
+def page_state() -> Column:
+    """For a parsed attempt: its `fetch_outcome` unless that is 'ok', and else 'empty', 'incomplete' or 'sound'."""
+    return (
+        F.when(fetch_outcome() != "ok", fetch_outcome())
+        .when(F.col("album_rows") == 0, "empty")
+        .when(F.col("incomplete_rows") > 0, "incomplete")
+        .otherwise("sound")
+    )
+
+
+def delivered_records(pages: DataFrame, layout: TableLayout, *columns: str) -> DataFrame:
+    """Every successful fetch once, however often it was delivered: `fetch_id`, `columns` and `records`.
+
+    Pages are parsed first, so only their records are shuffled.
+    """
+    fetches = pages.where(is_ok()).select("fetch_id", *columns, "html")
+    return parse_records(fetches, layout).dropDuplicates(["fetch_id"])
+
+
+def delivered_fetches(pages: DataFrame) -> DataFrame:
+    """The `fetch_id` and `html` of every successful fetch, once, for parsers whose output is as large as the page.
+
+    Repeated deliveries are found from the ids alone. All other bodies stay in the task that reads them.
+    """
+    fetches = pages.where(is_ok()).select("fetch_id", "html")
+    repeated = write_scratch(fetches.groupBy("fetch_id").count().where(F.col("count") > 1).select("fetch_id"))
+    copies = fetches.join(repeated, "fetch_id", "semi")
+    return fetches.join(repeated, "fetch_id", "anti").union(copies.dropDuplicates(["fetch_id"]))

@@ -8,6 +8,7 @@ import itertools
 import time
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from chartlake.sources.folders import Folder
 LISTING_SCHEMA = "object_key string, bucket_name string, modified_at timestamp_ntz, size_bytes bigint"
 
 _MARKER = "_SUCCESS"
+_NOTE = "_note.json"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -63,6 +65,13 @@ class SnapshotStore:
         self.folder.touch(f"{key}/{_MARKER}")
         return self.folder.modified_at(f"{key}/{_MARKER}")
 
+    def write_note(self, key: str, note: Any) -> None:
+        """Attach a small value to a finished snapshot. It goes when the snapshot is replaced."""
+        self.folder.write_json(f"{key}/{_NOTE}", note)
+
+    def read_note(self, key: str) -> Any:
+        return None if self.folder.is_file(key) else self.folder.read_record(f"{key}/{_NOTE}")
+
     def next_version(self) -> str:
         """In a store that holds the numbered versions of one table: the key after the last finished one."""
         return f"{int(max(self.finished(), default=0)) + 1:08d}"

@@ -1,7 +1,7 @@
 """Streaming sources and sinks that neither lose nor double a row when a batch is replayed."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from chartlake.lake import open_store
 from chartlake.operators.dedup import keep_last
-from chartlake.runtime import is_local
+from chartlake.runtime import session_options
 from chartlake.settings import Settings
 from chartlake.sources.folders import Folder
 from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import SCHEMAS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, settings: Settings | None = None) -> DataFrame:
@@ -51,23 +57,49 @@ def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return drop_nearby_repeats(stream, keys).dropDuplicates(list(keys))
 
 
-def append_to_table(stream: DataFrame, job: SnapshotStore, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append through Spark's file sink, whose log makes each batch count once. Returns the whole table."""
-    path = job.folder.path("table")
-    _drain(stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), job)
-    return job.spark.read.schema(stream.schema).parquet(path)
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream's checkpoint and table. Each sink works through all that has arrived since the checkpoint, and stops."""
 
+    store: SnapshotStore
+    settings: Settings
 
-def upsert_into_table(stream: DataFrame, job: SnapshotStore, keys: Sequence[str]) -> DataFrame:
-    """Store the rows of a streaming aggregate that each batch changes. Returns the whole table."""
-    table = KeyedTable(job.under("table"), keys, stream.schema)
-    _drain(stream.writeStream.outputMode("update").foreachBatch(table.upsert), job)
-    return table.read()
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, settings: Settings | None = None) -> "StreamJob":
+        settings = settings or Settings.from_session(spark)
+        return cls(open_store(spark, settings).under(f"streams/{name}"), settings)
 
+    def append(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append through Spark's file sink, whose log makes each batch count once. Returns the whole table."""
+        path = self.store.folder.path("table")
+        self._drain(stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        return self.store.spark.read.schema(stream.schema).parquet(path)
 
-def for_each_batch(stream: DataFrame, job: SnapshotStore, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch to `handle`, which sees a batch again if the job stopped before it was recorded."""
-    _drain(stream.writeStream.foreachBatch(handle), job)
+    def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store the rows of a streaming aggregate that each batch changes. Returns the whole table."""
+        table = KeyedTable(self.store.under("table"), keys, stream.schema)
+        self._drain(stream.writeStream.outputMode("update").foreachBatch(table.upsert))
+        return table.read()
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch to `handle`, which sees a batch again if the job stopped before it was recorded."""
+        self._drain(stream.writeStream.foreachBatch(handle))
+
+    def _drain(self, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.store.folder.path("checkpoint")).trigger(availableNow=True)
+        with session_options(self.store.spark, self._state_options()):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _state_options(self) -> dict[str, str]:
+        """A stream keeps these from its first start. Every batch commits files for each state partition."""
+        spark = self.store.spark
+        by_default = spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        partitions = {_SHUFFLE_PARTITIONS: str(self.settings.state_partitions or by_default)}
+        return partitions | _STATE_ON_DISK if self.settings.state_on_disk else partitions
 
 
 class KeyedTable:
@@ -102,28 +134,3 @@ class KeyedTable:
     def _merge(self, parts: Sequence[str]) -> DataFrame:
         rows = self.parts.read(parts, self.schema)
         return keep_last(rows, self.keys, ["batch_id"]) if len(parts) > 1 else rows
-
-
-def _drain(writer: DataStreamWriter, job: SnapshotStore) -> None:
-    """Work through all that has arrived since the job's checkpoint, and stop."""
-    with _fitting_state_partitions(job.spark):
-        query = writer.option("checkpointLocation", job.folder.path("checkpoint")).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """In a local session, give a stream that starts now no more partitions than there are cores.
-
-    Every batch commits state files for each shuffle partition, and adaptive execution cannot merge those.
-    """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    if is_local(spark):
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

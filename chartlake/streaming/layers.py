@@ -11,9 +11,10 @@ from chartlake.functions.text import ascii_number, strip_whitespace
 from chartlake.lake import open_store
 from chartlake.operators.joins import lookup
 from chartlake.plans import bronze
+from chartlake.plans.catalog import Catalog
 from chartlake.plans.gold import ALBUM_NAMES, write_gold
 from chartlake.plans.silver import write_silver
-from chartlake.runtime import write_scratch
+from chartlake.runtime import side_by_side, write_scratch
 from chartlake.settings import Settings
 from chartlake.sources.html_tables import explode_records, parse_records
 from chartlake.sources.layers import read_silver
@@ -22,21 +23,15 @@ from chartlake.sources.snapshots import SnapshotStore
 from chartlake.sources.tables import ALBUM_KEY, SCHEMAS, newest_run_time, of_run, read_table
 from chartlake.sources.web import is_ok
 from chartlake.star import Star
-from chartlake.streaming.feeds import (
-    append_to_table,
-    drop_nearby_repeats,
-    for_each_batch,
-    once_each,
-    stream_table,
-    upsert_into_table,
-)
+from chartlake.streaming.feeds import StreamJob, drop_nearby_repeats, once_each, stream_table
 
 ITEM_KEY = (*ALBUM_KEY, "entry_text")
+_BUILT_FROM = "built_from.json"
 
 
 @dataclass(frozen=True)
 class GoldRefresh:
-    """Handles a batch of bronze rows: keeps those of the newest run seen so far, and rebuilds from that run.
+    """Keeps the pieces of the newest bronze run seen so far, and rebuilds the star when it is behind them.
 
     Ids depend on all rows of a run, so the star is rebuilt, not extended. Every name written follows from the
     run and the batch, so a replayed batch leaves the same outputs. A batch of older runs writes nothing.
@@ -48,26 +43,28 @@ class GoldRefresh:
     trim_tokens: bool = False
     match_year: bool = False
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_ts = newest_run_time(batch)
-        if run_ts is None:
-            return
-        stamp = run_ts.strftime(EXACT_STAMP)
-        piece = f"{stamp}-{batch_id:012d}"
-        if piece < max(self.received.finished(), default=piece):
-            return
-        self.received.write(of_run(batch, run_ts), piece)
-        rows = self.received.read(list(self.received.finished(stamp)), SCHEMAS["bronze_rows"])
-        silver_keys = write_silver(self.store, rows, [bronze_key(run_ts)], self.trim_tokens)
-        write_gold(self.store, read_silver(self.store, silver_keys), self.catalog_pages, run_ts, self.match_year)
-
-    def star(self) -> Star:
-        """The star of the newest run received, which is empty until a row has arrived."""
-        newest = max(self.received.finished(), default=None)
-        if newest is None:
+    def receive(self, batch: DataFrame, batch_id: int) -> None:
+        if run_ts := newest_run_time(batch):
+            piece = f"{run_ts:{EXACT_STAMP}}-{batch_id:012d}"
+            if piece >= max(self.received.finished(), default=piece):
+                self.received.write(of_run(batch, run_ts), piece)
+
+    def catch_up(self) -> Star:
+        """The star of the newest run received, built once however many pieces came. Empty until a row has arrived."""
+        stamp, _, _ = max(self.received.finished(), default="").partition("-")
+        if not stamp:
             return Star.empty(self.store.spark)
-        stamp, _, _ = newest.partition("-")
-        return Star.stored(self.store, gold_keys(datetime.strptime(stamp, EXACT_STAMP)))
+        run_ts, pieces = datetime.strptime(stamp, EXACT_STAMP), list(self.received.finished(stamp))
+        if self.received.folder.read_record(_BUILT_FROM) != pieces:
+            rows = self.received.read(pieces, SCHEMAS["bronze_rows"])
+            silver_keys, catalog = side_by_side(
+                self.store.spark,
+                lambda: write_silver(self.store, rows, [bronze_key(run_ts)], self.trim_tokens),
+                lambda: Catalog.newest(self.catalog_pages),
+            )
+            write_gold(self.store, read_silver(self.store, silver_keys), catalog, run_ts, self.match_year)
+            self.received.folder.write_json(_BUILT_FROM, pieces)
+        return Star.stored(self.store, gold_keys(run_ts))
 
 
 def known_items(star: Star) -> DataFrame:
@@ -104,8 +101,8 @@ def stream_pages_to_bronze(spark: SparkSession, data_dir: str, settings: Setting
     pages = stream_table(spark, data_dir, "album_pages", settings).where(is_ok())
     parsed = parse_records(pages.select("fetch_id", "run_ts", "page_year", "html"), ALBUM_LIST)
     rows = explode_records(once_each(parsed, ["fetch_id"])).withColumn("missing_cells", ALBUM_LIST.missing_cells())
-    job = open_store(spark, settings).under("streams/bronze")
-    table = append_to_table(rows.withColumn("quarantined", F.col("missing_cells") != ""), job, ["quarantined"])
+    job = StreamJob.named(spark, "bronze", settings)
+    table = job.append(rows.withColumn("quarantined", F.col("missing_cells") != ""), ["quarantined"])
     return table.where(~F.col("quarantined")).select("fetch_id", "row_no", "run_ts", "page_year", *bronze.TEXTS)
 
 
@@ -115,18 +112,18 @@ def stream_refresh_gold(spark: SparkSession, data_dir: str, settings: Settings |
     store = open_store(spark, settings)
     job, catalog_pages = store.under("streams/gold"), read_table(spark, data_dir, "catalog_pages")
     refresh = GoldRefresh(store, job.under("received"), catalog_pages, settings.trim_tokens, settings.match_year)
-    for_each_batch(stream_table(spark, data_dir, "bronze_rows", settings), job, refresh)
-    return refresh.star().facts
+    StreamJob(job, settings).for_each_batch(stream_table(spark, data_dir, "bronze_rows", settings), refresh.receive)
+    return refresh.catch_up().facts
 
 
 def stream_new_chart_entries(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Feed out each album's chart entry once, when silver first brings one that the served star lacks."""
     known = write_scratch(known_items(Star.served(spark, data_dir)))
     items = unknown_items(stream_table(spark, data_dir, "silver_rows", settings), known)
-    return append_to_table(items, open_store(spark, settings).under("streams/new_entries"))
+    return StreamJob.named(spark, "new_entries", settings).append(items)
 
 
 def stream_album_state(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Maintain every album's latest position and entry list while bronze rows arrive in any order."""
     states = album_states(stream_table(spark, data_dir, "bronze_rows", settings))
-    return upsert_into_table(states, open_store(spark, settings).under("streams/album_state"), ALBUM_KEY)
+    return StreamJob.named(spark, "album_state", settings).upsert(states, ALBUM_KEY)

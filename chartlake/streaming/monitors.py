@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.naming import BRONZE_PREFIX, SILVER_PREFIX, source_of
 from chartlake.functions.times import seconds_between, time_slot
-from chartlake.lake import open_store
 from chartlake.settings import Settings
 from chartlake.sources.web import fetch_outcome
-from chartlake.streaming.feeds import append_to_table, once_each, stream_table, upsert_into_table
+from chartlake.streaming.feeds import StreamJob, once_each, stream_table
 
 
 def fetch_health(pages: DataFrame, period: str = "10 minutes") -> DataFrame:
@@ -46,10 +45,10 @@ def handoffs(listing: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Watch a crawl: requests and failures per ten minutes. A late row counts in its own window."""
     windows = fetch_health(stream_table(spark, data_dir, "album_pages", settings))
-    return upsert_into_table(windows, open_store(spark, settings).under("streams/fetch_health"), ["window_start"])
+    return StreamJob.named(spark, "fetch_health", settings).upsert(windows, ["window_start"])
 
 
 def stream_layer_handoff(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Watch the delay between bronze and silver. A pair appears once, whichever write is listed first."""
     pairs = handoffs(stream_table(spark, data_dir, "bucket_objects", settings))
-    return append_to_table(pairs, open_store(spark, settings).under("streams/handoffs"))
+    return StreamJob.named(spark, "handoffs", settings).append(pairs)

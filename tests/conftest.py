@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
+from chartlake.serving.jdbc import in_process_database
 from chartlake.session import build_session
 from chartlake.sources.snapshots import SnapshotStore
 from tests.support.made_up import odd_tables, write_tables
@@ -34,6 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -57,6 +60,16 @@ def store(spark, tmp_path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=["database", "parquet"])
+def serving_url(request, spark) -> Iterator[str | None]:
+    """A database that lasts for the whole test, and then none, which gives Parquet serving tables."""
+    if request.param == "parquet":
+        yield None
+        return
+    with in_process_database(spark) as database:
+        yield database.url
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session options for one test."""

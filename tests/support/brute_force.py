@@ -118,8 +118,34 @@ def lands(crawl: list) -> bool:
     return all(page.error in (None, "ssl") for page in crawl) and all(None not in row for row in scraped(crawl))
 
 
+def page_state(page) -> str:
+    if page is None:
+        return "unanswered"
+    rows = album_rows(page.html)
+    problems = {
+        "fatal": page.error not in (None, "ssl"),
+        "skipped": page.status != 200,
+        "empty": not rows,
+        "incomplete": any(None in row for row in rows),
+    }
+    return next(filter(problems.get, problems), "sound")
+
+
+def repaired_crawls(pages: list) -> dict[datetime, dict[tuple, tuple]]:
+    """For each run and each page known by then: its first answer and the kept one, which may be None."""
+    runs, known = {}, set()
+    for run_ts in sorted({page.run_ts for page in pages}):
+        fetches = sorted((page for page in pages if page.run_ts == run_ts), key=lambda page: page.fetch_id)
+        first, last = ({(page.page_year, page.page_no): page for page in order} for order in (fetches[::-1], fetches))
+        known |= set(last)
+        kept = {key: (first if page_state(first.get(key)) == "sound" else last).get(key) for key in sorted(known)}
+        runs[run_ts] = {key: (first.get(key), page) for key, page in kept.items()}
+    return runs
+
+
 def charts_data(catalog_pages: list) -> list[tuple]:
-    page = max(catalog_pages, key=lambda page: (page.run_ts, page.fetch_id))
+    counted = {page.run_ts: page for page in sorted(catalog_pages, key=lambda page: page.fetch_id)}
+    page = counted[max(run_ts for run_ts, page in counted.items() if page.error in (None, "ssl"))]
     complete = [row for row in chart_rows(page.html) if None not in row and page.status == 200]
     return [(chart_id, *row) for chart_id, row in enumerate(complete, 1)]
 

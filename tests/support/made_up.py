@@ -85,6 +85,12 @@ def catalog_page(rows: Sequence[Sequence]) -> str:
     return html_table("chartlist", CHART_CELLS, rows)
 
 
+def artist_fetch(fetch_id: int, run_ts: datetime, artist: str | None, page_no: int = 1, error: str = "") -> tuple:
+    """A row of `album_pages`: a page with one album of this artist, or a connection error."""
+    answer = (None, error, None) if error else (200, None, album_page([("1", artist, "Hits", "1951", "US 1")]))
+    return fetch_id, run_ts, 1951, page_no, f"{SITE}ay1951.htm?page={page_no}", run_ts, *answer
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All ten tables. In most, one key holds about a third of the rows."""
     maker = _Maker(seed)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.plans import bronze, daily, gold, silver
-from chartlake.plans.catalog import chart_catalog_job
+from chartlake.plans.catalog import Catalog, chart_catalog_job
 from chartlake.plans.exports import typed_album_rows
 from chartlake.plans.steps import entry_columns
 from chartlake.settings import Settings
@@ -55,7 +55,7 @@ def test_six_rows_become_the_expected_star(spark, six_rows, store, like_a_cluste
         ("1", "Béla", "Hits", "1953", ""),
     ]
 
-    gold.write_gold(store, rows, read_table(spark, six_rows, "catalog_pages"), RUN)
+    gold.write_gold(store, rows, Catalog.newest(read_table(spark, six_rows, "catalog_pages")), RUN)
     star = Star.newest(store)
     assert_same_rows(star.artists, [(1, "Ana"), (2, "Béla"), (3, "Cy")])
     assert sorted(rows_of(star.albums)) == [
@@ -150,3 +150,12 @@ def test_an_unusable_catalogue_is_reported_and_published_empty(spark, tmp_path,
         chart_catalog_job(spark, write_tables(tmp_path, {"catalog_pages": pages}), Settings(store.folder.uri))
     assert message in caplog.text
     assert stored(store, "gold_charts_data_20240102000000.parquet").isEmpty()
+
+
+def test_a_connection_error_keeps_the_earlier_catalogue(spark, tmp_path, store, caplog):
+    answers = [(RUN, None, "abcdefg"), (RUNS[2], None, "hijklmn"), (RUNS[2], "timeout", "opqrstu")]
+    pages = [(n, run, "url", run, 200, error, catalog_page([row])) for n, (run, error, row) in enumerate(answers)]
+    charts = chart_catalog_job(spark, write_tables(tmp_path, {"catalog_pages": pages}), Settings(store.folder.uri))
+    assert rows_of(charts) == [(1, *"abcdefg")]
+    assert list(store.finished()) == ["gold_charts_data_20240102000000.parquet"]
+    assert f"{RUNS[2]} failed (timeout)" in caplog.text

@@ -8,9 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.audits.crawls import crawl_refetch_plan
+from chartlake.audits.crawls import crawl_refetch_plan, html_table_cells
 from chartlake.operators.dedup import first_seen
-from chartlake.plans import bronze, exports, gold, silver
+from chartlake.plans import bronze, exports, gold, silver, steps
 from chartlake.sources.layers import read_silver
 from chartlake.sources.tables import read_newest_run, read_table
 from tests.support.plans import FAULTS, faults_of, plan_of
@@ -63,18 +63,42 @@ def test_the_refetch_plan_reads_bodies_of_the_newest_crawl_only(spark, odd_dir):
     assert len(scans) == 1 and "EqualTo(run_ts" in scans[0]
 
 
-def test_a_hot_title_is_split_over_tasks_when_albums_are_looked_up(spark, configure):
+@pytest.mark.parametrize("job", [html_table_cells, steps.extract_album_rows])
+def test_pages_that_were_delivered_once_reach_the_parser_without_a_shuffle(spark, odd_dir, job):
+    _, below_parser = plan_of(job(spark, odd_dir)).split("MapInArrow")
+    path_to_first_scan, _, scan = below_parser.partition("FileScan")
+    assert "Exchange" not in path_to_first_scan and "html:string" in scan.splitlines()[0]
+
+
+def test_silver_shuffles_its_tokens_once(spark, odd_dir, store, executed_plans):
+    silver.write_silver(store, read_newest_run(spark, odd_dir, "bronze_rows"), ["source"])
+    assert executed_plans[-1].split("Generate")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("link", "dimension", "key"),
+    [
+        (gold.link_albums, ["artista", "album"], "album_id"),
+        (gold.link_entries, ["entrada_parada"], "parada_id"),
+        (gold.link_artists, ["nome_artista"], "artista_id"),
+    ],
+)
+def test_a_hot_key_is_split_over_tasks_without_the_tuned_session(spark, configure, link, dimension, key):
     configure(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            # Only the sizes are scaled down to those of a test.
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    title = F.when(F.col("row_id") % 3 == 0, "Hits").otherwise((F.col("row_id") % 5000).cast("string"))
-    rows = spark.range(300_000, numPartitions=8).toDF("row_id").withColumns({"artista": F.lit("Ana"), "album": title})
-    albums = first_seen(rows, ["artista", "album"]).withColumnRenamed("row_id", "album_id")
-    totals = gold.link_albums(rows, albums).agg(F.count("album_id"), F.max("row_id"))
-    assert totals.collect() == [(300_000, 299_999)]
+    text = F.when(F.col("row_id") % 3 == 0, "Hot").otherwise((F.col("row_id") % 5000).cast("string"))
+    rows = spark.range(300_000, numPartitions=8).toDF("row_id")
+    members = first_seen(rows.withColumns(dict.fromkeys(dimension, text)), dimension).withColumnRenamed("row_id", key)
+    rows = rows.withColumns(dict.fromkeys(silver.ENTRY_KEY, text))
+    linked = link(rows.withColumnRenamed("row_id", "album_id") if key == "artista_id" else rows, members)
+    totals = linked.agg(F.count(key), F.max(F.xxhash64(*linked.columns)))
+    assert totals.collect()[0][0] == 300_000
     assert "skew=true" in plan_of(totals)

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from chartlake.runtime import small_table
-from chartlake.session import keep_state_on_disk
 from chartlake.settings import Settings
 from chartlake.specs import spec_of
 from chartlake.streaming import layers, monitors
 from chartlake.streaming.feeds import KeyedTable
 from tests.support import brute_force as brute
+from tests.support.calls import count_calls
 from tests.support.compare import assert_matches_sql, assert_same_rows, load
 from tests.support.made_up import arrow_table, odd_tables
 
@@ -68,19 +68,27 @@ def test_pages_are_landed_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
     assert_same_rows(table.where("quarantined = 'true'").select(landed.columns), [row for row in rows if None in row])
 
 
-def test_state_can_be_kept_on_disk(spark, odd_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    keep_state_on_disk(session)
-    assert_matches_sql(layers.stream_album_state(session, odd_dir), spec_of(layers.stream_album_state), odd_dir)
+@pytest.mark.parametrize(("on_disk", "state_file"), [(True, "1.changelog"), (False, "1.delta")])
+def test_the_settings_decide_how_state_is_kept(spark, odd_dir, store, on_disk, state_file):
+    settings = Settings(store.folder.uri, state_partitions=3, state_on_disk=on_disk)
+    assert_matches_sql(layers.stream_album_state(spark, odd_dir, settings), spec_of(layers.stream_album_state), odd_dir)
+    assert len(list(Path(store.folder.uri).glob(f"streams/album_state/checkpoint/state/0/*/{state_file}"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
-def test_a_local_stream_keeps_one_state_store_per_core(spark, odd_dir, store, configure):
-    configure({"spark.sql.shuffle.partitions": "5000"})
-    layers.stream_album_state(spark, odd_dir, Settings(store.folder.uri))
-    partitions = Path(store.folder.uri).glob("streams/album_state/checkpoint/state/0/[0-9]*")
-    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_three_pieces_cause_one_build_which_a_restart_makes_up_for(spark, odd_dir, tmp_path, monkeypatch):
+    tables, arrivals = odd_tables(), tmp_path / "bronze_rows.parquet"
+    arrivals.mkdir()
+    for piece in range(3):
+        pq.write_table(arrow_table("bronze_rows", tables["bronze_rows"][piece::3]), arrivals / f"{piece}.parquet")
+    pq.write_table(arrow_table("catalog_pages", []), tmp_path / "catalog_pages.parquet")
+    settings = Settings(str(tmp_path / "lake"), files_per_batch=1)
+    calls = count_calls(monkeypatch, layers, "write_gold", failures=1)
+    with pytest.raises(OSError):
+        layers.stream_refresh_gold(spark, str(tmp_path), settings)
+    facts = layers.stream_refresh_gold(spark, str(tmp_path), settings)
+    assert_matches_sql(facts, spec_of(layers.stream_refresh_gold), odd_dir)
+    assert calls["write_gold"] == 2
 
 
 def test_a_start_without_new_input_writes_nothing(spark, odd_dir, store):

@@ -5,6 +5,7 @@ import pytest
 from chartlake.analytics.albums import star_album_entries
 from chartlake.audits.buckets import snapshot_lineage_audit
 from chartlake.functions.naming import bronze_key
+from chartlake.plans.catalog import Catalog
 from chartlake.plans.gold import build_dim_album, write_gold
 from chartlake.plans.history import archive_runs, bronze_snapshot_diff, scan_latest_snapshot
 from chartlake.plans.silver import silver_backfill
@@ -25,7 +26,7 @@ def root(spark, odd_dir, tmp_path_factory) -> str:
     archive_runs(store, read_table(spark, odd_dir, "bronze_rows"))
     silver_backfill(spark, root, Settings(root))
     silver = read_newest_run(spark, root, "silver_rows")
-    write_gold(store, silver, read_table(spark, odd_dir, "catalog_pages"), RUNS[-1])
+    write_gold(store, silver, Catalog.newest(read_table(spark, odd_dir, "catalog_pages")), RUNS[-1])
     return root
 
 
