@@ -6,21 +6,26 @@ import urllib.error
 import urllib.request
 import urllib.response
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from email import message_from_string
 from io import BytesIO
 
 import pytest
 
+from chartlake.lake import open_lake
 from chartlake.plans.bronze import bronze_landing_lenient
 from chartlake.plans.catalog import chart_catalog_job
 from chartlake.plans.crawl import crawl, crawl_live_site, crawl_year_pages
+from chartlake.plans.crawl_repair import crawl_repair_job
+from chartlake.plans.site_run import site_to_served_star
 from chartlake.runtime import small_table
+from chartlake.serving.tables import ALBUMS_SILVER
 from chartlake.settings import Settings
 from chartlake.sources.web import HttpTransport, verifying_opener
 from chartlake.specs import spec_of
+from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, load, rows_of, run_sql
-from tests.support.made_up import album_page, catalog_page
+from tests.support.made_up import album_page, catalog_page, write_tables
 
 SITE = "https://site.example/"
 NOON = datetime(2024, 5, 1, 12)
@@ -103,3 +108,55 @@ def test_without_a_site_the_crawl_replays_and_continues_the_fetch_ids(spark, odd
     assert rows_of(catalog) == [(load(odd_dir, "catalog_pages")[0].url, "ok")]
     last = max(page.fetch_id for page in load(odd_dir, "album_pages"))
     assert sorted(outcomes.toArrow()["fetch_id"].to_pylist()) == list(range(last + 1, last + replayed.num_rows + 2))
+
+
+def test_a_replay_keeps_its_recorded_time_and_is_refused_under_a_lasting_root(spark, odd_dir, store, monkeypatch):
+    with pytest.raises(ValueError, match="--site-url"):
+        crawl_live_site(spark, odd_dir, Settings(store.folder.uri))
+    monkeypatch.setattr("chartlake.plans.crawl.open_store", lambda *_: store)
+    crawl_live_site(spark, odd_dir, Settings(run_time=NOON))
+    assert store.folder.read_json("crawls/20240312_020009/summary.json")["replayed"]
+
+
+def test_only_unsound_pages_are_requested_again(spark, data_dir):
+    expected = []
+    for run_ts, crawl_pages in brute.repaired_crawls(load(data_dir, "album_pages")).items():
+        for key, (first, kept) in crawl_pages.items():
+            before, after = brute.page_state(first), brute.page_state(kept)
+            rows = len(brute.album_rows(kept.html)) if after in ("sound", "incomplete") else 0
+            expected.append((run_ts, *key, before, 1 + (before != "sound"), after, kept and kept.fetch_id, rows))
+    assert_same_rows(crawl_repair_job(spark, data_dir), expected)
+
+
+def test_the_recorded_days_end_with_the_star_of_the_last_sound_one(spark, odd_dir):
+    days = brute.repaired_crawls(load(odd_dir, "album_pages"))
+    kept = {run_ts: [page for _, page in pages.values() if page] for run_ts, pages in days.items()}
+    run_ts = max(run_ts for run_ts in kept if brute.lands(kept[run_ts]))
+
+    def served(*texts: str) -> list:
+        return [text if max(map(len, texts)) <= 255 else None for text in texts]
+
+    star = brute.flat_star(brute.silver([row[3:] for row in brute.scraped(kept[run_ts])]))
+    expected = [(run_ts, *fact[:2], fact[3], fact[8], *served(*fact[4:7]), *served(fact[7])) for fact in star]
+    assert_same_rows(site_to_served_star(spark, odd_dir), expected)
+
+
+def test_one_call_a_day_fetches_repairs_and_serves(spark, store, tmp_path):
+    def day(data_dir: str, run_time: datetime, artist: str, catalog) -> list[tuple]:
+        page = album_page([("1", artist, "Aurora", "1951", "US 1")]).encode()
+        transport = fake_transport({"more.htm": [page], "charta.htm": [catalog]}, tmp_path / artist)
+        settings = Settings(store.folder.uri, run_time=run_time, site_url=SITE)
+        return rows_of(site_to_served_star(spark, data_dir, settings, transport).select("run_ts", "nome_artista"))
+
+    known = write_tables(tmp_path, {"album_pages": [(1, NOON, 1951, 2, f"{SITE}more.htm", NOON, 404, None, "")]})
+    nothing, next_day, catalog = str(tmp_path / "nothing"), NOON + timedelta(days=1), catalog_page(["abcdefg"]).encode()
+    assert day(known, NOON, "Ana", catalog) == [(NOON, "Ana")]
+    requests = Counter((tmp_path / "Ana").read_text().split())
+    assert [requests[page] for page in ("more.htm", "charta.htm", "ay1951.htm")] == [1, 1, 2]
+
+    assert day(nothing, next_day, "Bob", TimeoutError()) == [(NOON, "Ana")]
+    report = store.folder.read_json("reports/daily/20240502_120000.json")
+    assert "catalogue" in report["failure"] and list(report["keys"]) == ["albums_bronze", "albums_silver"]
+    assert day(nothing, next_day, "Bob", catalog) == [(next_day, "Bob")]
+    served = open_lake(spark, Settings(store.folder.uri)).target.read(ALBUMS_SILVER)
+    assert_same_rows(served.select("Artista"), [("Ana",), ("Bob",)])

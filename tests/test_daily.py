@@ -1,17 +1,16 @@
 """Stops, retries and restarts of the daily run."""
 
-from collections import Counter
-
 import pytest
 
 from chartlake.lake import open_lake
 from chartlake.plans import daily
-from chartlake.serving.jdbc import in_process_database
+from chartlake.plans.site_run import served_star
 from chartlake.settings import Settings
 from chartlake.sources.tables import of_runs, read_table
 from tests.support import brute_force as brute
-from tests.support.compare import assert_same_rows, load
-from tests.support.made_up import RUNS
+from tests.support.calls import count_calls
+from tests.support.compare import assert_same_rows, load, rows_of
+from tests.support.made_up import RUNS, artist_fetch, write_tables
 
 
 @pytest.fixture
@@ -19,37 +18,11 @@ def lake(spark, store):
     return open_lake(spark, Settings(store.folder.uri))
 
 
-@pytest.fixture(params=["database", "parquet"])
-def serving_url(request, spark):
-    if request.param == "parquet":
-        yield None
-        return
-    with in_process_database(spark) as database:
-        yield database.url
-
-
 @pytest.fixture
 def pages(spark, odd_dir):
     return [read_table(spark, odd_dir, name) for name in ("album_pages", "catalog_pages")]
 
 
-def count_calls(monkeypatch, *names: str, failures: int = 0) -> Counter:
-    calls = Counter()
-
-    def counted(name, function):
-        def call(*arguments):
-            calls[name] += 1
-            if calls[name] <= failures:
-                raise OSError("made-up failure")
-            return function(*arguments)
-
-        return call
-
-    for name in names:
-        monkeypatch.setattr(daily, name, counted(name, getattr(daily, name)))
-    return calls
-
-
 def test_a_run_that_stops_twice_ends_like_an_undisturbed_one(spark, odd_dir, serving_url, monkeypatch):
     newest = sorted((row for row in load(odd_dir, "bronze_rows") if row.run_ts == RUNS[-1]), key=lambda row: row.row_id)
     bronze = [(row.posicao, row.artista, row.album, row.ano, row.entradas_nas_paradas) for row in newest]
@@ -71,13 +44,13 @@ def test_a_run_that_stops_twice_ends_like_an_undisturbed_one(spark, odd_dir, ser
         for name, rows in tables.items()
     ]
 
-    calls = count_calls(monkeypatch, "write_bronze", "refine_newest_bronze", "write_gold", "serve_gold")
+    calls = count_calls(monkeypatch, daily, "write_bronze", "publish_silver", "write_gold", "serve_gold")
     assert_same_rows(daily.daily_run_resume(spark, odd_dir, Settings(serving_url=serving_url)), expected)
-    assert calls == {"write_bronze": 1, "refine_newest_bronze": 2, "write_gold": 1, "serve_gold": 2}
+    assert calls == {"write_bronze": 1, "publish_silver": 2, "write_gold": 1, "serve_gold": 2}
 
 
 def test_a_failed_task_is_retried_and_a_finished_run_is_not_repeated(spark, lake, pages, monkeypatch):
-    count_calls(monkeypatch, "refine_newest_bronze", failures=1)
+    count_calls(monkeypatch, daily, "publish_silver", failures=1)
     run = daily.DailyRun(lake, RUNS[3])
     report = run.from_pages(*pages)
     assert report.landing.failed_runs == [str(RUNS[3])]
@@ -92,7 +65,7 @@ def test_a_failed_task_is_retried_and_a_finished_run_is_not_repeated(spark, lake
 
 
 def test_a_layer_that_fails_twice_stops_the_later_ones(lake, pages, monkeypatch):
-    count_calls(monkeypatch, "refine_newest_bronze", failures=2)
+    count_calls(monkeypatch, daily, "publish_silver", failures=2)
     with pytest.raises(OSError):
         daily.DailyRun(lake, RUNS[2]).from_pages(*pages)
     assert list(lake.store.finished()) == ["bronze_albums_20240310_023000.parquet"]
@@ -102,3 +75,16 @@ def test_nothing_is_published_if_no_crawl_lands(lake, pages):
     report = daily.DailyRun(lake, RUNS[3]).from_pages(of_runs(pages[0], RUNS[3:]), pages[1])
     assert (report.keys, report.landing.failed_runs) == ({}, [str(RUNS[3])])
     assert not lake.store.finished()
+
+
+def test_a_repaired_crawl_is_published_and_an_earlier_day_leaves_it_served(spark, store, tmp_path, serving_url):
+    def run(fetches: list[tuple], run_time=None) -> list[tuple]:
+        data_dir = write_tables(tmp_path / str(len(fetches)), {"album_pages": fetches})
+        facts = daily.daily_run_end_to_end(spark, data_dir, Settings(store.folder.uri, serving_url, run_time=run_time))
+        return rows_of(facts.select("nome_artista"))
+
+    broken = [artist_fetch(1, RUNS[2], "Ana"), artist_fetch(2, RUNS[3], None, error="timeout")]
+    repaired = [*broken, artist_fetch(3, RUNS[3], "Bob")]
+    assert [run(broken), run(repaired), run(repaired, RUNS[2])] == [[("Ana",)], [("Bob",)], [("Ana",)]]
+    served = served_star(open_lake(spark, Settings(store.folder.uri, serving_url)))
+    assert rows_of(served.artists) == rows_of(spark.table("dim_artista")) == [(1, "Bob")]

@@ -1,13 +1,19 @@
-"""Merges can be repeated and resumed."""
+"""Merges and repairs can be repeated and resumed."""
 
 from dataclasses import replace
 
+import pytest
+
 from chartlake.audits.keys import broken_links
+from chartlake.plans import increments
 from chartlake.plans.increments import merge_artists, merge_new_runs, merge_star, upsert_silver_current
+from chartlake.plans.star_repair import repair_served_star
+from chartlake.settings import Settings
 from chartlake.sources.tables import of_runs, read_newest_run, read_table
 from chartlake.specs import spec_of
 from chartlake.star import Star
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.calls import count_calls
+from tests.support.compare import assert_matches_sql, assert_same_rows, load, rows_of
 from tests.support.made_up import RUNS
 
 
@@ -32,10 +38,31 @@ def test_a_merged_star_keeps_its_rows_and_a_second_merge_adds_none(spark, odd_di
     assert merge_star(store.under_new("merged"), merged, silver).isEmpty()
 
 
-def test_merging_goes_on_with_the_first_run_not_yet_merged(spark, odd_dir, store):
+def test_merging_goes_on_with_the_runs_not_yet_merged_however_late(spark, odd_dir, store, monkeypatch):
+    silver, calls = read_table(spark, odd_dir, "silver_rows"), count_calls(monkeypatch, increments, "merge_run")
+    for runs in (RUNS[1::2], RUNS[2:], RUNS):
+        merge_new_runs(store, of_runs(silver, runs))
+    assert_matches_sql(merge_new_runs(store, silver), spec_of(upsert_silver_current), odd_dir)
+    assert calls["merge_run"] == len(RUNS) and len(store.finished()) == 2
+
+
+def test_late_rows_of_a_merged_run_are_not_lost(spark, odd_dir, store):
     silver = read_table(spark, odd_dir, "silver_rows")
-    merge_new_runs(store, of_runs(silver, RUNS[:2]))
-    before = store.finished()
-    merge_new_runs(store, silver)
-    assert before.items() < store.finished().items() and len(store.finished()) == len(RUNS)
+    merge_new_runs(store, of_runs(silver, RUNS[2:]).where("row_id > 0"))
+    with pytest.raises(ValueError, match="gained rows"):
+        merge_new_runs(store, of_runs(silver, RUNS[3:]))
     assert_matches_sql(merge_new_runs(store, silver), spec_of(upsert_silver_current), odd_dir)
+
+
+def test_a_repaired_star_accounts_for_every_row_and_needs_no_second_repair(spark, odd_dir, store):
+    settings, first, second = Settings(store.folder.uri), *(f"{store.folder.uri}/repaired_star/{n:08}" for n in (1, 2))
+    facts = rows_of(repair_served_star(spark, odd_dir, settings))
+    quarantined = load(first, "quarantined_facts")
+    assert len(facts) + len(quarantined) == len(load(odd_dir, "served_facts"))
+    assert {"album_id is null", "parada_id leads nowhere"} <= {fact.reason for fact in quarantined}
+    before, after = ({row.parada_id for row in load(folder, "served_entries")} for folder in (odd_dir, first))
+    retired = {row.retired_id: row.kept_id for row in load(first, "retired_ids") if row.table_name == "served_entries"}
+    assert set(retired) == before - after and set(retired.values()) < after
+
+    assert_same_rows(repair_served_star(spark, first, settings), facts)
+    assert load(second, "quarantined_facts") == load(second, "retired_ids") == []
