@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,10 +24,14 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (importlib.import_module(f"chartlake.{name}") for name in JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+            jobs |= jobs_in(importlib.import_module(module.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if it finished but reported an error, such as a crawl that could not land."""
     jobs = find_jobs()
