@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Bytes of text or list items in one slice. Working arrays are some twenty times as large.
 SLICE_SIZE = 2**21
@@ -19,9 +19,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def with_computed(rows: DataFrame, source: Column | str, compute: Callable[[pa.Array], dict], added: str) -> DataFrame:
     """Add the columns that the DDL text `added` declares. `compute` makes them, by name, from a slice of `source`.
 
-    Only `source`, a text or list column, travels to Python; no value is ever cut. Unless the session says
-    otherwise, Arrow batches are lowered to about a slice, since Spark's default is sized for narrow rows.
+    Only `source`, a text or list column, travels to Python. No value is ever cut, and bytes of a text that are not
+    UTF-8 arrive as U+FFFD. Unless the session says otherwise, Arrow batches are lowered to two slices, since Spark's
+    default is sized for narrow rows.
     """
+    if not isinstance(rows.select(source).schema[0].dataType, ArrayType):
+        source = F.make_valid_utf8(source)
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES, str(2 * SLICE_SIZE))
     schema = StructType.fromDDL(added)

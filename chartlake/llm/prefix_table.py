@@ -5,7 +5,7 @@ their joined text encodes to just those two. So each prefix has one last token:
 is compatible with the last token of what precedes it (Berglund and van der Merwe, 2023).
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sized
 from math import inf
 from typing import NamedTuple
 
@@ -13,14 +13,16 @@ import ahocorasick
 
 
 class Memo(dict):
-    """Results of `compute` by argument. It starts afresh when full, so its size is bounded."""
+    """Results of `compute` by argument. It starts afresh when full, and a long argument counts as several."""
 
     def __init__(self, compute: Callable, capacity: int = 400_000):
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._filled = compute, capacity, 0
 
-    def __missing__(self, key):
-        if len(self) >= self._capacity:
+    def __missing__(self, key: Sized):
+        if self._filled >= self._capacity:
             self.clear()
+            self._filled = 0
+        self._filled += 1 + len(key) // 32
         value = self[key] = self._compute(key)
         return value
 

@@ -57,6 +57,11 @@ def test_counts_of_odd_and_very_long_texts(spark):
     assert_same_rows(counted.select("doc_id", *BASE), [(n, *base_counts(text)) for n, text in enumerate(texts)])
 
 
+def test_broken_utf8_counts_as_replacement_characters(spark):
+    broken = spark.range(1).select(F.lit(b"a\xffb c").cast("string").alias("text"))
+    assert rows_of(with_text_stats(broken).select(*BASE)) == [base_counts("a\ufffdb c")]
+
+
 def test_verdicts_follow_the_base_rules_and_the_labels(spark, sample_dir):
     texts = {row.doc_id: row.text for row in load(sample_dir, "documents")}
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample_dir).collect()}

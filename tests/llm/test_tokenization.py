@@ -86,5 +86,6 @@ def test_the_sample_corpus(spark, sample_dir, library):
 
 
 def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str, capacity=3)
-    assert [memo[number] for number in range(10)] == list("0123456789") and len(memo) <= 3
+    memo = Memo(len, capacity=3)
+    assert [memo["a" * length] for length in range(10)] == list(range(10)) and len(memo) <= 3
+    assert [memo["a" * length] for length in (100, 200)] == [100, 200] and len(memo) == 1
