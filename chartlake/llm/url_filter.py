@@ -34,19 +34,15 @@ class SuffixStatistics:
 
     counts: np.ndarray
 
-    def expand(self, vectors: np.ndarray, own_labels: np.ndarray | None = None) -> np.ndarray:
+    def expand(self, vectors: np.ndarray) -> np.ndarray:
         """Replace the suffix slots that end each vector with the suffix's frequency and block rate.
 
-        For a training row, its own label is left out of the counts, or else a rare suffix would give it away.
+        Every count is lowered by one, or else a suffix seen only once would give its own training label away.
         """
         kinds = len(self.counts)
-        counts = self.counts[np.arange(kinds), vectors[:, -kinds:].astype(int)]
-        seen, blocked = counts.sum(axis=2), counts[:, :, 1]
-        if own_labels is not None:
-            seen, blocked = seen - 1, blocked - own_labels[:, None]
-        overall = self.counts[:, :, 1].sum() / max(self.counts.sum(), 1)
-        # Rounding hides the small difference that leaving a row's own label out makes within one suffix.
-        rates = np.round((blocked + _PRIOR_WEIGHT * overall) / (seen + _PRIOR_WEIGHT), 1)
+        counts = np.maximum(self.counts[np.arange(kinds), vectors[:, -kinds:].astype(int)] - 1, 0)
+        seen, overall = counts.sum(axis=2), self.counts[:, :, 1].sum() / max(self.counts.sum(), 1)
+        rates = (counts[:, :, 1] + _PRIOR_WEIGHT * overall) / (seen + _PRIOR_WEIGHT)
         return np.hstack([vectors[:, :-kinds], np.log1p(seen), rates])
 
 
@@ -97,7 +93,7 @@ def fit_url_model(
         examples = keep(known.select(F.xxhash64("url").alias("key"), _vector("url").alias("features"), "label"))
         vectors, labels = training_sample(examples, len(lexical_features("url")) + len(suffixes()), max_rows)
         statistics = _count_suffixes(examples)
-    features = statistics.expand(vectors, labels)
+    features = statistics.expand(vectors)
     binning, intercept, trees = Binning.fit(features, 64), prior_log_odds(labels), []
     bins, log_odds = binning.apply(features), np.full(len(labels), intercept)
     for _ in range(n_trees):
