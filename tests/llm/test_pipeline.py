@@ -3,7 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from chartlake.llm import jobs
+from chartlake.cli import jobs_in
+from chartlake.llm import cli, jobs
 from chartlake.llm.tables import read_table
 from chartlake.runtime import write_scratch
 from tests.llm.made_up import ODD_TEXTS, edited, junk, prose, with_clashes, write_corpus
@@ -46,3 +47,10 @@ def test_a_stage_takes_odd_rows_and_extra_columns_by_itself(spark, tmp_path, sta
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    data_dir, output = write_corpus(tmp_path, documents=[(1, "Hello", None, None, 5)]), str(tmp_path / "result")
+    cli.main(jobs_in(jobs), ["token_digests", data_dir, "--output", output])
+    assert spark.read.parquet(output).first().n_tokens == 2
