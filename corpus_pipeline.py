@@ -8,6 +8,7 @@ row does not pass the second. An empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.llm.cli import main
 from chartlake.llm.decontamination import drop_contaminated
 from chartlake.llm.near_dedup import drop_near_duplicates
 from chartlake.llm.pii import pseudonymize
@@ -16,7 +17,7 @@ from chartlake.llm.settings import piece_model, pseudonym_key
 from chartlake.llm.superminhash import Similarity
 from chartlake.llm.tables import read_table
 from chartlake.llm.text_stats import with_text_stats
-from chartlake.runtime import write_scratch
+from chartlake.runtime import scratch_space, write_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written to the shared folder, so a lost executor costs only tasks."""
+    """Apply the stages in order.
+
+    Each result is written to the shared folder as Parquet, so a lost executor costs only tasks. The last one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with scratch_space(spark) as keep:
+        for stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return write_scratch(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main({"run": run})
