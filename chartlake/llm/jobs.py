@@ -40,8 +40,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     page, kind = capture_id_of("record_id").alias("page_id"), F.col("record_type")
     size, digest = F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    responses = write_scratch(read_warc(spark, folder).where(kind == "response").select(page, size, digest, kind))
-    revisits = read_warc(spark, folder, payloads=False).where(kind == "revisit")
+    responses = write_scratch(read_warc(spark, folder, kind == "response").select(page, size, digest, kind))
+    revisits = read_warc(spark, folder, kind == "revisit", payloads=False)
     revisits = revisits.select(page, kind, capture_id_of("refers_to").alias("refers_to"))
     resolved = lookup(revisits, responses.drop("record_type"), {"refers_to": "page_id"})
     return responses.unionByName(resolved, allowMissingColumns=True)

@@ -8,8 +8,9 @@ from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,29 +46,32 @@ _NULL_TESTS = (source.IsNull, source.IsNotNull, source.EqualNullSafe)
 _BATCH_ROWS, _BATCH_BYTES = 4096, 2**22
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
     """One row per record of an archive, or of all archives under a folder. An empty folder gives no rows.
 
-    Filters on the `HEADER_COLUMNS` and on `content_length` are decided before a record's block is touched. With
-    `payloads` off, no block is decoded at all. A missing header is null. `payload` is the body of an HTTP record as
-    it was sent, and the whole block of any other. A damaged archive fails the job.
-
-    Call this once for each differently filtered query: Spark 4.1 remembers the filters last pushed into a loaded
-    Python source, and would apply them to an unfiltered scan of the same DataFrame too.
+    The parts of `where` that concern the `HEADER_COLUMNS` or `content_length` are pushed down, and decided before a
+    record's block is touched. With `payloads` off, no block is decoded at all. A missing header is null. `payload`
+    is the body of an HTTP record as it was sent, and the whole block of any other. A damaged archive fails the job.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.load(
+    records = spark.read.load(
         path,
         format=WarcDataSource.name(),
         payloads=payloads,
         partitionBytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         minPartitions=spark.sparkContext.defaultParallelism,
     )
+    # No later filter is pushed past the second one, which is always true. That makes the result safe to reuse.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 class WarcDataSource(source.DataSource):
-    """Options: `path`, `payloads` (true), `partitionBytes` (128 MiB) and `minPartitions` (1)."""
+    """Options: `path`, `payloads` (true), `partitionBytes` (128 MiB) and `minPartitions` (1).
+
+    Spark 4.1 applies the filters last pushed into a loaded Python source to all scans of it. So load the source
+    anew for each filter, or use `read_warc`.
+    """
 
     @classmethod
     def name(cls) -> str:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 from collections import defaultdict
 from datetime import datetime
 from io import BufferedReader, BytesIO
@@ -88,16 +89,23 @@ def test_archives_of_other_tools(spark, foreign_folder):
     ],
 )
 def test_header_filters_are_answered_by_the_source(spark, foreign_folder, condition, kinds):
-    chosen = read_warc(spark, foreign_folder).where(condition).select("record_type")
-    assert "Filter (" not in plan_of(chosen) and "Filter NOT" not in plan_of(chosen)
+    chosen = read_warc(spark, foreign_folder, condition).select("record_type")
+    assert not re.search(r"Filter .*(record_type|target_uri|content_length)", plan_of(chosen))
     assert_same_rows(chosen, [(kind,) for kind in kinds] * 3)
 
 
 def test_a_filter_on_payloads_is_left_to_spark(spark, foreign_folder):
-    chosen = read_warc(spark, foreign_folder).where("length(payload) = 5 OR record_type = 'warcinfo'")
+    chosen = read_warc(spark, foreign_folder, "length(payload) = 5 OR record_type = 'warcinfo'")
     assert sorted(set(rows_of(chosen.select("record_type")))) == [("response",), ("warcinfo",)]
 
 
+def test_one_read_can_be_filtered_in_several_ways(spark, foreign_folder):
+    records, is_response = read_warc(spark, foreign_folder, "content_length > 0"), F.col("record_type") == "response"
+    halves = records.where(is_response).union(records.where(~is_response))
+    for rows in (halves, records):
+        assert_same_rows(rows.select("record_type"), [("resource",), ("response",)] * 3)
+
+
 def test_an_unwanted_payload_is_not_inflated():
     damaged = bytearray(pack_record({"WARC-Type": "resource"}, prose(1, 5000).encode(), level=6))
     damaged[-3000:-2000] = bytes(1000)
