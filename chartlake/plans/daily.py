@@ -6,7 +6,7 @@ write may be repeated. So a run that stopped anywhere, or whose crawl was repair
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -23,18 +23,20 @@ from chartlake.operators.fingerprints import checksum
 from chartlake.operators.reshape import union_batches
 from chartlake.plans.bronze import land_crawls, serve_bronze, write_bronze
 from chartlake.plans.catalog import Catalog
-from chartlake.plans.crawl_records import Landing
+from chartlake.plans.crawl_records import Crawl, Landing, list_crawls
 from chartlake.plans.gold import FLAT_COLUMNS, serve_gold, write_gold
 from chartlake.plans.silver import publish_silver
 from chartlake.runtime import side_by_side, small_table
-from chartlake.serving.tables import ALBUMS_BRONZE, ALBUMS_SILVER, ALL_TABLES
+from chartlake.serving.tables import ALBUMS_BRONZE, ALBUMS_SILVER, ALL_TABLES, FACTS
 from chartlake.settings import Settings
 from chartlake.sources.layers import is_published, read_bronze, read_silver
-from chartlake.sources.tables import newest_run_time, of_run, read_table, require_newest_run_time, run_times
+from chartlake.sources.tables import newest_run_time, of_run, of_runs, read_table, require_newest_run_time, run_times
 from chartlake.star import Star
 
 log = logging.getLogger(__name__)
 
+_CRAWLS_AT_A_TIME = 4
+
 
 class RunStopped(BaseException):
     """Ends a run at once, as a kill would: the task in progress is neither retried nor recorded."""
@@ -95,15 +97,16 @@ class DailyRun:
         build = partial(write_gold, store, read_silver(store, [silver]), catalog, self.run_time, self.match_year)
         gold = self._task("gold", source, build, redo=not is_published(store, gold_keys(self.run_time)))
         serve = partial(serve_gold, self.lake, gold, self.run_time, self.on_served)
-        self._task("gold_serving", [source, self._version(gold["fact_album_parada"])], serve)
+        is_behind = (self.lake.target.served_run(FACTS) or datetime.min) < self.run_time
+        self._task("gold_serving", [source, self._version(gold[FACTS.name])], serve, redo=is_behind)
         Star.newest(store).create_views()
         return self._report(landing, keys | gold)
 
     def _land_newest_crawl(self, pages: DataFrame) -> Landing:
         """Try the crawls from the newest back, so that older ones are never parsed."""
         failed_runs, skipped_pages = [], 0
-        for run_ts in reversed(run_times(pages)):
-            landing = land_crawls(self.lake, of_run(pages, run_ts))
+        for crawls in _attempts_newest_first(pages):
+            landing = land_crawls(self.lake, pages, crawls)
             failed_runs += landing.failed_runs
             skipped_pages += landing.skipped_pages
             if landing.runs:
@@ -217,3 +220,15 @@ def stop_after(last_table: str) -> Callable[[str], None]:
             raise RunStopped(f"Stopped after serving {table}.")
 
     return listener
+
+
+def _attempts_newest_first(pages: DataFrame) -> Iterator[list[Crawl]]:
+    """The crawls in groups of which at most one can land: the last, as all before it have a fatal fetch."""
+    runs = run_times(pages)[::-1]
+    for start in range(0, len(runs), _CRAWLS_AT_A_TIME):
+        crawls = list_crawls(of_runs(pages, runs[start : start + _CRAWLS_AT_A_TIME]))
+        while crawls:
+            group = [crawls.pop()]
+            while crawls and group[-1].fatal_pages:
+                group.append(crawls.pop())
+            yield group

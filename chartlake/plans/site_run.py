@@ -14,7 +14,7 @@ from chartlake.plans.crawl import crawl_folder, recorded_pages, site_requests
 from chartlake.plans.crawl_repair import RecordedAttempts, crawl_with_repair
 from chartlake.plans.daily import DailyRun, RunReport
 from chartlake.runtime import small_table
-from chartlake.serving.tables import STAR_TABLES
+from chartlake.serving.tables import FACTS, STAR_TABLES
 from chartlake.settings import Settings
 from chartlake.sources.folders import Folder
 from chartlake.sources.site import CATALOG_PAGE, RECORDED_SITE
@@ -75,7 +75,7 @@ def run_day(lake: Lake, site: Site, run_ts: datetime, trim_tokens: bool = False,
 
 def served_star(lake: Lake) -> Star:
     """The serving tables as dashboards see them, which are empty until a star has been served."""
-    if lake.target.served_run(STAR_TABLES["fact_album_parada"]) is None:
+    if lake.target.served_run(FACTS) is None:
         return Star.empty(lake.store.spark)
     return Star(*map(lake.target.read, STAR_TABLES.values()))
 
@@ -102,7 +102,7 @@ def site_to_served_star(
                 log.info("Replaying the recorded day %s. The site is not contacted.", run_ts)
                 run_day(lake, Site.recorded(*history, run_ts), run_ts, *options)
 
-    built_by = moment(lake.target.served_run(STAR_TABLES["fact_album_parada"])).alias("run_ts")
+    built_by = moment(lake.target.served_run(FACTS)).alias("run_ts")
     ids = [F.col(name).cast("bigint") for name in ("fact_id", "album_id", "parada_id")]
     texts = ("posicao", "nome_artista", "nome_album", "ano_lancamento", "entrada_parada")
     return served_star(lake).album_entries().select(built_by, *ids, *texts)
