@@ -1,4 +1,6 @@
 """Operators that turn crawled pages, documents and chats into training data for language models.
 
-They take and return DataFrames. An operator that adds columns keeps all others and replaces those of the same name.
+They take and return DataFrames, and share three rules. A text of any length is processed whole. An empty table gives
+an empty result with the usual columns. An operator that adds columns keeps all others and replaces those of the same
+name, while one that only drops rows returns every column untouched.
 """

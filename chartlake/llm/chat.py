@@ -34,7 +34,8 @@ def format_chats(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     only part 0, and an endless one is spread over many tasks.
 
     Null texts and roles count as empty. Turns without a number come last in part 0, turns with equal numbers are
-    ordered by role and text, and repeated rows all stay. Rows with a null `conv_id` form one conversation.
+    ordered by role and text, and repeated rows all stay. Rows with a null `conv_id` form one conversation. No text is
+    cut, other columns are ignored whatever their names, and an empty table gives no examples.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

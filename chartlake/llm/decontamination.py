@@ -41,7 +41,9 @@ def with_benchmark_matches(
     A match has the `item_id`, the least `distance` in word edits, and the `end_word`, counted from 1, of the first
     passage that is so close. Case, punctuation and Unicode form are ignored. Null and empty texts match nothing.
     `benchmark` has `item_id` and `text`. Items of fewer than `min_item_words` words, null ones included, are passed
-    over, as they occur in clean text by chance. An item that is listed twice is reported once.
+    over, as they occur in clean text by chance. An item that is listed twice is reported once. Texts of any length
+    are searched whole, repeated documents all stay, and a column that is already called `matches` is replaced. An
+    empty benchmark matches nothing, and an empty table stays empty.
 
     Documents are never shuffled. The benchmark is measured and dealt into blocks of about `block_bytes`, and the
     documents pass one block at a time, so no task holds more than one.

@@ -26,7 +26,9 @@ class BlockTree:
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add the `text` of each whole page: its kept blocks in order, joined by an empty line. No shuffle.
 
-        Null, empty and contentless pages give an empty text. Broken markup is read as far as it goes.
+        Null, empty and contentless pages give an empty text. Broken markup is read as far as it goes, and a
+        page of any size in linear time. Repeated rows all stay, an empty table stays empty, and a column that is
+        already called `text` is replaced. A leaf of the tree whose labels tie keeps its blocks.
         """
         return with_computed(pages, html, lambda batch: {"text": self.main_texts(batch.to_pylist())}, "text string")
 

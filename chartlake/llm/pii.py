@@ -51,8 +51,10 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, length: bigint>>"
 def pseudonymize(docs: DataFrame, secret: bytes, text: str = "text", spans: str | None = "pii_spans") -> DataFrame:
     """Rewrite `text`. Unless `spans` is None, add each replacement's kind, 0-based start and length in code points.
 
-    Texts keep their length, a null text stays null with no spans, and nothing is shuffled. Whoever has `secret`
-    can undo the pseudonyms.
+    Texts keep their length however long they are, and null and empty ones stay as they are, with no spans. Of
+    overlapping values, the one that starts first counts. Repeated rows get the same pseudonyms, an empty table stays
+    empty, and a column that already has the name `spans` is replaced. Nothing is shuffled. Whoever has `secret` can
+    undo the pseudonyms.
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret key.")

@@ -38,8 +38,9 @@ class AdditiveModel:
     def score(self, stats: DataFrame) -> DataFrame:
         """Add the `score`, from 0 to 1, to rows that have the columns of `with_text_stats`.
 
-        It depends on the text alone. A null text scores like an empty one, and values beyond those seen in training
-        fall into the outermost bins.
+        It depends on the text alone, so repeated rows tie and an empty table stays empty. A null text scores like an
+        empty one, and values beyond those seen in training, as of a very long text, fall into the outermost bins.
+        A column that is already called `score` is replaced.
         """
         return with_score(stats, "score", feature_vector(quality_features().values()), self.probabilities)
 

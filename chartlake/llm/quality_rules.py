@@ -41,7 +41,9 @@ class QualityRules:
     def judge(self, stats: DataFrame) -> DataFrame:
         """Add `anomaly_score`, `base_failed` and `kept` to rows that have the columns of `with_text_stats`.
 
-        Each row is judged by itself, so repeated rows get the same verdict. Null and empty texts have too few words.
+        Each row is judged by itself, so repeated rows get the same verdict and an empty table stays empty. Null and
+        empty texts have too few words; no text is too long. A score equal to the threshold is kept. Columns that
+        already have one of the three names are replaced.
         """
         scored = with_score(stats, "anomaly_score", _vector(), self.anomaly_scores)
         usual = F.col("anomaly_score") <= self.threshold

@@ -49,7 +49,11 @@ class PieceModel:
             raise ValueError(f"{model_file} is not a BPE model with byte fallback, a dummy prefix and no normaliser.")
 
     def encode(self, docs: DataFrame, text: str = "text", add_start: bool = False, add_end: bool = True) -> DataFrame:
-        """Add the `ids` of each whole text, without a shuffle. A null or empty text has only the ids asked for."""
+        """Add the `ids` of each whole text, in time linear in its length and without a shuffle.
+
+        A null or empty text has only the start and end ids asked for. Merges with equal scores go from left to right.
+        Repeated rows all stay, an empty table stays empty, and a column that is already called `ids` is replaced.
+        """
         encoded = with_computed(docs, text, lambda texts: {"ids": self.encode_batch(texts)}, "ids array<int>")
         ids = F.array_prepend("ids", self.start_id) if add_start else F.col("ids")
         return encoded.withColumn("ids", F.concat(ids, F.array(F.lit(self.end_id))) if add_end else ids)

@@ -65,7 +65,10 @@ def judge_urls(
     """Add `host`, `path`, the longest fitting `rule`, the model's `block_score` and the `verdict`. No shuffle.
 
     Of equally long rules, a blocking one wins. A null URL, or one without `://`, has an empty host and path and is
-    left to the model. The rules become part of the plan, which suits hand-kept lists of up to some thousands.
+    left to the model, which allows a score equal to `block_above`. URLs of any length are judged whole, repeated rows
+    all stay, an empty table stays empty, and columns that already have one of the added names are replaced.
+
+    The rules become part of the plan, which suits hand-kept lists of up to some thousands.
     """
     scored = with_score(with_host_and_path(rows, url), "block_score", _vector(url), model.block_probabilities)
     by_model = F.when(F.col("block_score") > block_above, "block").otherwise("allow")

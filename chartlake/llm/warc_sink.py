@@ -32,7 +32,8 @@ def write_warc(
 
     Among equal payloads of at least `min_revisit_bytes`, the row with the largest `capture_id` is the response, and
     the others are revisits that refer to it. A null payload is empty, a null URL leaves its header out, and rows with
-    a null id are always responses. A repeated row is written again. `captured_at` is a UTC time.
+    a null id are always responses. A repeated row is written again, a payload of any size is written whole, other
+    columns are ignored, and an empty table gives a folder without archives. `captured_at` is a UTC time.
 
     Tasks write files of about `file_bytes` to a staging folder. Only those of the attempts that succeeded are then
     moved into place, so a lost executor leaves no record doubled or cut off.
