@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the corpus tables. All but
 the last return the columns of `documents`. A text that is null or empty does not pass the first stage, and a repeated
-row does not pass the second. An empty table stays empty.
+row does not pass the second. An empty table stays empty, no text is cut however long it is, and nulls in the other
+columns pass through. So do extra columns of any name, but for `ids`, `n_tokens`, `round_trip` and `decoded`, which the
+last stage uses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
