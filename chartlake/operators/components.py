@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame, merge_rule: MergeRule = merge_into_ne
     only edges lead to themselves get no row.
     """
     with scratch_space(edges.sparkSession) as keep:
-        remaining, merges = keep(_distinct_edges(edges.toDF("node", "other"))), []
+        remaining, merges = keep(_without_loops(edges.toDF("node", "other"))), []
         while not remaining.isEmpty():
             merges.append(keep(merge_rule(remaining, len(merges))))
-            remaining = keep(_distinct_edges(_contract(remaining, merges[-1])))
+            remaining = keep(_without_loops(_contract(remaining, merges[-1])))
         labels = (merges.pop() if merges else remaining).toDF("node", "component")
         for merge in reversed(merges):
             labelled = lookup(merge, labels, {"into": "node"})
@@ -44,9 +44,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return ordered.where(F.col("node") != F.col("other")).distinct()
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("node") != F.col("other"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
