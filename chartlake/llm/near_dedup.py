@@ -13,7 +13,7 @@ The pairs of a bucket are never listed, since one bucket may hold a third of the
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.batches import unused_name, with_computed
@@ -21,7 +21,7 @@ from chartlake.llm.superminhash import ShingleSets, Similarity, band_keys
 from chartlake.llm.union_find import Forest, group_links
 from chartlake.llm.words import dense_codes
 from chartlake.operators.joins import lookup
-from chartlake.runtime import Keep, scratch_space, write_scratch
+from chartlake.runtime import scratch_space, write_scratch
 
 
 def near_duplicate_groups(
@@ -35,24 +35,27 @@ def near_duplicate_groups(
 
     `component_id` is the smallest key that links lead to, and the document with that key is kept. A text without
     words, null included, is linked with nothing. A key names one text: rows that repeat it each get that document's
-    result. A row with a null key is kept and linked with nothing. A tile compares two blocks of about
-    `block_shingles` shingles each; that number bounds a task's memory and does not change the result.
+    result. A row with a null key is kept and linked with nothing. A pair at exactly the threshold is linked. Texts of
+    any length are compared whole, other columns are ignored whatever their names, and an empty table gives no rows.
+
+    A tile compares two blocks of about `block_shingles` shingles each. That number bounds a task's memory and does
+    not change the result.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     with scratch_space(docs.sparkSession) as keep:
         sketches = keep(_sketch(texts, similarity))
-        copies = keep(_equal_sets(sketches))
-        members = keep(_shared_buckets(sketches.where(_linkable()).join(copies, "id", "anti")))
-        candidates = texts.join(keep(members.select("id").distinct()), "id", "semi")
-        sets = keep(_shingle(candidates.groupBy("id").agg(F.min("text").alias("text")), similarity))
+        sketches = lookup(sketches, keep(_equal_sets(sketches)), ["digest"]).withColumn("node", F.nvl("original", "id"))
+        members = keep(_shared_buckets(sketches.where(F.isnotnull("digest") & (F.col("id") == F.col("node")))))
+        mates = keep(members.groupBy("id").agg(F.sum("n_members").alias("mates"), F.min("size").alias("size")))
+        members = members.drop("size").join(mates, "id")
+        candidates = texts.join(keep(mates.select("id")), "id", "semi").groupBy("id").agg(F.min("text").alias("text"))
+        sets = keep(_shingle(candidates, similarity))
 
         groups = group_links(_links_to_centres(members, sets, similarity))
-        unsettled = _unsettled(members, groups, sets, similarity, keep)
-        groups = group_links(groups.union(_links_in_tiles(unsettled, sets, similarity, block_shingles)))
+        unsettled = keep(_unsettled(keep(_open_homes(members, groups)), sets, similarity))
+        merges = group_links(_links_in_tiles(unsettled, sets, similarity, block_shingles))
 
-        smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
-        labelled = lookup(sketches.select("id", "size"), copies, ["id"]).withColumn("node", F.nvl("original", "id"))
-        labelled = lookup(labelled, lookup(groups, smallest, ["component"]), ["node"])
+        labelled = lookup(sketches.select("id", "size", "node"), _smallest_members(groups, merges), ["node"])
         component = F.nvl("smallest", "node")
         result = labelled.select("id", "size", component, component.eqNullSafe(F.col("id")))
         return write_scratch(result.toDF(key, "n_shingles", "component_id", "kept"))
@@ -70,19 +73,16 @@ def drop_near_duplicates(
     return kept if repeated.isEmpty() else kept.union(docs.join(repeated, same_key, "semi").dropDuplicates([key]))
 
 
-def _linkable() -> Column:
-    return F.col("id").isNotNull() & (F.col("size") > 0)
-
-
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `id`: the `size` of its set, a `digest` of the set, and its `buckets`."""
+    """For each `id`: the `size` of its set, its `buckets`, and a `digest` of the set if it can be linked."""
 
     def sketch(batch: pa.Array) -> dict:
         sets = ShingleSets.of(batch, similarity.shingle_words)
         buckets = pa.FixedSizeListArray.from_arrays(band_keys(sets, similarity).ravel(), similarity.bands)
         return {"size": sets.sizes, "digest": [*map(xxhash.xxh3_128_digest, sets.each())], "buckets": buckets}
 
-    return with_computed(texts, "text", sketch, "size bigint, digest binary, buckets array<bigint>").drop("text")
+    sketches = with_computed(texts, "text", sketch, "size bigint, digest binary, buckets array<bigint>").drop("text")
+    return sketches.withColumn("digest", F.when(F.isnotnull("id") & (F.col("size") > 0), F.col("digest")))
 
 
 def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,55 +94,65 @@ def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each `id` whose set a smaller one has too, with the smallest as its `original`."""
-    digests = sketches.where(_linkable()).select("id", "digest")
-    repeated = digests.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copies = lookup(digests, repeated.where(F.col("original") < F.col("last")), ["digest"], "inner")
-    return copies.where(F.col("id") > F.col("original")).groupBy("id").agg(F.min("original").alias("original"))
+    """Each `digest` that several documents have, with the smallest of them as its `original`."""
+    ids = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+    return ids.where(F.isnotnull("digest") & (F.col("original") < F.col("last"))).drop("last")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each `id` with each `bucket` that has other members too, and that bucket's `n_members`."""
-    members = sketches.select("id", F.explode("buckets").alias("bucket"))
+    """Each `id` and `size` with each `bucket` that has other members too, and that bucket's `n_members`."""
+    members = sketches.select("id", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
     return lookup(members, shared, ["bucket"], "inner")
 
 
 def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links between each bucket's members and its centre: the member with the most bucket mates."""
-    mates = members.groupBy("id").agg(F.sum("n_members").alias("mates"))
-    central = F.max(F.struct("mates", "id"))["id"].alias("centre")
-    centres = members.join(mates, "id").groupBy("bucket").agg(central)
-    pairs = lookup(members, centres, ["bucket"], "inner").where(F.col("id") != F.col("centre"))
-    pairs = pairs.select("id", "centre").distinct().join(sets, "id")
-    pairs = lookup(pairs, sets.toDF("centre", "central_shingles"), ["centre"], "inner")
+    """The confirmed links between each bucket's members and its centre: the member with the most bucket `mates`."""
+    central = F.max(F.struct("mates", F.col("id").alias("centre"), F.col("size").alias("central_size"))).alias("best")
+    centres = members.groupBy("bucket").agg(central).select("bucket", "best.centre", "best.central_size")
+    sizes = F.col("size"), F.col("central_size")
+    possible = (F.col("id") != F.col("centre")) & similarity.links(F.least(*sizes), *sizes)
+    pairs = lookup(members, centres, ["bucket"], "inner").where(possible).select("id", "centre", *sizes).distinct()
+    pairs = lookup(pairs.join(sets, "id"), sets.toDF("centre", "central_shingles"), ["centre"], "inner")
     shared = F.size(F.array_intersect("shingles", "central_shingles")).cast("bigint")
-    sizes = (F.size(column).cast("bigint") for column in ("shingles", "central_shingles"))
     return pairs.where(similarity.links(shared, *sizes)).select("id", "centre")
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The documents that may still have a link to another group, each with its `size`, `component` and `home`.
+def _open_homes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, each with its `component`, `home` and `least_size` there.
 
-    A bucket of two has been compared in full. The other open buckets are united by their smallest component, their
-    home, so that a document is sent to its family once and not once per band.
+    A bucket of two has been compared in full. The others are united by the component of their centre, their home,
+    so that a document is sent to its family once and not once per band.
     """
     crowded = lookup(members.where(F.col("n_members") > 2), groups, {"id": "node"})
-    crowded = crowded.select("bucket", "id", F.nvl("component", "id").alias("component"))
-    buckets = crowded.groupBy("bucket").agg(F.min("component").alias("home"), F.max("component").alias("last"))
-    homes = lookup(crowded, buckets.where(F.col("home") < F.col("last")), ["bucket"], "inner")
-    homes = keep(homes.select("home", "id", "component").distinct())
+    crowded = crowded.withColumn("component", F.nvl("component", "id"))
+    buckets = crowded.groupBy("bucket").agg(
+        F.max(F.struct("mates", "component"))["component"].alias("home"),
+        F.min("size").alias("least_size"),
+        (F.min("component") < F.max("component")).alias("is_open"),
+    )
+    homes = lookup(crowded, buckets.where("is_open"), ["bucket"], "inner").groupBy("home", "id", "component", "size")
+    return homes.agg(F.min("least_size").alias("least_size"))
+
 
+def _unsettled(homes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of `homes` that may still have a link, given how many of their shingles no other of them has."""
     shingles = sets.join(homes, "id", "semi").select("id", F.explode("shingles").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     private = owners.where(F.col("id") == F.col("last")).groupBy("id").agg(F.count("*").alias("private"))
-    sizes = sets.select("id", F.size("shingles").cast("bigint").alias("size")).join(private, "id", "left")
-    sized = keep(homes.join(sizes, "id").withColumn("shareable", F.col("size") - F.nvl("private", F.lit(0))))
-
-    # At best, a partner has all of a document's shareable shingles and is as small as any set of that home.
-    least = sized.groupBy("home").agg(F.min("size").alias("least_size"))
-    possible = similarity.links(F.col("shareable"), F.col("size"), F.greatest("shareable", "least_size"))
-    return keep(lookup(sized, least, ["home"], "inner").where(possible).select("home", "id", "component", "size"))
+    # At best, a partner has all of a document's other shingles and is as small as any of its bucket mates.
+    shareable = F.col("size") - F.nvl("private", F.lit(0))
+    possible = similarity.links(shareable, F.col("size"), F.greatest(shareable, "least_size"))
+    return homes.join(private, "id", "left").where(possible).select("home", "id", "component", "size")
+
+
+def _smallest_members(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """For each linked `node`, the `smallest` id of its group, after `merges` has joined some components."""
+    regrouped = lookup(groups, merges.toDF("component", "merged"), ["component"])
+    regrouped = regrouped.select("node", F.nvl("merged", "component").alias("component"))
+    final = regrouped.union(merges.join(groups, "node", "anti"))
+    smallest = final.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(final, smallest, ["component"]).drop("component")
 
 
 def _links_in_tiles(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
