@@ -80,8 +80,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its ids with digests of the ids and the text."""
-    model = piece_model()
-    return model.decode(model.encode(read_table(spark, data_dir, "documents"))).select(
+    return piece_model().round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake.llm.batches import offsets_of, utf8_of, with_computed
 from chartlake.llm.prefix_table import Memo, PrefixEncoder
@@ -54,9 +53,11 @@ class PieceModel:
         A null or empty text has only the start and end ids asked for. Merges with equal scores go from left to right.
         Repeated rows all stay, an empty table stays empty, and a column that is already called `ids` is replaced.
         """
-        encoded = with_computed(docs, text, lambda texts: {"ids": self.encode_batch(texts)}, "ids array<int>")
-        ids = F.array_prepend("ids", self.start_id) if add_start else F.col("ids")
-        return encoded.withColumn("ids", F.concat(ids, F.array(F.lit(self.end_id))) if add_end else ids)
+
+        def encode_slice(texts: pa.Array) -> dict:
+            return {"ids": self.encode_batch(texts, add_start, add_end)}
+
+        return with_computed(docs, text, encode_slice, "ids array<int>")
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add the `decoded` text of each list of ids.
@@ -66,7 +67,16 @@ class PieceModel:
         """
         return with_computed(rows, ids, lambda lists: {"decoded": self.decode_batch(lists)}, "decoded string")
 
-    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """The same as `decode(encode(docs))`, with one Python worker per task instead of two."""
+
+        def both(texts: pa.Array) -> dict:
+            ids = self.encode_batch(texts, add_end=True)
+            return {"ids": ids, "decoded": self.decode_batch(ids)}
+
+        return with_computed(docs, text, both, "ids array<int>, decoded string")
+
+    def encode_batch(self, texts: pa.Array, add_start: bool = False, add_end: bool = False) -> pa.ListArray:
         texts = pc.replace_substring(texts.fill_null(""), SPACE_MARK, " ")
         data, bounds = utf8_of(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
         is_cut = np.ones(len(data) + 1, bool)
@@ -79,7 +89,12 @@ class PieceModel:
         packed = list(map(self._chunk_ids.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)))
         offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
         ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32)).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        if add_start:
+            values, offsets = np.insert(values, offsets[:-1], self.start_id), offsets + np.arange(len(offsets))
+        if add_end:
+            values, offsets = np.insert(values, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        return pa.ListArray.from_arrays(offsets, values)
 
     def decode_batch(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(self.end_id).to_numpy()
