@@ -67,7 +67,7 @@ FEATURES = (
     "next_link_density",
     "container_words",
     *Context._fields,
-    "page_marks_content",
+    "outside_marked_content",
     "ends_sentence",
 )
 
@@ -109,8 +109,12 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     unlinked = Counter()
     for block in blocks:
         unlinked[block.container] += block.words * (1 - block.link_density)
+
+    def hints(block: Block) -> tuple[bool, ...]:
+        return *block.context, marked and not block.context.in_content, block.text[-1] in ".!?:。"
+
     return [
-        (*own, *previous, *following, unlinked[block.container], *block.context, marked, block.text[-1] in ".!?:。")
+        (*own, *previous, *following, unlinked[block.container], *hints(block))
         for block, previous, own, following in zip(blocks, sizes, sizes[1:], sizes[2:])
     ]
 
