@@ -45,10 +45,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's `ids`, their number, and whether decoding them gives the text back. A null text is empty."""
-    model = piece_model()
     restored = F.col("decoded") == F.nvl("text", F.lit(""))
     checked = {"n_tokens": F.size("ids").cast("bigint"), "round_trip": restored}
-    return model.decode(model.encode(docs)).withColumns(checked).drop("decoded")
+    return piece_model().round_trip(docs).withColumns(checked).drop("decoded")
 
 
 STAGES = [
