@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 # Bytes of text or list items in one slice. Working arrays are some twenty times as large.
-SLICE_SIZE = 2**21
+SLICE_SIZE = 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -35,6 +35,8 @@ def with_computed(rows: DataFrame, source: Column | str, compute: Callable[[pa.A
             for columns in map(compute, slices(batch)):
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker outlives its task, and Arrow would otherwise keep the memory of the largest slice.
+        pa.default_memory_pool().release_unused()
 
     # The result is repeatable. The mark only stops the optimizer from computing it again for a later filter.
     function, holder = F.arrow_udf(computed, schema).asNondeterministic(), unused_name()

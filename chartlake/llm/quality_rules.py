@@ -6,15 +6,17 @@ Every statistic is a share, and splits are drawn from what is left of its range
 always 0 in good text, such as the share of symbols, still isolates, while one stray digit does not.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import filter_by
+from chartlake.llm.batches import filter_by, with_computed
 from chartlake.llm.learning import feature_vector, labelled_examples, training_sample, with_score
-from chartlake.llm.text_stats import SHARES, shares, with_text_stats
+from chartlake.llm.text_stats import SHARES, count_texts, share_matrix, shares
 from chartlake.llm.trees import Split, Tree, predict
 from chartlake.runtime import scratch_space
 
@@ -46,12 +48,21 @@ class QualityRules:
         already have one of the three names are replaced.
         """
         scored = with_score(stats, "anomaly_score", _vector(), self.anomaly_scores)
-        usual = F.col("anomaly_score") <= self.threshold
-        return scored.withColumns({"base_failed": fails_base_rules(), "kept": ~fails_base_rules() & usual})
+        usual, failed = F.col("anomaly_score") <= self.threshold, fails_base_rules(F.col)
+        return scored.withColumns({"base_failed": failed, "kept": ~failed & usual})
 
     def filter(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """The documents that are kept, with their columns as they were. Nothing is shuffled."""
-        return filter_by(docs, text, lambda texts: self.judge(with_text_stats(texts)), F.col("kept"))
+        """The documents that `judge` would keep, with their columns as they were.
+
+        Nothing is shuffled. Counting and judging are one step, so that a task needs only one Python worker.
+        """
+
+        def verdicts(texts: pa.Array) -> dict[str, np.ndarray]:
+            counts = count_texts(texts)
+            usual = self.anomaly_scores(share_matrix(counts)) <= self.threshold
+            return {"kept": ~fails_base_rules(counts.get) & usual}
+
+        return filter_by(docs, text, lambda rows: with_computed(rows, "text", verdicts, "kept boolean"), F.col("kept"))
 
 
 def fit_quality_rules(
@@ -70,16 +81,16 @@ def fit_quality_rules(
     of several such is the middle one. With fewer than two good rows, only the base rules apply.
     """
     with scratch_space(stats.sparkSession) as keep:
-        examples = keep(labelled_examples(stats.where(~fails_base_rules()), _vector(), labels, key, label))
+        examples = keep(labelled_examples(stats.where(~fails_base_rules(F.col)), _vector(), labels, key, label))
         good, _ = training_sample(examples.where(F.col("label") == 1), len(SHARES), n_trees * rows_per_tree)
         forest = grow_forest(good, n_trees, rows_per_tree, seed)
         return replace(forest, threshold=_calibrate(with_score(examples, "score", "features", forest.anomaly_scores)))
 
 
-def fails_base_rules() -> Column:
-    """Whether a text is too short or too repetitive for any model to be asked."""
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+def fails_base_rules(statistic: Callable[[str], Column | np.ndarray]) -> Column | np.ndarray:
+    """Whether a text is too short or too repetitive for any model to be asked, given its statistics by name."""
+    words = statistic("n_words")
+    return (words < MIN_WORDS) | (100 * statistic("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
 def grow_forest(features: np.ndarray, n_trees: int, rows_per_tree: int, seed: int) -> QualityRules:

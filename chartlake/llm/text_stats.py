@@ -61,6 +61,11 @@ def shares() -> dict[str, Column]:
     return {name: ratio(part, whole) for name, (part, whole) in SHARES.items()}
 
 
+def share_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """The same as `shares`, from the result of `count_texts`: one row per text."""
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in SHARES.values()])
+
+
 def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.of(texts)
     return {**_character_counts(words), **_repetition_counts(words), **_line_counts(texts)}
