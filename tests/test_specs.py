@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 import chartlake
-from chartlake.cli import find_jobs
+from chartlake.cli import JOB_PACKAGES, find_jobs
 from chartlake.specs import spec_of
 from tests.support.compare import assert_matches_sql
 
 JOBS = find_jobs()
-SPECIFIED = sorted(path.stem for path in Path(chartlake.__file__).parent.glob("*/sql/*.sql"))
+LIBRARY = Path(chartlake.__file__).parent
+SPECIFIED = sorted(path.stem for package in JOB_PACKAGES for path in LIBRARY.glob(f"{package}/sql/*.sql"))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
