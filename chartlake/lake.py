@@ -10,22 +10,23 @@ from chartlake.runtime import fresh_folder, is_local
 from chartlake.serving.jdbc import JdbcTarget, in_process_database
 from chartlake.serving.loader import Loader
 from chartlake.serving.parquet import ParquetTarget
-from chartlake.serving.tables import Target
+from chartlake.serving.tables import STAR_TABLES, Target
 from chartlake.settings import Settings
 from chartlake.sources.snapshots import SnapshotStore
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A snapshot store, the place that keeps the serving tables, and the type in which those hold ids."""
+    """A snapshot store, the place that keeps the serving tables, and how a `Loader` is to fill those."""
 
     store: SnapshotStore
     target: Target
     integer_type: str = "int"
+    tables_at_once: int = 1
 
     @property
     def serving(self) -> Loader:
-        return Loader(self.target, self.store.under("set_aside"), self.integer_type)
+        return Loader(self.target, self.store.under("set_aside"), self.integer_type, self.tables_at_once)
 
 
 def open_store(spark: SparkSession, settings: Settings | None = None) -> SnapshotStore:
@@ -37,7 +38,8 @@ def open_store(spark: SparkSession, settings: Settings | None = None) -> Snapsho
 def open_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
     """The store with the configured serving target. Without one, tables are served as Parquet from the store.
 
-    Parquet is the target for stars that outgrow a database, and with it 32-bit ids.
+    Parquet is the target for stars that outgrow a database, and with it 32-bit ids. It takes all tables of a star at
+    once, whereas a database takes one at a time, so as to stay within its number of connections.
     """
     settings = settings or Settings.from_session(spark)
     store = open_store(spark, settings)
@@ -45,7 +47,8 @@ def open_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
     if url.startswith("jdbc:"):
         receipts = store.under("receipts")
         return Lake(store, JdbcTarget(receipts, url, settings.serving_properties, settings.serving_connections))
-    return Lake(store, ParquetTarget(spark, url, settings.serving_database), integer_type="bigint")
+    target = ParquetTarget(spark, url, settings.serving_database)
+    return Lake(store, target, integer_type="bigint", tables_at_once=len(STAR_TABLES))
 
 
 @contextmanager

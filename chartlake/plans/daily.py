@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -205,10 +205,10 @@ def rehearse_recovery(lake: Lake, bronze: DataFrame, catalog_pages: DataFrame) -
     The first stops after silver's serving append, before the task is recorded. The second stops with two of
     the five gold tables replaced, which readers don't see until the other three are too.
     """
-    run_time = require_newest_run_time(bronze, "bronze")
+    run_time, one_by_one = require_newest_run_time(bronze, "bronze"), replace(lake, tables_at_once=1)
     for last_table in (ALBUMS_SILVER.name, "dim_album"):
         with suppress(RunStopped):
-            DailyRun(lake, run_time, stop_after(last_table)).from_rows(bronze, catalog_pages)
+            DailyRun(one_by_one, run_time, stop_after(last_table)).from_rows(bronze, catalog_pages)
     return DailyRun(lake, run_time).from_rows(bronze, catalog_pages)
 
 
