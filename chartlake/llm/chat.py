@@ -8,6 +8,7 @@ another turn, the escape can be undone, and all other text is left as it is.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ TRAINED_ROLE = "assistant"
 CONTROLS = (START, SEPARATOR, *(mark for pair in MARKS.values() for mark in pair), ROLE, ROLE_TEXT, ROLE_END)
 _AFTER_BRACKET = rf"(?=\\*+(?:{'|'.join(re.escape(control[1:]) for control in CONTROLS)}))"
 _MESSAGE_END = "|".join(map(re.escape, [*(closing for _, closing in MARKS.values()), ROLE_END]))
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: bigint, length: bigint>>"
+# An encoding with equally wide code points. Its decoder drops one leading byte order mark.
+_WIDE, _WIDTH, _ORDER_MARK = "UTF-32", 4, "\ufeff".encode("utf-32-be")
 
 
 def format_chats(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
@@ -45,10 +46,9 @@ def format_chats(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     )
     parts = turns.select("conv_id", part_of(turns_per_part).alias("part"), turn.alias("turn"))
     ordered = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    messages = F.aggregate("turns", F.array().cast(_MESSAGES), _merge_turn)
-    segments = ordered.select("conv_id", "part", F.flatten(F.transform(messages, _segments)).alias("segments"))
-    formatted = F.concat(F.lit(START), F.array_join("segments.text", ""))
-    return segments.select("conv_id", "part", formatted.alias("formatted"), _loss_spans("segments").alias("loss_spans"))
+    marked = ordered.withColumn("turns", F.flatten(F.transform(_messages(F.col("turns")), _marked_turns)))
+    formatted = F.concat(F.lit(START), F.array_join(F.transform("turns", _spelled_out), "")).alias("formatted")
+    return marked.select("conv_id", "part", formatted, _loss_spans(F.col("turns")).alias("loss_spans"))
 
 
 def part_of(turns_per_part: int = 1024) -> Column:
@@ -64,8 +64,16 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and joined without separator."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    """All text under the loss mask, unescaped and joined without separator.
+
+    Spans are cut from a copy of fixed width, because in UTF-8 each would be sought from the start of the example.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        covered = F.substr(wide, _WIDTH * span["start"] + 1, _WIDTH * span["length"])
+        return unescape(F.decode(F.concat(F.lit(_ORDER_MARK), covered), _WIDE))
+
+    texts = _once(F.encode(formatted, _WIDE), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
     return F.array_join(texts, "")
 
 
@@ -77,42 +85,62 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\{_AFTER_BRACKET}", "$1")
 
 
-def _merge_turn(messages: Column, turn: Column) -> Column:
-    """Add the turn to the last message if that has its role, or else start a new one."""
-    last, text = F.try_element_at(messages, F.lit(-1)), escape(turn["text"])
-    continues = last["role"] == turn["role"]
-    earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-    texts = F.when(continues, F.array_append(last["texts"], text)).otherwise(F.array(text))
-    return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+def _messages(turns: Column) -> Column:
+    """The runs of adjacent turns with one role.
+
+    Spark copies an accumulator at every step, so this one holds only the place at which each run ends.
+    """
+
+    def merge(ends: Column, continues: Column) -> Column:
+        earlier = F.when(continues, F.slice(ends, 1, F.size(ends) - 1)).otherwise(ends)
+        return F.array_append(earlier, F.element_at(ends, -1) + 1)
 
+    def runs(bounds: Column) -> Column:
+        ends = F.slice(bounds, 2, F.size(bounds))
+        return F.transform(ends, lambda end, number: F.slice(turns, bounds[number] + 1, end - bounds[number]))
 
-def _segments(message: Column) -> Column:
-    """A message as pieces of `text`, each `trained` on or not."""
+    same_role = F.transform(turns, lambda turn, place: turn["role"].eqNullSafe(F.get(turns, place - 1)["role"]))
+    return F.aggregate(same_role, F.array(F.lit(0)), merge, runs)
 
-    def segment(text: Column | str, trained: Column | bool = False) -> Column:
-        return F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained"))
 
-    role = message["role"]
+def _marked_turns(message: Column) -> Column:
+    """Each turn's escaped `text`, the marks `before` and `after` it, and whether it is `trained` on."""
+    role = message[0]["role"]
     opening, closing = F.concat(F.lit(ROLE), escape(role), F.lit(ROLE_TEXT)), F.lit(ROLE_END)
     for name, (opens, closes) in MARKS.items():
         opening = F.when(role == name, opens).otherwise(opening)
         closing = F.when(role == name, closes).otherwise(closing)
 
-    def marked(text: Column, place: Column) -> Column:
-        return F.array(segment(F.when(place == 0, opening).otherwise(SEPARATOR)), segment(text, role == TRAINED_ROLE))
+    def marked(turn: Column, place: Column) -> Column:
+        return F.struct(
+            F.when(place == 0, opening).otherwise(SEPARATOR).alias("before"),
+            escape(turn["text"]).alias("text"),
+            F.when(place == F.size(message) - 1, closing).otherwise("").alias("after"),
+            (role == TRAINED_ROLE).alias("trained"),
+        )
+
+    return F.transform(message, marked)
+
+
+def _spelled_out(turn: Column) -> Column:
+    return F.concat(turn["before"], turn["text"], turn["after"])
+
+
+def _loss_spans(turns: Column) -> Column:
+    def advance(offsets: Column, turn: Column) -> Column:
+        return F.array_append(offsets, F.element_at(offsets, -1) + F.length(_spelled_out(turn)))
 
-    return F.concat(F.flatten(F.transform(message["texts"], marked)), F.array(segment(closing)))
+    def span(turn: Column, offset: Column) -> Column:
+        start, length = offset + F.length(turn["before"]), F.length(turn["text"]).cast("bigint")
+        return F.when(turn["trained"], F.struct(start.alias("start"), length.alias("length")))
 
+    offsets = F.aggregate(turns, F.array(F.lit(len(START)).cast("bigint")), advance)
+    return F.array_compact(F.zip_with(turns, offsets, span))
 
-def _loss_spans(segments: str) -> Column:
-    def advance(state: Column, segment: Column) -> Column:
-        length = F.length(segment["text"]).cast("bigint")
-        span = F.array(F.struct(state["offset"].alias("start"), length.alias("length")))
-        spans = F.when(segment["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["offset"] + length).alias("offset"), spans.alias("spans"))
 
-    beginning = F.struct(F.lit(len(START)).cast("bigint").alias("offset"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(segments, beginning, advance)["spans"]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _read_message(message: Column) -> Column:

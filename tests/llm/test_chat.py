@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from chartlake.llm.chat import CONTROLS, format_chats, parse_turns
+from chartlake.llm.chat import CONTROLS, format_chats, loss_text, parse_turns
 from chartlake.llm.jobs import chat_digests
 from chartlake.llm.tables import SCHEMAS, read_table
 from chartlake.runtime import small_table
@@ -45,7 +45,7 @@ def test_the_template_merges_neighbours_escapes_controls_and_masks_answers(spark
 
 
 def test_hostile_null_tied_and_repeated_turns_come_back(spark):
-    dice, bits = Random(1), [*CONTROLS, "<", "[", "\\", "/", "s>", "INST]", "SEP]", "$1", "\n", "a"]
+    dice, bits = Random(1), [*CONTROLS, "<", "[", "\\", "/", "s>", "INST]", "SEP]", "$1", "\n", "a", "\ufeff", "\ufffe"]
 
     def text() -> str | None:
         return dice.choice(ODD_TEXTS) if dice.random() < 0.2 else "".join(dice.choices(bits, k=dice.randint(0, 6)))
@@ -66,6 +66,16 @@ def test_an_endless_conversation_is_formatted_in_parts(spark):
     assert_same_rows(chat_digests(turns(spark, rows)).drop("formatted_chars"), plain_digests(rows))
 
 
+def test_the_mask_of_a_full_part_covers_exactly_its_answers(spark):
+    dice = Random(2)
+    rows = [(1, turn, dice.choice(["user", "assistant"]), f"\ufeff🎻{prose(turn, turn % 50)}") for turn in range(1024)]
+    examples = format_chats(turns(spark, rows))
+    [example] = examples.withColumn("trained", loss_text(F.col("formatted"), F.col("loss_spans"))).collect()
+    answers = [text for *_, role, text in rows if role == "assistant"]
+    assert [example.formatted[start : start + length] for start, length in example.loss_spans] == answers
+    assert example.trained == "".join(answers)
+
+
 def test_the_sample_conversations_need_no_python_and_one_shuffle(spark, sample_dir, executed_plans):
     table = read_table(spark, sample_dir, "conversations")
     assert_same_rows(chat_digests(table).drop("formatted_chars"), plain_digests(rows_of(table)))
