@@ -3,12 +3,16 @@
 An item that may have k word edits is cut into k + 1 pieces. The edits cannot touch them all, so every match holds
 one piece unchanged. Exact hits of pieces are found by hash, and only the words around a hit are compared with the
 item, by the bit-parallel edit distance of Myers (1999). No match within the budget is missed.
+
+Thousands of items may share a piece, such as 'which of the following is'. So a count of missing words first rules
+out, for all of them at once, those that cannot be within their budget.
 """
 
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import filter_by, unused_name, with_computed
+from chartlake.llm.batches import filter_by, offsets_of, unused_name, with_computed
 from chartlake.llm.words import Words
 from chartlake.runtime import write_scratch
 
@@ -25,7 +29,7 @@ MATCHES_TYPE = "array<struct<item_id: bigint, distance: int, end_word: bigint>>"
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N} ]+"
 # Scripts that are written without spaces. Each of their characters counts as a word.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
-_FILTER_BITS = 22
+_PIECE_FILTER_BITS, _WORD_FILTER_BITS = 22, 16
 
 
 def with_benchmark_matches(
@@ -67,6 +71,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     )
 
 
+class _Hit(NamedTuple):
+    """A piece, by the words at which it starts: among those of all items of a block, and among those of one text."""
+
+    in_items: np.ndarray
+    in_text: list[int]
+
+
 class PieceIndex:
     """The pieces of one block of items. For each piece length: their sorted hashes, and the word each starts at."""
 
@@ -74,7 +85,7 @@ class PieceIndex:
         words = plain_words(items["text"])
         self._ids, self._offsets, self._hashes = items["item_id"].to_pylist(), words.offsets, words.hashes()
         lengths = np.diff(words.offsets)
-        self._budgets = lengths * edit_percent // 100
+        self._owners, self._budgets = words.owners, lengths * edit_percent // 100
         starts = defaultdict(list)
         for item in np.flatnonzero(lengths >= min_item_words):
             count = self._budgets[item] + 1
@@ -92,32 +103,58 @@ class PieceIndex:
     def matches(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         words, found = plain_words(texts), [[] for _ in range(len(texts))]
         hashes = words.hashes()
-        for (owner, item), origins in self._hits(words, hashes).items():
-            pattern, budget = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist(), self._budgets[item]
-            document, closest = hashes[words.offsets[owner] : words.offsets[owner + 1]], []
-            for start, end in _stretches(origins, budget, len(pattern) + budget):
-                distance, last = myers_search(pattern, document[start:end].tolist())
-                closest.append((distance, start + last))
-            if min(closest)[0] <= budget:
-                found[owner].append((self._ids[item], *min(closest)))
+        for owner, hits in self._hits(words, hashes).items():
+            document = hashes[words.offsets[owner] : words.offsets[owner + 1]]
+            for item, origins in self._origins(document, hits).items():
+                distance, end_word = self._closest(document, item, origins)
+                if distance <= self._budgets[item]:
+                    found[owner].append((self._ids[item], distance, end_word))
         return found
 
-    def _hits(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with a piece in common: the words at which the unedited item would start."""
-        origins = defaultdict(set)
+    def _hits(self, words: Words, hashes: np.ndarray) -> dict[int, list[_Hit]]:
+        """For each text, the distinct pieces that it holds."""
+        hits = defaultdict(list)
         for width, (keys, places) in self._pieces.items():
-            windows, possible = words.windows(hashes, width), np.zeros(2**_FILTER_BITS, bool)
-            possible[keys >> (64 - _FILTER_BITS)] = True
-            positions = np.flatnonzero(possible[windows >> (64 - _FILTER_BITS)])
+            windows, found = words.windows(hashes, width), defaultdict(list)
+            positions = np.flatnonzero(_maybe_among(windows, keys, _PIECE_FILTER_BITS))
             firsts, ends = (np.searchsorted(keys, windows[positions], side) for side in ("left", "right"))
-            for position, first, end in np.stack([positions, firsts, ends], axis=1)[firsts < ends].tolist():
-                owner = int(words.owners[position])
-                items = np.searchsorted(self._offsets, places[first:end], "right") - 1
-                shifted = position - words.offsets[owner] - (places[first:end] - self._offsets[items])
-                for item, origin in zip(items.tolist(), shifted.tolist()):
-                    origins[owner, item].add(origin)
+            owners = words.owners[positions]
+            table = np.stack([owners, firsts, ends, positions - words.offsets[owners]], axis=1)
+            for owner, first, end, position in table[firsts < ends].tolist():
+                found[owner, first, end].append(position)
+            for (owner, first, end), in_text in found.items():
+                hits[owner].append(_Hit(places[first:end], in_text))
+        return hits
+
+    def _origins(self, document: np.ndarray, hits: list[_Hit]) -> dict[int, set[int]]:
+        """For each item that may match: the words of the text at which it would start if it were unedited."""
+        possible, origins = self._possible_items(document, hits), defaultdict(set)
+        for hit in hits:
+            places = hit.in_items[np.isin(self._owners[hit.in_items], possible)]
+            items = self._owners[places]
+            for item, lead in zip(items.tolist(), (places - self._offsets[items]).tolist()):
+                origins[item].update(position - lead for position in hit.in_text)
         return origins
 
+    def _possible_items(self, document: np.ndarray, hits: list[_Hit]) -> np.ndarray:
+        """The items with a hit, less those that lack too many words around the hits: each such word costs an edit."""
+        items = np.unique(self._owners[np.concatenate([hit.in_items for hit in hits])])
+        lengths, budgets = self._offsets[items + 1] - self._offsets[items], self._budgets[items]
+        reach, positions = int((lengths + budgets).max()), {position for hit in hits for position in hit.in_text}
+        nearby = np.concatenate([document[start:end] for start, end in _stretches(positions, reach, reach)])
+        bounds = offsets_of(lengths)
+        wanted = self._hashes[np.repeat(self._offsets[items] - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        missing = np.add.reduceat(~_maybe_among(wanted, nearby, _WORD_FILTER_BITS), bounds[:-1], dtype=np.int64)
+        return items[missing <= budgets]
+
+    def _closest(self, document: np.ndarray, item: int, origins: set[int]) -> tuple[int, int]:
+        pattern, budget = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist(), self._budgets[item]
+        passages = []
+        for start, end in _stretches(origins, budget, len(pattern) + budget):
+            distance, last = myers_search(pattern, document[start:end].tolist())
+            passages.append((distance, start + last))
+        return min(passages)
+
 
 def plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """The runs of letters and digits, in one Unicode form and without case."""
@@ -148,6 +185,13 @@ def myers_search(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
+def _maybe_among(hashes: np.ndarray, known: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each hash has the first `bits` of a known one, which every known hash has."""
+    seen = np.zeros(2**bits, bool)
+    seen[known >> (64 - bits)] = True
+    return seen[hashes >> (64 - bits)]
+
+
 def _stretches(origins: set[int], before: int, after: int) -> Iterator[tuple[int, int]]:
     """The surroundings of the origins, joined where they overlap, so that no word is compared twice with an item."""
     first = last = min(origins)

@@ -7,10 +7,12 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartlake.llm import decontamination
 from chartlake.llm.decontamination import PieceIndex, drop_contaminated, myers_search, with_benchmark_matches
 from chartlake.llm.jobs import benchmark_leaks
 from chartlake.runtime import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, edited, prose, with_clashes
+from tests.support.calls import count_calls
 from tests.support.compare import load, rows_of
 from tests.support.plans import plan_of
 
@@ -45,6 +47,25 @@ def test_the_pieces_miss_no_match_within_the_budget():
     assert list(map(sorted, found)) == expected and 500 < sum(map(len, expected)) < 5500
 
 
+def test_an_item_with_its_whole_budget_of_foreign_words_is_found():
+    item = [f"word{number}" for number in range(20)]
+    index = PieceIndex(pa.table({"item_id": [7], "text": [" ".join(item)]}), edit_percent=20, min_item_words=8)
+    passages = [[*item[:5], *["new"] * count, *item[5 + cut * count :]] for count in (4, 5) for cut in (0, 1)]
+    found = index.matches(pa.array(" ".join(["far"] * 99 + passage + ["far"] * 99) for passage in passages))
+    assert found == [[(7, 4, 123)], [(7, 4, 119)], [], []]
+
+
+def test_a_phrase_that_all_items_share_is_not_compared_with_each(monkeypatch):
+    phrase = "Which of the following is true?"
+    questions = [f"{phrase} {prose(seed, 30)}" for seed in range(2000)]
+    index = PieceIndex(pa.table({"item_id": range(2000), "text": questions}), edit_percent=20, min_item_words=8)
+    clean = [f"{prose(5000 + seed, 200)} {phrase} {prose(6000 + seed, 200)}" for seed in range(50)]
+    calls = count_calls(monkeypatch, decontamination, "myers_search")
+    *unmatched, leak = index.matches(pa.array([*clean, f"{clean[0]} {edited(questions[9], 6, 0)}"]))
+    assert not any(unmatched) and [item for item, *_ in leak] == [9]
+    assert calls["myers_search"] < len(questions) * len(clean) / 10_000
+
+
 def test_disguised_items_are_found_in_any_block_and_clean_texts_stay(spark):
     question, other, unspaced = "Große " + prose(1, 39), prose(2, 20), "下列哪一项是正确的答案"
     benchmark = items(spark, [question, other, unspaced, None, "", "Two words"])
