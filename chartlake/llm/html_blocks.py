@@ -37,7 +37,9 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|tag|category)[-_][\w-]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?![^\s=])(?![^"'=]*["'])|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_QUOTED_VALUE = re.compile(r"""=\s*+(?:"[^"]*+"|'[^']*+')""")
+_HIDING_NAME = re.compile(r"\shidden(?![^\s=])", re.IGNORECASE)
+_HIDING_VALUE = re.compile(r"""display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 
 
@@ -154,8 +156,12 @@ def _enter(outer: Context, tag: str, attributes: str, in_article: bool) -> Conte
     if in_article or names & {"article", "entry", "post"}:
         # An article's own header holds its headline.
         names.discard("header")
-    furniture = bool(names & _FURNITURE - {"form"} or attributes and _HIDDEN.search(attributes))
+    furniture = bool(names & _FURNITURE - {"form"} or attributes and _is_hidden(attributes))
     # Some sites wrap the whole page in a form, so content inside one no longer counts as part of it.
     in_form = "form" in names or outer.in_form and not content
     is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
     return Context(outer.in_content or content, outer.in_furniture or furniture, in_form, is_heading)
+
+
+def _is_hidden(attributes: str) -> bool:
+    return bool(_HIDING_VALUE.search(attributes) or _HIDING_NAME.search(_QUOTED_VALUE.sub(" ", attributes)))

@@ -51,6 +51,21 @@ def test_blocks(page, texts):
     assert [block.text for block in text_blocks(page)] == texts
 
 
+@pytest.mark.parametrize(
+    ("attributes", "hidden"),
+    [
+        ("HIDDEN", True),
+        ('title="a" hidden="" lang=en', True),
+        ("style='display: none'", True),
+        ('title="a hidden b=c"', False),
+        ("data-hidden hiddenly", False),
+        pytest.param(f'title="{" hidden" * 200_000} "', False, id="endless value"),
+    ],
+)
+def test_hidden_elements_count_as_furniture(attributes, hidden):
+    assert [block.context.in_furniture for block in text_blocks(f"<p {attributes}>text")] == [hidden]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(tree, layout):
     assert tree.main_texts([LAYOUTS[layout]]) == ["\n\n".join(["A title", FIRST, "Short.", SECOND])]
