@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import with_computed
+from chartlake.llm.batches import unused_name, with_computed
 
 _LOTS = 2**53
 
@@ -17,6 +17,16 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
 
 
+def possibly_labelled(rows: DataFrame, labels: DataFrame, key: str = "doc_id", slots: int = 2**20) -> DataFrame:
+    """Every row whose `key` has a label, and few others while the labels are fewer than `slots`.
+
+    This spares computing features that no model will see. No row is shuffled: the labels' keys are hashed to slots,
+    and only those in use are broadcast, so their number is bounded however many labels there are.
+    """
+    slot, name = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots)), unused_name()
+    return rows.join(F.broadcast(labels.select(slot.alias(name)).distinct()), slot == F.col(name), "semi")
+
+
 def labelled_examples(rows: DataFrame, vector: Column, labels: DataFrame, key: str, label: str) -> DataFrame:
     """The `key`, `features` and `label` of the rows that `labels` marks 0 or 1. Only these columns are shuffled.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.cli import main
 from chartlake.llm.decontamination import drop_contaminated
+from chartlake.llm.learning import possibly_labelled
 from chartlake.llm.near_dedup import drop_near_duplicates
 from chartlake.llm.pii import pseudonymize
 from chartlake.llm.quality_rules import fit_quality_rules
@@ -24,8 +25,9 @@ from chartlake.runtime import scratch_space, write_scratch
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the isolation forest reject. Without labels, only the base rules apply."""
-    stats = with_text_stats(docs.select("doc_id", "text"))
-    return fit_quality_rules(stats, read_table(spark, sf_dir, "labels")).filter(docs)
+    labels = read_table(spark, sf_dir, "labels")
+    stats = with_text_stats(possibly_labelled(docs.select("doc_id", "text"), labels))
+    return fit_quality_rules(stats, labels).filter(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
