@@ -58,7 +58,8 @@ def entries_from_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     # Within one plan, the optimizer would repeat the split of the list in each of the columns.
     wide = write_scratch(split_to_columns(bronze.select(*row_key, "entradas_nas_paradas"), "entradas_nas_paradas"))
     cells = unpivot_slots(wide, row_key, "entrada_parada")
-    return bronze.select(*row_key, "posicao", *ALBUM_KEY).join(cells, row_key).drop("run_ts")
+    # Spark takes the cells for as small as one of the many columns, and would broadcast them all.
+    return bronze.select(*row_key, "posicao", *ALBUM_KEY).join(cells.hint("merge"), row_key).drop("run_ts")
 
 
 def silver_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

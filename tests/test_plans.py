@@ -39,6 +39,10 @@ def test_splitting_lists_shuffles_nothing(spark, odd_dir, job):
     assert "Exchange" not in plan_of(job(spark, odd_dir))
 
 
+def test_the_cells_of_a_wide_table_meet_their_albums_without_a_broadcast(spark, odd_dir):
+    assert "Broadcast" not in plan_of(steps.entries_from_columns(spark, odd_dir))
+
+
 def test_the_run_and_the_columns_are_chosen_in_the_scan(spark, odd_dir):
     plan = plan_of(first_seen(read_newest_run(spark, odd_dir, "silver_rows"), ["artista"]))
     assert re.search(r"PushedFilters: \[.*EqualTo\(run_ts", plan)
