@@ -19,6 +19,7 @@ from chartlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -101,6 +102,15 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+    """Send Python about `size` bytes at a time, unless the session has a limit of its own.
+
+    Spark's default is sized for narrow rows. The option stays set, since a plan reads it only when it runs.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(size))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that don't depend on each other at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

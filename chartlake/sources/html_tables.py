@@ -4,14 +4,18 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from chartlake.operators.constraints import any_null
+from chartlake.runtime import limit_arrow_batches
 from chartlake.sources.markup import Page
 
+# Bytes of markup whose cells a task holds as Python objects at a time. Those are several times as large.
+_SLICE_BYTES = 2**20
 _CELL = pa.struct(
     [(name, pa.int32()) for name in ("table_no", "row_no")]
     + [(name, pa.string()) for name in ("table_class", "cell_class", "cell_text")]
@@ -73,11 +77,25 @@ def _scan_pages(pages: DataFrame, extract: Callable[[Page], list[tuple]], record
     records = pa.list_(record)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Redelivered and unchanged pages are scanned once per batch.
+        for batch in _slices(batches):
+            # Redelivered and unchanged pages are scanned once per slice.
             bodies = batch.column("html").dictionary_encode(null_encoding="encode")
             found = pa.array([extract(Page(html.as_py())) for html in bodies.dictionary], records)
             yield batch.append_column("records", found.take(bodies.indices)).drop_columns("html")
+        # The worker outlives its task, and Arrow would otherwise keep the memory of the largest slice.
+        pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(pages.sparkSession, 2 * _SLICE_BYTES)
     schema = StructType([*pages.drop("html").schema, StructField("records", from_arrow_type(records))])
     return pages.mapInArrow(scan, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of whole pages. Each ends with its batch, or with the page that fills `_SLICE_BYTES`."""
+    for batch in batches:
+        start = filled = 0
+        for end, size in enumerate(pc.binary_length(batch.column("html")).to_pylist(), start=1):
+            filled += size or 0
+            if filled >= _SLICE_BYTES or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, filled = end, 0
