@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.audits.crawls import html_table_cells
+from chartlake.plans.steps import extract_album_rows
 from chartlake.runtime import session_options
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import artist_fetch, write_tables
@@ -16,6 +17,7 @@ PAGES = 80
 # The rows that each job makes of a page with one album.
 ROWS_PER_PAGE = {
     html_table_cells: 5,
+    extract_album_rows: 1,
 }
 
 
