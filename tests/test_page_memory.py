@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.audits.crawls import html_table_cells
+from chartlake.plans.crawl_repair import crawl_repair_job
 from chartlake.plans.steps import extract_album_rows
 from chartlake.runtime import session_options
 from tests.support.compare import assert_same_rows
@@ -18,6 +19,7 @@ PAGES = 80
 ROWS_PER_PAGE = {
     html_table_cells: 5,
     extract_album_rows: 1,
+    crawl_repair_job: 1,
 }
 
 
