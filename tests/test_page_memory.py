@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.audits.crawls import html_table_cells
 from chartlake.plans.crawl_repair import crawl_repair_job
+from chartlake.plans.history import union_bronze_batches
 from chartlake.plans.steps import extract_album_rows
 from chartlake.runtime import session_options
 from tests.support.compare import assert_same_rows
@@ -20,6 +21,7 @@ ROWS_PER_PAGE = {
     html_table_cells: 5,
     extract_album_rows: 1,
     crawl_repair_job: 1,
+    union_bronze_batches: 1,
 }
 
 
