@@ -10,6 +10,7 @@ from chartlake.plans.crawl_repair import crawl_repair_job
 from chartlake.plans.history import union_bronze_batches
 from chartlake.plans.steps import extract_album_rows
 from chartlake.runtime import session_options
+from chartlake.streaming.layers import stream_pages_to_bronze
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import artist_fetch, write_tables
 
@@ -22,6 +23,7 @@ ROWS_PER_PAGE = {
     extract_album_rows: 1,
     crawl_repair_job: 1,
     union_bronze_batches: 1,
+    stream_pages_to_bronze: 1,
 }
 
 
