@@ -1,6 +1,9 @@
 """Suggestions from chart histories: artists like an artist, and charts that an artist may enter next."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.models.holdout import is_held_out
@@ -12,6 +15,8 @@ from chartlake.runtime import materialize, write_scratch
 from chartlake.star import Star
 
 _SCORE_DIGITS = 9
+# Scores, one per artist and chart, that a task holds at a time.
+_BLOCK_SCORES = 2**20
 
 
 def artists_alike(star: Star, neighbors: int = 5) -> DataFrame:
@@ -35,17 +40,9 @@ def next_charts(star: Star, suggestions: int = 5) -> DataFrame:
     charts = number_rows(entered, [F.desc("artists"), "chart_id"], "popularity", keep=["chart", "chart_id"])
     vectors = write_scratch(_affinity_vectors(counts, charts))
 
-    # Where Spark finds the vectors small enough to broadcast, this is the only shuffle of the artists.
-    own = histories.repartition("artista_id").select("artista_id", F.size("items").alias("size"), F.posexplode("items"))
-    # Enough of the most popular charts to fill the list even if the artist has entered the first of them.
-    popular = F.sequence(F.lit(1), F.col("size") + suggestions)
-    filled = F.concat("offers", F.transform(popular, lambda chart: _offer(chart, F.lit(0.0), F.lit(False))))
-    offers = lookup(own, vectors, {"col": "chart"}, "inner")
-    offers = offers.select("artista_id", "size", F.inline(F.when(F.col("pos") == 0, filled).otherwise(F.col("offers"))))
-    score = F.round(F.sum(F.col("affinity") / F.col("size")), _SCORE_DIGITS).alias("score")
-    scores = offers.groupBy("artista_id", "popularity").agg(score, F.bool_or("is_own").alias("is_own"))
+    scores = _leading_scores(histories, vectors, charts.count(), suggestions)
     place = F.row_number().over(Window.partitionBy("artista_id").orderBy(F.desc("score"), "popularity"))
-    best = scores.where(~F.col("is_own")).withColumn("place", place).where(F.col("place") <= suggestions)
+    best = scores.withColumn("place", place).where(F.col("place") <= suggestions)
     return lookup(best, charts, ["popularity"], "inner").select("artista_id", "place", "chart_id", "score")
 
 
@@ -64,8 +61,49 @@ def _affinity_vectors(counts: DataFrame, charts: DataFrame) -> DataFrame:
     pairs = both_directions(counts).join(item_totals(counts, "item_a", "artists"), "item_a")
     affinity, is_own = F.col("baskets") / F.col("artists"), F.col("item_a") == F.col("item_b")
     targets = lookup(pairs, charts, {"item_b": "chart"}, "inner").groupBy(F.col("item_a").alias("chart"))
-    return targets.agg(F.collect_list(_offer(F.col("popularity"), affinity, is_own)).alias("offers"))
+    offer = F.struct("popularity", affinity.alias("affinity"), is_own.alias("is_own"))
+    return targets.agg(F.collect_list(offer).alias("offers"))
 
 
-def _offer(popularity: Column, affinity: Column, is_own: Column) -> Column:
-    return F.struct(popularity.cast("bigint").alias("popularity"), affinity.alias("affinity"), is_own.alias("is_own"))
+def _leading_scores(histories: DataFrame, vectors: DataFrame, charts: int, places: int) -> DataFrame:
+    """Score all `charts` for each artist, and return those that can take one of the first `places`.
+
+    Artists are dealt into blocks, and a block gets the vector of each of its artists' charts once. The sums are
+    formed there, so neither their terms nor the losing scores ever become rows.
+    """
+    blocks = histories.count() * charts // _BLOCK_SCORES + 1
+    block = F.pmod(F.xxhash64("artista_id"), F.lit(blocks))
+    entered = histories.select("artista_id", F.explode("items").alias("chart"))
+    needed = lookup(entered.select(block.alias("block"), "chart").distinct(), vectors, ["chart"], "inner")
+    paired = entered.withColumn("block", block).groupBy("block").cogroup(needed.toDF(*needed.columns).groupBy("block"))
+    scores = paired.applyInArrow(
+        lambda own, offered: _score_block(own, offered, charts, places),
+        "artista_id bigint, popularity bigint, score double",
+    )
+    return scores.withColumn("score", F.round("score", _SCORE_DIGITS))
+
+
+def _score_block(entered: pa.Table, vectors: pa.Table, charts: int, places: int) -> pa.Table:
+    artists, rows, sizes = np.unique(entered["artista_id"].to_numpy(), return_inverse=True, return_counts=True)
+    # With terms added in a fixed order, a score doesn't depend on its block.
+    vectors = vectors.sort_by("chart")
+    sources = pc.index_in(entered["chart"], vectors["chart"]).to_numpy()
+    scores = np.zeros((len(artists), charts))
+    for source, offers in enumerate(vectors["offers"]):
+        popularity, affinity, is_own = map(np.asarray, offers.values.flatten())
+        members = rows[sources == source]
+        scores[np.ix_(members, popularity - 1)] += np.where(is_own, -np.inf, affinity) / sizes[members, None]
+    row, column = _contenders(scores, places)
+    return pa.table({"artista_id": artists[row], "popularity": column + 1, "score": scores[row, column]})
+
+
+def _contenders(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has its best finite scores, and any others that rounding could make equal to those."""
+    order = np.argsort(-scores, axis=1, kind="stable")
+    ranked = np.take_along_axis(scores, order, axis=1)
+    last_placed = ranked[:, :places].min(axis=1, keepdims=True, initial=np.inf)
+    contends = np.isfinite(ranked) & (ranked >= last_placed - 2 * 10**-_SCORE_DIGITS)
+    # Of exactly equal scores, only the first `places` columns can win.
+    later = ranked[:, places:]
+    contends[:, places:] &= later != ranked[:, : later.shape[1]]
+    return np.nonzero(contends)[0], order[contends]

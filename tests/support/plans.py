@@ -15,5 +15,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_of_a_step(rows: DataFrame) -> int:
+    """For a table that has been collected: the most rows that any step of its adaptive plan gave out."""
+    steps, most = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        below = step.children()
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else map(below.apply, range(below.size()))
+    return most
+
+
 def faults_of(plan: str) -> list[str]:
     return [fault for fault, pattern in FAULTS.items() if re.search(pattern, plan)]
