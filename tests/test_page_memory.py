@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from chartlake.audits.crawls import html_table_cells
+from chartlake.plans.bronze import bronze_landing_lenient
 from chartlake.plans.crawl_repair import crawl_repair_job
 from chartlake.plans.history import union_bronze_batches
 from chartlake.plans.steps import extract_album_rows
@@ -24,6 +25,7 @@ ROWS_PER_PAGE = {
     crawl_repair_job: 1,
     union_bronze_batches: 1,
     stream_pages_to_bronze: 1,
+    bronze_landing_lenient: 1,
 }
 
 
