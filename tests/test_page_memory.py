@@ -9,6 +9,7 @@ from chartlake.audits.crawls import html_table_cells
 from chartlake.plans.bronze import bronze_landing_lenient
 from chartlake.plans.crawl_repair import crawl_repair_job
 from chartlake.plans.history import union_bronze_batches
+from chartlake.plans.site_run import site_to_served_star
 from chartlake.plans.steps import extract_album_rows
 from chartlake.runtime import session_options
 from chartlake.streaming.layers import stream_pages_to_bronze
@@ -24,6 +25,7 @@ ROWS_PER_PAGE = {
     extract_album_rows: 1,
     crawl_repair_job: 1,
     union_bronze_batches: 1,
+    site_to_served_star: 1,
     stream_pages_to_bronze: 1,
     bronze_landing_lenient: 1,
 }
